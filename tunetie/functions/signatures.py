@@ -1,4 +1,4 @@
-"""64-bit summaries of texts and sets that let a join condition reject most pairs in nanoseconds.
+"""Bit summaries of texts and sets that let a join condition reject most pairs in nanoseconds.
 
 A bit that only one of two summaries has proves that its owner holds something the other lacks.
 Counting such bits therefore never overstates a difference, and no true pair is ever rejected.
@@ -6,8 +6,13 @@ Counting such bits therefore never overstates a difference, and no true pair is
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+BIGRAM_WORDS = ("bits0", "bits1", "bits2", "bits3")
 
 
 def letter_bits(column: str) -> Column:
@@ -24,3 +29,24 @@ def member_bits(column: str) -> Column:
     return F.expr(
         f"aggregate(`{column}`, 0L, (bits, member) -> bits | shiftleft(1L, hash(member) & 63))"
     )
+
+
+def bigram_bits(text: Column) -> Column:
+    """Summarise an ASCII text in a struct of `BIGRAM_WORDS`: a hashed bit per pair of neighbours.
+
+    A space counts at both ends, so the summary does not depend on the order of the words.
+    """
+
+    @F.arrow_udf(StructType([StructField(word, LongType()) for word in BIGRAM_WORDS]))
+    def bits_of(texts: pa.Array) -> pa.Array:
+        _, offsets, data = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        # Each text starts with a space, which also closes the text before it.
+        symbols = np.frombuffer(data, np.uint8, offsets[-1]).astype(np.uint32)
+        slots = ((symbols << 8 | np.roll(symbols, -1)) * np.uint32(0x9E3779B1)) >> 24
+        flags = np.zeros((len(texts), 256), bool)
+        flags[np.repeat(np.arange(len(texts)), np.diff(offsets)), slots] = True
+        words = np.packbits(flags, axis=1).view(np.int64)
+        return pa.StructArray.from_arrays(list(words.T.copy()), names=BIGRAM_WORDS)
+
+    return bits_of.asNondeterministic()(F.concat_ws("", F.lit(" "), text))

@@ -18,8 +18,8 @@ from pyspark.sql.types import IntegerType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WORD_BITS = 64
-# Beyond this length too few pairs of a batch are left to pay for one array step per character.
-_LONGEST_BATCHED_TEXT = 160
+# An array step only pays while this many texts of the batch are still running.
+_FEWEST_BATCHED = 32
 
 
 def common_subsequence_length(left: Column, right: Column) -> Column:
@@ -38,14 +38,13 @@ def batch_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
     starts, sizes = offsets[:-1].reshape(2, -1), np.diff(offsets).reshape(2, -1)
     swap = sizes[0] > sizes[1]
     starts, sizes = np.where(swap, starts[::-1], starts), np.where(swap, sizes[::-1], sizes)
-    batched = (sizes[0] <= _WORD_BITS) & (sizes[1] <= _LONGEST_BATCHED_TEXT)
 
+    narrow = np.flatnonzero((sizes[0] > 0) & (sizes[0] <= _WORD_BITS))
+    longest, batched = np.split(narrow[np.argsort(-sizes[1, narrow])], [_FEWEST_BATCHED])
     lengths = np.zeros(len(left), np.int32)
-    rows = np.flatnonzero(batched & (sizes[0] > 0))
-    if rows.size:
-        rows = rows[np.argsort(-sizes[1, rows])]
-        lengths[rows] = _many_short(data, starts[:, rows], sizes[:, rows])
-    for row in np.flatnonzero(~batched & (sizes[0] > 0)):
+    if batched.size:
+        lengths[batched] = _many_short(data, starts[:, batched], sizes[:, batched])
+    for row in (*longest, *np.flatnonzero(sizes[0] > _WORD_BITS)):
         lengths[row] = _one_long(texts[row].as_py(), texts[len(left) + row].as_py())
     return pa.array(lengths)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from os.path import commonprefix
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,7 +51,7 @@ def remove_question_marks(text: Column) -> Column:
 
 def collapse_spaces(text: Column) -> Column:
     """Turn each run of spaces into one and drop the spaces at both ends."""
-    return F.trim(F.regexp_replace(text, " {2,}", " "))
+    return F.trim(_replace_if_holding(text, "  ", " {2,}", " "))
 
 
 def replace_value(text: Column, old: str, new: str) -> Column:
@@ -70,8 +71,14 @@ def empty_to_null(text: Column) -> Column:
 
 def remove_phrases(text: Column, phrases: Iterable[str]) -> Column:
     """Delete `phrases` in one pass, the longest first, but never out of the middle of a word."""
-    patterns = [_whole_words(phrase) for phrase in sorted(phrases, key=len, reverse=True)]
-    return F.regexp_replace(text, "|".join(patterns), "")
+    phrases = sorted(phrases, key=len, reverse=True)
+    pattern = "|".join(_whole_words(phrase) for phrase in phrases)
+    return _replace_if_holding(text, commonprefix(phrases), pattern, "")
+
+
+def _replace_if_holding(text: Column, clue: str, pattern: str, replacement: str) -> Column:
+    """Run a pattern only on the few texts that hold `clue`, which every match must hold too."""
+    return F.when(text.contains(clue), F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
 
 def _whole_words(phrase: str) -> str:
@@ -93,4 +100,4 @@ def remove_accents(text: Column) -> Column:
     def decompose(values: pa.Array) -> pa.Array:
         return pc.utf8_normalize(values, form="NFD")
 
-    return F.regexp_replace(decompose.asNondeterministic()(text), r"\p{Mn}", "")
+    return F.regexp_replace(decompose(text), r"\p{Mn}", "")

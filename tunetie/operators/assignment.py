@@ -8,7 +8,6 @@ into connected groups that do not affect each other, and those are visited side
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from math import ceil
 
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tunetie.operators.components import with_components
 from tunetie.operators.dedupe import keep_first
+from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
 from tunetie.sources.stages import stage
 
@@ -41,7 +41,7 @@ def assign_one_to_one(
         count = links.count()
         if count <= links_per_task:
             kept.append(_visit(links.repartition(1), ends))
-            return reduce(DataFrame.unionByName, kept).drop("_rank")
+            return union_all(kept).drop("_rank")
 
         small_groups, links = _split_by_group_size(links, ends, links_per_task)
         tasks = ceil(count / links_per_task)

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.functions.signatures import letter_bits
+from tunetie.operators.frames import union_all
 from tunetie.operators.joins import key_sizes, skew_join, tiled_join
 from tunetie.operators.sizing import spread_if_small
 from tunetie.sources.stages import stage, stage_all
@@ -31,6 +31,8 @@ from tunetie.sources.stages import stage, stage_all
 # or if it has too many rows for one task.
 CROWD_PAIRS_PER_ROW = 400
 CROWD_ROWS = 100_000
+# Crowds that add up to no more work than this, counted in pairs, are not worth another pass.
+TOLERATED_CROWD_WORK = 100_000_000
 # Bucket sizes are estimated from one text in this many. They steer the work, never the result.
 TEXTS_PER_PROBE = 16
 # The probe's substrings grow with the cube of the edits allowed; beyond this, chunks are cheaper.
@@ -56,7 +58,7 @@ def edit_distance_join(
     """
     left, right = stage_all(left, right)
     partners = with_near_texts(left, right, left_on, right_on, max_distance, distance)
-    return skew_join(partners, right, [right_on])
+    return skew_join(partners, spread_if_small(right), [right_on])
 
 
 def with_near_texts(
@@ -141,8 +143,11 @@ class _Allowance:
 
 
 def _distinct_texts(rows: DataFrame, column: str) -> DataFrame:
-    texts = rows.select(F.col(column).alias("text")).dropna().distinct()
-    return texts.withColumn("letters", letter_bits("text"))
+    return rows.select(F.col(column).alias("text")).dropna().distinct()
+
+
+def _with_letters(texts: DataFrame) -> DataFrame:
+    return spread_if_small(texts).withColumn("letters", letter_bits("text"))
 
 
 def _verify(candidates: DataFrame) -> DataFrame:
@@ -160,8 +165,8 @@ def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by:
         raise ValueError(f"the largest distance cannot be negative: {edits}")
     sizes = f"sequence(greatest(length(text) - {edits}, 0), length(text) + {longer_by})"
     return _segment_candidates(
-        spread_if_small(probe).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits"),
-        index.selectExpr("*", "length(text) AS size", f"{edits} AS edits"),
+        _with_letters(probe).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits"),
+        _with_letters(index).selectExpr("*", "length(text) AS size", f"{edits} AS edits"),
     )
 
 
@@ -170,7 +175,7 @@ def _short_candidates(
 ) -> DataFrame:
     """Candidates among the pairs in which both texts are shorter than `long_from`."""
     probe, index = (
-        spread_if_small(texts.where(f"length(text) < {long_from}")) for texts in (probe, index)
+        _with_letters(texts.where(f"length(text) < {long_from}")) for texts in (probe, index)
     )
     own_edits = allowance.edits("length(text)")
     longest = f"least({allowance.longest_partner('length(text)')}, {long_from - 1})"
@@ -196,7 +201,7 @@ def _segment_candidates(probe: DataFrame, index: DataFrame) -> DataFrame:
         pairs.where(_LETTERS_ALLOW).select("probe_text", "index_text", "edits")
         for pairs in _bucket_pairs(probe, index)
     )
-    return reduce(DataFrame.unionByName, candidates)
+    return union_all(candidates)
 
 
 def _bucket_pairs(probe: DataFrame, index: DataFrame) -> Iterator[DataFrame]:
@@ -204,11 +209,11 @@ def _bucket_pairs(probe: DataFrame, index: DataFrame) -> Iterator[DataFrame]:
     while True:
         probe, index = _cut(probe, shifted=True), _cut(index, shifted=False)
         crowds = _crowded_buckets(probe, index)
-        if crowds.isEmpty():
+        if (crowds.agg(F.sum("work")).first()[0] or 0) <= TOLERATED_CROWD_WORK:
             yield _as_probe(probe).join(_as_index(index).hint("merge"), "bucket")
             return
 
-        crowds = stage(crowds)
+        crowds = stage(crowds.select("bucket"))
         calm_probe, calm_index = (skew_join(s, crowds, ["bucket"], "anti") for s in (probe, index))
         yield _as_probe(calm_probe).join(_as_index(calm_index).hint("merge"), "bucket")
 
@@ -253,13 +258,11 @@ def _crowded_buckets(probe: DataFrame, index: DataFrame) -> DataFrame:
         side.where(f"pmod(xxhash64(text), {TEXTS_PER_PROBE}) = 0").select("bucket")
         for side in (probe, index)
     )
+    row_work = f"{CROWD_PAIRS_PER_ROW} * (left_rows + right_rows)"
     return (
         key_sizes(*probes, weight=TEXTS_PER_PROBE)
-        .where(
-            f"left_rows * right_rows > {CROWD_PAIRS_PER_ROW} * (left_rows + right_rows)"
-            f" OR left_rows + right_rows > {CROWD_ROWS}"
-        )
-        .select("bucket")
+        .where(f"left_rows * right_rows > {row_work} OR left_rows + right_rows > {CROWD_ROWS}")
+        .selectExpr("bucket", f"left_rows * right_rows + {row_work} AS work")
     )
 
 

@@ -1,11 +1,11 @@
-"""Putting frames with the same columns together."""
+"""Small helpers for shaping frames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all `frames`, each with its frame's name in a first column `label`."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` for expressions that must run only once per row.
+
+    To push a filter below a projection, Catalyst copies the projected expression into the filter,
+    once for every mention. It cannot push a filter through a generator, so the values pass through
+    a generator of one row.
+    """
+    frame = frame.withColumns(dict(columns))
+    names = ", ".join(f"`{name}`" for name in columns)
+    fenced = frame.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+    return fenced.selectExpr(*(f"`{name}`" for name in frame.columns))

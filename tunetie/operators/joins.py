@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
 from tunetie.operators.sizing import broadcast_limit, planned_bytes, shuffle_partitions
 
@@ -113,7 +112,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
         .where("work > 1")
         .orderBy(F.desc("work"), "_key")
         .limit(most_tiles)
-        .selectExpr("*", f"least(ceil(work), {most_tiles}) AS tiles")
+        .selectExpr("*", f"least(ceil(work * {_TILES_PER_PARTITION}), {most_tiles}) AS tiles")
         .selectExpr(
             "_key",
             "int(least(tiles, ceil(sqrt(tiles * shape)))) AS _left_slices",
@@ -140,6 +139,5 @@ def _key_hash(on: Sequence[str]) -> Column:
 
 
 def _row_hash(frame: DataFrame) -> Column:
-    """A hash of the row. Arrays and maps are skipped: they derive from the other columns."""
-    plain = [f.name for f in frame.schema if not isinstance(f.dataType, (ArrayType, MapType))]
-    return F.xxhash64(*(f"`{name}`" for name in plain))
+    """A hash of the row. Working columns, named with a leading underscore, add nothing to it."""
+    return F.xxhash64(*(f"`{name}`" for name in frame.columns if not name.startswith("_")))

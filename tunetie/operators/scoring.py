@@ -20,24 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tunetie.functions.signatures import BIGRAM_WORDS, bigram_bits
 from tunetie.functions.subsequence import common_subsequence_length
-from tunetie.functions.tokens import tokens
+from tunetie.functions.tokens import token_key, tokens
 from tunetie.operators.joins import skew_join
 
-_SHARED_LENGTH = "if(_left_only = '', _left_length, greatest(_left_length - length(_left_only) - 1, 0))"
+_SHARED = "if(_left_only = '', _left_length, greatest(_left_length - len(_left_only) - 1, 0))"
 _SCORE = f"""
     CASE
         WHEN _left_length IS NULL OR _right_length IS NULL THEN NULL
         WHEN _left_length = 0 OR _right_length = 0 THEN 0
         ELSE int(rint(greatest(
-            200D * {_SHARED_LENGTH} / ({_SHARED_LENGTH} + least(_left_length, _right_length)),
-            200D * (_left_length - length(_left_only) + _common) / (_left_length + _right_length)
+            200D * {_SHARED} / ({_SHARED} + least(_left_length, _right_length)),
+            200D * (_left_length - len(_left_only) + _common) / (_left_length + _right_length)
         )))
     END
 """
-_WORKING_COLUMNS = (
-    "_left_tokens _left_length _left_only _right_tokens _right_length _right_only _common".split()
-)
+_SIDES = ("left", "right")
+_SIDE_COLUMNS = ("tokens", "key", "length", "only", *BIGRAM_WORDS)
 
 
 def score_token_set(pairs: DataFrame, left: str, right: str, score: str = "score") -> DataFrame:
@@ -76,14 +76,14 @@ def matching_join(
     """
     if not keep_unscored:
         left, right = left.dropna(subset=texts[0]), right.dropna(subset=texts[1])
-    pairs = skew_join(_tokenise(left, texts[0], "left"), _tokenise(right, texts[1], "right"), on)
+    pairs = skew_join(_summarise(left, texts[0], "left"), _summarise(right, texts[1], "right"), on)
+    pairs = pairs.selectExpr("*", *(f"split(_{side}_key, ' ') AS _{side}_tokens" for side in _SIDES))
+    unscored = "_left_length IS NULL OR _right_length IS NULL" if keep_unscored else "false"
+    if minimum > 0:
+        pairs = pairs.where(f"{unscored} OR ({_may_reach(minimum)})")
     if condition is not None:
         pairs = pairs.where(condition)
-    pairs = pairs.where(
-        f"(400L * least(_left_length, _right_length) >= {2 * minimum - 1}L * (_left_length + _right_length)"
-        " OR arrays_overlap(_left_tokens, _right_tokens)) IS NOT FALSE"
-    )
-    return _score(pairs, "score").where(f"score IS NULL OR score >= {minimum}")
+    return _score(pairs, "score").where(f"{unscored} OR score >= {minimum}")
 
 
 def score_edit_distance(
@@ -118,18 +118,58 @@ def score_with(
 
 def _tokenise(rows: DataFrame, text: str, side: str) -> DataFrame:
     return rows.withColumn(f"_{side}_tokens", tokens(F.col(text))).selectExpr(
-        "*", f"length(array_join(_{side}_tokens, ' ')) AS _{side}_length"
+        "*",
+        f"array_join(_{side}_tokens, ' ') AS _{side}_key",
+        f"octet_length(_{side}_key) AS _{side}_length",
     )
 
 
-def _score(pairs: DataFrame, score: str) -> DataFrame:
+def _summarise(rows: DataFrame, text: str, side: str) -> DataFrame:
     return (
-        pairs.selectExpr(
-            "*",
-            "array_join(array_except(_left_tokens, _right_tokens), ' ') AS _left_only",
-            "array_join(array_except(_right_tokens, _left_tokens), ' ') AS _right_only",
+        rows.withColumn(f"_{side}_key", token_key(F.col(text)))
+        .withColumn("_bits", bigram_bits(F.col(f"_{side}_key")))
+        .selectExpr(
+            "* EXCEPT (_bits)",
+            f"octet_length(_{side}_key) AS _{side}_length",
+            *(f"_bits.{word} AS _{side}_{word}" for word in BIGRAM_WORDS),
         )
+    )
+
+
+def _may_reach(minimum: int) -> str:
+    """A test on two summaries that every pair scoring `minimum` or more passes.
+
+    It counts the bigrams of the shorter text that the longer one lacks. They lie outside the shared
+    tokens, which limits them if the shared part is to reach the minimum. They are also limited if
+    the subsequence is: a character left out of it breaks at most two bigrams of its own text and
+    one of the other. Texts of very different lengths must moreover share a token.
+    """
+    ratio = (minimum - 0.5) / 100 - 1e-9
+
+    def test(short: str, long: str) -> str:
+        lacking = " + ".join(f"bit_count(_{short}_{w} & ~_{long}_{w})" for w in BIGRAM_WORDS)
+        beside_shared = f"{1 - ratio / (2 - ratio)}D * _{short}_length"
+        broken = f"{2 - 1.5 * ratio}D * _{short}_length + {1 - 1.5 * ratio}D * _{long}_length"
+        return f"0D + {lacking} <= greatest({beside_shared}, {broken})"
+
+    shorter = "least(_left_length, _right_length)"
+    return f"""
+        if(_left_length <= _right_length, {test("left", "right")}, {test("right", "left")})
+        AND {shorter} > 0
+        AND (2D * {shorter} >= {ratio}D * (_left_length + _right_length)
+             OR arrays_overlap(_left_tokens, _right_tokens))
+    """
+
+
+def _score(pairs: DataFrame, score: str) -> DataFrame:
+    remainders = (
+        f"if(arrays_overlap(_left_tokens, _right_tokens),"
+        f" array_join(array_except(_{own}_tokens, _{other}_tokens), ' '), _{own}_key) AS _{own}_only"
+        for own, other in (_SIDES, _SIDES[::-1])
+    )
+    return (
+        pairs.selectExpr("*", *remainders)
         .withColumn("_common", common_subsequence_length(F.col("_left_only"), F.col("_right_only")))
         .withColumn(score, F.expr(_SCORE))
-        .drop(*_WORKING_COLUMNS)
+        .drop("_common", *(f"_{side}_{name}" for side in _SIDES for name in _SIDE_COLUMNS))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunetie.functions.minhash import band_keys
 from tunetie.functions.signatures import member_bits
+from tunetie.operators.frames import with_costly_columns
 from tunetie.operators.joins import tiled_join
 from tunetie.operators.sizing import spread_if_small
 from tunetie.sources.stages import stage, stage_all
@@ -89,7 +90,8 @@ def _check_share(minimum: Fraction) -> None:
 
 def _distinct_sets(rows: DataFrame, column: str, split: Splitter) -> DataFrame:
     texts = spread_if_small(rows.select(F.col(column).alias("text")).dropna().distinct())
-    return texts.withColumn("members", split(F.col("text"))).where("size(members) > 0")
+    sets = with_costly_columns(texts, {"members": split(F.col("text"))})
+    return sets.where("size(members) > 0")
 
 
 def _rare_member_signatures(
@@ -137,10 +139,9 @@ def _verified_pairs(
         f" <= {whole - part}L * (left_size + right_size)"
     )
     shared = F.size(F.array_intersect(split(F.col("left_text")), split(F.col("right_text"))))
+    pairs = candidates.selectExpr("left_text", "right_text", "left_size + right_size AS sizes")
     return (
-        candidates.groupBy("left_text", "right_text")
-        .agg(F.expr("max(left_size + right_size) AS sizes"))
-        .withColumn("shared", shared)
+        with_costly_columns(pairs.distinct(), {"shared": shared})
         .where(f"{whole + part}L * shared >= {part}L * sizes")
         .selectExpr("left_text", "right_text", "shared", "sizes - shared AS total")
     )

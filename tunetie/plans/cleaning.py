@@ -28,6 +28,7 @@ from tunetie.functions.text import (
     unchanged,
 )
 from tunetie.operators.dedupe import keep_smallest_id
+from tunetie.operators.frames import with_costly_columns
 
 # What catalogs and exports write where the writer is not known.
 UNKNOWN_WRITERS = ("UNKNOWN", "UNKNOWN WRITER", "UNKNOWN WRITER (999990)")
@@ -110,7 +111,7 @@ class ListRules:
         }
         if isinstance(raw.schema[self.id_column].dataType, StringType):
             cleaned[self.id_column] = empty_to_null(F.col(self.id_column))
-        return raw.withColumns(cleaned)
+        return with_costly_columns(raw, cleaned)
 
     def fault(self) -> Column:
         """Why a row that `apply` returned cannot be used, such as no_title; null if it can."""
@@ -118,8 +119,8 @@ class ListRules:
 
     def usable(self, raw: DataFrame) -> DataFrame:
         """The cleaned rows without a fault, duplicates included."""
-        filled = (f"`{column}` IS NOT NULL" for column in self.required)
-        return self.apply(raw).where(" AND ".join(filled))
+        filled = " AND ".join(f"`{column}` IS NOT NULL" for column in self.required)
+        return self.apply(raw.where(filled)).where(filled)
 
     def spellings(self, raw: DataFrame) -> DataFrame:
         """Each id once for every cleaned title and writer text that it has."""

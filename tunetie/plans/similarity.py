@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunetie.functions.tokens import shingles, token_key, tokens, words
 from tunetie.operators.edit_join import relatively_near_pairs
+from tunetie.operators.frames import with_costly_columns
 from tunetie.operators.joins import skew_join
 from tunetie.operators.scoring import matching_join
 from tunetie.operators.set_join import overlapping_pairs, probably_overlapping_pairs
@@ -56,7 +57,8 @@ def same_writer_matches(
     """
 
     def keyed(rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn("_writers", token_key(F.col(column))).where("contains(_writers, ' ')")
+        rows = with_costly_columns(rows, {"_writers": token_key(F.col(column))})
+        return rows.where("contains(_writers, ' ')")
 
     pairs = matching_join(
         keyed(songs, "composer"),
