@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def column_list(names: Iterable[str]) -> str:
+    """Column names, quoted and separated by commas, for use inside a SQL expression."""
+    return ", ".join(f"`{name}`" for name in names)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -27,6 +32,6 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> Data
     a generator of one row.
     """
     frame = frame.withColumns(dict(columns))
-    names = ", ".join(f"`{name}`" for name in columns)
+    names = column_list(columns)
     fenced = frame.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
     return fenced.selectExpr(*(f"`{name}`" for name in frame.columns))

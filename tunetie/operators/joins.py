@@ -2,31 +2,36 @@
 
 Adaptive execution splits a partition that is large in bytes, but not one that is small and pairs
 up into billions of rows. A side under the session's broadcast limit avoids the shuffle altogether.
-Beyond that limit, every hot key is cut into a grid of tiles that are joined apart.
+Beyond that limit, every hot key is salted: cut into a grid of tiles that are joined apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunetie.operators.frames import column_list
 from tunetie.operators.sizing import broadcast_limit, planned_bytes, shuffle_partitions
 
-# A key is hot if it has more rows or more pairs than one tile should.
-TILE_ROWS = 20_000
-TILE_PAIRS = 250_000
+# A key is hot if it has more rows or more pairs than this.
+HOT_ROWS = 20_000
+HOT_PAIRS = 250_000
+# Key sizes are estimated from one row in this many. They steer the layout, never the result.
+ROWS_PER_PROBE = 32
 # Several tiles land in each partition, so that their sizes even out.
 _TILES_PER_PARTITION = 16
-# Key sizes are estimated from one row in this many. They steer the layout, never the result.
-_ROWS_PER_PROBE = 32
+
+_JOIN_TYPES = ("inner", "left", "semi", "anti")
+_SLICE_COLUMNS = ("_left_slice", "_right_slice")
+_GRID_COLUMNS = ("_left_slices", "_right_slices")
 
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`left.join(right, on, how)` for "inner" and "left", and for "semi" and "anti" on unique keys."""
+    """The rows of `left.join(right, on, how)`, where `how` is inner, left, semi or anti."""
     limit = broadcast_limit(left.sparkSession)
     right_bytes = planned_bytes(right)
     if how == "inner" and planned_bytes(left) <= min(limit, right_bytes):
@@ -45,15 +50,24 @@ def tiled_join(
     other side, so every pair meets in exactly one tile. The slice is a hash of the row, which a
     retried task reproduces. Identical rows share a slice, so count or drop copies beforehand.
     """
-    grids = F.broadcast(_hot_key_grids(left, right, on))
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"how must be one of {_JOIN_TYPES}: {how!r}")
+    has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in on)
+    right = right.where(has_key)
+    if how in ("inner", "semi"):
+        left = left.where(has_key)
+
+    # A semi or anti join asks about all right rows of a key at once, so those are never sliced.
+    grids = F.broadcast(_hot_key_grids(left, right, on, slice_right=how in ("inner", "left")))
     left = _to_tiles(left, on, grids, own="left", other="right")
-    right = _to_tiles(right, on, grids, own="right", other="left")
-    right = right.drop("_left_slices", "_right_slices").withColumn("_found", F.lit(True))
-    joined = left.join(right.hint("merge"), [*on, "_left_slice", "_right_slice"], how)
+    right = _to_tiles(right, on, grids, own="right", other="left").selectExpr(
+        f"* EXCEPT ({column_list(_GRID_COLUMNS)})", "true AS _found"
+    )
+    joined = left.join(right.hint("merge"), [*on, *_SLICE_COLUMNS], how)
     if how == "left":
-        # A key with several right slices has partners, even if one of its tiles happens to be empty.
+        # A key with several right slices has partners, even if one of its tiles is empty.
         joined = joined.where("_found OR nvl(_right_slices, 1) = 1")
-    return joined.drop("_left_slice", "_right_slice", "_left_slices", "_right_slices", "_found")
+    return joined.drop(*_SLICE_COLUMNS, *_GRID_COLUMNS, "_found")
 
 
 def exact_key_join(
@@ -63,7 +77,7 @@ def exact_key_join(
     right_on: str,
     suffixes: tuple[str, str] = ("_left", "_right"),
 ) -> DataFrame:
-    """Pair all rows with equal keys. The key keeps its left name; other shared names get a suffix."""
+    """Pair all rows with equal keys. The key keeps its left name; shared names get a suffix."""
     left_names = {name.lower() for name in left.columns}
     shared = {name.lower() for name in right.columns if name != right_on} & left_names
 
@@ -81,42 +95,45 @@ def exact_key_join(
 
 def key_sizes(left_keys: DataFrame, right_keys: DataFrame, weight: int = 1) -> DataFrame:
     """Count each key's `left_rows` and `right_rows`, with every row standing for `weight` rows."""
-    sides = left_keys.withColumn("_is_left", F.lit(True)).unionByName(
-        right_keys.withColumn("_is_left", F.lit(False))
-    )
+    sides = left_keys.selectExpr("*", "true AS _is_left").union(right_keys.selectExpr("*", "false"))
     return sides.groupBy(*left_keys.columns).agg(
         F.expr(f"{weight}D * count_if(_is_left) AS left_rows"),
         F.expr(f"{weight}D * count_if(NOT _is_left) AS right_rows"),
     )
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The grid of each hot key: three numbers a row, and no more rows than there are tiles.
+def _hot_key_grids(
+    left: DataFrame, right: DataFrame, on: Sequence[str], slice_right: bool
+) -> DataFrame:
+    """The numbers of slices for the hottest keys, in no more rows than there are tiles.
 
-    That bound makes the table safe to broadcast. A key that misses it has less work than a tile's
-    share of the whole join, and is joined in one piece like any other.
+    That bound makes the table safe to broadcast. A key that misses it has less work than one
+    tile's share of the whole join, and is joined in one piece like any other.
     """
     most_tiles = _TILES_PER_PARTITION * shuffle_partitions(left.sparkSession)
     probes = [
-        side.where(F.pmod(_row_hash(side), _ROWS_PER_PROBE) == 0).select(_key_hash(on))
+        side.where(f"pmod({_row_hash(side)}, {ROWS_PER_PROBE}) = 0").selectExpr(_key(on))
         for side in (left, right)
     ]
+    # Square tiles need the fewest copies.
+    right_slices = "least(tiles, greatest(1, floor(sqrt(tiles / shape))))" if slice_right else "1"
     return (
-        key_sizes(*probes, weight=_ROWS_PER_PROBE)
+        key_sizes(*probes, weight=ROWS_PER_PROBE)
         .selectExpr(
             "_key",
             "greatest(left_rows, 1) / greatest(right_rows, 1) AS shape",
-            f"greatest((left_rows + right_rows) / {TILE_ROWS},"
-            f" left_rows * right_rows / {TILE_PAIRS}) AS work",
+            "right_rows > 0 AS has_partners",
+            f"greatest((left_rows + right_rows) / {HOT_ROWS}, left_rows * right_rows / {HOT_PAIRS})"
+            " AS work",
+            f"least(ceil(work * {_TILES_PER_PARTITION}), {most_tiles}) AS tiles",
         )
         .where("work > 1")
         .orderBy(F.desc("work"), "_key")
         .limit(most_tiles)
-        .selectExpr("*", f"least(ceil(work * {_TILES_PER_PARTITION}), {most_tiles}) AS tiles")
         .selectExpr(
             "_key",
             "int(least(tiles, ceil(sqrt(tiles * shape)))) AS _left_slices",
-            "int(least(tiles, greatest(1, floor(sqrt(tiles / shape))))) AS _right_slices",
+            f"int(if(has_partners, {right_slices}, 1)) AS _right_slices",
         )
     )
 
@@ -124,20 +141,22 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
 def _to_tiles(
     side: DataFrame, on: Sequence[str], grids: DataFrame, own: str, other: str
 ) -> DataFrame:
-    own_slice = F.pmod(_row_hash(side), F.expr(f"nvl(_{own}_slices, 1)")).cast("int")
-    other_slices = F.expr(f"explode(sequence(0, nvl(_{other}_slices, 1) - 1))")
     return (
-        side.select("*", _key_hash(on))
+        side.selectExpr("*", _key(on))
         .join(grids, "_key", "left")
-        .select("*", own_slice.alias(f"_{own}_slice"), other_slices.alias(f"_{other}_slice"))
-        .drop("_key")
+        .selectExpr(
+            "* EXCEPT (_key)",
+            f"int(pmod({_row_hash(side)}, nvl(_{own}_slices, 1))) AS _{own}_slice",
+            f"explode(sequence(0, nvl(_{other}_slices, 1) - 1)) AS _{other}_slice",
+        )
     )
 
 
-def _key_hash(on: Sequence[str]) -> Column:
-    return F.xxhash64(*on).alias("_key")
+def _key(on: Sequence[str]) -> str:
+    """The key as one struct, so that a null key finds its grid too."""
+    return f"struct({column_list(on)}) AS _key"
 
 
-def _row_hash(frame: DataFrame) -> Column:
+def _row_hash(frame: DataFrame) -> str:
     """A hash of the row. Working columns, named with a leading underscore, add nothing to it."""
-    return F.xxhash64(*(f"`{name}`" for name in frame.columns if not name.startswith("_")))
+    return f"xxhash64({column_list(name for name in frame.columns if not name.startswith('_'))})"

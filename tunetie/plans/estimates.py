@@ -41,10 +41,12 @@ def common_titles(rows: DataFrame, one_in: int = 1000) -> DataFrame:
     No such title is missed. A count is never too low, and too high by less than half the limit.
     """
     tracked = 10 * one_in
+    # The last merge has one group rather than none, because Spark cannot combine zero sketches.
     return (
         rows.groupBy(_merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(title, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
+        .groupBy(F.expr("n > 0"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= n")
         .selectExpr("item AS title", "count AS estimated_rows")

@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Iterative and streaming jobs repeat more generated classes than the default of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -75,6 +75,8 @@ class AssetStateStream(StreamJob):
     A version is stored together with its song, so the newest version brings the right song along.
     """
 
+    tables = ("asset_changes",)
+
     def __init__(self, songs: DataFrame, folder: str, minimum: int = MINIMUM_SCORE):
         super().__init__(songs.sparkSession, folder)
         self.songs = stage(songs)

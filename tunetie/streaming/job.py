@@ -14,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamJob(ABC):
-    """A streaming job whose tables and saved progress live together in `folder`."""
+    """A streaming job whose results and saved progress live together in `folder`."""
+
+    # The input tables whose rows the job takes as streams, in the order `start` expects them.
+    tables: tuple[str, ...] = ("asset_export",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -28,17 +31,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches `process` gets."""
+        [stream] = streams
+        return stream
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: with a batch `every` so often, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.process)
+            self.combine(*streams)
+            .writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the stored result."""
-        self.start(stream).awaitTermination()
+        self.start(*streams).awaitTermination()
         return self.read()

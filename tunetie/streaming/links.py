@@ -74,10 +74,12 @@ class NearTitleStream(StreamJob):
 class TwoSidedLinkStream(StreamJob):
     """Keeps the confident matches current while both songs and assets arrive.
 
-    Feed it `interleave(catalog_stream, export_stream)`. Each batch is stored first; then its songs
-    meet all assets so far and its assets all songs so far, so a pair is found whichever half is late.
+    Each batch is stored first. Then its songs meet all assets so far and its assets all songs so
+    far, so a pair is found whichever half is late.
     """
 
+    tables = ("song_catalog", "asset_export")
+
     def __init__(self, spark: SparkSession, folder: str, minimum: int = MINIMUM_SCORE):
         super().__init__(spark, folder)
         self.minimum = minimum
@@ -85,9 +87,9 @@ class TwoSidedLinkStream(StreamJob):
         self.assets = self._list("assets", "asset_id string, title string, writers string", EXACT_ASSETS)
         self.matches = MergeTable(spark, f"{folder}/matches", PAIR_SCHEMA, smallest_per_pair)
 
-    @staticmethod
-    def interleave(catalog: DataFrame, export: DataFrame) -> DataFrame:
+    def combine(self, *streams: DataFrame) -> DataFrame:
         """Both streams as one, so that a single query saves the progress of both."""
+        catalog, export = streams
         return catalog.withColumn("is_song", F.lit(True)).unionByName(
             export.withColumn("is_song", F.lit(False)), allowMissingColumns=True
         )
