@@ -18,9 +18,10 @@ BIGRAM_WORDS = ("bits0", "bits1", "bits2", "bits3")
 def letter_bits(column: str) -> Column:
     """Summarise a text column: which of 32 letter classes it holds once, and which twice."""
     letter = "shiftleft(1L, ascii(letter) & 31)"
+    # Were the result nullable, a join on it would compute it again just to test it for null.
     return F.expr(
-        f"aggregate(split(`{column}`, ''), 0L,"
-        f" (bits, letter) -> bits | {letter} | shiftleft(bits & {letter}, 32))"
+        f"nvl(aggregate(split(`{column}`, ''), 0L,"
+        f" (bits, letter) -> bits | {letter} | shiftleft(bits & {letter}, 32)), 0L)"
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetie.operators.dedupe import keep_last
+from tunetie.operators.sizing import measured
 from tunetie.plans import changes as versions
 from tunetie.plans import equal_title
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS
@@ -84,7 +85,7 @@ class MatchStore:
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes into the assets and link only the assets that it names."""
         self.assets.apply(changes)
-        self._relink(versions.changed_versions(changes).select("asset_id").distinct())
+        self._relink(measured(versions.changed_versions(changes).select("asset_id").distinct()))
 
     def read(self, asset_ids: DataFrame | None = None) -> DataFrame:
         """The stored matches, of all assets or of the given ones."""
@@ -93,6 +94,8 @@ class MatchStore:
     def _relink(self, asset_ids: DataFrame | None) -> None:
         """Insert, update and delete stored matches until they fit the assets' stored versions."""
         current = self.assets.versions.read(asset_ids)
+        if asset_ids is not None:
+            current = measured(current)
         wanted = versions.version_matches(self.songs, current, self.minimum)
         stored = self.read(asset_ids).withColumnRenamed("score", "stored_score")
         corrections = (

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.functions.signatures import letter_bits
-from tunetie.operators.frames import union_all
+from tunetie.operators.frames import union_all, with_costly_columns
 from tunetie.operators.joins import key_sizes, skew_join, tiled_join
 from tunetie.operators.sizing import spread_if_small
 from tunetie.sources.stages import stage, stage_all
@@ -151,13 +151,9 @@ def _with_letters(texts: DataFrame) -> DataFrame:
 
 
 def _verify(candidates: DataFrame) -> DataFrame:
-    return (
-        candidates.selectExpr(
-            "probe_text", "index_text", "levenshtein(probe_text, index_text, edits) AS distance"
-        )
-        .where("distance >= 0")
-        .distinct()
-    )
+    distance = F.expr("levenshtein(probe_text, index_text, edits)")
+    measured = with_costly_columns(candidates, {"distance": distance})
+    return measured.where("distance >= 0").drop("edits").distinct()
 
 
 def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by: int) -> DataFrame:

@@ -70,6 +70,22 @@ def tiled_join(
     return joined.drop(*_SLICE_COLUMNS, *_GRID_COLUMNS, "_found")
 
 
+def thin_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Drop a large side's rows that have no partner, if the other side's keys fit a broadcast.
+
+    This leaves their inner join as it is. Catalyst moves the test below the large side's
+    aggregations, so rows without a partner are neither shuffled nor prepared for scoring.
+    """
+    limit = broadcast_limit(left.sparkSession)
+    left_keys, right_keys = left.select(*on), right.select(*on)
+    left_bytes, right_bytes = planned_bytes(left_keys), planned_bytes(right_keys)
+    if left_bytes <= limit < right_bytes:
+        right = right.join(F.broadcast(left_keys), list(on), "semi")
+    elif right_bytes <= limit < left_bytes:
+        left = left.join(F.broadcast(right_keys), list(on), "semi")
+    return left, right
+
+
 def exact_key_join(
     left: DataFrame,
     right: DataFrame,

@@ -23,21 +23,26 @@ from pyspark.sql.types import IntegerType
 from tunetie.functions.signatures import BIGRAM_WORDS, bigram_bits
 from tunetie.functions.subsequence import common_subsequence_length
 from tunetie.functions.tokens import token_key, tokens
-from tunetie.operators.joins import skew_join
+from tunetie.operators.joins import skew_join, thin_out
 
+# Each side has these working columns, such as `_left_key`: its tokens, those joined by spaces, the
+# length of that, the tokens that only this side has, and the words of its bigram summary.
+_SIDES = ("left", "right")
+_SIDE_COLUMNS = ("tokens", "key", "length", "only", *BIGRAM_WORDS)
+
+_UNSCORED = "_left_length IS NULL OR _right_length IS NULL"
+_SHORTER = "least(_left_length, _right_length)"
 _SHARED = "if(_left_only = '', _left_length, greatest(_left_length - len(_left_only) - 1, 0))"
 _SCORE = f"""
     CASE
-        WHEN _left_length IS NULL OR _right_length IS NULL THEN NULL
-        WHEN _left_length = 0 OR _right_length = 0 THEN 0
+        WHEN {_UNSCORED} THEN NULL
+        WHEN {_SHORTER} = 0 THEN 0
         ELSE int(rint(greatest(
-            200D * {_SHARED} / ({_SHARED} + least(_left_length, _right_length)),
+            200D * {_SHARED} / ({_SHARED} + {_SHORTER}),
             200D * (_left_length - len(_left_only) + _common) / (_left_length + _right_length)
         )))
     END
 """
-_SIDES = ("left", "right")
-_SIDE_COLUMNS = ("tokens", "key", "length", "only", *BIGRAM_WORDS)
 
 
 def score_token_set(pairs: DataFrame, left: str, right: str, score: str = "score") -> DataFrame:
@@ -56,6 +61,8 @@ def scored_join(
 
     Each row is tokenised once, before the join, instead of once for every pair it is in.
     """
+    if how == "inner":
+        left, right = thin_out(left, right, on)
     left, right = _tokenise(left, texts[0], "left"), _tokenise(right, texts[1], "right")
     return _score(skew_join(left, right, on, how), "score")
 
@@ -71,19 +78,20 @@ def matching_join(
 ) -> DataFrame:
     """The rows of `scored_join` that meet `condition` and score `minimum` or more.
 
-    Pairs that cannot reach the minimum are rejected inside the join and never scored. With
-    `keep_unscored`, the pairs with a null text stay too.
+    The join itself rejects the pairs that cannot reach the minimum, by a few bit operations each,
+    so only promising ones come out to be scored. With `keep_unscored`, pairs with a null text stay.
     """
     if not keep_unscored:
-        left, right = left.dropna(subset=texts[0]), right.dropna(subset=texts[1])
+        left, right = left.where(F.isnotnull(texts[0])), right.where(F.isnotnull(texts[1]))
+    left, right = thin_out(left, right, on)
     pairs = skew_join(_summarise(left, texts[0], "left"), _summarise(right, texts[1], "right"), on)
-    pairs = pairs.selectExpr("*", *(f"split(_{side}_key, ' ') AS _{side}_tokens" for side in _SIDES))
-    unscored = "_left_length IS NULL OR _right_length IS NULL" if keep_unscored else "false"
+    pairs = pairs.selectExpr("*", *(f"split(_{s}_key, ' ') AS _{s}_tokens" for s in _SIDES))
+    exempt = _UNSCORED if keep_unscored else "false"
     if minimum > 0:
-        pairs = pairs.where(f"{unscored} OR ({_may_reach(minimum)})")
+        pairs = pairs.where(f"{exempt} OR ({_may_reach(minimum)})")
     if condition is not None:
         pairs = pairs.where(condition)
-    return _score(pairs, "score").where(f"{unscored} OR score >= {minimum}")
+    return _score(pairs, "score").where(f"{exempt} OR score >= {minimum}")
 
 
 def score_edit_distance(
@@ -105,7 +113,7 @@ def score_with(
     scorer: Callable[[str, str], int],
     score: str = "score",
 ) -> DataFrame:
-    """Add `scorer(left, right)`. A pair with a null gets a null score, and `scorer` never sees it."""
+    """Add `scorer(left, right)`. A pair with a null gets a null score without being passed on."""
 
     @F.arrow_udf(IntegerType())
     def score_batch(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -152,19 +160,20 @@ def _may_reach(minimum: int) -> str:
         broken = f"{2 - 1.5 * ratio}D * _{short}_length + {1 - 1.5 * ratio}D * _{long}_length"
         return f"0D + {lacking} <= greatest({beside_shared}, {broken})"
 
-    shorter = "least(_left_length, _right_length)"
     return f"""
         if(_left_length <= _right_length, {test("left", "right")}, {test("right", "left")})
-        AND {shorter} > 0
-        AND (2D * {shorter} >= {ratio}D * (_left_length + _right_length)
+        AND {_SHORTER} > 0
+        AND (2D * {_SHORTER} >= {ratio}D * (_left_length + _right_length)
              OR arrays_overlap(_left_tokens, _right_tokens))
     """
 
 
 def _score(pairs: DataFrame, score: str) -> DataFrame:
+    # Most pairs share no token, and finding that out is much cheaper than a set difference.
     remainders = (
-        f"if(arrays_overlap(_left_tokens, _right_tokens),"
-        f" array_join(array_except(_{own}_tokens, _{other}_tokens), ' '), _{own}_key) AS _{own}_only"
+        "if(arrays_overlap(_left_tokens, _right_tokens),"
+        f" array_join(array_except(_{own}_tokens, _{other}_tokens), ' '), _{own}_key)"
+        f" AS _{own}_only"
         for own, other in (_SIDES, _SIDES[::-1])
     )
     return (

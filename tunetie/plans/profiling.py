@@ -88,7 +88,7 @@ def funnel(raw: DataFrame, rules: ListRules) -> DataFrame:
 
 def id_crosswalk(raw: DataFrame, rules: ListRules) -> DataFrame:
     """Each id that de-duplication drops, with the id that stands for it, both as text."""
-    spellings = stage(rules.spellings(raw))
+    spellings = rules.spellings(raw)
     # As one struct the key joins null writers too.
     key = F.struct(*rules.key).alias("key")
     groups = spellings.groupBy(*rules.key).agg(
