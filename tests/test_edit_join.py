@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations, product
+from string import ascii_lowercase
 
 import pytest
 
 from tests.models import edit_distance, with_typos
 from tests.support import bag, frame, plan_of, texts
-from tunetie.operators import edit_join
+from tunetie.operators import edit_join, segments
 
 ALL_SHORT_TEXTS = ["".join(word) for size in range(7) for word in product("aé", repeat=size)]
 
@@ -34,13 +35,6 @@ def variants(seed: int, lengths: list[int], typo_share: float) -> list[str]:
     ]
 
 
-@pytest.fixture
-def every_bucket_is_crowded(monkeypatch):
-    monkeypatch.setattr(edit_join, "TEXTS_PER_PROBE", 1)
-    monkeypatch.setattr(edit_join, "CROWD_PAIRS_PER_ROW", 2)
-    monkeypatch.setattr(edit_join, "TOLERATED_CROWD_WORK", 0)
-
-
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_all_short_texts(spark, limit):
     found = near_pairs(spark, ALL_SHORT_TEXTS, ALL_SHORT_TEXTS, limit)
@@ -55,13 +49,22 @@ def test_texts_with_wide_characters(spark):
     )
 
 
-@pytest.mark.usefixtures("every_bucket_is_crowded")
-def test_cutting_crowded_buckets_again_loses_no_pair(spark):
-    series = [f"op. {number}" for number in range(0, 900, 7)] + list("abcdefghijkl")
-    others = [with_typos(text, 1, "op. 12", random.Random(text)) for text in series]
-    assert bag(near_pairs(spark, series, others, 2)) == brute_force(
-        series, others, lambda a, b, d: d <= 2
-    )
+@pytest.mark.parametrize(
+    ("shared", "cut_work", "joins"),
+    [("dont go ", 1, range(3, 99)), ("dont go dont go dont go ", 50, [1])],
+)
+def test_crowded_buckets_are_cut_again_where_that_pays(spark, monkeypatch, shared, cut_work, joins):
+    costs = {"TEXTS_PER_PROBE": 1, "SHUFFLE_WORK": 0, "CUT_WORK": cut_work, "TOLERATED_WORK": 500}
+    for name, value in costs.items():
+        monkeypatch.setattr(segments, name, value)
+    chance = random.Random(1)
+    lefts = [shared + "".join(chance.choices(ascii_lowercase, k=6)) for _ in range(200)]
+    lefts += ascii_lowercase
+    rights = [with_typos(text, chance.randint(0, 3), ascii_lowercase, chance) for text in lefts]
+
+    found = near_pairs(spark, lefts, rights, 2)
+    assert plan_of(found).count("SortMergeJoin") in joins
+    assert bag(found) == brute_force(lefts, rights, lambda a, b, d: d <= 2)
 
 
 def test_pairs_within_one_column_come_once(spark):

@@ -12,6 +12,7 @@ from tests.odd_rows import REVIEWS
 from tests.support import bag, frame, sql_rows
 from tunetie.learning import blocking, classifier, verdicts
 from tunetie.learning.aliases import link_with_aliases
+from tunetie.plans.equal_title import PAIR_COLUMNS
 from tunetie.queries import learning as queries
 from tunetie.queries.equal_titles_sql import CANDIDATES, CONFIDENT_MATCHES, REVIEW_QUEUE
 from tunetie.queries.inputs import exact_lists
@@ -39,8 +40,8 @@ def test_classifier_ranks_later_verdicts_well_and_can_be_loaded(spark, reviews,
     report = job.quality().first()
     assert report.precision == outcomes[True, True] / (outcomes[True, True] + outcomes[True, False])
     assert report.recall == outcomes[True, True] / (outcomes[True, True] + outcomes[False, True])
-    reloaded = classifier.predict(job.model(), later).select(*predictions.columns)
-    assert bag(reloaded) == bag(predictions)
+    reloaded = classifier.predict(job.model(), verdicts.cleaned(later))
+    assert bag(reloaded.select(*predictions.columns)) == bag(predictions)
 
 
 def test_later_verdicts_do_not_reach_the_model(reviews):
@@ -51,7 +52,7 @@ def test_later_verdicts_do_not_reach_the_model(reviews):
 def test_without_both_verdicts_every_chance_is_even(spark):
     rows = frame(spark, REVIEWS, "pair_reviews")
     model = classifier.train_pair_model(rows.where("is_match"))
-    found = classifier.predict(model, rows).select("probability", "predicted")
+    found = classifier.predict(model, verdicts.cleaned(rows)).select("probability", "predicted")
     assert bag(found) == bag([(0.5, True)] * len(REVIEWS))
 
 
@@ -90,9 +91,32 @@ def test_learned_rules_find_more_matches_than_equal_titles_with_fewer_pairs(spar
 
 
 def test_rule_choice_keeps_to_the_budget_and_skips_rules_that_add_nothing():
-    coverage = Counter({frozenset({0, 1, 2}): 50, frozenset({0, 1}): 9, frozenset({0, 3}): 5})
-    assert blocking.choose_rules(coverage, [1000, 10, 10, 10], budget=100, max_rules=3) == [1, 3]
-    assert blocking.choose_rules(Counter(), [1, 1], budget=100, max_rules=3) == []
+    coverage = Counter({frozenset("abc"): 50, frozenset("ab"): 9, frozenset("ad"): 5})
+    pairs = {"a": 1000, "b": 10, "c": 10, "d": 10}
+    assert blocking.choose_rules(coverage, pairs, budget=100, max_rules=3) == ["b", "d"]
+    assert blocking.choose_rules(Counter(), pairs, budget=100, max_rules=3) == []
+
+
+def test_overlapping_rules_propose_a_pair_once(spark, odd_tables):
+    rules = [blocking.EQUAL_TITLES, ("title", "writer_words")]
+    pairs = blocking.proposed_pairs(*exact_lists(spark, odd_tables), rules)
+    assert bag(pairs.select(*PAIR_COLUMNS)) == bag(sql_rows(odd_tables, CANDIDATES))
+
+
+def test_learned_linking_finds_more_later_matches_than_the_fixed_flow(spark, medium_tables, reviews):
+    texts = ["title", "asset_title", "composer", "writers"]
+    found = set(queries.learned_rule_matches(spark, medium_tables).select(*texts).collect())
+    later = verdicts.cleaned(reviews.where(verdicts.is_held_out()).dropna(subset="is_match"))
+    judged = [(row[:4], row.is_match) for row in later.select(*texts, "is_match").collect()]
+
+    learned = [truth for pair, truth in judged if pair in found]
+    fixed = [
+        truth
+        for (title, asset_title, *writers), truth in judged
+        if title == asset_title and (token_set_score(*writers) or 0) >= 85
+    ]
+    assert sum(learned) > 1.5 * sum(fixed)
+    assert sum(learned) > 0.85 * len(learned)
 
 
 def test_aliases_lead_from_match_to_match(spark):

@@ -108,6 +108,6 @@ def test_matching_reads_only_the_needed_columns_and_scores_once(spark, small_tab
     assert plan.count("batch_lengths(") == 1
 
 
-@pytest.mark.parametrize("name", ["review_queue", "near_title_matches", "read_asset_files"])
-def test_queries_without_a_token_set_score_stay_in_the_jvm(spark, small_tables, name):
+@pytest.mark.parametrize("name", ["clean_assets_fuzzy", "review_queue", "read_asset_files"])
+def test_queries_that_compare_no_texts_stay_in_the_jvm(spark, small_tables, name):
     assert "Python" not in plan_of(QUERIES[name](spark, small_tables))

@@ -14,26 +14,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 BIGRAM_WORDS = ("bits0", "bits1", "bits2", "bits3")
 
-
-def letter_bits(column: str) -> Column:
-    """Summarise a text column: which of 32 letter classes it holds once, and which twice."""
-    letter = "shiftleft(1L, ascii(letter) & 31)"
-    # Were the result nullable, a join on it would compute it again just to test it for null.
-    return F.expr(
-        f"nvl(aggregate(split(`{column}`, ''), 0L,"
-        f" (bits, letter) -> bits | {letter} | shiftleft(bits & {letter}, 32)), 0L)"
-    )
-
-
-def member_bits(column: str) -> Column:
-    """Summarise an array column: one hashed bit for each member."""
-    return F.expr(
-        f"aggregate(`{column}`, 0L, (bits, member) -> bits | shiftleft(1L, hash(member) & 63))"
-    )
+_MIXER = np.uint32(0x9E3779B1)
 
 
 def bigram_bits(text: Column) -> Column:
-    """Summarise an ASCII text in a struct of `BIGRAM_WORDS`: a hashed bit per pair of neighbours.
+    """Summarise a text in a struct of `BIGRAM_WORDS`: one of 256 bits for each pair of neighbours.
 
     A space counts at both ends, so the summary does not depend on the order of the words.
     """
@@ -42,12 +27,34 @@ def bigram_bits(text: Column) -> Column:
     def bits_of(texts: pa.Array) -> pa.Array:
         _, offsets, data = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        data = np.frombuffer(data, np.uint8, offsets[-1])
+        # The last byte of a character stands for all of it.
+        ends_character = np.roll(data, -1) & 0xC0 != 0x80
+        symbols = data[ends_character].astype(np.uint32)
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))[ends_character]
         # Each text starts with a space, which also closes the text before it.
-        symbols = np.frombuffer(data, np.uint8, offsets[-1]).astype(np.uint32)
-        slots = ((symbols << 8 | np.roll(symbols, -1)) * np.uint32(0x9E3779B1)) >> 24
+        slots = ((symbols << 8 | np.roll(symbols, -1)) * _MIXER) >> 24
         flags = np.zeros((len(texts), 256), bool)
-        flags[np.repeat(np.arange(len(texts)), np.diff(offsets)), slots] = True
+        flags[owners, slots] = True
         words = np.packbits(flags, axis=1).view(np.int64)
         return pa.StructArray.from_arrays(list(words.T.copy()), names=BIGRAM_WORDS)
 
+    # Unless it is marked nondeterministic, Catalyst copies the call into filters on its result.
     return bits_of.asNondeterministic()(F.concat_ws("", F.lit(" "), text))
+
+
+def lacking_bigrams(own: str, other: str) -> str:
+    """SQL for how many bigrams, at least, one text has and another lacks.
+
+    `own` and `other` are the prefixes of the columns that hold their `BIGRAM_WORDS`.
+    """
+    counts = (f"bit_count({own}{word} & ~{other}{word})" for word in BIGRAM_WORDS)
+    # Adding as doubles spares the overflow checks, which would cost more than the counting.
+    return f"(0D + {' + '.join(counts)})"
+
+
+def member_bits(column: str) -> Column:
+    """Summarise an array column: one of 64 bits for each member."""
+    return F.expr(
+        f"aggregate(`{column}`, 0L, (bits, member) -> bits | shiftleft(1L, hash(member) & 63))"
+    )

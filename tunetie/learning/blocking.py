@@ -10,28 +10,52 @@ pairs it would propose over the whole tables. A greedy set cover then picks a fe
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetie.functions.text import remove_bracketed_notes
 from tunetie.learning import verdicts
 from tunetie.learning.verdicts import HOLDOUT_FROM
-from tunetie.operators.joins import key_sizes
-from tunetie.sources.stages import run_together
-
-# Each rule is the conjunction of the key parts that it names. The first is the one to beat.
-RULES = (
-    ("title",),
-    ("title_words",),
+from tunetie.operators.joins import key_sizes, tiled_join
+from tunetie.operators.sizing import spread_if_small
+from tunetie.sources.stages import run_together, stage_all
+
+# A rule is the conjunction of the key parts that it names.
+BlockingRule = tuple[str, ...]
+# Confirmed matches, counted by the set of rules that find them.
+Coverage = Counter[frozenset[BlockingRule]]
+
+# Over `_title` and the word arrays `_title_words` and `_writer_words`. A distinctive title is too
+# long to be one of the everyday words that many unrelated songs share.
+_DISTINCTIVE = "length(array_join(_title_words, ' ')) > 10"
+KEY_PARTS = {
+    "title": "_title",
+    "title_words": "array_join(sort_array(_title_words), ' ')",
+    "distinctive_title_words": f"if({_DISTINCTIVE}, array_join(sort_array(_title_words), ' '), '')",
+    "distinctive_title_consonants": (
+        f"if({_DISTINCTIVE}, regexp_replace(array_join(_title_words, ''), '[AEIOU]', ''), '')"
+    ),
+    "title_first_word": "get(_title_words, 0)",
+    "title_last_word": "try_element_at(_title_words, -1)",
+    "title_longest_word": "reduce(_title_words, '', (a, b) -> if(len(b) > len(a), b, a))",
+    "writer_words": "array_join(sort_array(_writer_words), ' ')",
+    "writer_last_word": "try_element_at(_writer_words, -1)",
+    "writer_longest_word": "reduce(_writer_words, '', (a, b) -> if(len(b) > len(a), b, a))",
+}
+
+EQUAL_TITLES: BlockingRule = ("title",)
+RULES: tuple[BlockingRule, ...] = (
+    EQUAL_TITLES,
     ("distinctive_title_words",),
     ("distinctive_title_consonants",),
     ("title_longest_word",),
     ("writer_words",),
     ("writer_longest_word",),
-    ("title_words", "writer_longest_word"),
     ("title_words", "writer_last_word"),
     ("title_first_word", "writer_words"),
     ("title_last_word", "writer_words"),
@@ -39,61 +63,85 @@ RULES = (
     ("title_last_word", "writer_longest_word"),
     ("title_longest_word", "writer_last_word"),
 )
-# Shorter titles are mostly everyday words that many unrelated songs share.
-_DISTINCTIVE_LENGTH = 11
 
-_REPORT_SCHEMA = (
-    "step int, rule string, new_matches bigint, rule_pairs bigint, total_pairs bigint,"
-    " recall double, held_out_recall double, equal_title_pairs bigint, equal_title_recall double"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+_REPORT_SCHEMA = pa.schema(
+    {
+        "step": pa.int32(),
+        "rule": pa.string(),
+        "new_matches": pa.int64(),
+        "rule_pairs": pa.int64(),
+        "total_pairs": pa.int64(),
+        "recall": pa.float64(),
+        "held_out_recall": pa.float64(),
+        "equal_title_pairs": pa.int64(),
+        "equal_title_recall": pa.float64(),
+    }
 )
 
 
+@dataclass(frozen=True)
+class LearnedRules:
+    """The `chosen` rules in order, with the measurements that they were chosen by."""
+
+    chosen: Sequence[BlockingRule]
+    pairs: Mapping[BlockingRule, int]
+    training: Coverage
+    held_out: Coverage
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """One row per chosen rule, with what the rules up to it find and cost.
+
+        `total_pairs` adds up the rules' pairs, so it is an upper bound where they overlap. `recall`
+        is over the earlier verdicts, `held_out_recall` over the later ones.
+        """
+        rows = []
+        for step, rule in enumerate(self.chosen, start=1):
+            rules = self.chosen[:step]
+            rows.append(
+                {
+                    "step": step,
+                    "rule": " + ".join(rule),
+                    "new_matches": _found(self.training, rules) - _found(self.training, rules[:-1]),
+                    "rule_pairs": self.pairs[rule],
+                    "total_pairs": sum(self.pairs[used] for used in rules),
+                    "recall": _recall(self.training, rules),
+                    "held_out_recall": _recall(self.held_out, rules),
+                    "equal_title_pairs": self.pairs[EQUAL_TITLES],
+                    "equal_title_recall": _recall(self.training, [EQUAL_TITLES]),
+                }
+            )
+        return spark.createDataFrame(pa.Table.from_pylist(rows, _REPORT_SCHEMA))
+
+
 def learn_rules(
     songs: DataFrame,
     assets: DataFrame,
     reviews: DataFrame,
     max_rules: int = 5,
     holdout_from: datetime = HOLDOUT_FROM,
-) -> DataFrame:
-    """One row per chosen rule, in the order chosen, with what the rules so far find and cost.
-
-    `total_pairs` adds up the rules' pairs, so it is an upper bound where they overlap. It stays
-    within the pairs of equal titles, or the number of input rows if that is more. `recall` is over
-    the earlier verdicts that the rules were chosen on, `held_out_recall` over the later ones.
-    """
-    spark = songs.sparkSession
-    (costs, input_rows), (training, held_out) = run_together(
-        spark, lambda: _rule_costs(songs, assets), lambda: _coverage(reviews, holdout_from)
+) -> LearnedRules:
+    """Choose rules that together propose no more pairs than equal titles, or one per input row."""
+    (pairs, input_rows), (training, held_out) = run_together(
+        songs.sparkSession,
+        lambda: _pair_counts(songs, assets),
+        lambda: _coverage(reviews, holdout_from),
     )
-    chosen = choose_rules(training, costs, max(costs[0], input_rows, 1), max_rules)
-    report = [
-        (
-            step,
-            " + ".join(RULES[rule]),
-            _found(training, chosen[:step]) - _found(training, chosen[: step - 1]),
-            costs[rule],
-            sum(costs[earlier] for earlier in chosen[:step]),
-            _recall(training, chosen[:step]),
-            _recall(held_out, chosen[:step]),
-            costs[0],
-            _recall(training, [0]),
-        )
-        for step, rule in enumerate(chosen, start=1)
-    ]
-    return spark.createDataFrame(report, _REPORT_SCHEMA)
+    chosen = choose_rules(training, pairs, max(pairs[EQUAL_TITLES], input_rows, 1), max_rules)
+    return LearnedRules(chosen, pairs, training, held_out)
 
 
 def choose_rules(
-    coverage: Counter[frozenset[int]], costs: Sequence[int], budget: int, max_rules: int
-) -> list[int]:
+    coverage: Coverage, pairs: Mapping[BlockingRule, int], budget: int, max_rules: int
+) -> list[BlockingRule]:
     """Repeatedly take the rule that finds most new matches for its share of pairs and of rules."""
-    chosen: list[int] = []
+    chosen: list[BlockingRule] = []
     while len(chosen) < max_rules:
-        left = budget - sum(costs[rule] for rule in chosen)
+        left = budget - sum(pairs[rule] for rule in chosen)
         found = _found(coverage, chosen)
         worth = {
             rule: (_found(coverage, [*chosen, rule]) - found) / (cost / budget + 1 / max_rules)
-            for rule, cost in enumerate(costs)
+            for rule, cost in pairs.items()
             if cost <= left
         }
         if not any(worth.values()):
@@ -102,77 +150,79 @@ def choose_rules(
     return chosen
 
 
-def with_rule_keys(rows: DataFrame, title: str, writer: str, keys: str) -> DataFrame:
-    """Add the array `keys` with one hashed key per rule; null where a row lacks a part of it."""
-    distinctive = f"length(array_join(_title, ' ')) >= {_DISTINCTIVE_LENGTH}"
-    parts = {
-        "title": f"`{title}`",
-        "title_words": "array_join(sort_array(_title), ' ')",
-        "distinctive_title_words": f"if({distinctive}, array_join(sort_array(_title), ' '), NULL)",
-        "distinctive_title_consonants": (
-            f"if({distinctive}, translate(array_join(_title, ''), 'AEIOU', ''), NULL)"
-        ),
-        "title_first_word": "get(_title, 0)",
-        "title_last_word": "try_element_at(_title, -1)",
-        "title_longest_word": "array_max(transform(_title, word -> (length(word), word))).word",
-        "writer_words": "array_join(sort_array(_writer), ' ')",
-        "writer_last_word": "try_element_at(_writer, -1)",
-        "writer_longest_word": "array_max(transform(_writer, word -> (length(word), word))).word",
-    }
-    rule_keys = (
-        f"if({' AND '.join(f'length(_{part}_part) > 0' for part in rule)},"
-        f" xxhash64({', '.join(f'_{part}_part' for part in rule)}), NULL)"
-        for rule in RULES
-    )
-    return (
-        rows.withColumns(
-            {"_title": _words(remove_bracketed_notes(F.col(title))), "_writer": _words(F.col(writer))}
-        )
-        .withColumns({f"_{name}_part": F.expr(part) for name, part in parts.items()})
-        .select(*rows.columns, F.expr(f"array({', '.join(rule_keys)})").alias(keys))
+def proposed_pairs(songs: DataFrame, assets: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
+    """Each song and asset that any of `rules` brings together, once; the asset's is `asset_title`."""
+    assets = assets.withColumnRenamed("title", "asset_title")
+    keyed = stage_all(
+        _keyed(songs, "title", "composer", rules), _keyed(assets, "asset_title", "writers", rules)
     )
+    return tiled_join(*keyed, ["rule", "key"]).drop("rule", "key").distinct()
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _with_keys(
+    rows: DataFrame, title: str, writer: str, rules: Sequence[BlockingRule], keys: str
+) -> DataFrame:
+    """Add the array `keys` with one hashed key per rule; null where a row lacks a part of it."""
+    texts = {
+        "_title": F.col(title),
+        "_title_words": F.regexp_extract_all(remove_bracketed_notes(F.col(title)), F.lit(_WORD), 0),
+        "_writer_words": F.regexp_extract_all(writer, F.lit(_WORD), 0),
+    }
 
+    def key(rule: BlockingRule) -> str:
+        parts = [f"_{name}_part" for name in rule]
+        filled = " AND ".join(f"{part} <> ''" for part in parts)
+        return f"if({filled}, xxhash64({', '.join(parts)}), NULL)"
 
-def _rule_costs(songs: DataFrame, assets: DataFrame) -> tuple[list[int], int]:
-    """The pairs that each rule would propose, from key counts alone, and the number of input rows."""
-    keys = (
-        with_rule_keys(rows, "title", writer, "keys")
-        .selectExpr("posexplode(keys) AS (rule, key)")
-        .dropna()
-        for rows, writer in ((songs, "composer"), (assets, "writers"))
-    )
-    totals = (
-        key_sizes(*keys)
-        .groupBy("rule")
-        .agg(F.expr("bigint(sum(left_rows * right_rows))"), F.expr("bigint(sum(left_rows + right_rows))"))
-        .collect()
+    return (
+        rows.withColumns(texts)
+        .selectExpr("*", *(f"{part} AS _{name}_part" for name, part in KEY_PARTS.items()))
+        .select(*rows.columns, F.expr(f"array({', '.join(map(key, rules))})").alias(keys))
     )
-    pairs = {rule: count for rule, count, _ in totals}
-    input_rows = max((rows for _, _, rows in totals), default=0)
-    return [pairs.get(rule, 0) for rule in range(len(RULES))], input_rows
-
 
-def _coverage(reviews: DataFrame, holdout_from: datetime) -> tuple[Counter, Counter]:
-    """Count the earlier and the later confirmed matches by the set of rules that find them.
 
-    There are at most 2^len(RULES) such sets, however many verdicts there are.
-    """
-    pairs = with_rule_keys(verdicts.cleaned(reviews.where("is_match")), "title", "composer", "song")
-    pairs = with_rule_keys(pairs, "asset_title", "writers", "asset")
-    agreements = F.expr("zip_with(song, asset, (a, b) -> nvl(a = b, false))")
-    counts = {False: Counter(), True: Counter()}
-    for later, agrees, count in pairs.groupBy(verdicts.is_held_out(holdout_from), agreements).count().collect():
-        counts[later][frozenset(rule for rule, found in enumerate(agrees) if found)] = count
-    return counts[False], counts[True]
+def _keyed(rows: DataFrame, title: str, writer: str, rules: Sequence[BlockingRule]) -> DataFrame:
+    """Each row once for every `rule`, by number, under which it has a `key`."""
+    rows = _with_keys(spread_if_small(rows), title, writer, rules, "keys")
+    # A plain posexplode would make Catalyst compute all keys a second time, to test for none.
+    rows = rows.selectExpr("* EXCEPT (keys)", "posexplode_outer(keys) AS (rule, key)")
+    return rows.dropna(subset="key")
 
 
-def _found(coverage: Counter[frozenset[int]], rules: Sequence[int]) -> int:
+def _pair_counts(songs: DataFrame, assets: DataFrame) -> tuple[dict[BlockingRule, int], int]:
+    """The pairs that each rule would propose, from key counts alone, and the number of rows."""
+    sizes = key_sizes(
+        _keyed(songs, "title", "composer", RULES).select("rule", "key"),
+        _keyed(assets, "title", "writers", RULES).select("rule", "key"),
+    )
+    totals = sizes.groupBy("rule").agg(
+        F.expr("sum(left_rows * right_rows) AS pairs"),
+        F.expr("sum(left_rows + right_rows) AS rows"),
+    )
+    pairs, input_rows = dict.fromkeys(RULES, 0), 0
+    for total in totals.collect():
+        pairs[RULES[total.rule]] = int(total.pairs)
+        input_rows = max(input_rows, int(total.rows))
+    return pairs, input_rows
+
+
+def _coverage(reviews: DataFrame, holdout_from: datetime) -> tuple[Coverage, Coverage]:
+    """The coverage of the earlier and of the later verdicts: at most 2^len(RULES) counts each."""
+    pairs = verdicts.cleaned(reviews.where("is_match"))
+    pairs = _with_keys(pairs, "title", "composer", RULES, "song_keys")
+    pairs = _with_keys(pairs, "asset_title", "writers", RULES, "asset_keys")
+    agreements = F.expr("zip_with(song_keys, asset_keys, (a, b) -> nvl(a = b, false))")
+    patterns = pairs.groupBy(verdicts.is_held_out(holdout_from), agreements).count()
+    earlier, later = Counter(), Counter()
+    for is_later, agrees, count in patterns.collect():
+        finders = frozenset(rule for rule, found in zip(RULES, agrees) if found)
+        (later if is_later else earlier)[finders] = count
+    return earlier, later
+
+
+def _found(coverage: Coverage, rules: Sequence[BlockingRule]) -> int:
     return sum(count for finders, count in coverage.items() if not finders.isdisjoint(rules))
 
 
-def _recall(coverage: Counter[frozenset[int]], rules: Sequence[int]) -> float | None:
+def _recall(coverage: Coverage, rules: Sequence[BlockingRule]) -> float | None:
     return _found(coverage, rules) / coverage.total() if coverage else None

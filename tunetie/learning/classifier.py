@@ -61,10 +61,10 @@ def train_pair_model(reviews: DataFrame, holdout_from: datetime = HOLDOUT_FROM)
     return LogisticModel.fit(examples, PAIR_FEATURES, "is_match")
 
 
-def predict(model: LogisticModel, reviews: DataFrame) -> DataFrame:
-    """Add the pair model's `probability` and its yes or no, `predicted`, to raw reviewed pairs."""
-    pairs = score_token_set(verdicts.cleaned(reviews), *WRITER_COLUMNS)
-    return pairs.select("*", model.probability()).withColumn("predicted", F.expr("probability >= 0.5"))
+def predict(model: LogisticModel, pairs: DataFrame) -> DataFrame:
+    """Add to cleaned pairs their `score`, the pair model's `probability` and its `predicted`."""
+    judged = score_token_set(pairs, *WRITER_COLUMNS).select("*", model.probability())
+    return judged.selectExpr("*", "probability >= 0.5 AS predicted")
 
 
 def quality(predictions: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ class ClassifierJob:
     def run(self, reviews: DataFrame) -> DataFrame:
         """Train on the earlier verdicts and return the predictions for all later reviews."""
         model = train_pair_model(reviews, self.holdout_from)
-        later = predict(model, reviews.where(verdicts.is_held_out(self.holdout_from)))
-        later = later.select("review_id", "probability", "predicted", "is_match")
+        later = verdicts.cleaned(reviews.where(verdicts.is_held_out(self.holdout_from)))
+        later = predict(model, later).select("review_id", "probability", "predicted", "is_match")
         predictions, _ = run_together(
             self.spark,
             lambda: save_stage(later, f"{self.output}/predictions"),

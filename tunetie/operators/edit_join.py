@@ -1,48 +1,26 @@
-"""Joins on Levenshtein distance that find every pair without comparing all pairs.
-
-Cut a text into k + 1 segments, and k edits must leave one of them intact, close to its old place
-(Li, Deng, Wang and Feng, "Pass-Join", PVLDB 5(3), 2011). So one side, the index, lists its
-segments; the other, the probe, lists the substrings that could be such a segment; and an equi-join
-brings the candidates together in buckets.
-
-Many unrelated texts share a segment when they begin or end with the same words. Such a crowded
-bucket is not paired up. Two texts within k edits are still within k edits once their shared
-segment is taken out, so what remains of them is cut again, until the crowd has dispersed.
+"""Exact joins on Levenshtein distance, counted in code points.
 
 Both sides are reduced to distinct texts first, so a text on a third of all rows counts once.
+Equi-joins on pieces of those texts yield the candidates, whose distance is then computed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetie.functions.signatures import letter_bits
-from tunetie.operators.frames import union_all, with_costly_columns
-from tunetie.operators.joins import key_sizes, skew_join, tiled_join
+from tunetie.operators.frames import with_costly_columns
+from tunetie.operators.joins import skew_join, tiled_join
+from tunetie.operators.segments import segment_candidates, summarised_texts
 from tunetie.operators.sizing import spread_if_small
 from tunetie.sources.stages import stage, stage_all
 
-# A bucket is crowded if comparing its pairs costs more than cutting its rows again,
-# or if it has too many rows for one task.
-CROWD_PAIRS_PER_ROW = 400
-CROWD_ROWS = 100_000
-# Crowds that add up to no more work than this, counted in pairs, are not worth another pass.
-TOLERATED_CROWD_WORK = 100_000_000
-# Bucket sizes are estimated from one text in this many. They steer the work, never the result.
-TEXTS_PER_PROBE = 16
-# The probe's substrings grow with the cube of the edits allowed; beyond this, chunks are cheaper.
+# Segment keys grow with the cube of the edits allowed; beyond this many, chunks are cheaper.
 MOST_SEGMENT_EDITS = 10
 
-_LETTERS_ALLOW = (
-    "bit_count(probe_letters & ~index_letters) <= edits"
-    " AND bit_count(index_letters & ~probe_letters) <= edits"
-)
-
 
 def edit_distance_join(
     left: DataFrame,
@@ -86,7 +64,7 @@ def near_pairs(
     distance: str = "distance",
 ) -> DataFrame:
     """The distinct pairs of a left and a right text that are at most `max_distance` edits apart."""
-    probe, index = stage_all(_distinct_texts(left, left_on), _distinct_texts(right, right_on))
+    probe, index = stage_all(summarised_texts(left, left_on), summarised_texts(right, right_on))
     candidates = _fixed_candidates(probe, index, max_distance, longer_by=max_distance)
     return _verify(candidates).toDF(left_on, right_on, distance)
 
@@ -96,7 +74,7 @@ def near_pairs_within(rows: DataFrame, column: str, max_distance: int) -> DataFr
 
     The result has the columns `text`, `other_text` and `distance`.
     """
-    texts = stage(_distinct_texts(rows, column))
+    texts = stage(summarised_texts(rows, column))
     candidates = _fixed_candidates(texts, texts, max_distance, longer_by=0).where(
         "length(index_text) < length(probe_text) OR index_text < probe_text"
     )
@@ -114,7 +92,7 @@ def relatively_near_pairs(
     """The distinct text pairs whose distance is at most `max_share` of the longer text's length."""
     if not 0 < max_share < Fraction(1, 2):
         raise ValueError(f"max_share must lie between 0 and 1/2: {max_share}")
-    probe, index = stage_all(_distinct_texts(left, left_on), _distinct_texts(right, right_on))
+    probe, index = stage_all(summarised_texts(left, left_on), summarised_texts(right, right_on))
     allowance = _Allowance(max_share)
     long_from = ceil((MOST_SEGMENT_EDITS + 1) / max_share)
     candidates = _short_candidates(probe, index, allowance, long_from).unionByName(
@@ -142,14 +120,6 @@ class _Allowance:
         return max(1, ceil((shortest + 1) / (most_edits + 1)) - 1)
 
 
-def _distinct_texts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select(F.col(column).alias("text")).dropna().distinct()
-
-
-def _with_letters(texts: DataFrame) -> DataFrame:
-    return spread_if_small(texts).withColumn("letters", letter_bits("text"))
-
-
 def _verify(candidates: DataFrame) -> DataFrame:
     distance = F.expr("levenshtein(probe_text, index_text, edits)")
     measured = with_costly_columns(candidates, {"distance": distance})
@@ -160,9 +130,9 @@ def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by:
     if edits < 0:
         raise ValueError(f"the largest distance cannot be negative: {edits}")
     sizes = f"sequence(greatest(length(text) - {edits}, 0), length(text) + {longer_by})"
-    return _segment_candidates(
-        _with_letters(probe).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits"),
-        _with_letters(index).selectExpr("*", "length(text) AS size", f"{edits} AS edits"),
+    return segment_candidates(
+        spread_if_small(probe).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits"),
+        index.selectExpr("*", "length(text) AS size", f"{edits} AS edits"),
     )
 
 
@@ -171,11 +141,11 @@ def _short_candidates(
 ) -> DataFrame:
     """Candidates among the pairs in which both texts are shorter than `long_from`."""
     probe, index = (
-        _with_letters(texts.where(f"length(text) < {long_from}")) for texts in (probe, index)
+        spread_if_small(texts.where(f"length(text) < {long_from}")) for texts in (probe, index)
     )
     own_edits = allowance.edits("length(text)")
     longest = f"least({allowance.longest_partner('length(text)')}, {long_from - 1})"
-    return _segment_candidates(
+    return segment_candidates(
         probe.selectExpr(
             "*", f"explode(sequence(length(text) - {own_edits}, {longest})) AS size"
         ).selectExpr("*", f"{allowance.edits('greatest(length(text), size)')} AS edits"),
@@ -187,89 +157,6 @@ def _short_candidates(
     )
 
 
-def _segment_candidates(probe: DataFrame, index: DataFrame) -> DataFrame:
-    """Candidate pairs of rows that agree in `size`, the index text's length, and in `edits`."""
-    probe, index = (
-        side.selectExpr("*", "text AS rest", "xxhash64(size, edits) AS bucket")
-        for side in (probe, index)
-    )
-    candidates = (
-        pairs.where(_LETTERS_ALLOW).select("probe_text", "index_text", "edits")
-        for pairs in _bucket_pairs(probe, index)
-    )
-    return union_all(candidates)
-
-
-def _bucket_pairs(probe: DataFrame, index: DataFrame) -> Iterator[DataFrame]:
-    """Pair up the buckets that are not crowded, cut the others again, and so on."""
-    while True:
-        probe, index = _cut(probe, shifted=True), _cut(index, shifted=False)
-        crowds = _crowded_buckets(probe, index)
-        if (crowds.agg(F.sum("work")).first()[0] or 0) <= TOLERATED_CROWD_WORK:
-            yield _as_probe(probe).join(_as_index(index).hint("merge"), "bucket")
-            return
-
-        crowds = stage(crowds.select("bucket"))
-        calm_probe, calm_index = (skew_join(s, crowds, ["bucket"], "anti") for s in (probe, index))
-        yield _as_probe(calm_probe).join(_as_index(calm_index).hint("merge"), "bucket")
-
-        probe, index = stage_all(*(skew_join(s, crowds, ["bucket"], "semi") for s in (probe, index)))
-        # With no more characters left than edits, nothing has to agree: these texts are all near.
-        spent = F.expr("size <= edits")
-        if not index.where(spent).isEmpty():
-            yield tiled_join(_as_probe(probe.where(spent)), _as_index(index.where(spent)), ["bucket"])
-        probe, index = probe.where(~spent), index.where(~spent)
-
-
-def _cut(rows: DataFrame, shifted: bool) -> DataFrame:
-    """Move each segment of `rest` into the bucket key; a probe tries every place it can have.
-
-    Some intact segment has exactly as many edits before it as there are segments before it, and
-    the other edits after it. That bounds its shift from both ends.
-    """
-    rows = rows.selectExpr("*", "explode(sequence(0, edits)) AS segment").selectExpr(
-        "*",
-        "int(segment * size div (edits + 1)) AS start",
-        "int((segment + 1) * size div (edits + 1) - segment * size div (edits + 1)) AS width",
-    )
-    if shifted:
-        from_end = "start + length(rest) - size"
-        first = f"greatest(0, start - segment, {from_end} - (edits - segment))"
-        last = f"least(length(rest) - width, start + segment, {from_end} + (edits - segment))"
-        rows = rows.withColumn(
-            "start", F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))")
-        )
-    return rows.selectExpr(
-        "text",
-        "letters",
-        "edits",
-        "size - width AS size",
-        "concat(left(rest, start), substr(rest, start + width + 1)) AS rest",
-        "xxhash64(bucket, segment, substr(rest, start + 1, width)) AS bucket",
-    )
-
-
-def _crowded_buckets(probe: DataFrame, index: DataFrame) -> DataFrame:
-    probes = (
-        side.where(f"pmod(xxhash64(text), {TEXTS_PER_PROBE}) = 0").select("bucket")
-        for side in (probe, index)
-    )
-    row_work = f"{CROWD_PAIRS_PER_ROW} * (left_rows + right_rows)"
-    return (
-        key_sizes(*probes, weight=TEXTS_PER_PROBE)
-        .where(f"left_rows * right_rows > {row_work} OR left_rows + right_rows > {CROWD_ROWS}")
-        .selectExpr("bucket", f"left_rows * right_rows + {row_work} AS work")
-    )
-
-
-def _as_probe(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("bucket", "edits", "text AS probe_text", "letters AS probe_letters")
-
-
-def _as_index(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("bucket", "text AS index_text", "letters AS index_letters")
-
-
 def _long_candidates(
     probe: DataFrame, index: DataFrame, allowance: _Allowance, long_from: int
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tunetie.functions.signatures import BIGRAM_WORDS, bigram_bits
+from tunetie.functions.signatures import BIGRAM_WORDS, bigram_bits, lacking_bigrams
 from tunetie.functions.subsequence import common_subsequence_length
 from tunetie.functions.tokens import token_key, tokens
 from tunetie.operators.joins import skew_join, thin_out
@@ -155,10 +155,10 @@ def _may_reach(minimum: int) -> str:
     ratio = (minimum - 0.5) / 100 - 1e-9
 
     def test(short: str, long: str) -> str:
-        lacking = " + ".join(f"bit_count(_{short}_{w} & ~_{long}_{w})" for w in BIGRAM_WORDS)
+        lacking = lacking_bigrams(f"_{short}_", f"_{long}_")
         beside_shared = f"{1 - ratio / (2 - ratio)}D * _{short}_length"
         broken = f"{2 - 1.5 * ratio}D * _{short}_length + {1 - 1.5 * ratio}D * _{long}_length"
-        return f"0D + {lacking} <= greatest({beside_shared}, {broken})"
+        return f"{lacking} <= greatest({beside_shared}, {broken})"
 
     return f"""
         if(_left_length <= _right_length, {test("left", "right")}, {test("right", "left")})

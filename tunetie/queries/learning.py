@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetie.learning import aliases, blocking, classifier, mixture, threshold
 from tunetie.queries.equal_titles import scored_candidates
 from tunetie.queries.inputs import exact_lists
-from tunetie.sources.stages import save_stage, scratch_folder
+from tunetie.sources.stages import save_stage, scratch_folder, stage_all
 from tunetie.sources.tables import read_table
 
 
@@ -48,7 +48,19 @@ def unsupervised_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few candidate rules that find more true matches than equal titles do, with fewer pairs."""
     reviews = read_table(spark, data_dir, "pair_reviews")
-    return blocking.learn_rules(*exact_lists(spark, data_dir), reviews)
+    return blocking.learn_rules(*exact_lists(spark, data_dir), reviews).report(spark)
+
+
+def learned_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linking by what the verdicts teach: learned rules propose pairs, the match model decides."""
+    reviews = read_table(spark, data_dir, "pair_reviews")
+    songs, assets = stage_all(*exact_lists(spark, data_dir))
+    rules = blocking.learn_rules(songs, assets, reviews).chosen or [blocking.EQUAL_TITLES]
+    pairs = blocking.proposed_pairs(songs, assets, rules)
+    judged = classifier.predict(classifier.train_pair_model(reviews), pairs)
+    return judged.where("predicted").select(
+        "song_id", "asset_id", "title", "asset_title", "composer", "writers", "score", "probability"
+    )
 
 
 def collective_alias_linking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunetie.functions.fields import field_value, raw_fields
 from tunetie.functions.text import placeholders_to_null
+from tunetie.operators.frames import with_costly_columns
 from tunetie.operators.joins import skew_join
 from tunetie.operators.sizing import measured
 from tunetie.sources.layouts import Layout
@@ -28,7 +29,8 @@ def split_records(records: DataFrame, layout: Layout) -> DataFrame:
     `accepted` tells whether the header fits `layout`, and `places` where its columns are. `fault`
     is the first of bad_header, blank, bad_quoting and field_count that applies, else null.
     """
-    split = records.withColumn("fields", raw_fields(F.col("raw_text"), layout.separator))
+    fields = raw_fields(F.col("raw_text"), layout.separator)
+    split = with_costly_columns(records, {"fields": fields})
     headers = measured(_accepted_headers(split.where("record_no = 0"), layout))
     return skew_join(split, headers, ["file_id"], "left").selectExpr(
         "* EXCEPT (width)",
