@@ -50,7 +50,7 @@ def with_typos(text: str, count: int, alphabet: str, chance: random.Random) -> s
 
 
 def ranking_quality(outcomes: Iterable[Sequence]) -> float:
-    """From (probability, truth) rows, how often a true one outranks a false one; ties count half."""
+    """From (probability, truth) rows, how often a true one outranks a false; ties count half."""
     outcomes = list(outcomes)
     true, false = ([p for p, truth in outcomes if truth is kind] for kind in (True, False))
     return sum((t > f) + (t == f) / 2 for t in true for f in false) / (len(true) * len(false))

@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All names, ids and damaged texts are made up for the tests."""
+"""Awkward rows for every input table. Names, ids and damaged texts are made up for the tests."""
 
 from __future__ import annotations
 

@@ -97,7 +97,8 @@ def test_broken_quoting_is_told_from_bare_quotes(spark):
         '"a"\n': None,
         f'"{"x" * 50_000}",' + "y," * 5_000: ["x" * 50_000, *"y" * 5_000, None],
     }
-    assert applied(spark, lambda text: F.transform(raw_fields(text, ","), field_value), cases) == cases
+    split = applied(spark, lambda text: F.transform(raw_fields(text, ","), field_value), cases)
+    assert split == cases
 
 
 @pytest.mark.parametrize(("separator", "quoting"), [("|", csv.QUOTE_MINIMAL), (";", csv.QUOTE_ALL)])

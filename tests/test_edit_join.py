@@ -22,7 +22,8 @@ def brute_force(lefts, rights, is_near):
 
 
 def near_pairs(spark, lefts, rights, limit):
-    return edit_join.near_pairs(texts(spark, lefts, "a"), texts(spark, rights, "b"), "a", "b", limit)
+    left, right = texts(spark, lefts, "a"), texts(spark, rights, "b")
+    return edit_join.near_pairs(left, right, "a", "b", limit)
 
 
 def variants(seed: int, lengths: list[int], typo_share: float) -> list[str]:
@@ -82,14 +83,17 @@ def test_relative_limit_across_short_and_long_texts(spark, share):
     found = edit_join.relatively_near_pairs(
         texts(spark, lefts, "a"), texts(spark, rights, "b"), "a", "b", share
     )
-    assert bag(found) == brute_force(lefts, rights, lambda a, b, d: d <= share * max(len(a), len(b)))
+    expected = brute_force(lefts, rights, lambda a, b, d: d <= share * max(len(a), len(b)))
+    assert bag(found) == expected
 
 
 def test_row_join_keeps_repeated_rows_and_drops_nulls(spark):
     left = frame(spark, [(1, "GO"), (1, "GO"), (2, None), (3, "BLUE MOON")], "x int, a string")
-    right = frame(spark, [(4, "UP"), (5, None), (6, "BLUE MOON II"), (7, "GLUE MOON")], "y int, b string")
-    joined = edit_join.edit_distance_join(left, right, "a", "b", 2)
-    assert bag(joined.select("x", "y", "distance")) == bag([(1, 4, 2), (1, 4, 2), (3, 7, 1)])
+    rights = [(4, "UP"), (5, None), (6, "BLUE MOON II"), (7, "GLUE MOON")]
+    right = frame(spark, rights, "y int, b string")
+    for sides in ((left, right, "a", "b"), (right, left, "b", "a")):
+        joined = edit_join.edit_distance_join(*sides, max_distance=2)
+        assert bag(joined.select("x", "y", "distance")) == bag([(1, 4, 2), (1, 4, 2), (3, 7, 1)])
 
 
 def test_impossible_limits_are_refused(spark):

@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import bag, sql_rows
 from tunetie.plans import estimates, near_title
+from tunetie.plans.cleaning import EXACT_CATALOG
 from tunetie.queries import estimates as queries
 from tunetie.queries.cleaning_sql import (
     CLEAN_ASSETS_EXACT,
@@ -40,6 +41,15 @@ def test_distinct_counts(spark, data_dir):
         assert found[side] == pytest.approx(true_counts, rel=0.05, abs=2)
 
 
+def test_large_distinct_counts_ignore_repeats_and_order(spark):
+    rows = spark.range(90_000).selectExpr(
+        "id AS song_id", "string(id % 40000) AS title", "string(nullif(id div 2, 7)) AS composer"
+    )
+    once = estimates.distinct_counts(rows.coalesce(1), EXACT_CATALOG).first()
+    assert tuple(once) == pytest.approx((40_000, 44_999, 90_000), rel=0.05)
+    assert estimates.distinct_counts(rows.union(rows).repartition(5), EXACT_CATALOG).first() == once
+
+
 def test_common_titles(spark, data_dir):
     titles = sql_rows(data_dir, f"SELECT title FROM ({USABLE_EXACT_ASSETS})")
     reported = dict(queries.approx_common_titles(spark, data_dir).collect())

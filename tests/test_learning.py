@@ -18,12 +18,20 @@ from tunetie.queries.equal_titles_sql import CANDIDATES, CONFIDENT_MATCHES, REVI
 from tunetie.queries.inputs import exact_lists
 from tunetie.sources.tables import read_table
 
+TEXTS = ("title", "asset_title", "composer", "writers")
+
 
 @pytest.fixture
 def reviews(spark, medium_tables):
     return read_table(spark, medium_tables, "pair_reviews")
 
 
+def later_verdicts(reviews):
+    """The cleaned texts of each held-out pair, with its verdict."""
+    later = verdicts.cleaned(reviews.where(verdicts.is_held_out()).dropna(subset="is_match"))
+    return [(row[:-1], row.is_match) for row in later.select(*TEXTS, "is_match").collect()]
+
+
 def with_later_verdicts_flipped(reviews):
     return reviews.withColumn("is_match", F.col("is_match") != verdicts.is_held_out())
 
@@ -61,9 +69,8 @@ def test_review_queue_ranking_agrees_with_later_verdicts(spark, medium_tables, r
     assert bag(ranked.drop("probability")) == bag(sql_rows(medium_tables, REVIEW_QUEUE))
 
     chance = {(r.title, r.title, r.composer, r.writers): r.probability for r in ranked.collect()}
-    later = verdicts.cleaned(reviews.where(verdicts.is_held_out())).collect()
-    judged = [(chance.get((r.title, r.asset_title, r.composer, r.writers)), r.is_match) for r in later]
-    assert ranking_quality(pair for pair in judged if pair[0] is not None) >= 0.65
+    judged = [(chance[pair], truth) for pair, truth in later_verdicts(reviews) if pair in chance]
+    assert ranking_quality(judged) >= 0.65
 
     flipped = with_later_verdicts_flipped(reviews)
     again = classifier.rank_review_queue(*exact_lists(spark, medium_tables), flipped)
@@ -85,7 +92,7 @@ def test_picked_pairs_are_the_least_certain_unreviewed_ones(spark, odd_tables, t
 def test_learned_rules_find_more_matches_than_equal_titles_with_fewer_pairs(spark, medium_tables):
     steps = sorted(queries.learn_blocking_rules(spark, medium_tables).collect())
     final = steps[-1]
-    assert [(final.equal_title_pairs,)] == sql_rows(medium_tables, f"SELECT count(*) FROM ({CANDIDATES})")
+    assert final.equal_title_pairs == len(sql_rows(medium_tables, CANDIDATES))
     assert final.total_pairs == sum(step.rule_pairs for step in steps) < final.equal_title_pairs
     assert min(final.recall, final.held_out_recall) > final.equal_title_recall + 0.1
 
@@ -103,11 +110,9 @@ def test_overlapping_rules_propose_a_pair_once(spark, odd_tables):
     assert bag(pairs.select(*PAIR_COLUMNS)) == bag(sql_rows(odd_tables, CANDIDATES))
 
 
-def test_learned_linking_finds_more_later_matches_than_the_fixed_flow(spark, medium_tables, reviews):
-    texts = ["title", "asset_title", "composer", "writers"]
-    found = set(queries.learned_rule_matches(spark, medium_tables).select(*texts).collect())
-    later = verdicts.cleaned(reviews.where(verdicts.is_held_out()).dropna(subset="is_match"))
-    judged = [(row[:4], row.is_match) for row in later.select(*texts, "is_match").collect()]
+def test_learned_linking_beats_the_fixed_flow_on_later_verdicts(spark, medium_tables, reviews):
+    found = set(queries.learned_rule_matches(spark, medium_tables).select(*TEXTS).collect())
+    judged = later_verdicts(reviews)
 
     learned = [truth for pair, truth in judged if pair in found]
     fixed = [
@@ -120,18 +125,20 @@ def test_learned_linking_finds_more_later_matches_than_the_fixed_flow(spark, med
 
 
 def test_aliases_lead_from_match_to_match(spark):
+    partner = " / CARMEN CASTILLO LINDQVIST"
     pairs = [
-        ("ONE", "ALEXANDRA ABBOTT / CARMEN CASTILLO LINDQVIST", "A. ABBOTT / CARMEN CASTILLO LINDQVIST"),
+        ("ONE", "ALEXANDRA ABBOTT" + partner, "A. ABBOTT" + partner),
         ("TWO", "ALEXANDRA ABBOTT / BARTHOLOMEW DIETZ", "ABBOTT, A. & DIETZ, B. (ARR)"),
         ("THREE", "BARTHOLOMEW DIETZ", "B. DIETZ"),
-        ("FOUR", "MAXIMILIAN ROSSI / CARMEN CASTILLO LINDQVIST", "M. ROSSI / CARMEN CASTILLO LINDQVIST"),
-        ("FIVE", "MARGHERITA ROSSI / CARMEN CASTILLO LINDQVIST", "M. ROSSI / CARMEN CASTILLO LINDQVIST"),
+        ("FOUR", "MAXIMILIAN ROSSI" + partner, "M. ROSSI" + partner),
+        ("FIVE", "MARGHERITA ROSSI" + partner, "M. ROSSI" + partner),
         ("AMBIGUOUS", "MARGHERITA ROSSI", "M. ROSSI"),
         ("OTHER", "UMA ENGEL", "A. ABBOTT"),
         ("MISSING", None, None),
     ]
-    songs = frame(spark, [(1, t, c) for t, c, _ in pairs], "song_id long, title string, composer string")
-    assets = frame(spark, [("A", t, w) for t, _, w in pairs], "asset_id string, title string, writers string")
+    rows = frame(spark, pairs, "title string, composer string, writers string")
+    songs = rows.selectExpr("1L AS song_id", "title", "composer")
+    assets = rows.selectExpr("'A' AS asset_id", "title", "writers")
     linking = link_with_aliases(songs, assets)
 
     steps = {"ONE": 0, "FOUR": 0, "FIVE": 0, "TWO": 1, "THREE": 2}

@@ -120,7 +120,8 @@ def test_rerunning_one_catalog_replaces_only_its_folder(spark, output):
     job = MultiCatalogJob(spark, output)
     assert job.run({"first": songs, "second": songs}, assets).count() == 2
     job.run({"second": songs.where("id = 2")}, assets)
-    assert [spark.read.parquet(f"{output}/{name}").count() for name in ("first", "second")] == [1, 0]
+    assert spark.read.parquet(f"{output}/first").count() == 1
+    assert spark.read.parquet(f"{output}/second").count() == 0
     with pytest.raises(ValueError, match="folder names"):
         job.run({"..": songs}, assets)
 

@@ -39,8 +39,8 @@ def random_names(count: int, seed: int) -> list[str | None]:
     chance = random.Random(seed)
     names = ["ada", "abbott", "uma", "engel", "j", "castillo", "lindqvist", "de", "nakamura"]
     lists = (" ".join(chance.sample(names, chance.randint(1, 6))) for _ in range(count))
-    misspelled = {models.with_typos(text, chance.randint(0, 5), "abet é,", chance) for text in lists}
-    return [None, "?", *sorted(misspelled - {"?"})]
+    spelled = {models.with_typos(text, chance.randint(0, 5), "abet é,", chance) for text in lists}
+    return [None, "?", *sorted(spelled - {"?"})]
 
 
 def test_known_scores_hold_in_both_directions(spark):
@@ -95,7 +95,13 @@ def test_matching_join_can_keep_pairs_without_a_score(sides):
 
 
 def test_edit_distance_counts_code_points(spark):
-    cases = [("CAFÉ", "CAFE", 1), ("BLUE", "BLEU", 2), ("🎵", "", 1), ("", "abc", 3), ("a", None, None)]
+    cases = [
+        ("CAFÉ", "CAFE", 1),
+        ("BLUE", "BLEU", 2),
+        ("🎵", "", 1),
+        ("", "abc", 3),
+        ("a", None, None),
+    ]
     pairs = frame(spark, cases, PAIRS)
     assert bag(scoring.score_edit_distance(pairs, "a", "b")) == bag(cases)
     assert bag(scoring.within_edit_distance(pairs, "a", "b", 2)) == bag(c[:2] for c in cases[:3])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def test_a_stage_is_computed_once_and_kept_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in staged.inputFiles())
 
 
+def test_only_the_stages_made_inside_a_block_are_removed_with_it(spark):
+    earlier = stages.stage(spark.range(2))
+    with stages.short_lived_stages(spark):
+        same, inside = stages.stage_all(earlier, spark.range(3))
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        assert same is earlier and files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,4 @@
-"""Each streaming job is stopped at the worst moment, restarted, and must end with the right rows."""
+"""Each streaming job is stopped at the worst moment and restarted, and must end up right."""
 
 from __future__ import annotations
 
@@ -36,8 +36,8 @@ def interrupted(spark, tmp_path):
             raise RuntimeError("stopped on purpose")
 
         def land(half: int):
-            paths = {name: add_rows(tmp_path, name, ODD_ROWS[name][half::2]) for name in failing.tables}
-            return [stream_table(spark, path, name) for name, path in paths.items()]
+            for name in failing.tables:
+                yield stream_table(spark, add_rows(tmp_path, name, ODD_ROWS[name][half::2]), name)
 
         failing.process = store_and_fail
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
@@ -66,8 +66,9 @@ def test_cleaned_list(spark, interrupted, tmp_path, export):
 
 def test_match_and_review_outputs(interrupted, songs, export):
     stored = interrupted(lambda folder: ExactLinkStream(songs, folder))
-    pairs = equal_title.scored(songs, EXACT_ASSETS.usable(export)).select("*", equal_title.outcome())
-    assert bag(stored) == bag(pairs.where("outcome <> 'reject'").select(*stored.columns))
+    pairs = equal_title.scored(songs, EXACT_ASSETS.usable(export))
+    kept = pairs.select("*", equal_title.outcome()).where("outcome <> 'reject'")
+    assert bag(stored) == bag(kept.select(*stored.columns))
 
 
 def test_closest_songs(spark, interrupted, export):

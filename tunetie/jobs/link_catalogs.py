@@ -29,18 +29,18 @@ class MultiCatalogJob:
         unfit = [name for name in catalogs if not re.fullmatch(r"[^\W_][\w-]*", name)]
         if unfit or not catalogs:
             raise ValueError(f"expected one or more catalogs with plain folder names, got {unfit}")
-        songs = stacked("catalog_name", {name: _with_text_id(rows) for name, rows in catalogs.items()})
+        songs = stacked("catalog_name", {name: _with_text_id(catalogs[name]) for name in catalogs})
         matches = stage(
             equal_title.matches(songs, assets, self.minimum).select(
                 "catalog_name", "catalog_id", "asset_id", "title", "composer", "writers", "score"
             )
         )
-        # One write each: a partitioned overwrite would keep the old rows of a catalog without matches.
-        writes = (
-            partial(save_stage, matches.where(F.col("catalog_name") == name), f"{self.output}/{name}")
-            for name in catalogs
-        )
-        return union_all(run_together(self.spark, *writes))
+
+        # A partitioned overwrite would keep the old rows of a catalog that has no matches now.
+        def write(name: str) -> DataFrame:
+            return save_stage(matches.where(F.col("catalog_name") == name), f"{self.output}/{name}")
+
+        return union_all(run_together(self.spark, *(partial(write, name) for name in catalogs)))
 
 
 def _with_text_id(songs: DataFrame) -> DataFrame:

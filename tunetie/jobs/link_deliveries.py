@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetie.jobs.link_files import OutcomeFiles
-from tunetie.operators.dedupe import keep_smallest_id
 from tunetie.plans import equal_title
-from tunetie.plans.delivery_checks import ASSET_FEED, CATALOG_FEED, Feed, faulty, triage
+from tunetie.plans.delivery_checks import ASSET_FEED, CATALOG_FEED, faulty, triage
 from tunetie.plans.equal_title import MINIMUM_SCORE
 from tunetie.sources.stages import run_together, save_stage, stage, stage_all
 
 
 @dataclass(frozen=True)
 class DeliveryJob:
-    """Takes tables of raw records. Each run replaces `quarantine`, `matches` and `review` in `output`."""
+    """Takes raw records, and replaces `quarantine`, `matches` and `review` in `output`."""
 
     spark: SparkSession
     output: str
@@ -25,31 +24,24 @@ class DeliveryJob:
 
     def quarantine(self, catalog_records: DataFrame, asset_records: DataFrame) -> DataFrame:
         """Only set the unusable records aside, each with its reason, and return that table."""
-        return self._set_aside(*self._triage(catalog_records, asset_records))
+        catalog, export = triage(catalog_records, CATALOG_FEED), triage(asset_records, ASSET_FEED)
+        return self._set_aside(catalog, export)
 
     def link(self, catalog_records: DataFrame, asset_records: DataFrame) -> DataFrame:
         """Set the unusable records aside, link the others, and return both outputs as read back."""
-        catalog, export = self._triage(catalog_records, asset_records)
-        pairs = equal_title.matches_and_reviews(
-            _cleaned_list(catalog, CATALOG_FEED), _cleaned_list(export, ASSET_FEED), self.minimum
-        )
-        saved_pairs, _ = run_together(
-            self.spark, lambda: stage(pairs), lambda: self._set_aside(catalog, export)
-        )
-        return OutcomeFiles(self.spark, self.output).write(saved_pairs, self.minimum)
-
-    @staticmethod
-    def _triage(catalog_records: DataFrame, asset_records: DataFrame) -> list[DataFrame]:
-        """Parse each record once, keeping the original text only where it will be quarantined."""
         text_if_faulty = F.expr("if(reason IS NULL, NULL, raw_text)")
-        return stage_all(
+        catalog, export = stage_all(
             triage(catalog_records, CATALOG_FEED).withColumn("raw_text", text_if_faulty),
             triage(asset_records, ASSET_FEED).withColumn("raw_text", text_if_faulty),
         )
+        songs = CATALOG_FEED.rules.deduplicate(catalog.where("reason IS NULL"))
+        assets = ASSET_FEED.rules.deduplicate(export.where("reason IS NULL"))
+        pairs, _ = run_together(
+            self.spark,
+            lambda: stage(equal_title.matches_and_reviews(songs, assets, self.minimum)),
+            lambda: self._set_aside(catalog, export),
+        )
+        return OutcomeFiles(self.spark, self.output).write(pairs, self.minimum)
 
     def _set_aside(self, catalog: DataFrame, export: DataFrame) -> DataFrame:
         return save_stage(faulty(catalog).unionByName(faulty(export)), f"{self.output}/quarantine")
-
-
-def _cleaned_list(triaged: DataFrame, feed: Feed) -> DataFrame:
-    return keep_smallest_id(triaged.where("reason IS NULL"), feed.rules.key, feed.rules.id_column)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType
 
+from tunetie.operators.frames import stacked
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS, FUZZY_CATALOG
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS, SCORED_COLUMNS
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
-from tunetie.operators.frames import stacked
 from tunetie.sources import stages
 from tunetie.sources.delimited import read_csv, read_layout, write_csv
 from tunetie.sources.layouts import ASSET_FILE, CUSTOM_CATALOG_FILE, SONG_CATALOG_FILE
@@ -40,8 +40,8 @@ class OutcomeFiles:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows of both outputs, each with its `outcome`."""
-        paths = self._paths().items()
-        return stacked("outcome", {name: read_csv(self.spark, path, schema) for name, path in paths})
+        outputs = {name: read_csv(self.spark, path, schema) for name, path in self._paths().items()}
+        return stacked("outcome", outputs)
 
     def _paths(self) -> dict[str, str]:
         return {outcome: f"{self.folder}/{name}" for outcome, name in OUTCOME_FOLDERS.items()}
@@ -71,7 +71,7 @@ class ExactLinkJob:
         return self.finish()
 
     def resume(self, catalog_path: str, assets_path: str) -> DataFrame:
-        """Finish an interrupted run; the inputs are read only if it had not saved its candidates."""
+        """Finish an interrupted run, reading the inputs only if its candidates are not saved."""
         return self.finish() if self.has_candidates() else self.run(catalog_path, assets_path)
 
     def score(self, catalog_path: str, assets_path: str) -> None:
@@ -136,8 +136,8 @@ class FuzzyLinkJob:
         """Do the whole flow and return its output as read back."""
         if stages.exists(self.spark, self.output):
             raise FileExistsError(f"{self.output} exists already")
-        catalog = read_layout(self.spark, catalog_path, CUSTOM_CATALOG_FILE, multiline=self.multiline)
-        export = read_layout(self.spark, assets_path, ASSET_FILE, multiline=self.multiline)
+        read = partial(read_layout, self.spark, multiline=self.multiline)
+        catalog, export = read(catalog_path, CUSTOM_CATALOG_FILE), read(assets_path, ASSET_FILE)
         pairs = near_title.with_writer_distance(
             FUZZY_CATALOG.clean(catalog), FUZZY_ASSETS.clean(export), self.max_distance
         ).select("custom_id", "asset_id", "title", "composer", "writers", "distance")
@@ -148,6 +148,6 @@ class FuzzyLinkJob:
 
 
 def write_sorted_list(cleaned: DataFrame, path: str) -> None:
-    """Write a cleaned list in one overall order: by title, then by its other columns, nulls last."""
+    """Write a cleaned list in one overall order: by title, then the other columns, nulls last."""
     others = [F.asc_nulls_last(name) for name in cleaned.columns if name != "title"]
     write_csv(cleaned, path, order_by=["title", *others])

@@ -6,6 +6,9 @@ failed job is simply run again.
 
 from __future__ import annotations
 
+from itertools import pairwise
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,24 +83,22 @@ class MatchStore:
     def load(self, export: DataFrame) -> None:
         """Store the export's assets and their matches."""
         self.assets.load(export)
-        self._relink(None)
+        self._relink(self.assets.versions.read(), self.read())
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes into the assets and link only the assets that it names."""
         self.assets.apply(changes)
-        self._relink(measured(versions.changed_versions(changes).select("asset_id").distinct()))
+        touched = measured(versions.changed_versions(changes).select("asset_id").distinct())
+        self._relink(measured(self.assets.versions.read(touched)), self.read(touched))
 
     def read(self, asset_ids: DataFrame | None = None) -> DataFrame:
         """The stored matches, of all assets or of the given ones."""
         return self.matches.read(asset_ids).dropna(subset="score").drop("batch")
 
-    def _relink(self, asset_ids: DataFrame | None) -> None:
-        """Insert, update and delete stored matches until they fit the assets' stored versions."""
-        current = self.assets.versions.read(asset_ids)
-        if asset_ids is not None:
-            current = measured(current)
+    def _relink(self, current: DataFrame, stored: DataFrame) -> None:
+        """Insert, update and delete `stored` matches until they fit the `current` versions."""
         wanted = versions.version_matches(self.songs, current, self.minimum)
-        stored = self.read(asset_ids).withColumnRenamed("score", "stored_score")
+        stored = stored.withColumnRenamed("score", "stored_score")
         corrections = (
             wanted.select("asset_id", "song_id", "score")
             .unionByName(stored, allowMissingColumns=True)
@@ -117,7 +118,10 @@ class CatalogMatchStore:
         self.assets = stage(assets.dropna(subset="writers"))
         self.minimum = minimum
         self.matches = MergeTable(
-            assets.sparkSession, f"{folder}/matches", f"{PAIR_SCHEMA}, delivery int", smallest_per_pair
+            assets.sparkSession,
+            f"{folder}/matches",
+            f"{PAIR_SCHEMA}, delivery int",
+            smallest_per_pair,
         )
 
     def add(self, songs: DataFrame, delivery: int) -> None:
@@ -138,7 +142,8 @@ class DecisionStore:
         self.decisions = MergeTable(
             spark,
             f"{folder}/decisions",
-            "song_id bigint, asset_id string, status string, review_id bigint, reviewed_at timestamp",
+            "song_id bigint, asset_id string, status string, review_id bigint,"
+            " reviewed_at timestamp",
             lambda rows: keep_last(rows, ["song_id", "asset_id"], precedence),
         )
 
@@ -155,7 +160,7 @@ class DecisionStore:
         )
 
     def apply(self, reviews: DataFrame) -> None:
-        """Merge verdicts in as confirmed or refused. The latest wins; undecided ones are ignored."""
+        """Merge the decided verdicts in as confirmed or refused; a pair's latest one wins."""
         self.decisions.upsert(
             reviews.dropna(subset="is_match").selectExpr(
                 "song_id",
@@ -176,5 +181,5 @@ def arrival_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     arrival = F.unix_seconds("arrived_at")
     shares = [number / count for number in range(1, count)]
     cuts = sorted(set(changes.select(arrival.alias("at")).approxQuantile("at", shares, 0.01)))
-    bounds = [float("-inf"), *cuts, float("inf")]
-    return [changes.where((arrival > low) & (arrival <= high)) for low, high in zip(bounds, bounds[1:])]
+    spans = pairwise([-inf, *cuts, inf])
+    return [changes.where((arrival > after) & (arrival <= until)) for after, until in spans]

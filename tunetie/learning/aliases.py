@@ -27,7 +27,7 @@ _ASSET_COLUMNS = ["asset_id", "title", "writers"]
 _SHORTEST_NEIGHBOUR = 4
 _RESEMBLES = (
     "variant = left(full.word, 1)"
-    " OR (least(length(variant), length(full.word)) >= 4 AND levenshtein(variant, full.word, 2) >= 0)"
+    " OR (least(len(variant), len(full.word)) >= 4 AND levenshtein(variant, full.word, 2) >= 0)"
 )
 
 
@@ -39,7 +39,9 @@ class AliasLinking:
     aliases: DataFrame
 
 
-def link_with_aliases(songs: DataFrame, assets: DataFrame, minimum: int = MINIMUM_SCORE) -> AliasLinking:
+def link_with_aliases(
+    songs: DataFrame, assets: DataFrame, minimum: int = MINIMUM_SCORE
+) -> AliasLinking:
     """Alternate between learning aliases and matching with them, until a step adds no match.
 
     A step learns only from the matches of the step before and relinks only the assets that its new
@@ -50,6 +52,7 @@ def link_with_aliases(songs: DataFrame, assets: DataFrame, minimum: int = MINIMU
     plain = equal_title.matches(songs, assets, minimum).selectExpr(
         *PAIR_COLUMNS, "writers AS resolved_writers", "score", "0 AS step"
     )
+    # A full word that the catalog itself has beside that neighbour is another writer, not a typo.
     catalog_names = _mentions(songs, "composer").where("length(variant) > 1").select(*_ALIAS_KEY)
     matches, mentions, settled = stage_all(
         plain, _mentions(assets, "writers"), catalog_names.distinct()
@@ -100,7 +103,8 @@ def _variants_in(matches: DataFrame) -> DataFrame:
         pairs.selectExpr("*", f"inline({_neighbours('written')}) AS (place, variant, neighbour)")
         .where("NOT array_contains(known, variant)")
         .selectExpr("*", f"explode({_neighbours('known')}) AS full")
-        .where(f"full.neighbour = neighbour AND NOT array_contains(written, full.word) AND ({_RESEMBLES})")
+        .where("full.neighbour = neighbour AND NOT array_contains(written, full.word)")
+        .where(_RESEMBLES)
         .groupBy(*_ALIAS_KEY)
         .agg(
             F.min("full.word").alias("word"),

@@ -151,7 +151,7 @@ def choose_rules(
 
 
 def proposed_pairs(songs: DataFrame, assets: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
-    """Each song and asset that any of `rules` brings together, once; the asset's is `asset_title`."""
+    """Each pair that any of `rules` proposes, once, with the asset's title as `asset_title`."""
     assets = assets.withColumnRenamed("title", "asset_title")
     keyed = stage_all(
         _keyed(songs, "title", "composer", rules), _keyed(assets, "asset_title", "writers", rules)

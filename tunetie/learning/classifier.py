@@ -6,13 +6,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetie.learning import verdicts
 from tunetie.learning.logistic import LogisticModel
 from tunetie.learning.verdicts import HOLDOUT_FROM
-from tunetie.operators.dedupe import keep_top
 from tunetie.operators.joins import skew_join
 from tunetie.operators.scoring import score_token_set
 from tunetie.plans import equal_title
@@ -124,7 +123,8 @@ def unreviewed_probabilities(
 def least_certain(probabilities: DataFrame, count: int = 100) -> DataFrame:
     """The `count` pairs nearest to an even chance, whose verdicts would teach the model most."""
     doubt = [F.expr("abs(probability - 0.5D)"), "song_id", "asset_id"]
-    return keep_top(probabilities, [], doubt, count).select("place", *probabilities.columns)
+    picked = probabilities.orderBy(*doubt).limit(count)
+    return picked.select(F.row_number().over(Window.orderBy(*doubt)).alias("place"), "*")
 
 
 def rank_review_queue(
@@ -141,8 +141,9 @@ def rank_review_queue(
         .agg(F.expr("count_if(is_song) AS songs"), F.expr("count_if(NOT is_song) AS assets"))
         .where("songs > 0")
     )
-    examples = skew_join(verdicts.training_examples(reviews, holdout_from), titles, ["title"], "left")
-    model = LogisticModel.fit(examples, REVIEW_FEATURES, "is_match")
+    examples = verdicts.training_examples(reviews, holdout_from)
+    examples = skew_join(examples.groupBy(*examples.columns).count(), titles, ["title"], "left")
+    model = LogisticModel.fit(examples, REVIEW_FEATURES, "is_match", copies=F.col("count"))
     queue = equal_title.for_review(stage(skew_join(songs, titles, ["title"])), assets)
     return queue.withColumn("asset_title", F.col("title")).select(
         *equal_title.PAIR_COLUMNS, model.probability()

@@ -31,24 +31,31 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], label: str, ridge: float = 0.005
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        label: str,
+        copies: Column | int = 1,
+        ridge: float = 0.005,
     ) -> LogisticModel:
-        """Fit to a boolean `label`. Without examples of both kinds, every probability is 0.5."""
+        """Fit to a boolean `label`, with each row standing for `copies` examples.
+
+        Examples with the same features are counted first, so training passes over few rows.
+        Without examples of both kinds, every probability is 0.5.
+        """
         values = F.expr(f"array({', '.join(map(_as_number, features))})").alias("values")
-        patterns = stage(examples.groupBy(values, F.col(label).cast("double").alias("label")).count())
+        groups = examples.groupBy(values, F.col(label).cast("double").alias("label"))
+        patterns = stage(groups.agg(F.sum(F.lit(copies)).alias("examples")))
         if patterns.select("label").distinct().count() < 2:
             return cls(0.0, tuple(features), (0.0,) * len(features))
-        trainer = LogisticRegression(weightCol="count", regParam=ridge, tol=1e-5)
+        trainer = LogisticRegression(weightCol="examples", regParam=ridge, tol=1e-5)
         fitted = trainer.fit(patterns.withColumn("features", array_to_vector(F.col("values"))))
-        return cls(
-            round(fitted.intercept, _WEIGHT_DECIMALS),
-            tuple(features),
-            tuple(round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray()),
-        )
+        weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
+        return cls(round(fitted.intercept, _WEIGHT_DECIMALS), tuple(features), tuple(weights))
 
     def probability(self) -> Column:
         """The chance that the label is true; never null."""
-        terms = (f"{w!r}D * {_as_number(feature)}" for feature, w in zip(self.features, self.weights))
+        terms = map("{!r}D * {}".format, self.weights, map(_as_number, self.features))
         log_odds = " + ".join([f"{self.intercept!r}D", *terms])
         return F.expr(f"1 / (1 + exp(-({log_odds})))").alias("probability")
 

@@ -19,7 +19,7 @@ from tunetie.sources.stages import stage
 
 TESTS = (
     f"score >= {MINIMUM_SCORE}",
-    "arrays_overlap(composer_tokens, writers_tokens)",
+    "arrays_overlap(_composer_tokens, _writers_tokens)",
     "left(composer, 1) = left(writers, 1)",
     "title_songs = 1",
 )
@@ -34,8 +34,8 @@ def match_probabilities(songs: DataFrame, assets: DataFrame, updates: int = 20)
     title_songs = songs.groupBy("title").agg(F.count("*").alias("title_songs"))
     songs = stage(skew_join(songs.dropna(subset="composer"), title_songs, ["title"]))
     pairs = equal_title.scored(
-        songs.withColumn("composer_tokens", tokens(F.col("composer"))),
-        assets.dropna(subset="writers").withColumn("writers_tokens", tokens(F.col("writers"))),
+        songs.withColumn("_composer_tokens", tokens(F.col("composer"))),
+        assets.dropna(subset="writers").withColumn("_writers_tokens", tokens(F.col("writers"))),
     )
     pattern = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(TESTS))
     pairs = stage(pairs.selectExpr(*PAIR_COLUMNS, f"{pattern} AS pattern"))

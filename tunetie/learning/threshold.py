@@ -11,7 +11,7 @@ from tunetie.plans.tuning import sweep_minimums
 
 
 def threshold_errors(reviews: DataFrame) -> DataFrame:
-    """The errors and F1 of every minimum; `is_best` marks the highest F1, the strictest on a tie."""
+    """The errors and F1 of every minimum; `is_best` marks the strictest with the highest F1."""
     scored = score_token_set(reviews.dropna(subset=["is_match", *WRITER_COLUMNS]), *WRITER_COLUMNS)
     errors = sweep_minimums(
         scored.groupBy("score", "is_match").count(),
@@ -20,9 +20,9 @@ def threshold_errors(reviews: DataFrame) -> DataFrame:
             "false_accepts": "NOT is_match AND score >= minimum",
             "missed": "is_match AND score < minimum",
         },
-    ).selectExpr(
-        "*", "nvl(try_divide(2 * true_accepts, 2 * true_accepts + false_accepts + missed), 0D) AS f1"
     )
+    f1 = "try_divide(2 * true_accepts, 2 * true_accepts + false_accepts + missed)"
+    errors = errors.selectExpr("*", f"nvl({f1}, 0D) AS f1")
     # The window holds one row per minimum, 101 in all.
     best_first = Window.orderBy(F.desc("f1"), F.desc("minimum"))
     return errors.withColumn("is_best", F.row_number().over(best_first) == 1)

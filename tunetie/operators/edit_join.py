@@ -6,7 +6,9 @@ Equi-joins on pieces of those texts yield the candidates, whose distance is then
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tunetie.operators.frames import with_costly_columns
 from tunetie.operators.joins import skew_join, tiled_join
 from tunetie.operators.segments import segment_candidates, summarised_texts
-from tunetie.operators.sizing import spread_if_small
+from tunetie.operators.sizing import planned_bytes, spread_if_small
 from tunetie.sources.stages import stage, stage_all
 
 # Segment keys grow with the cube of the edits allowed; beyond this many, chunks are cheaper.
@@ -32,7 +34,7 @@ def edit_distance_join(
 ) -> DataFrame:
     """Pair all rows whose texts are at most `max_distance` edits apart, and add that distance.
 
-    The two frames must not share column names. Put the smaller one on the left.
+    The two frames must not share column names.
     """
     left, right = stage_all(left, right)
     partners = with_near_texts(left, right, left_on, right_on, max_distance, distance)
@@ -64,9 +66,8 @@ def near_pairs(
     distance: str = "distance",
 ) -> DataFrame:
     """The distinct pairs of a left and a right text that are at most `max_distance` edits apart."""
-    probe, index = stage_all(summarised_texts(left, left_on), summarised_texts(right, right_on))
-    candidates = _fixed_candidates(probe, index, max_distance, longer_by=max_distance)
-    return _verify(candidates).toDF(left_on, right_on, distance)
+    search = partial(_fixed_candidates, edits=max_distance, longer_by=max_distance)
+    return _text_pairs(left, right, (left_on, right_on, distance), search)
 
 
 def near_pairs_within(rows: DataFrame, column: str, max_distance: int) -> DataFrame:
@@ -92,13 +93,13 @@ def relatively_near_pairs(
     """The distinct text pairs whose distance is at most `max_share` of the longer text's length."""
     if not 0 < max_share < Fraction(1, 2):
         raise ValueError(f"max_share must lie between 0 and 1/2: {max_share}")
-    probe, index = stage_all(summarised_texts(left, left_on), summarised_texts(right, right_on))
     allowance = _Allowance(max_share)
-    long_from = ceil((MOST_SEGMENT_EDITS + 1) / max_share)
-    candidates = _short_candidates(probe, index, allowance, long_from).unionByName(
-        _long_candidates(probe, index, allowance, long_from)
-    )
-    return _verify(candidates).toDF(left_on, right_on, distance)
+
+    def search(probe: DataFrame, index: DataFrame) -> DataFrame:
+        short = _short_candidates(probe, index, allowance)
+        return short.unionByName(_long_candidates(probe, index, allowance))
+
+    return _text_pairs(left, right, (left_on, right_on, distance), search)
 
 
 class _Allowance:
@@ -106,6 +107,7 @@ class _Allowance:
 
     def __init__(self, share: Fraction):
         self.share = share
+        self.long_from = ceil((MOST_SEGMENT_EDITS + 1) / share)
 
     def edits(self, longer: str) -> str:
         return f"int({longer} * {self.share.numerator}L div {self.share.denominator})"
@@ -120,6 +122,20 @@ class _Allowance:
         return max(1, ceil((shortest + 1) / (most_edits + 1)) - 1)
 
 
+def _text_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    columns: tuple[str, str, str],
+    search: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Verify the candidates of `search(probe, index)`, with the smaller side as the probe."""
+    left_on, right_on, distance = columns
+    lefts, rights = stage_all(summarised_texts(left, left_on), summarised_texts(right, right_on))
+    if planned_bytes(lefts) <= planned_bytes(rights):
+        return _verify(search(lefts, rights)).toDF(*columns)
+    return _verify(search(rights, lefts)).toDF(right_on, left_on, distance).select(*columns)
+
+
 def _verify(candidates: DataFrame) -> DataFrame:
     distance = F.expr("levenshtein(probe_text, index_text, edits)")
     measured = with_costly_columns(candidates, {"distance": distance})
@@ -136,10 +152,9 @@ def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by:
     )
 
 
-def _short_candidates(
-    probe: DataFrame, index: DataFrame, allowance: _Allowance, long_from: int
-) -> DataFrame:
+def _short_candidates(probe: DataFrame, index: DataFrame, allowance: _Allowance) -> DataFrame:
     """Candidates among the pairs in which both texts are shorter than `long_from`."""
+    long_from = allowance.long_from
     probe, index = (
         spread_if_small(texts.where(f"length(text) < {long_from}")) for texts in (probe, index)
     )
@@ -157,14 +172,13 @@ def _short_candidates(
     )
 
 
-def _long_candidates(
-    probe: DataFrame, index: DataFrame, allowance: _Allowance, long_from: int
-) -> DataFrame:
+def _long_candidates(probe: DataFrame, index: DataFrame, allowance: _Allowance) -> DataFrame:
     """Candidates among the pairs in which a text has `long_from` characters or more.
 
     The index text is cut into chunks of one width. Each edit spoils at most one, so all the others
     must be found in the probe text, no further from their place than the edits allow.
     """
+    long_from = allowance.long_from
     shortest = long_from - int(long_from * allowance.share)
     width = allowance.chunk_width(shortest)
     probe, index = (

@@ -53,7 +53,7 @@ def summarised_texts(rows: DataFrame, column: str) -> DataFrame:
 
 
 def segment_candidates(probe: DataFrame, index: DataFrame) -> DataFrame:
-    """Rows of (probe_text, index_text, edits) that include every pair within `edits`, at least once.
+    """Rows of (probe_text, index_text, edits) among which is every pair within `edits`.
 
     Both sides come from `summarised_texts` and have two more columns in which partners must agree:
     `size`, the length of the index text, and `edits`.

@@ -22,7 +22,8 @@ def change_fault() -> Column:
     """Why a change cannot be applied; null if it can."""
     return F.expr(
         """CASE WHEN nvl(asset_id, '') = '' THEN 'no_asset_id'
-                WHEN nvl(change_type, '') NOT IN ('upsert', 'delete') THEN 'unknown_change_type' END"""
+                WHEN nvl(change_type, '') NOT IN ('upsert', 'delete') THEN 'unknown_change_type'
+           END"""
     )
 
 
@@ -40,16 +41,23 @@ def exported_versions(export: DataFrame) -> DataFrame:
 def changed_versions(changes: DataFrame) -> DataFrame:
     """The version that each valid change asks for."""
     return changes.where(change_fault().isNull()).selectExpr(
-        "asset_id", "title", "writers", "change_type = 'delete' AS deleted", "changed_at", "change_id"
+        "asset_id",
+        "title",
+        "writers",
+        "change_type = 'delete' AS deleted",
+        "changed_at",
+        "change_id",
     )
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """Each asset's newest version. Deletes stay as rows, so that a late older edit loses to them."""
+    """Each asset's newest version. Deletes stay as rows, so that late older edits lose."""
     return keep_last(versions, ["asset_id"], ["changed_at", "change_id"])
 
 
-def version_matches(songs: DataFrame, versions: DataFrame, minimum: int = MINIMUM_SCORE) -> DataFrame:
+def version_matches(
+    songs: DataFrame, versions: DataFrame, minimum: int = MINIMUM_SCORE
+) -> DataFrame:
     """The confident matches of the versions that are not deletes, with the versions' columns."""
     return equal_title.matches(songs, EXACT_ASSETS.usable(versions.where("NOT deleted")), minimum)
 

@@ -86,7 +86,9 @@ def song_status(catalog: DataFrame, assets: DataFrame, minimum: int = MINIMUM_SC
     )
 
 
-def unmatched_assets(songs: DataFrame, assets: DataFrame, minimum: int = MINIMUM_SCORE) -> DataFrame:
+def unmatched_assets(
+    songs: DataFrame, assets: DataFrame, minimum: int = MINIMUM_SCORE
+) -> DataFrame:
     """The assets without a confident match, with the `reason` and their best score."""
     return (
         equal_title.asset_outcomes(songs, assets, minimum)

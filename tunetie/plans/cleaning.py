@@ -100,7 +100,11 @@ class ListRules:
     @property
     def required(self) -> list[str]:
         """The columns that must not be null after cleaning, in the order they are checked."""
-        needs = {self.id_column: self.needs_id, "title": True, self.writer_column: self.needs_writer}
+        needs = {
+            self.id_column: self.needs_id,
+            "title": True,
+            self.writer_column: self.needs_writer,
+        }
         return [column for column, is_needed in needs.items() if is_needed]
 
     def apply(self, raw: DataFrame) -> DataFrame:
@@ -126,9 +130,13 @@ class ListRules:
         """Each id once for every cleaned title and writer text that it has."""
         return self.usable(raw).select(self.id_column, *self.key).distinct()
 
+    def deduplicate(self, cleaned: DataFrame) -> DataFrame:
+        """One row per title and writer text, with the smallest id that has them."""
+        return keep_smallest_id(cleaned, self.key, self.id_column)
+
     def clean(self, raw: DataFrame) -> DataFrame:
-        """One row per cleaned title and writer text, with the smallest id that has them."""
-        return keep_smallest_id(self.usable(raw), self.key, self.id_column)
+        """The usable rows without duplicates: the list that the flows link."""
+        return self.deduplicate(self.usable(raw))
 
     def preceded_by(self, title: Rule = unchanged, writer: Rule = unchanged) -> ListRules:
         """These rules with a further step that sees the raw texts first."""

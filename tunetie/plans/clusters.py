@@ -68,9 +68,10 @@ def writer_spellings(songs: DataFrame, assets: DataFrame, max_distance: int = 1)
 
 
 def spelling_clusters(uses: DataFrame, text: str, canonical: str, max_distance: int) -> DataFrame:
-    """Add to distinct texts with their `uses` the most used spelling and the number of `variants`."""
+    """Add to distinct texts with their `uses` the most used spelling, and count the `variants`."""
     uses = stage(uses)
-    links = near_pairs_within(uses.where(F.length(text) >= SHORTEST_LINKED_TEXT), text, max_distance)
+    linkable = uses.where(F.length(text) >= SHORTEST_LINKED_TEXT)
+    links = near_pairs_within(linkable, text, max_distance)
     components = connected_components(links.drop("distance")).withColumnRenamed("node", text)
     clusters = (
         components.join(uses, text)

@@ -47,7 +47,7 @@ def file_report(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def triage(records: DataFrame, feed: Feed) -> DataFrame:
-    """Every record but the headers, with its cleaned values and the `reason` it is unusable, if any."""
+    """Every record but the headers, with its cleaned values and any `reason` it is unusable."""
     rows = (
         split_records(records, feed.layout)
         .where("record_no <> 0")
@@ -66,7 +66,8 @@ def triage(records: DataFrame, feed: Feed) -> DataFrame:
 
 def faulty(triaged: DataFrame) -> DataFrame:
     """The records that `triage` found unusable, with their original text."""
-    return triaged.dropna(subset="reason").select("feed", "file_id", "record_no", "reason", "raw_text")
+    unusable = triaged.where("reason IS NOT NULL")
+    return unusable.select("feed", "file_id", "record_no", "reason", "raw_text")
 
 
 def column_types(records: DataFrame, feed: Feed) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.functions.text import Rule, unchanged
-from tunetie.operators.joins import skew_join
+from tunetie.operators.joins import exact_key_join
 from tunetie.operators.scoring import matching_join, score_with, scored_join
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG
 
@@ -42,8 +42,8 @@ def outcome(minimum: int = MINIMUM_SCORE) -> Column:
 
 
 def candidates(songs: DataFrame, assets: DataFrame) -> DataFrame:
-    """Every song with every asset of the same title."""
-    return skew_join(songs, assets, ["title"])
+    """Every song with every asset of the same title; other shared column names get a suffix."""
+    return exact_key_join(songs, assets, "title", "title", ("_song", "_asset"))
 
 
 def scored(songs: DataFrame, assets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.operators.edit_join import near_pairs
+from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
 from tunetie.operators.scoring import score_token_set
 from tunetie.plans import equal_title
@@ -14,25 +15,25 @@ from tunetie.plans.profiling import title_sizes
 from tunetie.plans.tuning import sweep_minimums
 from tunetie.sources.stages import stage, stage_all
 
-# 2^14 registers give a standard error of 0.8 percent in a sketch of 16 KB.
+# A theta sketch keeps the 2^14 smallest hashes, for a standard error of 0.8 percent. Which those
+# are depends neither on the order of the rows nor on repeats.
 _SKETCH_BITS = 14
 # Sketches are merged in this many groups first, so that no task reads one from every partition.
 _MERGE_GROUPS = 256
+# No title that is left to chance may stand for more than this share of the equal-title pairs.
+_HEAVIEST_DRAW = 1 / 2000
 
 
 def distinct_counts(raw: DataFrame, rules: ListRules) -> DataFrame:
-    """Estimate the titles, writer texts and rows that cleaning would leave, without shuffling rows."""
+    """Estimate the titles, writer texts and rows that cleaning leaves, shuffling only sketches."""
     values = {
         "titles": F.col("title"),
         "writer_texts": F.col(rules.writer_column),
         "kept_rows": F.xxhash64(*rules.key),
     }
-    return (
-        rules.usable(raw)
-        .groupBy(_merge_group())
-        .agg(*(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in values.items()))
-        .selectExpr(*(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in values))
-    )
+    sketches = (F.theta_sketch_agg(values[name], _SKETCH_BITS).alias(name) for name in values)
+    counts = (F.theta_sketch_estimate(F.theta_union_agg(n, _SKETCH_BITS)).alias(n) for n in values)
+    return rules.usable(raw).groupBy(_merge_group()).agg(*sketches).agg(*counts)
 
 
 def common_titles(rows: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -41,64 +42,66 @@ def common_titles(rows: DataFrame, one_in: int = 1000) -> DataFrame:
     No such title is missed. A count is never too low, and too high by less than half the limit.
     """
     tracked = 10 * one_in
+    sketches = rows.groupBy(_merge_group()).agg(
+        F.expr(f"approx_top_k_accumulate(title, {tracked}) AS sketch"), F.expr("count(*) AS n")
+    )
     # The last merge has one group rather than none, because Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.expr("n > 0")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n")
+    )
     return (
-        rows.groupBy(_merge_group())
-        .agg(F.expr(f"approx_top_k_accumulate(title, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .groupBy(F.expr("n > 0"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
-        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+        merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= n")
         .selectExpr("item AS title", "count AS estimated_rows")
     )
 
 
 def near_pair_counts(
-    songs: DataFrame, assets: DataFrame, max_distance: int = 3, sample_rows: int = 50_000
+    songs: DataFrame, assets: DataFrame, max_distance: int = 3, sample_rows: int = 20_000
 ) -> DataFrame:
     """Estimate the number of near-title pairs for each limit from 0 to `max_distance`.
 
     Equal titles are counted exactly. For the others, catalog titles are drawn with a chance that
     grows with their rows, and each pair found counts for the inverse of that chance. Pairs that
-    could be too weighty to leave to chance are always found: those of short catalog titles, which
-    are near a great many, and those of common asset titles.
+    could be too weighty to leave to chance are always found: those of common asset titles, and
+    those of short or common catalog titles, which are near a great many.
     """
-    song_titles, asset_titles = stage_all(
-        songs.groupBy("title").agg(F.count("*").alias("songs")),
-        assets.groupBy(F.col("title").alias("asset_title")).agg(F.count("*").alias("assets")),
-    )
-    song_rows = song_titles.agg(F.sum("songs")).first()[0] or 0
+    asset_titles = stage(assets.groupBy("title").agg(F.count("*").alias("assets")))
+    song_titles = songs.groupBy("title").agg(F.count("*").alias("songs"))
+    song_titles = stage(song_titles.join(asset_titles, "title", "left").fillna(0))
+    totals = song_titles.selectExpr("nvl(sum(songs), 0)", "nvl(sum(songs * assets), 0)")
+    song_rows, equal_pairs = totals.first()
+
     rate = sample_rows / max(song_rows, sample_rows)
+    is_common = F.col("assets") > max(rate * equal_pairs * _HEAVIEST_DRAW, 1)
     is_short = F.length("title") <= 2 * max_distance + 1
-    is_common = F.col("assets") >= 1 / rate + 2 * max_distance
-    song_titles = song_titles.withColumn(
-        "chance", F.when(is_short, 1.0).otherwise(F.least(F.col("songs") * rate, F.lit(1.0)))
-    )
+    chance = F.when(is_common | is_short, 1).otherwise(F.least(rate * F.col("songs"), F.lit(1)))
+    song_titles = song_titles.select("title", "songs", chance.alias("chance"))
+    asset_titles = asset_titles.withColumnRenamed("title", "asset_title")
 
-    drawn = song_titles.where(_lot("title") < F.col("chance"))
-    pairs = near_pairs(drawn, asset_titles, "title", "asset_title", max_distance)
+    is_drawn = _lot("title") < F.col("chance")
+    searches = [(song_titles.where(is_drawn), asset_titles)]
     if rate < 1:
-        undrawn = song_titles.where(_lot("title") >= F.col("chance"))
-        common = asset_titles.where(is_common)
-        pairs = pairs.unionByName(near_pairs(common, undrawn, "asset_title", "title", max_distance))
-    unequal = skew_join(stage(pairs.where("distance > 0")), song_titles, ["title"])
-    unequal = skew_join(unequal, asset_titles, ["asset_title"]).select(
-        "distance", F.expr("songs * assets") / F.when(is_common, 1.0).otherwise(F.col("chance"))
+        searches.append((song_titles.where(~is_drawn), asset_titles.where(is_common)))
+    pairs = union_all(near_pairs(*s, "title", "asset_title", max_distance) for s in searches)
+    pairs = stage(skew_join(pairs.where("distance > 0"), song_titles, ["title"]))
+    weighted = skew_join(pairs, asset_titles, ["asset_title"]).select(
+        "distance", F.expr("songs * assets") / F.when(is_common, 1).otherwise(F.col("chance"))
     )
-    equal = song_titles.join(asset_titles, F.expr("title = asset_title")).selectExpr(
-        "0", "songs * assets"
-    )
-    nothing = songs.sparkSession.range(1).selectExpr("0 AS distance", "0D AS pairs")
+    # Decimals add up to the same total in any order.
     return (
-        nothing.union(equal)
-        .union(unequal)
+        songs.sparkSession.range(1)
+        .selectExpr("0 AS distance", f"{equal_pairs}D AS pairs")
+        .union(weighted)
         .selectExpr(f"explode(sequence(distance, {max_distance})) AS max_distance", "pairs")
         .groupBy("max_distance")
-        .agg(F.expr("bigint(round(sum(cast(pairs AS decimal(28, 4))))) AS estimated_pairs"))
+        .agg(F.expr("bigint(sum(cast(pairs AS decimal(28, 4)))) AS estimated_pairs"))
     )
 
 
-def score_percentiles(songs: DataFrame, assets: DataFrame, sample_pairs: int = 100_000) -> DataFrame:
+def score_percentiles(
+    songs: DataFrame, assets: DataFrame, sample_pairs: int = 100_000
+) -> DataFrame:
     """Estimate the percentiles 1 to 99 of the writer scores by scoring a uniform sample of pairs.
 
     With 100,000 pairs, the chance that any rank is off by a percentage point is below 1 in 10^8.
@@ -110,11 +113,12 @@ def score_percentiles(songs: DataFrame, assets: DataFrame, sample_pairs: int = 1
     rate = sample_pairs / max(all_pairs, sample_pairs)
     drawn = equal_title.candidates(songs, assets).where(_lot("title", "composer", "writers") < rate)
     histogram = score_token_set(drawn, *equal_title.WRITER_COLUMNS).groupBy("score").count()
+    reaches_rank = "total > 0 AND 100 * at_or_below >= pct * total"
     return (
         sweep_minimums(histogram, {"at_or_below": "score <= minimum", "total": "score >= 0"})
         .selectExpr("*", "explode(sequence(1, 99)) AS pct")
         .groupBy("pct")
-        .agg(F.expr("min(if(total > 0 AND 100 * at_or_below >= pct * total, minimum, NULL)) AS score"))
+        .agg(F.expr(f"min(if({reaches_rank}, minimum, NULL)) AS score"))
     )
 
 

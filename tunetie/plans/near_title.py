@@ -14,7 +14,7 @@ from tunetie.operators.edit_join import edit_distance_join, with_near_texts
 from tunetie.operators.joins import skew_join
 from tunetie.operators.scoring import matching_join, score_edit_distance, within_edit_distance
 from tunetie.plans.equal_title import MINIMUM_SCORE, WRITER_COLUMNS
-from tunetie.sources.stages import stage_all
+from tunetie.sources.stages import stage, stage_all
 
 # Titles are near if they are fewer than three edits apart.
 MAX_TITLE_DISTANCE = 2
@@ -57,8 +57,10 @@ def matches(
     minimum: int = MINIMUM_SCORE,
     condition: Column | None = None,
 ) -> DataFrame:
-    """The candidates that meet `condition` and whose writers' token-set `score` reaches `minimum`."""
-    songs, assets = stage_all(songs, assets.withColumnRenamed("title", "asset_title"))
+    """The candidates that meet `condition` and whose writers' `score` reaches `minimum`."""
+    songs, assets = stage_all(songs, assets)
+    songs = songs.where("composer IS NOT NULL")
+    assets = assets.where("writers IS NOT NULL").withColumnRenamed("title", "asset_title")
     songs = with_near_texts(songs, assets, "title", "asset_title", max_distance, "title_distance")
     return matching_join(songs, assets, ["asset_title"], WRITER_COLUMNS, minimum, condition)
 
@@ -142,7 +144,7 @@ def duplicate_songs(
     songs: DataFrame, max_distance: int = MAX_TITLE_DISTANCE, minimum: int = MINIMUM_SCORE
 ) -> DataFrame:
     """The links of a catalog with itself, from the smaller `song_id` to `other_song_id`."""
-    [songs] = stage_all(songs.dropna(subset="composer"))
+    songs = stage(songs)
     others = songs.withColumnRenamed("song_id", "other_song_id")
     ascending = F.expr("song_id < other_song_id")
     return catalog_links(songs, others, "other_song_id", max_distance, minimum, ascending)

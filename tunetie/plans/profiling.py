@@ -39,7 +39,10 @@ def text_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("row_count"),
-            *(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(n) for n, test in tests.items()),
+            *(
+                F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name)
+                for name, test in tests.items()
+            ),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
         )
@@ -67,7 +70,7 @@ def rule_effects(raw: DataFrame, columns: Sequence[str], rules: Mapping[str, Rul
 
 
 def funnel(raw: DataFrame, rules: ListRules) -> DataFrame:
-    """One row that accounts for every input row: dropped and why, merged as a duplicate, or kept."""
+    """One row that accounts for every input row: dropped and why, merged, or kept."""
     groups = (
         rules.apply(raw)
         .withColumn("fault", rules.fault())
@@ -105,7 +108,7 @@ def id_crosswalk(raw: DataFrame, rules: ListRules) -> DataFrame:
 
 
 def id_conflicts(raw: DataFrame, rules: ListRules) -> DataFrame:
-    """The ids that have more than one cleaned spelling, with their numbers of variants and titles."""
+    """The ids that have several cleaned spellings, with their numbers of variants and titles."""
     return (
         rules.spellings(raw)
         .groupBy(F.col(rules.id_column).cast("string").alias("record_id"))

@@ -41,7 +41,7 @@ def titles_by_shared_words(
 def titles_by_shared_pieces(
     songs: DataFrame, assets: DataFrame, minimum: Fraction = Fraction(7, 10)
 ) -> DataFrame:
-    """Nearly all title pairs in which at least `minimum` of the three-character pieces are shared."""
+    """Nearly all title pairs that share at least `minimum` of their three-character pieces."""
     pairs = probably_overlapping_pairs(
         songs, _asset_titles(assets), "title", "asset_title", shingles, minimum
     )
@@ -90,14 +90,14 @@ def rarity_weighted(songs: DataFrame, assets: DataFrame) -> DataFrame:
         .select("token", F.pow(F.log(1 + text_count / F.col("count")), 2).alias("square"))
     )
     paired_assets = skew_join(assets, songs.select("title").distinct(), ["title"], "semi")
-    pairs = equal_title.candidates(
-        *stage_all(_with_weights(songs, squares, "song"), _with_weights(paired_assets, squares, "asset"))
+    weighted = stage_all(
+        _with_weights(songs, squares, "song"), _with_weights(paired_assets, squares, "asset")
     )
     shared = (
         "aggregate(array_intersect(map_keys(_song_squares), map_keys(_asset_squares)), 0D,"
         " (total, token) -> total + _song_squares[token])"
     )
-    return pairs.selectExpr(
+    return equal_title.candidates(*weighted).selectExpr(
         "* EXCEPT (_song_squares, _song_total, _asset_squares, _asset_total)",
         "if(arrays_overlap(map_keys(_song_squares), map_keys(_asset_squares)),"
         f" {shared} / sqrt(_song_total * _asset_total), 0D) AS similarity",

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetie.operators.dedupe import keep_top
+from tunetie.operators.frames import stacked
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS, FUZZY_CATALOG
 from tunetie.plans.equal_title import MINIMUM_SCORE, MISSING_WRITER_SCORE
-from tunetie.operators.frames import stacked
 from tunetie.sources.stages import stage
 
 HIGHEST_SCORE = 100
@@ -119,8 +119,9 @@ def compare_flows(catalog: DataFrame, export: DataFrame) -> DataFrame:
             FUZZY_CATALOG.with_id("song_id").clean(catalog), FUZZY_ASSETS.spellings(export)
         ),
     }
+    ids = {flow: pairs.select("asset_id", "song_id") for flow, pairs in accepted.items()}
     return (
-        stacked("flow", {flow: pairs.select("asset_id", "song_id") for flow, pairs in accepted.items()})
+        stacked("flow", ids)
         .distinct()
         .groupBy("asset_id")
         .agg(*(F.expr(f"count_if(flow = '{flow}') AS {flow}_songs") for flow in accepted))

@@ -22,7 +22,7 @@ def top_assets_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_matched_asset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches extended to the asset ids that de-duplication dropped, so that all get claimed."""
+    """The matches extended to the asset ids that de-duplication dropped, to claim them all."""
     catalog, export = raw_lists(spark, data_dir)
     return claims.all_matched_ids(EXACT_CATALOG.clean(catalog), EXACT_ASSETS.spellings(export))
 

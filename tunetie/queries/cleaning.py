@@ -52,7 +52,7 @@ def clean_assets_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_any_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any one export row per cleaned title and writers, when it does not matter which id survives."""
+    """Any one export row per cleaned title and writers, for callers whom any id will serve."""
     rows = FUZZY_ASSETS.usable(read_table(spark, data_dir, "asset_export"))
     return rows.select("row_no", "asset_id", *FUZZY_ASSETS.key).dropDuplicates(FUZZY_ASSETS.key)
 

@@ -17,7 +17,7 @@ def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_work_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog's near-duplicate registrations resolved into works, with one id and title each."""
+    """The catalog's near-duplicate songs resolved into works, with one id and one title each."""
     return clusters.works(clean_catalog_exact(spark, data_dir))
 
 

@@ -7,10 +7,10 @@ from tunetie.queries.cleaning_sql import CLEAN_ASSETS_EXACT, CLEAN_ASSETS_FUZZY,
 from tunetie.queries.equal_titles_sql import CONFIDENT_MATCHES
 from tunetie.queries.near_titles_sql import CATALOG_NEAR_DUPLICATES, LINK_TWO_CATALOGS
 
-_SONGS_SHARING_AN_ASSET = "SELECT x.song_id, y.song_id FROM matches x JOIN matches y USING (asset_id)"
+_RIVAL_SONGS = "SELECT x.song_id, y.song_id FROM matches x JOIN matches y USING (asset_id)"
 MATCH_CLUSTERS = f"""
     WITH matches AS MATERIALIZED ({CONFIDENT_MATCHES}),
-    roots AS ({terms.components("SELECT song_id FROM matches", _SONGS_SHARING_AN_ASSET)}),
+    roots AS ({terms.components("SELECT song_id FROM matches", _RIVAL_SONGS)}),
     members AS (
         SELECT 'song' AS side, node::VARCHAR AS member_id, root AS cluster_id FROM roots
         UNION
@@ -64,17 +64,19 @@ WRITER_SPELLING_CLUSTERS = _spelling_clusters(_NAME_USES, "writer_name", "canoni
 
 ONE_TO_ONE_CATALOG_LINKS = f"""
     WITH RECURSIVE links AS MATERIALIZED (
-        SELECT *, row_number() OVER (ORDER BY title_distance, score DESC, song_id, custom_id) AS turn
+        SELECT *,
+               row_number() OVER (ORDER BY title_distance, score DESC, song_id, custom_id) AS turn
         FROM ({LINK_TWO_CATALOGS})
     ),
     visit(turn, is_kept, songs, customs) AS (
         SELECT 0::BIGINT, false, []::BIGINT[], []::VARCHAR[]
         UNION ALL
         SELECT links.turn,
-               NOT list_contains(songs, song_id) AND NOT list_contains(customs, custom_id) AS is_free,
+               NOT (list_contains(songs, song_id) OR list_contains(customs, custom_id)) AS is_free,
                if(is_free, songs || [song_id], songs),
                if(is_free, customs || [custom_id], customs)
         FROM visit JOIN links ON links.turn = visit.turn + 1
     )
-    SELECT song_id, custom_id, title_distance, score FROM links JOIN visit USING (turn) WHERE is_kept
+    SELECT song_id, custom_id, title_distance, score
+    FROM links JOIN visit USING (turn) WHERE is_kept
 """

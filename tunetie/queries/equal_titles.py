@@ -33,7 +33,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_missing_writer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored pairs with 0 and 110 for a missing writer, so that plain cut-offs can route them."""
+    """The scored pairs with 0 and 110 for a missing writer, for routing by plain cut-offs."""
     pairs = scored_candidates(spark, data_dir)
     return equal_title.with_fixed_missing_scores(pairs)
 
@@ -41,7 +41,7 @@ def mark_missing_writer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_custom_function(
     spark: SparkSession, data_dir: str, scorer: Callable[[str, str], int] | None = None
 ) -> DataFrame:
-    """The equal-title pairs scored by a Python function; by default, the percent of shared tokens."""
+    """The equal-title pairs scored by a Python function; by default, by their shared tokens."""
 
     def shared_token_percent(composer: str, writers: str) -> int:
         left, right = (
@@ -82,7 +82,9 @@ def matches_ignoring_version_notes(spark: SparkSession, data_dir: str) -> DataFr
     return pairs.select(*PAIR_COLUMNS, "score")
 
 
-def multi_catalog_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def multi_catalog_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Both catalogs matched against the export in one run, each written to a folder of its own."""
     songs, assets = exact_lists(spark, data_dir)
     custom = EXACT_CATALOG.with_id("custom_id").clean(read_table(spark, data_dir, "custom_catalog"))

@@ -36,7 +36,8 @@ SCORE_WITH_CUSTOM_FUNCTION = f"""
            END::INT AS score,
            asset_id, title, composer, writers
     FROM (
-        SELECT *, {terms.tokens("composer")} AS a, {terms.tokens("writers")} AS b FROM ({CANDIDATES})
+        SELECT *, {terms.tokens("composer")} AS a, {terms.tokens("writers")} AS b
+        FROM ({CANDIDATES})
     )
 """
 
@@ -48,7 +49,8 @@ RARITY_WEIGHTED_WRITER_SCORES = f"""
     ),
     squares AS (
         SELECT DISTINCT text, token,
-               ln(1 + (SELECT count(*) FROM corpus) / count(*) OVER (PARTITION BY token)) ** 2 AS square
+               ln(1 + (SELECT count(*) FROM corpus) / count(*) OVER (PARTITION BY token)) ** 2
+                   AS square
         FROM (SELECT text, unnest({terms.tokens("text")}) AS token FROM corpus)
     ),
     norms AS (SELECT text, sum(square) AS total FROM squares GROUP BY text),

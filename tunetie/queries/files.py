@@ -47,13 +47,17 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The delivered records that cannot be linked, set aside with their text and the reason."""
     job = DeliveryJob(spark, output or scratch_folder(spark, "deliveries"))
     return job.quarantine(*_delivered(spark, data_dir))
 
 
-def link_delivered_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def link_delivered_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The matches and review pairs of all delivered files, going on past the faulty ones."""
     job = DeliveryJob(spark, output or scratch_folder(spark, "deliveries"))
     return job.link(*_delivered(spark, data_dir))

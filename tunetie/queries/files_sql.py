@@ -15,7 +15,8 @@ def _records(feed: str, separator: str, header_test: str) -> str:
         WITH split AS (
             SELECT *, CASE WHEN regexp_full_match(raw_text || '{separator}', '(?:{field})+')
                 THEN list_transform(
-                    regexp_extract_all(raw_text || '{separator}', '{field}', 1), lambda f: {unquoted}
+                    regexp_extract_all(raw_text || '{separator}', '{field}', 1),
+                    lambda f: {unquoted}
                 ) END AS fields
             FROM {feed}_csv
         )
@@ -71,8 +72,10 @@ VALIDATE_INPUT_FILES = f"""
 INFER_COLUMN_TYPES = rf"""
     WITH cells AS (
         SELECT feed, file_id, place::INT AS column_no, header[place] AS column_name,
-               if(is_good, fields[place], NULL) AS v, regexp_full_match(v, '[+-]?[0-9]+') AS is_whole
-        FROM (SELECT *, unnest(range(1, len(header) + 1)) AS place FROM ({ALL_RECORDS}) WHERE accepted)
+               if(is_good, fields[place], NULL) AS v,
+               regexp_full_match(v, '[+-]?[0-9]+') AS is_whole
+        FROM (SELECT *, unnest(range(1, len(header) + 1)) AS place FROM ({ALL_RECORDS}))
+        WHERE accepted
     )
     SELECT feed, file_id, column_no, column_name,
            CASE WHEN bool_and(is_whole) AND count(try_cast(v AS INT)) = count(v) THEN 'int'

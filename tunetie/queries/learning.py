@@ -30,8 +30,10 @@ def rank_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.rank_review_queue(*exact_lists(spark, data_dir), reviews)
 
 
-def pick_pairs_to_review(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The 100 unreviewed pairs that the match model is least sure about, as the next ones to label."""
+def pick_pairs_to_review(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The 100 unreviewed pairs that the match model is least sure about, to be labelled next."""
     reviews = read_table(spark, data_dir, "pair_reviews")
     probabilities = classifier.unreviewed_probabilities(
         classifier.train_pair_model(reviews), scored_candidates(spark, data_dir), reviews
@@ -41,7 +43,7 @@ def pick_pairs_to_review(spark: SparkSession, data_dir: str, output: str | None
 
 
 def unsupervised_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match probabilities learned without verdicts, from which kinds of agreement occur together."""
+    """Match probabilities learned without verdicts, from how kinds of agreement go together."""
     return mixture.match_probabilities(*exact_lists(spark, data_dir))
 
 

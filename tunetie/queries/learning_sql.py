@@ -43,7 +43,8 @@ UNSUPERVISED_MATCH_MODEL = f"""
             songs = 1
         ] AS tests
         FROM ({SCORED_CANDIDATES})
-        JOIN (SELECT title, count(*) AS songs FROM ({CLEAN_CATALOG_EXACT}) GROUP BY title) USING (title)
+        JOIN (SELECT title, count(*) AS songs FROM ({CLEAN_CATALOG_EXACT}) GROUP BY title)
+            USING (title)
         WHERE composer || writers IS NOT NULL
     ),
     fit(updates, p, m, u) AS (
@@ -54,5 +55,6 @@ UNSUPERVISED_MATCH_MODEL = f"""
         FROM (SELECT updates, tests, {_POSTERIOR} AS chance FROM fit JOIN tested ON updates < 20)
         GROUP BY updates
     )
-    SELECT tested.* EXCLUDE (tests), {_POSTERIOR} AS probability FROM tested JOIN fit ON updates = 20
+    SELECT tested.* EXCLUDE (tests), {_POSTERIOR} AS probability
+    FROM tested JOIN fit ON updates = 20
 """

@@ -66,7 +66,9 @@ def merge_new_songs(
     return store.read().selectExpr(*equal_title.PAIR_COLUMNS, "delivery = 1 AS is_new")
 
 
-def merge_review_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_review_verdicts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One decision table: the flow's matches and open pairs, overridden by people's verdicts."""
     store = DecisionStore(spark, output or scratch_folder(spark, "decisions"))
     store.propose(equal_title.matches_and_reviews(*exact_lists(spark, data_dir)))

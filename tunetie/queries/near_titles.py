@@ -13,7 +13,7 @@ from tunetie.sources.tables import read_table
 
 
 def near_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All songs and assets with titles fewer than three edits apart, and their writers' distance."""
+    """All songs and assets with titles at most two edits apart, and their writers' distance."""
     pairs = near_title.with_writer_distance(*fuzzy_lists(spark, data_dir))
     return pairs.select(*PAIR_COLUMNS, "title_distance", "distance")
 
@@ -30,7 +30,7 @@ def near_title_confident_matches(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def tiered_asset_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decision per asset: an equal-title match, else a near-title one, else review, else none."""
+    """One decision per asset: equal-title match, else near-title match, else review, else none."""
     return near_title.asset_tiers(*exact_lists(spark, data_dir))
 
 
@@ -46,7 +46,7 @@ def catalog_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_distance_title_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that are 85 percent alike, so that long ones may have more typos than short ones."""
+    """The titles that are 85 percent alike, which allows long ones more typos than short ones."""
     return similarity.titles_by_relative_distance(*fuzzy_lists(spark, data_dir))
 
 
@@ -61,7 +61,7 @@ def approx_title_similarity_join(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def same_writer_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches from the other side: the same writers, and a differing title that scores 85 or more."""
+    """Matches from the other side: the same writers, and another title that scores 85 or more."""
     return similarity.same_writer_matches(*exact_lists(spark, data_dir)).select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers", "title_score"
     )

@@ -50,7 +50,8 @@ NEAR_CANDIDATES = f"""
 """
 
 NEAR_TITLE_MATCHES = f"""
-    WITH pairs AS MATERIALIZED ({NEAR_CANDIDATES}) SELECT *, {WRITER_DISTANCE} AS distance FROM pairs
+    WITH pairs AS MATERIALIZED ({NEAR_CANDIDATES})
+    SELECT *, {WRITER_DISTANCE} AS distance FROM pairs
 """
 
 NEAR_MATCHES_WITHIN_WRITER_DISTANCE = f"""
@@ -139,6 +140,7 @@ SAME_WRITER_TITLE_MATCHES = f"""
         JOIN ({CLEAN_ASSETS_EXACT}) e ON {terms.tokens("composer")} = {terms.tokens("writers")}
         WHERE len({terms.tokens("composer")}) >= 2 AND s.title <> e.title
     )
-    SELECT * FROM (SELECT *, {terms.token_set_score("title", "asset_title")} AS title_score FROM pairs)
+    SELECT *
+    FROM (SELECT *, {terms.token_set_score("title", "asset_title")} AS title_score FROM pairs)
     WHERE title_score >= 85
 """

@@ -60,7 +60,8 @@ def credited_names(text: str) -> str:
 def subsequence_length(left: str, right: str) -> str:
     """The longest common subsequence, by keeping for each length its earliest end in `right`."""
     found = f"nullif(instr(substr({right}, ends[k] + 1), substr({left}, place[1], 1)), 0)"
-    step = f"list_transform(range(1, len(ends) + 1), lambda k: least(ends[k + 1], ends[k] + {found}))"
+    earliest = f"least(ends[k + 1], ends[k] + {found})"
+    step = f"list_transform(range(1, len(ends) + 1), lambda k: {earliest})"
     return (
         f"(len(list_reduce(list_transform(range(length({left}) + 1), lambda p: [p]),"
         f" lambda ends, place: [0] || list_filter({step}, lambda e: e IS NOT NULL))) - 1)"

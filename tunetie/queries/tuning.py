@@ -48,5 +48,5 @@ def sample_pairs_by_score(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 
 def compare_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each accepted asset, whether the equal-title flow, the near-title flow or both found it."""
+    """For each accepted asset, which of the two flows found it and with how many songs."""
     return tuning.compare_flows(*raw_lists(spark, data_dir))

@@ -41,7 +41,8 @@ SCORE_THRESHOLD_SWEEP = f"""
 
 WRITER_DISTANCE_SWEEP = f"""
     WITH cells AS MATERIALIZED (
-        SELECT title_distance, distance, count(*) AS pairs_at FROM ({NEAR_TITLE_MATCHES}) GROUP BY ALL
+        SELECT title_distance, distance, count(*) AS pairs_at
+        FROM ({NEAR_TITLE_MATCHES}) GROUP BY ALL
     )
     SELECT c.*, sum(k.pairs_at)::BIGINT AS pairs_kept
     FROM cells c JOIN cells k ON k.title_distance <= c.title_distance AND k.distance <= c.distance
@@ -61,7 +62,8 @@ COMPARE_FLOWS = f"""
         SELECT asset_id, count(DISTINCT song_id) AS songs
         FROM near_pairs WHERE {WRITER_DISTANCE} <= 15 GROUP BY asset_id
     )
-    SELECT asset_id, coalesce(exact.songs, 0) AS exact_songs, coalesce(fuzzy.songs, 0) AS fuzzy_songs,
+    SELECT asset_id, coalesce(exact.songs, 0) AS exact_songs,
+           coalesce(fuzzy.songs, 0) AS fuzzy_songs,
            CASE WHEN fuzzy.songs IS NULL THEN 'exact' WHEN exact.songs IS NULL THEN 'fuzzy'
                 ELSE 'both' END AS found_by
     FROM exact FULL JOIN fuzzy USING (asset_id)

@@ -76,8 +76,9 @@ def _accepted_headers(headers: DataFrame, layout: Layout) -> DataFrame:
     def place(text: Column) -> Column:
         return (F.array_position("searched", text) + (skipped - 1)).cast("int")
 
+    places = F.transform(wanted, place)
     return (
         headers.withColumn("searched", F.slice(names, skipped + 1, count))
         .where(F.forall(wanted, occurs_once))
-        .select("file_id", F.size("fields").alias("width"), F.transform(wanted, place).alias("places"))
+        .select("file_id", F.size("fields").alias("width"), places.alias("places"))
     )

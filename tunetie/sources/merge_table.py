@@ -1,8 +1,8 @@
 """A stored table that takes upserts, on plain Parquet.
 
 Rewriting a large table for every small batch does not scale. So an upsert stores only its own rows,
-in a folder named after its batch, and a read folds the rows of each key into one. Now and then the
-folded table is saved as a snapshot, and later reads start from there.
+in a folder named after its batch, and a read folds the rows of each key into one. Once the batches
+have grown large beside the table, the folded table is saved as a snapshot for reads to start from.
 
 A batch counts once its folder is complete. Repeating a batch therefore changes nothing, and one
 that broke off stays invisible until it is written again. A table must have one writer at a time.
@@ -10,18 +10,17 @@ that broke off stays invisible until it is written again. A table must have one
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetie.operators.joins import skew_join
-from tunetie.sources.stages import complete_stages, is_complete, save_stage
+from tunetie.operators.sizing import planned_bytes
+from tunetie.sources.stages import complete_stages, save_stage
 
-
-def keep_all(rows: DataFrame) -> DataFrame:
-    """The fold of a table that is only appended to."""
-    return rows
+# With a snapshot whenever the table has grown by this share, a row is rewritten only a few times.
+_GROWTH_PER_SNAPSHOT = 0.5
 
 
 @dataclass(frozen=True)
@@ -29,43 +28,46 @@ class MergeTable:
     """The table at `path`, whose `fold` turns any number of rows per key into one.
 
     `fold` must give the same result whichever rows it meets first, as minimum, sum and
-    "greatest version" do.
+    "greatest version" do. Without a `fold`, batches are simply appended.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    fold: Callable[[DataFrame], DataFrame] = keep_all
+    fold: Callable[[DataFrame], DataFrame] | None = None
     batches_per_snapshot: int = 16
 
     def next_batch(self) -> int:
         """The number after that of the latest stored batch; 0 for a new table."""
-        parts = complete_stages(self.spark, self.path)
-        return int(parts[-1].partition("-")[0]) + 1 if parts else 0
+        return max(self._stored_batches(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge `rows` in as `batch`, unless it is stored already; by default, as the next batch."""
+        """Merge `rows` in as `batch`, unless that is stored already; by default, as the next."""
         upcoming = self.next_batch()
         if batch is None:
             batch = upcoming
         elif batch < upcoming:
-            if is_complete(self.spark, f"{self.path}/{self._part(batch, 'batch')}"):
+            if batch in self._stored_batches():
                 return
             raise ValueError(f"{self.path}: batch {batch} cannot follow batch {upcoming - 1}")
-        save_stage(self.fold(rows), f"{self.path}/{self._part(batch, 'batch')}")
-        if len(self._live_parts()) > self.batches_per_snapshot:
-            save_stage(self.read(), f"{self.path}/{self._part(batch, 'snapshot')}")
+        save_stage(self.fold(rows) if self.fold else rows, f"{self.path}/{batch:012d}-batch")
+        if self.fold and self._needs_snapshot():
+            save_stage(self.read(), f"{self.path}/{batch:012d}-snapshot")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. `only` holds distinct values of key columns to narrow them to.
 
         Narrowing comes before folding, so the rest of the table is scanned but not regrouped.
         """
-        parts = [f"{self.path}/{part}" for part in self._live_parts()]
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        parts = self._live_parts()
+        rows = self._scan(parts)
+        columns = rows.columns
         if only is not None:
-            rows = skew_join(rows, only, only.columns, "semi").select(*rows.columns)
-        return self.fold(rows).select(*rows.columns) if len(parts) > 1 else rows
+            rows = skew_join(rows, only, only.columns, "semi")
+        return (self.fold(rows) if self.fold and len(parts) > 1 else rows).select(*columns)
+
+    def _stored_batches(self) -> set[int]:
+        return {int(part.partition("-")[0]) for part in complete_stages(self.spark, self.path)}
 
     def _live_parts(self) -> list[str]:
         """The latest snapshot and the batches after it. Earlier folders are never read again."""
@@ -73,6 +75,12 @@ class MergeTable:
         snapshots = [place for place, part in enumerate(parts) if part.endswith("-snapshot")]
         return parts[max(snapshots, default=0) :]
 
-    @staticmethod
-    def _part(batch: int, kind: str) -> str:
-        return f"{batch:012d}-{kind}"
+    def _needs_snapshot(self) -> bool:
+        base, *later = self._live_parts()
+        if len(later) < self.batches_per_snapshot:
+            return False
+        base_bytes, later_bytes = (planned_bytes(self._scan(parts)) for parts in ([base], later))
+        return later_bytes >= _GROWTH_PER_SNAPSHOT * base_bytes
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{p}" for p in parts))

@@ -8,23 +8,33 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
-from typing import TypeVar
+from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_staged_frames: WeakSet[DataFrame] = WeakSet()
+_short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and return it as read from a new scratch folder."""
-    return save_stage(frame, scratch_folder(frame.sparkSession, "stage"))
+    """Compute `frame` now and return it as read from a new scratch folder; a stage stays as is."""
+    if frame in _staged_frames:
+        return frame
+    folder = scratch_folder(frame.sparkSession, "stage")
+    _short_lived_folders.get([]).append(folder)
+    staged = save_stage(frame, folder)
+    _staged_frames.add(staged)
+    return staged
 
 
 def stage_all(*frames: DataFrame) -> list[DataFrame]:
@@ -32,6 +42,20 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch stages made inside the block when it ends, for jobs that run on and on."""
+    made_here: list[str] = []
+    token = _short_lived_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in made_here:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def save_stage(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` to `path` as Parquet, replacing an earlier stage, and read it back."""
     frame.write.option(_WRITE_MARKER, "true").parquet(path, mode="overwrite")
@@ -45,8 +69,7 @@ def begin_stage(spark: SparkSession, path: str) -> None:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` ran to its end."""
-    file_system, marker = _locate(spark, f"{path}/{_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/{_MARKER}")
 
 
 def complete_stages(spark: SparkSession, folder: str) -> list[str]:
@@ -64,13 +87,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir` that lasts until the application ends."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's tail overlaps with the others."""
+    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_this_job_group(act)) for act in actions]
         return [future.result() for future in running]
 
 
@@ -86,16 +110,16 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession, shared_folder: str) -> str:
-    """Make a folder for this run alone. It is the only thing the library ever removes."""
+def _run_folder(context: SparkContext, shared_folder: str) -> str:
+    """Make a folder for this run alone. The library never removes anything outside it."""
     folder = f"{shared_folder}/tunetie-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+    file_system, location = _locate(context, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession | SparkContext, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -92,9 +92,8 @@ class AssetStateStream(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         versions = changes.latest_versions(changes.changed_versions(rows))
         matches = changes.version_matches(self.songs, versions, self.minimum)
-        best_songs = keep_first(
-            matches.select("asset_id", "song_id", "score"), ["asset_id"], [-F.col("score"), "song_id"]
-        )
+        matches = matches.select("asset_id", "song_id", "score")
+        best_songs = keep_first(matches, ["asset_id"], [F.negative("score"), "song_id"])
         states = versions.drop("title", "writers").join(best_songs, "asset_id", "left")
         self.table.upsert(states, batch)
 

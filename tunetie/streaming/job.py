@@ -12,6 +12,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tunetie.sources.stages import short_lived_stages
+
 
 class StreamJob(ABC):
     """A streaming job whose results and saved progress live together in `folder`."""
@@ -41,7 +43,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.combine(*streams)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._process_and_tidy)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -51,3 +53,7 @@ class StreamJob(ABC):
         """Process all that has arrived, stop, and return the stored result."""
         self.start(*streams).awaitTermination()
         return self.read()
+
+    def _process_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with short_lived_stages(self.spark):
+            self.process(rows, batch)

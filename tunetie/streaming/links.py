@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tunetie.jobs.link_files import OUTCOME_FOLDERS
 from tunetie.jobs.stores import PAIR_SCHEMA, smallest_per_pair
-from tunetie.operators.dedupe import keep_smallest_id
+from tunetie.operators.frames import stacked
 from tunetie.operators.sizing import spread_if_small
 from tunetie.plans import equal_title, near_title
-from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS, ListRules
+from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS, SCORED_COLUMNS
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
-from tunetie.operators.frames import stacked
 from tunetie.sources.merge_table import MergeTable
 from tunetie.sources.stages import run_together, stage, stage_all
 from tunetie.streaming.job import StreamJob
@@ -24,19 +23,20 @@ _ASSET_COLUMNS = ("row_no", "asset_id", "title", "writers")
 
 
 class ExactLinkStream(StreamJob):
-    """Links each arriving export row to fixed cleaned `songs`, appending to `matches` or `review`."""
+    """Links arriving export rows to fixed cleaned `songs`, appending to `matches` or `review`."""
 
     def __init__(self, songs: DataFrame, folder: str, minimum: int = MINIMUM_SCORE):
         super().__init__(songs.sparkSession, folder)
         self.songs = stage(songs)
         self.minimum = minimum
+        schema = f"row_no bigint, score int, {PAIR_SCHEMA}"
         self.outputs = {
-            outcome: MergeTable(self.spark, f"{folder}/{name}", f"row_no bigint, score int, {PAIR_SCHEMA}")
+            outcome: MergeTable(self.spark, f"{folder}/{name}", schema)
             for outcome, name in OUTCOME_FOLDERS.items()
         }
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        assets = EXACT_ASSETS.usable(spread_if_small(rows)).select(*_ASSET_COLUMNS)
+        assets = EXACT_ASSETS.usable(spread_if_small(rows.select(*_ASSET_COLUMNS)))
         pairs = stage(equal_title.matches_and_reviews(self.songs, assets, self.minimum))
         appends = (
             partial(table.upsert, pairs.where(F.col("outcome") == outcome).drop("outcome"), batch)
@@ -45,8 +45,8 @@ class ExactLinkStream(StreamJob):
         run_together(self.spark, *appends)
 
     def read(self) -> DataFrame:
-        pairs = stacked("outcome", {outcome: table.read() for outcome, table in self.outputs.items()})
-        return pairs.select("row_no", "outcome", *SCORED_COLUMNS)
+        outputs = {outcome: table.read() for outcome, table in self.outputs.items()}
+        return stacked("outcome", outputs).select("row_no", "outcome", *SCORED_COLUMNS)
 
 
 class NearTitleStream(StreamJob):
@@ -64,7 +64,7 @@ class NearTitleStream(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        assets = FUZZY_ASSETS.usable(rows).select(*_ASSET_COLUMNS)
+        assets = FUZZY_ASSETS.usable(rows.select(*_ASSET_COLUMNS))
         self.table.upsert(near_title.closest_songs(self.songs, assets, self.max_distance), batch)
 
     def read(self) -> DataFrame:
@@ -83,8 +83,18 @@ class TwoSidedLinkStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, minimum: int = MINIMUM_SCORE):
         super().__init__(spark, folder)
         self.minimum = minimum
-        self.songs = self._list("songs", "song_id bigint, title string, composer string", EXACT_CATALOG)
-        self.assets = self._list("assets", "asset_id string, title string, writers string", EXACT_ASSETS)
+        self.songs = MergeTable(
+            spark,
+            f"{folder}/songs",
+            "song_id bigint, title string, composer string",
+            EXACT_CATALOG.deduplicate,
+        )
+        self.assets = MergeTable(
+            spark,
+            f"{folder}/assets",
+            "asset_id string, title string, writers string",
+            EXACT_ASSETS.deduplicate,
+        )
         self.matches = MergeTable(spark, f"{folder}/matches", PAIR_SCHEMA, smallest_per_pair)
 
     def combine(self, *streams: DataFrame) -> DataFrame:
@@ -113,7 +123,3 @@ class TwoSidedLinkStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self.matches.read()
-
-    def _list(self, name: str, schema: str, rules: ListRules) -> MergeTable:
-        fold = partial(keep_smallest_id, keys=rules.key, id_column=rules.id_column)
-        return MergeTable(self.spark, f"{self.folder}/{name}", schema, fold)
