@@ -26,6 +26,13 @@ _TITLE_SIMILARITY = (
     "if(title = asset_title, 1D, round(1 - levenshtein(title, asset_title)"
     " / greatest(length(title), length(asset_title)), 1))"
 )
+# Parts of a numbered series have near titles and the same writers, but are different songs.
+_NUMBERS = r"regexp_replace({}, '[(\\[].*|[^0-9]', '')"
+_OTHER_NUMBER = (
+    f"title <> asset_title AND {_NUMBERS.format('title')} <> {_NUMBERS.format('asset_title')}"
+)
+# A missing writer, one in another script or a single word leaves the title to decide.
+_VAGUE_WRITER = "(nvl(score, 0) = 0 OR NOT contains(composer, ' ') OR NOT contains(writers, ' '))"
 
 # Over `title`, `asset_title`, `composer`, `writers` and their token-set `score`.
 PAIR_FEATURES = (
@@ -41,6 +48,9 @@ PAIR_FEATURES = (
     _SHORT_TITLE,
     f"score IS NULL AND {_SHORT_TITLE}",
     "score IS NULL AND title = asset_title",
+    _OTHER_NUMBER,
+    _VAGUE_WRITER,
+    f"{_VAGUE_WRITER} AND {_SHORT_TITLE}",
 )
 
 # Over the same texts, and the `songs` and `assets` that have the song's title.

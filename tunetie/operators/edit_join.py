@@ -2,6 +2,8 @@
 
 Both sides are reduced to distinct texts first, so a text on a third of all rows counts once.
 Equi-joins on pieces of those texts yield the candidates, whose distance is then computed.
+
+The inputs are read more than once. Only `edit_distance_join` stages them itself.
 """
 
 from __future__ import annotations
@@ -49,10 +51,7 @@ def with_near_texts(
     max_distance: int,
     distance: str = "distance",
 ) -> DataFrame:
-    """Repeat each left row for every distinct right text near it, ready for an equi-join on that.
-
-    Both frames are read more than once, so stage them if they are costly.
-    """
+    """Repeat each left row for every distinct right text near it, ready to join on that text."""
     pairs = near_pairs(left, right, left_on, right_on, max_distance, distance)
     return stage(skew_join(pairs, left, [left_on]))
 
@@ -75,7 +74,7 @@ def near_pairs_within(rows: DataFrame, column: str, max_distance: int) -> DataFr
 
     The result has the columns `text`, `other_text` and `distance`.
     """
-    texts = stage(summarised_texts(rows, column))
+    texts = summarised_texts(rows, column)
     candidates = _fixed_candidates(texts, texts, max_distance, longer_by=0).where(
         "length(index_text) < length(probe_text) OR index_text < probe_text"
     )
@@ -130,7 +129,7 @@ def _text_pairs(
 ) -> DataFrame:
     """Verify the candidates of `search(probe, index)`, with the smaller side as the probe."""
     left_on, right_on, distance = columns
-    lefts, rights = stage_all(summarised_texts(left, left_on), summarised_texts(right, right_on))
+    lefts, rights = summarised_texts(left, left_on), summarised_texts(right, right_on)
     if planned_bytes(lefts) <= planned_bytes(rights):
         return _verify(search(lefts, rights)).toDF(*columns)
     return _verify(search(rights, lefts)).toDF(right_on, left_on, distance).select(*columns)

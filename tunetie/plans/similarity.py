@@ -22,9 +22,8 @@ def titles_by_relative_distance(
     songs: DataFrame, assets: DataFrame, minimum: Fraction = Fraction(85, 100)
 ) -> DataFrame:
     """The title pairs whose `similarity`, 1 less edits per character, reaches `minimum`."""
-    pairs = relatively_near_pairs(
-        songs, _asset_titles(assets), "title", "asset_title", 1 - minimum, "title_distance"
-    )
+    titles = stage_all(songs.select("title").distinct(), _asset_titles(assets).distinct())
+    pairs = relatively_near_pairs(*titles, "title", "asset_title", 1 - minimum, "title_distance")
     return pairs.selectExpr(
         "*", "1 - title_distance / greatest(length(title), length(asset_title)) AS similarity"
     )
