@@ -24,7 +24,9 @@ from tunetie.sources.stages import stage
 # This code travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
+
+_ENDS = ("source", "target")
 
 
 def with_components(
@@ -38,22 +40,22 @@ def with_components(
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each `node` of a two-column edge list a `component`, named after one of its members."""
-    return _solve(edges.toDF("source", "target").dropna(), edges_per_task, level=0)
+    return _solve(edges.toDF(*_ENDS).dropna(), edges_per_task, level=0)
 
 
 def _solve(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
     edges = stage(edges)
     tasks = max(1, ceil(edges.count() / edges_per_task))
     node_type = edges.schema["source"].dataType.simpleString()
-    met = edges.repartition(tasks, "source", "target").mapInArrow(
-        _local_components, f"node {node_type}, component {node_type}"
-    )
+    ranks = (f"xxhash64({end}, {level}) AS {end}_rank" for end in _ENDS)
+    shares = edges.repartition(tasks, *_ENDS).selectExpr("*", *ranks)
+    met = shares.mapInArrow(_local_components, f"node {node_type}, component {node_type}")
     if tasks == 1:
         return stage(met)
 
     rank = F.xxhash64("component", F.lit(level))
     names = stage(met.groupBy("node").agg(F.min_by("component", rank).alias("name")))
-    for end in ("source", "target"):
+    for end in _ENDS:
         renamed = skew_join(edges, names.withColumnRenamed("node", end), [end], "left")
         edges = renamed.drop(end).withColumnRenamed("name", end)
     smaller = (
@@ -67,13 +69,18 @@ def _solve(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
 
 
 def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of one share of the edges, with the first-ranked node that it reaches in them."""
     batches = list(batches)
     if not batches:
         return
-    ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in batches])
-    encoded = ends.dictionary_encode()
-    nodes = encoded.dictionary
-    roots = _roots(encoded.indices.to_numpy().reshape(2, -1), len(nodes))
+    ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in batches]).dictionary_encode()
+    end_ranks = np.concatenate([batch[f"{end}_rank"] for end in _ENDS for batch in batches])
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices] = end_ranks
+
+    by_rank = np.argsort(ranks)
+    nodes, numbers = ends.dictionary.take(by_rank), np.argsort(by_rank)
+    roots = _roots(numbers[ends.indices].reshape(2, -1), len(nodes))
     yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tunetie.operators.frames import with_costly_columns
 from tunetie.operators.joins import skew_join, tiled_join
 from tunetie.operators.segments import segment_candidates, summarised_texts
-from tunetie.operators.sizing import planned_bytes, spread_if_small
+from tunetie.operators.sizing import fits_broadcast, measured, planned_bytes, spread_if_small
 from tunetie.sources.stages import stage, stage_all
 
 # Segment keys grow with the cube of the edits allowed; beyond this many, chunks are cheaper.
@@ -53,7 +53,7 @@ def with_near_texts(
 ) -> DataFrame:
     """Repeat each left row for every distinct right text near it, ready to join on that text."""
     pairs = near_pairs(left, right, left_on, right_on, max_distance, distance)
-    return stage(skew_join(pairs, left, [left_on]))
+    return stage(skew_join(pairs if fits_broadcast(left) else stage(pairs), left, [left_on]))
 
 
 def near_pairs(
@@ -137,8 +137,8 @@ def _text_pairs(
 
 def _verify(candidates: DataFrame) -> DataFrame:
     distance = F.expr("levenshtein(probe_text, index_text, edits)")
-    measured = with_costly_columns(candidates, {"distance": distance})
-    return measured.where("distance >= 0").drop("edits").distinct()
+    checked = with_costly_columns(candidates, {"distance": distance})
+    return checked.where("distance >= 0").drop("edits").distinct()
 
 
 def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by: int) -> DataFrame:
@@ -181,7 +181,7 @@ def _long_candidates(probe: DataFrame, index: DataFrame, allowance: _Allowance)
     shortest = long_from - int(long_from * allowance.share)
     width = allowance.chunk_width(shortest)
     probe, index = (
-        texts.where(f"length(text) >= {shortest}").selectExpr(
+        measured(texts.select("text").where(f"length(text) >= {shortest}")).selectExpr(
             f"text AS {side}_text", f"xxhash64(text) AS {side}_id"
         )
         for side, texts in (("probe", probe), ("index", index))

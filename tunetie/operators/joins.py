@@ -49,6 +49,7 @@ def tiled_join(
     The rows of a hot key are dealt into slices, and each row is copied once for every slice of the
     other side, so every pair meets in exactly one tile. The slice is a hash of the row, which a
     retried task reproduces. Identical rows share a slice, so count or drop copies beforehand.
+    Finding the hot keys reads both sides a second time, from their last shuffle where Spark can.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}: {how!r}")

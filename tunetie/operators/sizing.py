@@ -28,9 +28,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the plan of `frame` shows it to be within the broadcast limit."""
+    return planned_bytes(frame) <= broadcast_limit(frame.sparkSession)
+
+
 def measured(frame: DataFrame) -> DataFrame:
-    """Stage a frame that is probably small, unless its plan already shows it, to learn its size."""
-    return frame if planned_bytes(frame) <= broadcast_limit(frame.sparkSession) else stage(frame)
+    """Stage `frame`, and so learn its size, unless its plan already shows that it is small."""
+    return frame if fits_broadcast(frame) else stage(frame)
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:

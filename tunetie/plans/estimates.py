@@ -84,7 +84,7 @@ def near_pair_counts(
     if rate < 1:
         searches.append((song_titles.where(~is_drawn), asset_titles.where(is_common)))
     pairs = union_all(near_pairs(*s, "title", "asset_title", max_distance) for s in searches)
-    pairs = stage(skew_join(pairs.where("distance > 0"), song_titles, ["title"]))
+    pairs = stage(skew_join(stage(pairs.where("distance > 0")), song_titles, ["title"]))
     weighted = skew_join(pairs, asset_titles, ["asset_title"]).select(
         "distance", F.expr("songs * assets") / F.when(is_common, 1).otherwise(F.col("chance"))
     )

@@ -11,6 +11,7 @@ from tunetie.functions.text import Rule, strip_chars
 from tunetie.operators.dedupe import keep_top
 from tunetie.operators.frames import stacked
 from tunetie.operators.joins import skew_join
+from tunetie.operators.sizing import measured
 from tunetie.plans.cleaning import ListRules
 from tunetie.sources.stages import stage
 
@@ -91,13 +92,13 @@ def funnel(raw: DataFrame, rules: ListRules) -> DataFrame:
 
 def id_crosswalk(raw: DataFrame, rules: ListRules) -> DataFrame:
     """Each id that de-duplication drops, with the id that stands for it, both as text."""
-    spellings = rules.spellings(raw)
+    spellings = measured(rules.spellings(raw))
     # As one struct the key joins null writers too.
     key = F.struct(*rules.key).alias("key")
     groups = spellings.groupBy(*rules.key).agg(
         F.min(rules.id_column).alias("kept_id"), F.count("*").alias("ids")
     )
-    survivors = groups.where("ids > 1").select(key, "kept_id")
+    survivors = measured(groups.where("ids > 1").select(key, "kept_id"))
     members = spellings.select(key, F.col(rules.id_column).alias("dropped_id"))
     return (
         skew_join(members, survivors, ["key"])
