@@ -47,13 +47,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         stages.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
 
 
-def test_beginning_a_stage_retires_the_earlier_one(spark, tmp_path):
+def test_an_outdated_stage_counts_again_only_once_it_is_rewritten(spark, tmp_path):
     path = str(tmp_path / "stage")
     assert not stages.is_complete(spark, path)
     stages.save_stage(spark.range(3), path)
     assert stages.is_complete(spark, path)
-    stages.begin_stage(spark, path)
+    stages.mark_outdated(spark, path)
     assert not stages.is_complete(spark, path)
+    stages.save_stage(spark.range(4), path)
+    assert stages.is_complete(spark, path)
 
 
 def test_a_new_table_is_empty(totals):

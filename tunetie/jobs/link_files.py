@@ -31,11 +31,11 @@ class OutcomeFiles:
     def write(self, scored_pairs: DataFrame, minimum: int) -> DataFrame:
         """Replace both outputs from saved scored pairs, and return them as read back."""
         pairs = scored_pairs.select(*PAIR_COLUMNS, equal_title.outcome(minimum))
-        writes = (
-            partial(write_csv, pairs.where(F.col("outcome") == outcome).drop("outcome"), path)
-            for outcome, path in self._paths().items()
-        )
-        stages.run_together(self.spark, *writes)
+
+        def write(outcome: str, path: str) -> None:
+            write_csv(pairs.where(F.col("outcome") == outcome).drop("outcome"), path, replace=True)
+
+        stages.run_together(self.spark, *(partial(write, *item) for item in self._paths().items()))
         return self.read(pairs.drop("outcome").schema)
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -79,7 +79,7 @@ class ExactLinkJob:
         types = {"song_id": self.song_id_type}
         catalog = read_layout(self.spark, catalog_path, SONG_CATALOG_FILE, types, self.multiline)
         export = read_layout(self.spark, assets_path, ASSET_FILE, multiline=self.multiline)
-        stages.begin_stage(self.spark, self._candidates_path)
+        stages.mark_outdated(self.spark, self._candidates_path)
         songs, assets = stages.stage_all(EXACT_CATALOG.clean(catalog), EXACT_ASSETS.clean(export))
         stages.run_together(
             self.spark,
@@ -143,11 +143,11 @@ class FuzzyLinkJob:
         ).select("custom_id", "asset_id", "title", "composer", "writers", "distance")
         if self.max_writer_distance is not None:
             pairs = pairs.where(F.col("distance") <= self.max_writer_distance)
-        write_csv(pairs, self.output, header=False, replace=False)
+        write_csv(pairs, self.output, header=False)
         return read_csv(self.spark, self.output, pairs.schema, header=False)
 
 
 def write_sorted_list(cleaned: DataFrame, path: str) -> None:
     """Write a cleaned list in one overall order: by title, then the other columns, nulls last."""
     others = [F.asc_nulls_last(name) for name in cleaned.columns if name != "title"]
-    write_csv(cleaned, path, order_by=["title", *others])
+    write_csv(cleaned, path, replace=True, order_by=["title", *others])

@@ -40,7 +40,7 @@ def with_components(
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each `node` of a two-column edge list a `component`, named after one of its members."""
-    return _solve(edges.toDF(*_ENDS).dropna(), edges_per_task, level=0)
+    return _solve(edges.toDF(*_ENDS).dropna().distinct(), edges_per_task, level=0)
 
 
 def _solve(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:

@@ -10,12 +10,12 @@ _BYTES_PER_BUSY_CORE = 1 << 20
 
 
 def planned_bytes(frame: DataFrame) -> int:
-    """The optimiser's size for `frame`, which it derives from the sizes of the files it reads.
+    """Spark's size for `frame`, which it derives from the sizes of the files it reads.
 
     It is far too high after a join and too low after an explode; stage such a frame to learn its
     true size.
     """
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(frame._jdf.queryExecution().withCachedData().stats().sizeInBytes())
 
 
 def broadcast_limit(spark: SparkSession) -> int:

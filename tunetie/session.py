@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Iterative and streaming jobs repeat more generated classes than the default of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column operation slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -95,10 +95,10 @@ def write_csv(
     *,
     separator: str = ",",
     header: bool = True,
-    replace: bool = True,
+    replace: bool = False,
     order_by: Sequence[str | Column] = (),
 ) -> None:
-    """Write a folder of files. With `replace=False`, fail and leave an existing folder untouched.
+    """Write a folder of files. Without `replace`, fail and leave an existing folder untouched.
 
     With `order_by`, the files hold consecutive ranges of that order, in the order of their names.
     """

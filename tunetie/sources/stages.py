@@ -20,6 +20,7 @@ from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
+_OUTDATED = "_OUTDATED"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _staged_frames: WeakSet[DataFrame] = WeakSet()
@@ -62,18 +63,20 @@ def save_stage(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def begin_stage(spark: SparkSession, path: str) -> None:
-    """Put an unfinished stage at `path`, so that an earlier one cannot pass for the coming one."""
-    spark.range(0).write.option(_WRITE_MARKER, "false").parquet(path, mode="overwrite")
+def mark_outdated(spark: SparkSession, path: str) -> None:
+    """Keep a stage at `path` from passing for the one that is about to replace it."""
+    if exists(spark, path):
+        file_system, marker = _locate(spark, f"{path}/{_OUTDATED}")
+        file_system.createNewFile(marker)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` ran to its end."""
-    return exists(spark, f"{path}/{_MARKER}")
+    """Whether a write to `path` ran to its end and has not been marked outdated since."""
+    return exists(spark, f"{path}/{_MARKER}") and not exists(spark, f"{path}/{_OUTDATED}")
 
 
 def complete_stages(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the complete stages directly inside `folder`."""
+    """The sorted names of the fully written stages directly inside `folder`."""
     file_system, markers = _locate(spark, f"{folder}/*/{_MARKER}")
     found = file_system.globStatus(markers) or []
     return sorted(status.getPath().getParent().getName() for status in found)
