@@ -12,6 +12,7 @@ import pytest
 from tests.models import edit_distance, with_typos
 from tests.support import bag, frame, plan_of, texts
 from tunetie.operators import edit_join, segments
+from tunetie.operators.relative_join import relatively_near_pairs
 
 ALL_SHORT_TEXTS = ["".join(word) for size in range(7) for word in product("aé", repeat=size)]
 
@@ -80,7 +81,7 @@ def test_relative_limit_across_short_and_long_texts(spark, share):
     lefts, rights = (variants(seed, lengths, float(share)) for seed in (1, 2))
     rights += [text + "x" * int(len(text) * share / (1 - share)) for text in lefts[::3]]
     rights += [text[int(len(text) * share) :] for text in lefts[::3]]
-    found = edit_join.relatively_near_pairs(
+    found = relatively_near_pairs(
         texts(spark, lefts, "a"), texts(spark, rights, "b"), "a", "b", share
     )
     expected = brute_force(lefts, rights, lambda a, b, d: d <= share * max(len(a), len(b)))
@@ -101,4 +102,4 @@ def test_impossible_limits_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         edit_join.near_pairs(left, right, "a", "b", -1)
     with pytest.raises(ValueError, match="between"):
-        edit_join.relatively_near_pairs(left, right, "a", "b", Fraction(1, 2))
+        relatively_near_pairs(left, right, "a", "b", Fraction(1, 2))

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType
 from tunetie.jobs.link_files import ExactLinkJob, FuzzyLinkJob
 from tunetie.plans.equal_title import MINIMUM_SCORE
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
+from tunetie.plans.tuning import summary
 from tunetie.queries import (
     claims,
     cleaning,
@@ -121,6 +122,7 @@ def _exact_link(options: argparse.Namespace) -> None:
         multiline=not options.single_line,
     )
     (job.resume if options.resume else job.run)(options.catalog, options.assets)
+    summary(job.candidates(), options.minimum).show()
 
 
 def _fuzzy_link(options: argparse.Namespace) -> None:

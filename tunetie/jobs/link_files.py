@@ -80,14 +80,16 @@ class ExactLinkJob:
         catalog = read_layout(self.spark, catalog_path, SONG_CATALOG_FILE, types, self.multiline)
         export = read_layout(self.spark, assets_path, ASSET_FILE, multiline=self.multiline)
         stages.mark_outdated(self.spark, self._candidates_path)
-        songs, assets = stages.stage_all(EXACT_CATALOG.clean(catalog), EXACT_ASSETS.clean(export))
-        stages.run_together(
-            self.spark,
-            partial(write_sorted_list, songs, f"{self.output}/clean_catalog"),
-            partial(write_sorted_list, assets, f"{self.output}/clean_assets"),
-        )
-        scored = equal_title.scored(songs, assets).select(*SCORED_COLUMNS)
-        stages.save_stage(scored, self._candidates_path)
+        cleaned = EXACT_CATALOG.clean(catalog), EXACT_ASSETS.clean(export)
+        with stages.short_lived_stages(self.spark):
+            songs, assets = stages.stage_all(*cleaned)
+            stages.run_together(
+                self.spark,
+                partial(write_sorted_list, songs, f"{self.output}/clean_catalog"),
+                partial(write_sorted_list, assets, f"{self.output}/clean_assets"),
+            )
+            scored = equal_title.scored(songs, assets).select(*SCORED_COLUMNS)
+            stages.save_stage(scored, self._candidates_path)
 
     def finish(self) -> DataFrame:
         """Split the saved candidates into the two final outputs, and return those as read back."""
@@ -138,12 +140,14 @@ class FuzzyLinkJob:
             raise FileExistsError(f"{self.output} exists already")
         read = partial(read_layout, self.spark, multiline=self.multiline)
         catalog, export = read(catalog_path, CUSTOM_CATALOG_FILE), read(assets_path, ASSET_FILE)
-        pairs = near_title.with_writer_distance(
-            FUZZY_CATALOG.clean(catalog), FUZZY_ASSETS.clean(export), self.max_distance
-        ).select("custom_id", "asset_id", "title", "composer", "writers", "distance")
-        if self.max_writer_distance is not None:
-            pairs = pairs.where(F.col("distance") <= self.max_writer_distance)
-        write_csv(pairs, self.output, header=False)
+        songs, assets = FUZZY_CATALOG.clean(catalog), FUZZY_ASSETS.clean(export)
+        with stages.short_lived_stages(self.spark):
+            pairs = near_title.with_writer_distance(songs, assets, self.max_distance).select(
+                "custom_id", "asset_id", "title", "composer", "writers", "distance"
+            )
+            if self.max_writer_distance is not None:
+                pairs = pairs.where(F.col("distance") <= self.max_writer_distance)
+            write_csv(pairs, self.output, header=False)
         return read_csv(self.spark, self.output, pairs.schema, header=False)
 
 

@@ -18,7 +18,7 @@ from tunetie.plans import changes as versions
 from tunetie.plans import equal_title
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS
 from tunetie.sources.merge_table import MergeTable
-from tunetie.sources.stages import run_together, stage
+from tunetie.sources.stages import run_together, short_lived_stages, stage
 from tunetie.sources.tables import SCHEMAS
 
 PAIR_SCHEMA = "song_id bigint, asset_id string, title string, composer string, writers string"
@@ -88,8 +88,9 @@ class MatchStore:
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes into the assets and link only the assets that it names."""
         self.assets.apply(changes)
-        touched = measured(versions.changed_versions(changes).select("asset_id").distinct())
-        self._relink(measured(self.assets.versions.read(touched)), self.read(touched))
+        with short_lived_stages(changes.sparkSession):
+            touched = measured(versions.changed_versions(changes).select("asset_id").distinct())
+            self._relink(measured(self.assets.versions.read(touched)), self.read(touched))
 
     def read(self, asset_ids: DataFrame | None = None) -> DataFrame:
         """The stored matches, of all assets or of the given ones."""

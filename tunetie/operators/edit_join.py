@@ -9,22 +9,17 @@ The inputs are read more than once. Only `edit_distance_join` stages them itself
 from __future__ import annotations
 
 from collections.abc import Callable
-from fractions import Fraction
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.operators.frames import with_costly_columns
-from tunetie.operators.joins import skew_join, tiled_join
+from tunetie.operators.joins import skew_join
 from tunetie.operators.segments import segment_candidates, summarised_texts
-from tunetie.operators.sizing import fits_broadcast, measured, planned_bytes, spread_if_small
+from tunetie.operators.sizing import fits_broadcast, planned_bytes, spread_if_small
 from tunetie.sources.stages import stage, stage_all
 
-# Segment keys grow with the cube of the edits allowed; beyond this many, chunks are cheaper.
-MOST_SEGMENT_EDITS = 10
-
 
 def edit_distance_join(
     left: DataFrame,
@@ -66,7 +61,7 @@ def near_pairs(
 ) -> DataFrame:
     """The distinct pairs of a left and a right text that are at most `max_distance` edits apart."""
     search = partial(_fixed_candidates, edits=max_distance, longer_by=max_distance)
-    return _text_pairs(left, right, (left_on, right_on, distance), search)
+    return verified_pairs(left, right, (left_on, right_on, distance), search)
 
 
 def near_pairs_within(rows: DataFrame, column: str, max_distance: int) -> DataFrame:
@@ -81,53 +76,16 @@ def near_pairs_within(rows: DataFrame, column: str, max_distance: int) -> DataFr
     return _verify(candidates).toDF("text", "other_text", "distance")
 
 
-def relatively_near_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: str,
-    right_on: str,
-    max_share: Fraction,
-    distance: str = "distance",
-) -> DataFrame:
-    """The distinct text pairs whose distance is at most `max_share` of the longer text's length."""
-    if not 0 < max_share < Fraction(1, 2):
-        raise ValueError(f"max_share must lie between 0 and 1/2: {max_share}")
-    allowance = _Allowance(max_share)
-
-    def search(probe: DataFrame, index: DataFrame) -> DataFrame:
-        short = _short_candidates(probe, index, allowance)
-        return short.unionByName(_long_candidates(probe, index, allowance))
-
-    return _text_pairs(left, right, (left_on, right_on, distance), search)
-
-
-class _Allowance:
-    """Whole-number SQL formulas for a distance limit that is a share of the longer length."""
-
-    def __init__(self, share: Fraction):
-        self.share = share
-        self.long_from = ceil((MOST_SEGMENT_EDITS + 1) / share)
-
-    def edits(self, longer: str) -> str:
-        return f"int({longer} * {self.share.numerator}L div {self.share.denominator})"
-
-    def longest_partner(self, length: str) -> str:
-        kept = 1 - self.share
-        return f"int({length} * {kept.denominator}L div {kept.numerator})"
-
-    def chunk_width(self, shortest: int) -> int:
-        """The widest chunks of which any text of this length or more has more than its edits."""
-        most_edits = shortest * self.share / (1 - self.share)
-        return max(1, ceil((shortest + 1) / (most_edits + 1)) - 1)
-
-
-def _text_pairs(
+def verified_pairs(
     left: DataFrame,
     right: DataFrame,
     columns: tuple[str, str, str],
     search: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Verify the candidates of `search(probe, index)`, with the smaller side as the probe."""
+    """Verify the candidates of `search(probe, index)`, with the smaller side as the probe.
+
+    `columns` names the left text, the right text and their distance.
+    """
     left_on, right_on, distance = columns
     lefts, rights = summarised_texts(left, left_on), summarised_texts(right, right_on)
     if planned_bytes(lefts) <= planned_bytes(rights):
@@ -149,66 +107,3 @@ def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by:
         spread_if_small(probe).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits"),
         index.selectExpr("*", "length(text) AS size", f"{edits} AS edits"),
     )
-
-
-def _short_candidates(probe: DataFrame, index: DataFrame, allowance: _Allowance) -> DataFrame:
-    """Candidates among the pairs in which both texts are shorter than `long_from`."""
-    long_from = allowance.long_from
-    probe, index = (
-        spread_if_small(texts.where(f"length(text) < {long_from}")) for texts in (probe, index)
-    )
-    own_edits = allowance.edits("length(text)")
-    longest = f"least({allowance.longest_partner('length(text)')}, {long_from - 1})"
-    return segment_candidates(
-        probe.selectExpr(
-            "*", f"explode(sequence(length(text) - {own_edits}, {longest})) AS size"
-        ).selectExpr("*", f"{allowance.edits('greatest(length(text), size)')} AS edits"),
-        index.selectExpr(
-            "*",
-            "length(text) AS size",
-            f"explode(sequence({own_edits}, {allowance.edits(longest)})) AS edits",
-        ),
-    )
-
-
-def _long_candidates(probe: DataFrame, index: DataFrame, allowance: _Allowance) -> DataFrame:
-    """Candidates among the pairs in which a text has `long_from` characters or more.
-
-    The index text is cut into chunks of one width. Each edit spoils at most one, so all the others
-    must be found in the probe text, no further from their place than the edits allow.
-    """
-    long_from = allowance.long_from
-    shortest = long_from - int(long_from * allowance.share)
-    width = allowance.chunk_width(shortest)
-    probe, index = (
-        measured(texts.select("text").where(f"length(text) >= {shortest}")).selectExpr(
-            f"text AS {side}_text", f"xxhash64(text) AS {side}_id"
-        )
-        for side, texts in (("probe", probe), ("index", index))
-    )
-
-    def chunks(texts: DataFrame, side: str, step: int) -> DataFrame:
-        return texts.selectExpr(
-            "*", f"explode(sequence(0, length({side}_text) - {width}, {step})) AS {side}_at"
-        ).selectExpr(
-            f"xxhash64(substr({side}_text, {side}_at + 1, {width})) AS chunk",
-            f"length({side}_text) AS {side}_size",
-            f"{side}_id",
-            f"{side}_at",
-        )
-
-    ids = (
-        tiled_join(chunks(probe, "probe", 1), chunks(index, "index", width), ["chunk"])
-        .selectExpr("*", f"{allowance.edits('greatest(probe_size, index_size)')} AS edits")
-        .where(
-            f"greatest(probe_size, index_size) >= {long_from} AND abs(probe_at - index_at)"
-            " + abs((probe_size - probe_at) - (index_size - index_at)) <= edits"
-        )
-        .groupBy("probe_id", "index_id", "probe_size", "index_size", "edits")
-        .count()
-        .where(f"count >= index_size div {width} - edits")
-    )
-    with_texts = skew_join(skew_join(ids, probe, ["probe_id"]), index, ["index_id"])
-    return with_texts.where(
-        "length(probe_text) = probe_size AND length(index_text) = index_size"
-    ).select("probe_text", "index_text", "edits")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.functions.tokens import shingles, token_key, tokens, words
-from tunetie.operators.edit_join import relatively_near_pairs
 from tunetie.operators.frames import with_costly_columns
 from tunetie.operators.joins import skew_join
+from tunetie.operators.relative_join import relatively_near_pairs
 from tunetie.operators.scoring import matching_join
 from tunetie.operators.set_join import overlapping_pairs, probably_overlapping_pairs
 from tunetie.plans import equal_title
