@@ -39,6 +39,18 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
     assert "SortMergeJoin" in plan_of(joins.skew_join(skewed(spark, 10**9, "a"), large, ["key"]))
 
 
+def test_rows_without_a_partner_leave_a_large_side_before_its_shuffle(spark):
+    small = spark.range(3).selectExpr("id * 2 AS key")
+    large = spark.range(5_000).groupBy(F.expr("id % 1000").alias("key")).count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        same, thinned = joins.thin_out(small, large, ["key"])
+        mirrored, _ = joins.thin_out(large, small, ["key"])
+        assert joins.thin_out(large, large, ["key"]) == (large, large)
+    assert same is small
+    assert plan_of(thinned).index("Exchange hashpartitioning") < plan_of(thinned).index("LeftSemi")
+    assert bag(thinned) == bag(mirrored) == bag([(0, 5), (2, 5), (4, 5)])
+
+
 def test_shared_column_names_get_a_suffix(spark):
     left = frame(spark, [("GO", 1, "x"), (None, 2, "y")], "Title string, id int, note string")
     right = frame(spark, [("GO", 3), ("GO", 4), (None, 5)], "title string, ID int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.util import find_spec
 
 import pytest
@@ -23,12 +24,25 @@ def definition(name: str) -> str | None:
     return find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_tables, request) -> dict[str, Future]:
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, odd_tables)
+        plan = plan_of(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert_equals_sql(result, odd_tables, definition(name))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if definition(name)])
-def test_query_equals_its_sql(spark, odd_tables, name):
-    result = QUERIES[name](spark, odd_tables)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert_equals_sql(result, odd_tables, definition(name))
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
@@ -78,6 +92,16 @@ def test_empty_tables_give_no_pairs_and_counts_of_zero(spark, tmp_path, name, ro
     assert all(row[column] == 0 for row in found for column in counts)
 
 
+@pytest.mark.parametrize("name", ["tiered_asset_matches", "match_clusters"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, odd_tables, name):
+    result = QUERIES[name](spark, odd_tables)
+    before = bag(result)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert bag(result) == before
+
+
 def test_any_row_of_each_group_is_one_of_its_real_rows(spark, odd_tables):
     kept = QUERIES["dedupe_any_row"](spark, odd_tables).collect()
     assert set(kept) <= set(sql_rows(odd_tables, USABLE_FUZZY_ASSETS))

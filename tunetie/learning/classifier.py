@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunetie.learning import verdicts
 from tunetie.learning.logistic import LogisticModel
 from tunetie.learning.verdicts import HOLDOUT_FROM
+from tunetie.operators.frames import with_costly_columns
 from tunetie.operators.joins import skew_join
 from tunetie.operators.scoring import score_token_set
 from tunetie.plans import equal_title
@@ -72,8 +73,9 @@ def train_pair_model(reviews: DataFrame, holdout_from: datetime = HOLDOUT_FROM)
 
 def predict(model: LogisticModel, pairs: DataFrame) -> DataFrame:
     """Add to cleaned pairs their `score`, the pair model's `probability` and its `predicted`."""
-    judged = score_token_set(pairs, *WRITER_COLUMNS).select("*", model.probability())
-    return judged.selectExpr("*", "probability >= 0.5 AS predicted")
+    scored = score_token_set(pairs, *WRITER_COLUMNS)
+    weighed = with_costly_columns(scored, {"probability": model.probability()})
+    return weighed.selectExpr("*", "probability >= 0.5 AS predicted")
 
 
 def quality(predictions: DataFrame) -> DataFrame:

@@ -17,42 +17,51 @@ def upper(text: str) -> str:
 
 
 def exact_title(text: str) -> str:
+    """A title as the equal-title flow cleans it."""
     return f"""nullif(trim(translate({upper(text)}, '"-|', ''), {EDGES}), '')"""
 
 
 def exact_composer(text: str) -> str:
+    """A composer as the equal-title flow cleans it."""
     stripped = f"trim({upper(text)}, {EDGES})"
     return f"CASE WHEN NOT list_contains({NO_WRITER}, {stripped}) THEN {stripped} END"
 
 
 def exact_writers(text: str) -> str:
+    """An asset's writers as the equal-title flow cleans them."""
     return exact_composer(f"replace({text}, '?', '')")
 
 
 def fuzzy_title(text: str) -> str:
+    """A title as the near-title flow cleans it."""
     bare = f"""translate({upper(text)}, chr(9) || chr(10) || '"''-|', '')"""
     return f"nullif(trim(regexp_replace({bare}, ' +', ' ', 'g'), ' '), '')"
 
 
 def without_unknown_writer(text: str) -> str:
+    """An upper-case text without the placeholder phrases inside it."""
     return rf"regexp_replace({text}, '\bUNKNOWN WRITER\b( \(999990\))?', '', 'g')"
 
 
 def fuzzy_writers(text: str) -> str:
+    """A writer text as the near-title flow cleans it."""
     names = upper(f"translate({text}, chr(9) || chr(10), '')")
     return f"nullif(trim({without_unknown_writer(names)}, ' '), '')"
 
 
 def without_notes(text: str) -> str:
+    """A title without its bracketed notes."""
     return rf"regexp_replace({text}, ' *(\([^()\[\]]*\)|\[[^()\[\]]*\])', '', 'g')"
 
 
 def tokens(text: str) -> str:
+    """The sorted distinct tokens of a text."""
     plain = rf"lower(regexp_replace({text}, '[^\x00-\x7F]', '', 'g'))"
     return f"list_sort(list_distinct(regexp_extract_all({plain}, '[a-z0-9_]+')))"
 
 
 def credited_names(text: str) -> str:
+    """The distinct names in a cleaned list of writers."""
     names = f"list_transform(regexp_split_to_array({text}, '[/;|&]'), lambda n: trim(n, {EDGES}))"
     return f"list_filter(list_distinct({names}), lambda n: NOT list_contains({NO_WRITER}, n))"
 
@@ -69,6 +78,7 @@ def subsequence_length(left: str, right: str) -> str:
 
 
 def token_set_score(left: str, right: str) -> str:
+    """The token-set score, straight from its definition."""
     shared = "list_filter(t.a, lambda w: list_contains(t.b, w))"
     strings = f"""{{
         z: array_to_string({shared}, ' '),

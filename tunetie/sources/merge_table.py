@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetie.operators.joins import skew_join
 from tunetie.operators.sizing import planned_bytes
-from tunetie.sources.stages import complete_stages, save_stage
+from tunetie.sources.stages import complete_stages, is_complete, save_stage
 
 # With a snapshot whenever the table has grown by this share, a row is rewritten only a few times.
 _GROWTH_PER_SNAPSHOT = 0.5
@@ -39,20 +39,24 @@ class MergeTable:
 
     def next_batch(self) -> int:
         """The number after that of the latest stored batch; 0 for a new table."""
-        return max(self._stored_batches(), default=-1) + 1
+        parts = complete_stages(self.spark, self.path)
+        return int(parts[-1].partition("-")[0]) + 1 if parts else 0
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Merge `rows` in as `batch`, by default the next, and return that batch as it is stored.
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge `rows` in as `batch`, unless that is stored already; by default, as the next."""
+        A batch that is stored already stays as it is.
+        """
         upcoming = self.next_batch()
-        if batch is None:
-            batch = upcoming
-        elif batch < upcoming:
-            if batch in self._stored_batches():
-                return
+        batch = upcoming if batch is None else batch
+        part = f"{batch:012d}-batch"
+        if batch >= upcoming:
+            save_stage(self.fold(rows) if self.fold else rows, f"{self.path}/{part}")
+            if self.fold and self._needs_snapshot():
+                save_stage(self.read(), f"{self.path}/{batch:012d}-snapshot")
+        elif not is_complete(self.spark, f"{self.path}/{part}"):
             raise ValueError(f"{self.path}: batch {batch} cannot follow batch {upcoming - 1}")
-        save_stage(self.fold(rows) if self.fold else rows, f"{self.path}/{batch:012d}-batch")
-        if self.fold and self._needs_snapshot():
-            save_stage(self.read(), f"{self.path}/{batch:012d}-snapshot")
+        return self._scan([part])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. `only` holds distinct values of key columns to narrow them to.
@@ -66,9 +70,6 @@ class MergeTable:
             rows = skew_join(rows, only, only.columns, "semi")
         return (self.fold(rows) if self.fold and len(parts) > 1 else rows).select(*columns)
 
-    def _stored_batches(self) -> set[int]:
-        return {int(part.partition("-")[0]) for part in complete_stages(self.spark, self.path)}
-
     def _live_parts(self) -> list[str]:
         """The latest snapshot and the batches after it. Earlier folders are never read again."""
         parts = complete_stages(self.spark, self.path)

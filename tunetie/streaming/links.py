@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tunetie.jobs.link_files import OUTCOME_FOLDERS
 from tunetie.jobs.stores import PAIR_SCHEMA, smallest_per_pair
 from tunetie.operators.frames import stacked
-from tunetie.operators.sizing import spread_if_small
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS, SCORED_COLUMNS
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
 from tunetie.sources.merge_table import MergeTable
-from tunetie.sources.stages import run_together, stage, stage_all
+from tunetie.sources.stages import run_together, stage
 from tunetie.streaming.job import StreamJob
 
 _ASSET_COLUMNS = ("row_no", "asset_id", "title", "writers")
@@ -36,7 +35,7 @@ class ExactLinkStream(StreamJob):
         }
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        assets = EXACT_ASSETS.usable(spread_if_small(rows.select(*_ASSET_COLUMNS)))
+        assets = EXACT_ASSETS.usable(rows.select(*_ASSET_COLUMNS))
         pairs = stage(equal_title.matches_and_reviews(self.songs, assets, self.minimum))
         appends = (
             partial(table.upsert, pairs.where(F.col("outcome") == outcome).drop("outcome"), batch)
@@ -105,14 +104,12 @@ class TwoSidedLinkStream(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new_songs, new_assets = stage_all(
-            EXACT_CATALOG.clean(rows.where("is_song")).dropna(subset="composer"),
-            EXACT_ASSETS.clean(rows.where("NOT is_song")).dropna(subset="writers"),
-        )
-        run_together(
+        songs = EXACT_CATALOG.usable(rows.where("is_song")).dropna(subset="composer")
+        assets = EXACT_ASSETS.usable(rows.where("NOT is_song")).dropna(subset="writers")
+        new_songs, new_assets = run_together(
             self.spark,
-            partial(self.songs.upsert, new_songs, batch),
-            partial(self.assets.upsert, new_assets, batch),
+            partial(self.songs.upsert, songs, batch),
+            partial(self.assets.upsert, assets, batch),
         )
         known_assets = self.assets.read(new_songs.select("title").distinct())
         known_songs = self.songs.read(new_assets.select("title").distinct())
