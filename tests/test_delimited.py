@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType
 
 from tests.support import applied, bag, frame, settings
 from tunetie.functions.fields import field_value, raw_fields
+from tunetie.sources import delimited
 from tunetie.sources.delimited import read_csv, read_layout, read_numbered, write_csv
 from tunetie.sources.deliveries import read_records, split_records, with_null_tokens
 from tunetie.sources.layouts import ASSET_FILE, SONG_CATALOG_FILE, LayoutError
@@ -77,6 +78,39 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_layout(spark, str(tmp_path), ASSET_FILE).collect()
 
 
+@pytest.fixture
+def every_file_is_large(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "LARGEST_WHOLE_FILE", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.usefixtures("every_file_is_large")
+def test_large_files_are_split_even_inside_quoted_values(spark, tmp_path, line_end):
+    like_records = f"1:a:b{line_end}" * 400
+    rows = [*awkward_rows(1200), (like_records, '"":""\n' * 200, line_end), *awkward_rows(300)]
+    for name in ("first.csv", "second.csv"):
+        with open(tmp_path / name, "w", newline="") as file:
+            writer = csv.writer(file, delimiter=":", lineterminator=line_end)
+            writer.writerows([("asset_id", "title", "writers"), *rows])
+            file.write(f'{line_end}1:12" mix:no line end')
+    expected = 2 * [*rows, ("1", '12" mix', "no line end")]
+    assert bag(read_layout(spark, str(tmp_path), ASSET_FILE)) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("records", "complaint"),
+    [('1:"a\nb":c\n2:a\n', "record 2: field_count"), ('1:"a\n' + "b\n" * 1000, "left open")],
+    ids=["short record", "open quote"],
+)
+@pytest.mark.usefixtures("every_file_is_large")
+def test_a_fault_in_a_large_file_fails_the_read(spark, tmp_path, records, complaint):
+    path = file_with(tmp_path, "asset_id:title:writers\n" + records)
+    with pytest.raises(Exception, match=complaint):
+        read_layout(spark, path, ASSET_FILE).collect()
+
+
 def test_sorted_files_are_numbered_in_one_overall_order(spark, tmp_path):
     path = tmp_path / "sorted"
     shuffled = spark.range(1, 1001).repartition(5)

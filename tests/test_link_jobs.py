@@ -139,6 +139,14 @@ def test_command_line_runs_both_flows(inputs, output, capsys):
     assert "exists already" in capsys.readouterr().err
 
 
+def test_command_line_links_faulty_deliveries(spark, inputs, output):
+    Path(inputs[1]).write_text(ASSETS + '5:short\n6:"broken off\ninside')
+    main(["link-deliveries", *inputs, output])
+    assert records_in(output, "matches")[1][:2] == ["009", "A1"]
+    quarantined = spark.read.parquet(f"{output}/quarantine").select("record_no", "reason")
+    assert bag(quarantined) == bag([(5, "no_asset_id"), (6, "field_count"), (7, "bad_quoting")])
+
+
 def test_command_line_lists_and_saves_queries(spark, small_tables, output, capsys):
     main(["list"])
     assert "confident_matches: Which assets are songs" in capsys.readouterr().out

@@ -1,4 +1,4 @@
-"""The command line: the two file-to-file flows, the streaming jobs and the ready-made queries."""
+"""The command line: the file-to-file flows, the streaming jobs and the ready-made queries."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
+from tunetie.jobs.link_deliveries import DeliveryJob
 from tunetie.jobs.link_files import ExactLinkJob, FuzzyLinkJob
+from tunetie.plans.delivery_checks import ASSET_FEED, CATALOG_FEED
 from tunetie.plans.equal_title import MINIMUM_SCORE
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
 from tunetie.plans.tuning import summary
@@ -27,6 +29,7 @@ from tunetie.queries import (
     tuning,
 )
 from tunetie.session import build_session
+from tunetie.sources.delimited import read_delivery
 from tunetie.sources.layouts import LayoutError
 from tunetie.sources.tables import stream_table
 from tunetie.streaming.assets import AssetStateStream, CleanAssetStream, DailyOutcomeStream
@@ -81,16 +84,19 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     exact, fuzzy = command("exact-link", _exact_link), command("fuzzy-link", _fuzzy_link)
-    for flow in (exact, fuzzy):
+    deliveries = command("link-deliveries", _link_deliveries)
+    for flow in (exact, fuzzy, deliveries):
         flow.add_argument("catalog", help="comma-separated catalog file or folder")
         flow.add_argument("assets", help="colon-separated asset file or folder")
         flow.add_argument("output", help="output folder")
+    for flow in (exact, deliveries):
+        flow.add_argument("--minimum", type=int, default=MINIMUM_SCORE, help="lowest match score")
+    for flow in (exact, fuzzy):
         flow.add_argument(
             "--single-line",
             action="store_true",
-            help="promise that no value holds a line break, so that large files can be split",
+            help="promise that no value holds a line break, which speeds up large files",
         )
-    exact.add_argument("--minimum", type=int, default=MINIMUM_SCORE, help="lowest matching score")
     exact.add_argument("--text-ids", action="store_true", help="song ids are text, not numbers")
     exact.add_argument("--resume", action="store_true", help="reuse saved scores if complete")
     fuzzy.add_argument("--max-distance", type=int, default=MAX_TITLE_DISTANCE, help="for titles")
@@ -136,6 +142,15 @@ def _fuzzy_link(options: argparse.Namespace) -> None:
     ).run(options.catalog, options.assets)
 
 
+def _link_deliveries(options: argparse.Namespace) -> None:
+    """Link files with mixed layouts by equal titles, setting faulty files and records aside."""
+    spark = build_session(options.master)
+    DeliveryJob(spark, options.output, options.minimum).link(
+        read_delivery(spark, options.catalog, CATALOG_FEED.layout),
+        read_delivery(spark, options.assets, ASSET_FEED.layout),
+    )
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in available_queries().items():

@@ -31,6 +31,12 @@ def raw_fields(record: Column, separator: str) -> Column:
     return F.when(is_sound, F.regexp_extract_all(terminated, F.lit(field), 1))
 
 
+def ends_inside_quotes(text: Column, separator: str) -> Column:
+    """Whether `text`, read from the start of a record, breaks off inside a quoted field."""
+    open_field = '"(?:[^"]++|"")*+'
+    return text.contains('"') & text.rlike(rf"\A(?:{_terminated_field(separator)})*+{open_field}\z")
+
+
 def field_value(raw_field: Column) -> Column:
     """The text that a raw field stands for. Nothing is trimmed, and an empty field is null."""
     inner = F.replace(F.substring(raw_field, 2, F.length(raw_field) - 2), F.lit('""'), F.lit('"'))

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from tunetie.operators.sizing import planned_bytes
+from tunetie.sources.deliveries import read_strictly
 from tunetie.sources.layouts import Layout, LayoutError
+from tunetie.sources.records import read_raw_records
+
+# Up to this many bytes, a file that Spark's CSV source cannot split is left to one task.
+LARGEST_WHOLE_FILE = 256 << 20
 
 
 def read_csv(
@@ -31,8 +37,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a file or a folder of files. Without a `schema` or `infer_types`, all columns are text.
 
-    One task reads a whole file if values may hold line breaks; `multiline=False` lets Spark split
-    large files. Further `options` go to Spark's reader.
+    One task reads a whole file unless `multiline` is off, so use `read_layout` for large single
+    files. Further `options` go to Spark's reader.
     """
     return spark.read.options(**options).csv(
         path,
@@ -55,21 +61,27 @@ def read_layout(
 ) -> DataFrame:
     """Read the columns that `layout` asks for, as text unless `types` says otherwise.
 
-    A missing column raises `LayoutError` at once. A malformed record, or a file whose header
-    differs from the first one's, fails the job that reads it; `deliveries` can set those aside.
+    A missing column raises `LayoutError` at once. A malformed record, or a further file that does
+    not fit, fails the job that reads it; `deliveries` can set those aside instead. Large files are
+    read in parallel in any case, but faster with `multiline=False`.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    header_text = first_line.value if first_line else ""
+    lines = spark.read.text(path, lineSep="\n")
+    header_text, line_end = _first_line(lines)
     header = next(csv.reader([header_text], delimiter=layout.separator))
     try:
         places = layout.locate(header)
     except LayoutError as error:
         raise LayoutError(f"{path}: {error}") from None
+    types = dict.fromkeys(places, StringType()) | dict(types or {})
+
+    if multiline and _has_large_file(spark, path, lines):
+        records = read_raw_records(spark, path, layout.separator, line_end)
+        return read_strictly(records, layout).select(*(F.col(n).cast(types[n]) for n in places))
 
     # Spark compares each file's header with the schema, but cannot hold one name twice.
     names_differ = len({text.lower() for text in header}) == len(header)
     by_place = [f"field_{place}" for place in range(len(header))]
-    declared = {places[name]: data_type for name, data_type in (types or {}).items()}
+    declared = {places[name]: data_type for name, data_type in types.items()}
     schema = StructType(
         [
             StructField(name, declared.get(place, StringType()))
@@ -82,13 +94,19 @@ def read_layout(
         schema,
         separator=layout.separator,
         multiline=multiline,
-        line_end="\r\n" if header_text.endswith("\r") else "\n",
+        line_end=line_end,
         enforceSchema=not names_differ,
         mode="FAILFAST",
     ).toDF(*by_place)
     return fields.select(*(F.col(by_place[place]).alias(name) for name, place in places.items()))
 
 
+def read_delivery(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read files that may be faulty as raw records. All must end their lines as the first does."""
+    _, line_end = _first_line(spark.read.text(path, lineSep="\n"))
+    return read_raw_records(spark, path, layout.separator, line_end)
+
+
 def write_csv(
     frame: DataFrame,
     path: str,
@@ -134,3 +152,17 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType | str) -> D
         .selectExpr("nvl(_before, 0L) + _in_file AS place", "*")
         .drop("_file", "_position", "_in_file", "_before")
     )
+
+
+def _first_line(lines: DataFrame) -> tuple[str, str]:
+    """The first of the lines that were split at line feeds, and the line end that it really has."""
+    first = lines.first()
+    text = first.value if first else ""
+    return text.removesuffix("\r"), "\r\n" if text.endswith("\r") else "\n"
+
+
+def _has_large_file(spark: SparkSession, path: str, lines: DataFrame) -> bool:
+    if planned_bytes(lines) <= LARGEST_WHOLE_FILE:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > LARGEST_WHOLE_FILE).isEmpty()

@@ -57,6 +57,18 @@ def read_records(records: DataFrame, layout: Layout) -> DataFrame:
     return good.select("file_id", "record_no", *layout_columns(layout))
 
 
+def read_strictly(records: DataFrame, layout: Layout) -> DataFrame:
+    """As `read_records`, but any fault other than a blank line fails the job that meets it."""
+    complaint = F.format_string("%s, record %d: %s", "file_id", "record_no", "fault")
+    is_wanted = (
+        F.when(F.isnull("fault"), F.col("record_no") != 0)
+        .when(F.col("fault") == "blank", False)
+        .otherwise(F.raise_error(complaint))
+    )
+    good = split_records(records, layout).where(is_wanted)
+    return good.select("file_id", "record_no", *layout_columns(layout))
+
+
 def with_null_tokens(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """Null the values of `columns` that equal one of `tokens`, counting them in `tokens_nulled`."""
     hits = (F.when(F.col(name).isin(list(tokens)), 1).otherwise(0) for name in columns)
