@@ -81,6 +81,7 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 @pytest.fixture
 def every_file_is_large(spark, monkeypatch):
     monkeypatch.setattr(delimited, "LARGEST_WHOLE_FILE", 0)
+    monkeypatch.setattr(delimited, "SPLITTING_COST", 0)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         yield
 

@@ -72,17 +72,23 @@ REPLACE_WHOLE_VALUE = """
     FROM song_catalog
 """
 
-RAW_TEXTS = """
-    SELECT 'song_catalog' AS table_name, 'title' AS column_name, title AS v FROM song_catalog
-    UNION ALL SELECT 'song_catalog', 'composer', composer FROM song_catalog
-    UNION ALL SELECT 'custom_catalog', 'title', title FROM custom_catalog
-    UNION ALL SELECT 'custom_catalog', 'composer', composer FROM custom_catalog
-    UNION ALL SELECT 'asset_export', 'title', title FROM asset_export
-    UNION ALL SELECT 'asset_export', 'writers', writers FROM asset_export
-"""
-
-INPUT_TEXT_PROFILE = rf"""
-    SELECT table_name, column_name, count(*) AS row_count,
+_TEXT_COLUMNS = [
+    ("song_catalog", "title"),
+    ("song_catalog", "composer"),
+    ("custom_catalog", "title"),
+    ("custom_catalog", "composer"),
+    ("asset_export", "title"),
+    ("asset_export", "writers"),
+]
+
+RAW_TEXTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS v FROM {table}"
+    for table, column in _TEXT_COLUMNS
+)
+
+INPUT_TEXT_PROFILE = " UNION ALL ".join(
+    rf"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
            count(*) FILTER (v IS NULL) AS null_values,
            count(*) FILTER (regexp_full_match(v, '[ \t\n]*')) AS blank_values,
            count(*) FILTER (regexp_matches(v, '\A[ \t\n]|[ \t\n]\z')) AS padded_values,
@@ -90,8 +96,10 @@ INPUT_TEXT_PROFILE = rf"""
            count(*) FILTER (contains(v, '?')) AS question_values,
            count(DISTINCT v) AS distinct_values,
            max(length(v))::INT AS max_length
-    FROM ({RAW_TEXTS}) GROUP BY ALL
-"""
+    FROM (SELECT {column} AS v FROM {table})
+    """
+    for table, column in _TEXT_COLUMNS
+)
 
 CLEANING_RULE_EFFECTS = f"""
     SELECT table_name, column_name, count(v) AS value_count, effect.key AS rule,
@@ -120,33 +128,35 @@ CLEANING_RULE_EFFECTS = f"""
     GROUP BY ALL
 """
 
-CLEANING_FUNNEL = f"""
-    WITH judged(job, title, writer, fault) AS (
-        SELECT 'clean_catalog_exact', title, composer, CASE WHEN title IS NULL THEN 'title' END
-        FROM ({EXACT_SONG_ROWS})
-        UNION ALL
-        SELECT 'clean_assets_exact', title, writers,
-               CASE WHEN asset_id IS NULL THEN 'id' WHEN title IS NULL THEN 'title' END
-        FROM ({EXACT_ASSET_ROWS})
-        UNION ALL
-        SELECT 'clean_catalog_fuzzy', title, composer,
-               CASE WHEN title IS NULL THEN 'title' WHEN composer IS NULL THEN 'writer' END
-        FROM ({FUZZY_CUSTOM_ROWS})
-        UNION ALL
-        SELECT 'clean_assets_fuzzy', title, writers,
-               CASE WHEN asset_id IS NULL THEN 'id' WHEN title IS NULL THEN 'title'
-                    WHEN writers IS NULL THEN 'writer' END
-        FROM ({FUZZY_ASSET_ROWS})
-    )
-    SELECT job, count(*) AS input_rows,
-           count(*) FILTER (fault = 'id') AS no_id,
-           count(*) FILTER (fault = 'title') AS no_title,
-           count(*) FILTER (fault = 'writer') AS no_writer,
-           count(*) FILTER (fault IS NULL AND nth > 1) AS duplicates,
-           count(*) FILTER (fault IS NULL AND nth = 1) AS kept
-    FROM (SELECT *, row_number() OVER (PARTITION BY job, title, writer, fault) AS nth FROM judged)
-    GROUP BY job
-"""
+
+def _funnel(
+    job: str, rows: str, writer: str, no_id: str = "false", no_writer: str = "false"
+) -> str:
+    return f"""
+        SELECT '{job}' AS job, count(*) AS input_rows,
+               count(*) FILTER (fault = 'id') AS no_id,
+               count(*) FILTER (fault = 'title') AS no_title,
+               count(*) FILTER (fault = 'writer') AS no_writer,
+               count(*) FILTER (fault IS NULL AND nth > 1) AS duplicates,
+               count(*) FILTER (fault IS NULL AND nth = 1) AS kept
+        FROM (
+            SELECT CASE WHEN {no_id} THEN 'id' WHEN title IS NULL THEN 'title'
+                        WHEN {no_writer} THEN 'writer' END AS fault,
+                   row_number() OVER (PARTITION BY title, {writer}, fault) AS nth
+            FROM ({rows})
+        )
+    """
+
+
+_NO_ID = "asset_id IS NULL"
+CLEANING_FUNNEL = " UNION ALL ".join(
+    [
+        _funnel("clean_catalog_exact", EXACT_SONG_ROWS, "composer"),
+        _funnel("clean_assets_exact", EXACT_ASSET_ROWS, "writers", _NO_ID),
+        _funnel("clean_catalog_fuzzy", FUZZY_CUSTOM_ROWS, "composer", no_writer="composer IS NULL"),
+        _funnel("clean_assets_fuzzy", FUZZY_ASSET_ROWS, "writers", _NO_ID, "writers IS NULL"),
+    ]
+)
 
 DUPLICATE_ID_CROSSWALK = f"""
     SELECT DISTINCT * FROM (

@@ -19,8 +19,10 @@ from tunetie.sources.deliveries import read_strictly
 from tunetie.sources.layouts import Layout, LayoutError
 from tunetie.sources.records import read_raw_records
 
-# Up to this many bytes, a file that Spark's CSV source cannot split is left to one task.
+# Up to this many bytes, a file that Spark's CSV source cannot split is always left to one task.
 LARGEST_WHOLE_FILE = 256 << 20
+# Splitting such files and cleaning their rows takes about this many times the processor time.
+SPLITTING_COST = 8
 
 
 def read_csv(
@@ -62,8 +64,8 @@ def read_layout(
     """Read the columns that `layout` asks for, as text unless `types` says otherwise.
 
     A missing column raises `LayoutError` at once. A malformed record, or a further file that does
-    not fit, fails the job that reads it; `deliveries` can set those aside instead. Large files are
-    read in parallel in any case, but faster with `multiline=False`.
+    not fit, fails the job that reads it; `deliveries` can set those aside instead. An outsized file
+    is read in parallel in any case, but much faster with `multiline=False`.
     """
     lines = spark.read.text(path, lineSep="\n")
     header_text, line_end = _first_line(lines)
@@ -74,7 +76,7 @@ def read_layout(
         raise LayoutError(f"{path}: {error}") from None
     types = dict.fromkeys(places, StringType()) | dict(types or {})
 
-    if multiline and _has_large_file(spark, path, lines):
+    if multiline and _has_outsized_file(spark, path, planned_bytes(lines)):
         records = read_raw_records(spark, path, layout.separator, line_end)
         return read_strictly(records, layout).select(*(F.col(n).cast(types[n]) for n in places))
 
@@ -161,8 +163,11 @@ def _first_line(lines: DataFrame) -> tuple[str, str]:
     return text.removesuffix("\r"), "\r\n" if text.endswith("\r") else "\n"
 
 
-def _has_large_file(spark: SparkSession, path: str, lines: DataFrame) -> bool:
-    if planned_bytes(lines) <= LARGEST_WHOLE_FILE:
+def _has_outsized_file(spark: SparkSession, path: str, total_bytes: int) -> bool:
+    """Whether one task would take longer over some file than the cluster to split all of them."""
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    limit = max(LARGEST_WHOLE_FILE, SPLITTING_COST * total_bytes // tasks)
+    if total_bytes <= limit:
         return False
     files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > LARGEST_WHOLE_FILE).isEmpty()
+    return not files.where(F.col("length") > limit).isEmpty()
