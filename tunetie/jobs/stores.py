@@ -50,14 +50,15 @@ class AssetStore:
         """Store the export's assets. No change that is already stored is undone by this."""
         self.versions.upsert(versions.exported_versions(export))
 
-    def apply(self, changes: DataFrame) -> None:
-        """Merge the valid changes in, and quarantine the others with a reason."""
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """Merge the valid changes in, quarantine the others, and return the asset ids touched."""
         invalid = changes.withColumn("reason", versions.change_fault()).dropna(subset="reason")
-        run_together(
+        merged, _ = run_together(
             self.spark,
             lambda: self.versions.upsert(versions.changed_versions(changes)),
             lambda: self.quarantine.upsert(invalid),
         )
+        return merged.select("asset_id")
 
     def read(self) -> DataFrame:
         """The assets that exist now, with raw texts and the change that last touched them."""
@@ -87,9 +88,8 @@ class MatchStore:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes into the assets and link only the assets that it names."""
-        self.assets.apply(changes)
+        touched = self.assets.apply(changes)
         with short_lived_stages(changes.sparkSession):
-            touched = measured(versions.changed_versions(changes).select("asset_id").distinct())
             self._relink(measured(self.assets.versions.read(touched)), self.read(touched))
 
     def read(self, asset_ids: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tunetie.operators.sizing import planned_bytes
+from tunetie.operators.sizing import planned_bytes, shuffle_partitions
 from tunetie.sources.deliveries import read_strictly
 from tunetie.sources.layouts import Layout, LayoutError
 from tunetie.sources.records import read_raw_records
