@@ -1,4 +1,4 @@
-"""The edit-distance joins find exactly the pairs that comparing all pairs would."""
+"""The edit-distance joins find what comparing all pairs would. Texts and typos are made up."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The token-set score and the other ways to score pairs."""
+"""The token-set score and the other ways to score pairs. Names and typos are made up."""
 
 from __future__ import annotations
 
