@@ -13,6 +13,7 @@ segment is taken out, so what remains of them is cut again, until the crowd has
 from __future__ import annotations
 
 from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,11 @@ from tunetie.operators.frames import union_all
 from tunetie.operators.joins import key_sizes, skew_join, tiled_join
 from tunetie.sources.stages import stage, stage_all
 
-# Work is counted in pairs tested by the join. These are the measured costs of bringing one row to
+# Work is counted in pairs tested by the join. These are the rough costs of bringing one row to
 # its bucket, and of staging one row and cutting it again.
 SHUFFLE_WORK = 80
 CUT_WORK = 400
-# No more than this is not worth another pass, in all crowded buckets, or worth tiles, in one.
+# Up to this much work, crowded buckets are not cut again and a single bucket is not tiled.
 TOLERATED_WORK = 30_000_000
 # Bucket sizes are estimated from one text in this many. They steer the work, never the result.
 TEXTS_PER_PROBE = 16
@@ -46,6 +47,14 @@ _IS_NO_REPEAT = """
 """
 
 
+class _Level(NamedTuple):
+    """The rows to pair up after some number of cuts, and the work of their heaviest bucket."""
+
+    probe: DataFrame
+    index: DataFrame
+    heaviest: float
+
+
 def summarised_texts(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of `column` as `text`, each with its bigram summary."""
     texts = rows.select(F.col(column).alias("text")).where("text IS NOT NULL").distinct()
@@ -60,11 +69,11 @@ def segment_candidates(probe: DataFrame, index: DataFrame) -> DataFrame:
     """
     uncut = ("text AS rest", "xxhash64(size, edits) AS bucket", "int(NULL) AS first_cut")
     probe, index = probe.selectExpr("*", *uncut), index.selectExpr("*", *uncut)
-    return union_all(_pair_up(*buckets) for buckets in _disperse(probe, index))
+    return union_all(_pair_up(*level) for level in _disperse(probe, index))
 
 
-def _disperse(probe: DataFrame, index: DataFrame) -> list[tuple[DataFrame, DataFrame, float]]:
-    """Cut level by level; return each level's probe rows, index rows and heaviest bucket's work.
+def _disperse(probe: DataFrame, index: DataFrame) -> list[_Level]:
+    """Cut all rows, then those of crowded buckets again, and so on.
 
     A long shared part takes many levels to get through, and each multiplies the rows. Cutting
     therefore ends once it has cost as much as the best level so far would to pair up.
@@ -82,7 +91,8 @@ def _disperse(probe: DataFrame, index: DataFrame) -> list[tuple[DataFrame, DataF
             "nvl(max(if(crowded, 0, work)), 0) AS heaviest_calm",
         ).first()
         if settled_work + load.work < best_work:
-            best, best_work = [*settled, (probe, index, load.heaviest)], settled_work + load.work
+            best = [*settled, _Level(probe, index, load.heaviest)]
+            best_work = settled_work + load.work
         settled_work += load.work - load.crowd_work
         cut_work += CUT_WORK * load.crowd_rows
         if load.crowd_work <= TOLERATED_WORK or settled_work + cut_work >= best_work:
@@ -93,7 +103,7 @@ def _disperse(probe: DataFrame, index: DataFrame) -> list[tuple[DataFrame, DataF
             [skew_join(side, crowds, ["bucket"], how) for side in (probe, index)]
             for how in ("anti", "semi")
         )
-        settled.append((*calm, load.heaviest_calm))
+        settled.append(_Level(*calm, load.heaviest_calm))
         probe, index = stage_all(*crowded)
 
 
