@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.operators.joins import skew_join
-from tunetie.sources.stages import stage
+from tunetie.sources.stages import short_lived_stages, stage
 
 # This code travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,28 +44,37 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _solve(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
-    edges = stage(edges)
-    tasks = max(1, ceil(edges.count() / edges_per_task))
-    node_type = edges.schema["source"].dataType.simpleString()
-    ranks = (f"xxhash64({end}, {level}) AS {end}_rank" for end in _ENDS)
-    shares = edges.repartition(tasks, *_ENDS).selectExpr("*", *ranks)
-    met = shares.mapInArrow(_local_components, f"node {node_type}, component {node_type}")
-    if tasks == 1:
-        return stage(met)
-
-    rank = F.xxhash64("component", F.lit(level))
-    names = stage(met.groupBy("node").agg(F.min_by("component", rank).alias("name")))
+    with short_lived_stages(edges.sparkSession) as scope:
+        edges = stage(edges)
+        tasks = ceil(edges.count() / edges_per_task)
+        if tasks <= 1:
+            return scope.keep(_met_in_shares(edges.repartition(1), level))
+
+        met = _met_in_shares(edges.repartition(tasks, *_ENDS), level)
+        rank = F.xxhash64("component", F.lit(level))
+        names = stage(met.groupBy("node").agg(F.min_by("component", rank).alias("name")))
+        smaller = stage(_between_names(edges, names))
+        scope.release(edges)
+        merged = _solve(smaller, edges_per_task, level + 1).withColumnRenamed("node", "name")
+        labelled = skew_join(names, merged, ["name"], "left")
+        return scope.keep(labelled.selectExpr("node", "nvl(component, name) AS component"))
+
+
+def _met_in_shares(shares: DataFrame, level: int) -> DataFrame:
+    node_type = shares.schema["source"].dataType.simpleString()
+    ranked = shares.selectExpr("*", *(f"xxhash64({end}, {level}) AS {end}_rank" for end in _ENDS))
+    return ranked.mapInArrow(_local_components, f"node {node_type}, component {node_type}")
+
+
+def _between_names(edges: DataFrame, names: DataFrame) -> DataFrame:
     for end in _ENDS:
         renamed = skew_join(edges, names.withColumnRenamed("node", end), [end], "left")
         edges = renamed.drop(end).withColumnRenamed("name", end)
-    smaller = (
+    return (
         edges.where("source <> target")
         .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         .distinct()
     )
-    merged = _solve(smaller, edges_per_task, level + 1).withColumnRenamed("node", "name")
-    labelled = skew_join(names, merged, ["name"], "left")
-    return stage(labelled.selectExpr("node", "nvl(component, name) AS component"))
 
 
 def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,14 @@ def planned_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().withCachedData().stats().sizeInBytes())
 
 
+def source_bytes(frame: DataFrame) -> int | None:
+    """The size of the files and tables that `frame` reads, or None if Spark does not know it."""
+    leaves = frame._jdf.queryExecution().withCachedData().collectLeaves()
+    sizes = [int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return None if unknown in sizes else sum(sizes)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +23,18 @@ _MARKER = "_SUCCESS"
 _OUTDATED = "_OUTDATED"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_staged_frames: WeakSet[DataFrame] = WeakSet()
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and return it as read from a new scratch folder; a stage stays as is."""
-    if frame in _staged_frames:
+    if frame in _stage_folders:
         return frame
     folder = scratch_folder(frame.sparkSession, "stage")
     _short_lived_folders.get([]).append(folder)
     staged = save_stage(frame, folder)
-    _staged_frames.add(staged)
+    _stage_folders[staged] = folder
     return staged
 
 
@@ -43,18 +43,47 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(stage, frame) for frame in frames))
 
 
+class StageScope:
+    """The scratch stages made inside one `short_lived_stages` block. It touches no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._enclosing = _short_lived_folders.get([])
+        self.folders: list[str] = []
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Stage `frame` so that it outlives the block."""
+        staged = stage(frame)
+        if (folder := _stage_folders[staged]) in self.folders:
+            self.folders.remove(folder)
+            self._enclosing.append(folder)
+        return staged
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove stages that are no longer read, without waiting for the end of the block."""
+        self._remove({_stage_folders.get(frame) for frame in frames} & set(self.folders))
+
+    def close(self) -> None:
+        """Remove all stages that were not kept."""
+        self._remove(set(self.folders))
+
+    def _remove(self, folders: set[str]) -> None:
+        for folder in folders:
+            file_system, location = locate(self._spark, folder)
+            file_system.delete(location, True)
+            self.folders.remove(folder)
+
+
 @contextmanager
-def short_lived_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch stages made inside the block when it ends, for jobs that run on and on."""
-    made_here: list[str] = []
-    token = _short_lived_folders.set(made_here)
+def short_lived_stages(spark: SparkSession) -> Iterator[StageScope]:
+    """Remove the scratch stages made inside the block when it ends, unless they are kept."""
+    scope = StageScope(spark)
+    token = _short_lived_folders.set(scope.folders)
     try:
-        yield
+        yield scope
     finally:
         _short_lived_folders.reset(token)
-        for folder in made_here:
-            file_system, location = _locate(spark, folder)
-            file_system.delete(location, True)
+        scope.close()
 
 
 def save_stage(frame: DataFrame, path: str) -> DataFrame:
@@ -66,7 +95,7 @@ def save_stage(frame: DataFrame, path: str) -> DataFrame:
 def mark_outdated(spark: SparkSession, path: str) -> None:
     """Keep a stage at `path` from passing for the one that is about to replace it."""
     if exists(spark, path):
-        file_system, marker = _locate(spark, f"{path}/{_OUTDATED}")
+        file_system, marker = locate(spark, f"{path}/{_OUTDATED}")
         file_system.createNewFile(marker)
 
 
@@ -77,17 +106,29 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_stages(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the fully written stages directly inside `folder`."""
-    file_system, markers = _locate(spark, f"{folder}/*/{_MARKER}")
+    file_system, markers = locate(spark, f"{folder}/*/{_MARKER}")
     found = file_system.globStatus(markers) or []
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same on every machine and to readers beside Spark."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def locate(spark: SparkSession | SparkContext, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir` that lasts until the application ends."""
     return f"{_run_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
@@ -116,13 +157,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def _run_folder(context: SparkContext, shared_folder: str) -> str:
     """Make a folder for this run alone. The library never removes anything outside it."""
     folder = f"{shared_folder}/tunetie-{uuid.uuid4().hex}"
-    file_system, location = _locate(context, folder)
+    file_system, location = locate(context, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
-
-
-def _locate(spark: SparkSession | SparkContext, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
