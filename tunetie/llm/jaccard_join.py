@@ -217,7 +217,7 @@ def _unsettled_buckets(postings: DataFrame) -> DataFrame:
 
 
 def _leaders(postings: DataFrame, attempt: int) -> DataFrame:
-    """Per bucket, the set with the fewest rarer shingles, which is likely central, and a random one."""
+    """Per bucket, the set with the fewest rarer shingles, likely central, and a random one."""
     draw, row = F.xxhash64("set_id", F.lit(attempt)), F.struct(*postings.columns)
     central = F.min_by(row, F.struct(F.col("size") - F.col("remaining"), draw))
     chosen = postings.groupBy("rank").agg(F.array(central, F.min_by(row, draw)).alias("leaders"))
