@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tunetie.functions.text import Rule
+from tunetie.operators import joins
 from tunetie.sources.tables import SCHEMAS
 
 
@@ -79,6 +81,11 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def logical_plan_of(result: DataFrame) -> str:
+    """The optimised plan, which also shows the expressions that were merged into aggregations."""
+    return result._jdf.queryExecution().optimizedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
@@ -89,3 +96,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def plans_for_large_inputs(spark: SparkSession) -> Iterator[None]:
+    """Nothing fits a broadcast, and keys with a few rows count as hot."""
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch.object(joins, "HOT_ROWS", 20):
+        yield

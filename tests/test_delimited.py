@@ -13,10 +13,12 @@ from pyspark.sql.types import LongType
 
 from tests.support import applied, bag, frame, settings
 from tunetie.functions.fields import field_value, raw_fields
-from tunetie.sources import delimited
-from tunetie.sources.delimited import read_csv, read_layout, read_numbered, write_csv
+from tunetie.sources.delimited import QuotingError, read_csv, read_layout, read_numbered, write_csv
 from tunetie.sources.deliveries import read_records, split_records, with_null_tokens
 from tunetie.sources.layouts import ASSET_FILE, SONG_CATALOG_FILE, LayoutError
+from tunetie.sources.records import read_raw_records
+
+HEADER = "asset_id:title:writers\n"
 
 
 def awkward_rows(count: int) -> list[tuple]:
@@ -71,45 +73,65 @@ def test_a_missing_column_is_named(spark, tmp_path, content):
         read_layout(spark, file_with(tmp_path, content), ASSET_FILE)
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    file_with(tmp_path, "asset_id:title:writers\n1:a:b\n", "first.csv")
-    file_with(tmp_path, "asset_id:writers:title\n2:b:a\n", "second.csv")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_layout(spark, str(tmp_path), ASSET_FILE).collect()
+@pytest.fixture(params=["700", "128m"], ids=["many splits", "one split"])
+def any_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
-@pytest.fixture
-def every_file_is_large(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "LARGEST_WHOLE_FILE", 0)
-    monkeypatch.setattr(delimited, "SPLITTING_COST", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        yield
+def delivered(spark, path):
+    return read_raw_records(spark, str(path), ASSET_FILE.separator)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.usefixtures("every_file_is_large")
-def test_large_files_are_split_even_inside_quoted_values(spark, tmp_path, line_end):
-    like_records = f"1:a:b{line_end}" * 400
-    rows = [*awkward_rows(1200), (like_records, '"":""\n' * 200, line_end), *awkward_rows(300)]
-    for name in ("first.csv", "second.csv"):
-        with open(tmp_path / name, "w", newline="") as file:
+@pytest.mark.usefixtures("any_size")
+def test_each_file_is_read_by_its_own_header_and_line_end(spark, tmp_path):
+    long_record = ("1:a:b\n" * 600, '"":""\r\n' * 600, "\r")
+    rows = [*awkward_rows(300), long_record, *awkward_rows(100)]
+    for number, (line_end, order) in enumerate([("\n", 1), ("\r\n", 1), ("\n", -1)]):
+        with open(tmp_path / f"file {number}.csv", "w", newline="") as file:
             writer = csv.writer(file, delimiter=":", lineterminator=line_end)
-            writer.writerows([("asset_id", "title", "writers"), *rows])
-            file.write(f'{line_end}1:12" mix:no line end')
-    expected = 2 * [*rows, ("1", '12" mix', "no line end")]
-    assert bag(read_layout(spark, str(tmp_path), ASSET_FILE)) == bag(expected)
+            writer.writerows(row[::order] for row in [("asset_id", "title", "writers"), *rows])
+            file.write(f'{line_end}no end:12" mix:no end')
+    expected = bag(3 * [*rows, ("no end", '12" mix', "no end")])
+    assert bag(read_layout(spark, str(tmp_path), ASSET_FILE)) == expected
+    records = read_records(delivered(spark, tmp_path), ASSET_FILE)
+    assert bag(records.drop("file_id", "record_no")) == expected
 
 
 @pytest.mark.parametrize(
-    ("records", "complaint"),
-    [('1:"a\nb":c\n2:a\n', "record 2: field_count"), ('1:"a\n' + "b\n" * 1000, "left open")],
-    ids=["short record", "open quote"],
+    "records",
+    [
+        '1:"Hi" there:c\n',
+        '1:a:"open\n' + "2:a:b\n" * 1200,
+        '1:a:"open\n' + "2:a:b\n" * 200 + '3:a:"b"',
+    ],
+    ids=["text after a quote", "never closed", "closed by a later record"],
 )
-@pytest.mark.usefixtures("every_file_is_large")
-def test_a_fault_in_a_large_file_fails_the_read(spark, tmp_path, records, complaint):
-    path = file_with(tmp_path, "asset_id:title:writers\n" + records)
-    with pytest.raises(Exception, match=complaint):
-        read_layout(spark, path, ASSET_FILE).collect()
+@pytest.mark.usefixtures("any_size")
+def test_broken_quoting_stops_a_strict_read(spark, tmp_path, records):
+    with pytest.raises(QuotingError, match=r"input\.csv: a quote is left open"):
+        read_layout(spark, file_with(tmp_path, HEADER + records), ASSET_FILE)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.usefixtures("any_size")
+def test_a_short_record_stops_a_strict_read(spark, tmp_path, multiline):
+    path = file_with(tmp_path, HEADER + "1:a:b\n" * 300 + "2:a\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_layout(spark, path, ASSET_FILE, multiline=multiline).select("title").collect()
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_delivery_sets_the_lines_after_an_open_quote_aside_one_by_one(spark, tmp_path):
+    swallowed = ['2:a:"open', "3:a:b", '4:"x":y']
+    to_the_end = ['6:a:"open', *["7:a:b"] * 1200]
+    file_with(tmp_path, HEADER + "\n".join(["1:a:b", *swallowed, '5:"a\nb":c', *to_the_end]))
+    records = split_records(delivered(spark, tmp_path), ASSET_FILE).where("record_no > 0")
+    faulty = [
+        (*line, "bad_quoting") for line in (*enumerate(swallowed, 2), *enumerate(to_the_end, 7))
+    ]
+    good = [(1, "1:a:b", None), (5, '5:"a\nb":c', None)]
+    assert bag(records.select("record_no", "raw_text", "fault")) == bag(good + faulty)
 
 
 def test_sorted_files_are_numbered_in_one_overall_order(spark, tmp_path):

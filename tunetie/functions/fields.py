@@ -14,21 +14,19 @@ from tunetie.functions.text import empty_to_null
 
 def _terminated_field(separator: str) -> str:
     """A pattern for one quoted or bare field (group 1) and the separator after it."""
-    if len(separator) != 1 or separator == '"':
-        raise ValueError(f"the separator must be one character other than a quote: {separator!r}")
     literal = rf"\x{{{ord(separator):X}}}"
     return rf'("(?:[^"]++|"")*+"|(?!")[^{literal}]*+){literal}'
 
 
 def raw_fields(record: Column, separator: str) -> Column:
-    """The record's fields with their quotes still on, or null if the quoting is not sound.
-
-    Quoting is sound if every field that starts with a quote ends at its closing quote.
-    """
-    field = _terminated_field(separator)
-    terminated = F.concat(record, F.lit(separator))
-    is_sound = terminated.rlike(rf"\A(?:{field})++\z")
-    return F.when(is_sound, F.regexp_extract_all(terminated, F.lit(field), 1))
+    """The record's fields with their quotes still on, or null if the quoting is not sound."""
+    terminated, field = F.concat(record, F.lit(separator)), F.lit(_terminated_field(separator))
+    return F.when(is_soundly_quoted(record, separator), F.regexp_extract_all(terminated, field, 1))
+
+
+def is_soundly_quoted(record: Column, separator: str) -> Column:
+    """Whether every field that starts with a quote ends at its closing quote."""
+    return F.concat(record, F.lit(separator)).rlike(rf"\A(?:{_terminated_field(separator)})++\z")
 
 
 def ends_inside_quotes(text: Column, separator: str) -> Column:

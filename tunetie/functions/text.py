@@ -61,7 +61,8 @@ def replace_value(text: Column, old: str, new: str) -> Column:
 
 def placeholders_to_null(text: Column, placeholders: Iterable[str]) -> Column:
     """Null a value that equals one of `placeholders` as a whole."""
-    return F.when(~text.isin(list(placeholders)), text)
+    placeholders = list(placeholders)
+    return F.when(~text.isin(placeholders), text) if placeholders else text
 
 
 def empty_to_null(text: Column) -> Column:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tunetie.jobs.link_files import OutcomeFiles
 from tunetie.plans import equal_title
-from tunetie.plans.delivery_checks import ASSET_FEED, CATALOG_FEED, faulty, triage
+from tunetie.plans.delivery_checks import ASSET_FEED, CATALOG_FEED, faulty, rejected_files, triage
 from tunetie.plans.equal_title import MINIMUM_SCORE
 from tunetie.sources.stages import run_together, save_stage, stage, stage_all
 
 
 @dataclass(frozen=True)
 class DeliveryJob:
-    """Takes raw records, and replaces `quarantine`, `matches` and `review` in `output`."""
+    """Takes raw records, and replaces `rejected_files`, `quarantine`, `matches` and `review`."""
 
     spark: SparkSession
     output: str
@@ -36,10 +36,14 @@ class DeliveryJob:
         )
         songs = CATALOG_FEED.rules.deduplicate(catalog.where("reason IS NULL"))
         assets = ASSET_FEED.rules.deduplicate(export.where("reason IS NULL"))
-        pairs, _ = run_together(
+        rejected = rejected_files(catalog_records, CATALOG_FEED).union(
+            rejected_files(asset_records, ASSET_FEED)
+        )
+        pairs, *_ = run_together(
             self.spark,
             lambda: stage(equal_title.matches_and_reviews(songs, assets, self.minimum)),
             lambda: self._set_aside(catalog, export),
+            lambda: save_stage(rejected, f"{self.output}/rejected_files"),
         )
         return OutcomeFiles(self.spark, self.output).write(pairs, self.minimum)
 

@@ -46,6 +46,12 @@ def file_report(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def rejected_files(records: DataFrame, feed: Feed) -> DataFrame:
+    """The files whose `header` is not accepted, even if they hold nothing else."""
+    headers = split_records(records.where("record_no = 0"), feed.layout).where("NOT accepted")
+    return headers.select(F.lit(feed.name).alias("feed"), "file_id", F.expr("raw_text AS header"))
+
+
 def triage(records: DataFrame, feed: Feed) -> DataFrame:
     """Every record but the headers, with its cleaned values and any `reason` it is unusable."""
     rows = (

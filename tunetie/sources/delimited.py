@@ -12,17 +12,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-from tunetie.operators.sizing import planned_bytes, shuffle_partitions
-from tunetie.sources.deliveries import read_strictly
+from tunetie.functions.text import placeholders_to_null
+from tunetie.operators.frames import union_all
+from tunetie.operators.sizing import shuffle_partitions
 from tunetie.sources.layouts import Layout, LayoutError
-from tunetie.sources.records import read_raw_records
+from tunetie.sources.records import inspect_files
 
-# Up to this many bytes, a file that Spark's CSV source cannot split is always left to one task.
-LARGEST_WHOLE_FILE = 256 << 20
-# Splitting such files and cleaning their rows takes about this many times the processor time.
-SPLITTING_COST = 8
+# Spark pads the numbers of part files to five digits, so no more than these sort by name.
+_MOST_SORTED_FILES = 100_000
+
+
+class QuotingError(ValueError):
+    """A file has a quoted field that is never closed, or that goes on after its closing quote."""
 
 
 def read_csv(
@@ -39,8 +42,7 @@ def read_csv(
 ) -> DataFrame:
     """Read a file or a folder of files. Without a `schema` or `infer_types`, all columns are text.
 
-    One task reads a whole file unless `multiline` is off, so use `read_layout` for large single
-    files. Further `options` go to Spark's reader.
+    One task reads a whole file unless `multiline` is off. Further `options` go to Spark's reader.
     """
     return spark.read.options(**options).csv(
         path,
@@ -60,53 +62,51 @@ def read_layout(
     layout: Layout,
     types: Mapping[str, DataType] | None = None,
     multiline: bool = True,
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Read the columns that `layout` asks for, as text unless `types` says otherwise.
 
-    A missing column raises `LayoutError` at once. A malformed record, or a further file that does
-    not fit, fails the job that reads it; `deliveries` can set those aside instead. An outsized file
-    is read in parallel in any case, but much faster with `multiline=False`.
+    Each file is read by its own header and line end, under the same rules at every size. A field
+    that equals one of `null_tokens` is null. A missing column raises `LayoutError` and broken
+    quoting `QuotingError`, both before anything else is done. A record with the wrong number of
+    fields, or a value of the wrong type, fails the job that reads it. `deliveries` can set all
+    these aside instead.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    header_text, line_end = _first_line(lines)
-    header = next(csv.reader([header_text], delimiter=layout.separator))
-    try:
-        places = layout.locate(header)
-    except LayoutError as error:
-        raise LayoutError(f"{path}: {error}") from None
-    types = dict.fromkeys(places, StringType()) | dict(types or {})
-
-    if multiline and _has_outsized_file(spark, path, planned_bytes(lines)):
-        records = read_raw_records(spark, path, layout.separator, line_end)
-        return read_strictly(records, layout).select(*(F.col(n).cast(types[n]) for n in places))
-
-    # Spark compares each file's header with the schema, but cannot hold one name twice.
-    names_differ = len({text.lower() for text in header}) == len(header)
-    by_place = [f"field_{place}" for place in range(len(header))]
-    declared = {places[name]: data_type for name, data_type in types.items()}
-    schema = StructType(
-        [
-            StructField(name, declared.get(place, StringType()))
-            for place, name in enumerate(header if names_differ else by_place)
-        ]
+    first = spark.read.text(path, lineSep="\n").first()
+    _locate(layout, first.value if first else "", path)
+    # The driver gets only names of files, which it has already listed to plan the read.
+    kinds = (
+        inspect_files(spark, path, layout.separator)
+        .groupBy("first_line", "bad_quotes")
+        .agg(F.collect_list("file_id"))
+        .collect()
+    )
+    parts = []
+    for first_line, bad_quotes, files in kinds:
+        if bad_quotes:
+            raise QuotingError(f"{min(files)}: a quote is left open, or text follows a closing one")
+        places, width = _locate(layout, first_line, min(files))
+        fields = read_csv(
+            spark,
+            path,
+            ", ".join(f"field_{place} string" for place in range(width)),
+            separator=layout.separator,
+            multiline=multiline,
+            line_end="\r\n" if first_line.endswith("\r") else "\n",
+            mode="FAILFAST",
+            columnPruning=False,
+        )
+        if len(kinds) > 1:
+            fields = fields.where(F.col("_metadata.file_path").isin(files))
+        parts.append(fields.select(*(f"field_{place}" for place in places.values())).toDF(*places))
+
+    rows = union_all(parts)
+    rows = rows.withColumns(
+        {name: placeholders_to_null(F.col(name), null_tokens) for name in rows.columns}
+    )
+    return rows.withColumns(
+        {name: _as_type(name, kind, path) for name, kind in (types or {}).items()}
     )
-    fields = read_csv(
-        spark,
-        path,
-        schema,
-        separator=layout.separator,
-        multiline=multiline,
-        line_end=line_end,
-        enforceSchema=not names_differ,
-        mode="FAILFAST",
-    ).toDF(*by_place)
-    return fields.select(*(F.col(by_place[place]).alias(name) for name, place in places.items()))
-
-
-def read_delivery(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read files that may be faulty as raw records. All must end their lines as the first does."""
-    _, line_end = _first_line(spark.read.text(path, lineSep="\n"))
-    return read_raw_records(spark, path, layout.separator, line_end)
 
 
 def write_csv(
@@ -122,7 +122,7 @@ def write_csv(
 
     With `order_by`, the files hold consecutive ranges of that order, in the order of their names.
     """
-    (frame.orderBy(*order_by) if order_by else frame).write.csv(
+    (_in_ranges(frame, order_by) if order_by else frame).write.csv(
         path,
         mode="overwrite" if replace else "errorifexists",
         sep=separator,
@@ -156,18 +156,22 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType | str) -> D
     )
 
 
-def _first_line(lines: DataFrame) -> tuple[str, str]:
-    """The first of the lines that were split at line feeds, and the line end that it really has."""
-    first = lines.first()
-    text = first.value if first else ""
-    return text.removesuffix("\r"), "\r\n" if text.endswith("\r") else "\n"
+def _locate(layout: Layout, first_line: str, file: str) -> tuple[dict[str, int], int]:
+    """The places of the layout's columns in a header line, and that line's number of fields."""
+    try:
+        header = next(csv.reader([first_line], delimiter=layout.separator))
+        return layout.locate(header), len(header)
+    except (LayoutError, csv.Error) as error:
+        raise LayoutError(f"{file}: {error}") from None
+
+
+def _as_type(column: str, data_type: DataType, path: str) -> Column:
+    text = F.col(column)
+    complaint = F.concat(F.lit(f"{path}: {column} is not a {data_type.simpleString()}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), F.raise_error(complaint)))
 
 
-def _has_outsized_file(spark: SparkSession, path: str, total_bytes: int) -> bool:
-    """Whether one task would take longer over some file than the cluster to split all of them."""
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    limit = max(LARGEST_WHOLE_FILE, SPLITTING_COST * total_bytes // tasks)
-    if total_bytes <= limit:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > limit).isEmpty()
+def _in_ranges(frame: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    if shuffle_partitions(frame.sparkSession) <= _MOST_SORTED_FILES:
+        return frame.orderBy(*order_by)
+    return frame.repartitionByRange(_MOST_SORTED_FILES, *order_by).sortWithinPartitions(*order_by)

@@ -27,9 +27,12 @@ def split_records(records: DataFrame, layout: Layout) -> DataFrame:
     """Add to every record, headers included, its raw `fields` and what its file's header says.
 
     `accepted` tells whether the header fits `layout`, and `places` where its columns are. `fault`
-    is the first of bad_header, blank, bad_quoting and field_count that applies, else null.
+    is the first of bad_header, blank, bad_quoting and field_count that applies, else null. Where
+    there is an `unclosed` column, the lines that it marks count as badly quoted.
     """
     fields = raw_fields(F.col("raw_text"), layout.separator)
+    if "unclosed" in records.columns:
+        fields = F.when(~F.col("unclosed"), fields)
     split = with_costly_columns(records, {"fields": fields})
     headers = measured(_accepted_headers(split.where("record_no = 0"), layout))
     return skew_join(split, headers, ["file_id"], "left").selectExpr(
@@ -57,18 +60,6 @@ def read_records(records: DataFrame, layout: Layout) -> DataFrame:
     return good.select("file_id", "record_no", *layout_columns(layout))
 
 
-def read_strictly(records: DataFrame, layout: Layout) -> DataFrame:
-    """As `read_records`, but any fault other than a blank line fails the job that meets it."""
-    complaint = F.format_string("%s, record %d: %s", "file_id", "record_no", "fault")
-    is_wanted = (
-        F.when(F.isnull("fault"), F.col("record_no") != 0)
-        .when(F.col("fault") == "blank", False)
-        .otherwise(F.raise_error(complaint))
-    )
-    good = split_records(records, layout).where(is_wanted)
-    return good.select("file_id", "record_no", *layout_columns(layout))
-
-
 def with_null_tokens(rows: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """Null the values of `columns` that equal one of `tokens`, counting them in `tokens_nulled`."""
     hits = (F.when(F.col(name).isin(list(tokens)), 1).otherwise(0) for name in columns)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 
 class LayoutError(ValueError):
-    """A file's header lacks a required column or holds it more than once."""
+    """A layout is impossible, or a header lacks a required column or holds it more than once."""
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,10 @@ class Layout:
     first_column: str | None = None
     last_field: int | None = None
 
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator in '"\r\n':
+            raise LayoutError(f"{self.separator!r} cannot be a separator")
+
     @property
     def leading_columns(self) -> list[str]:
         """The output columns that are taken by place instead of by name."""

@@ -1,73 +1,144 @@
-"""Cutting delimited files into records in parallel, although quoted fields may hold line breaks.
+"""Following the quotes of delimited files line by line, which Spark's CSV source does not report.
 
-Spark leaves such a file to one task, because a task that starts in its middle cannot know whether
-it is inside a quoted field. But there are only two possibilities. Each block of a file is worked
-through for both, the blocks' outcomes are chained to learn which one holds, and only the few
-records that span several lines are then put together.
+That source runs on to the end of a file after a quote that is never closed, and it cannot hand out
+a faulty record's own text. Strict reads therefore ask `inspect_files` first, and only deliveries,
+whose faulty records must be set aside, are cut by `read_raw_records`.
 
-Throughout, a column ending in `_0` holds for starting outside quotes, and `_1` for starting inside.
+A task that starts in the middle of a file cannot know whether it is inside a quoted field. But
+there are only two possibilities. Each block is worked through for both, and the blocks' outcomes
+are chained to learn which one holds. A column ending in `_0` holds for starting outside quotes, and
+one ending in `_1` for starting inside.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetie.functions.fields import ends_inside_quotes
-from tunetie.operators.dedupe import keep_top
+from tunetie.functions.fields import ends_inside_quotes, is_soundly_quoted
+from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
-from tunetie.sources.stages import stage
-
-# A quote that is never closed would otherwise gather the rest of its file in one task.
-MOST_LINES_PER_RECORD = 999
+from tunetie.sources.stages import stage, stage_all
 
 _STATES = (0, 1)
+_IN_BLOCK = "PARTITION BY file_id, block ORDER BY position"
+_IN_FILE = "PARTITION BY file_id ORDER BY block"
+_RECORD = ["file_id", "record"]
+
+
+def inspect_files(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Each `file_id` at `path`, with its `first_line` and whether it has `bad_quotes` anywhere.
+
+    Only lines with a quote are shuffled, and without their text.
+    """
+    lines = _lines(spark, path)
+    quoted = _with_states(lines.where(F.col("text").contains('"')), separator)
+    faults = "bool_or(if(before_0, breaks_1, breaks_0)) OR max_by(after_0, block) AS bad_quotes"
+    checked = _blocks(quoted).groupBy("file_id").agg(F.expr(faults))
+    return _first_lines(lines).join(checked, "file_id", "left").fillna(False)
+
 
+def read_raw_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """The files at `path` as the table that `deliveries` reads.
 
-def read_raw_records(
-    spark: SparkSession, path: str, separator: str, line_end: str = "\n"
-) -> DataFrame:
-    """The files at `path` as the table that `deliveries` reads; `file_id` is a file's path."""
-    lines = stage(_lines(spark, path, separator, line_end))
-    placed = skew_join(lines, stage(_blocks(lines)), ["file_id", "block"]).selectExpr(
+    `file_id` is a file's path, and `record_no` the number, from 0, of a record's first line. Each
+    file's lines end as its first line does. A sound record may have any number of lines. The lines
+    from a quote that is not soundly closed stay apart, each marked `unclosed`. An empty file has an
+    empty header.
+    """
+    lines = stage(_with_states(_lines(spark, path), separator))
+    blocks, first_lines = stage_all(_block_starts(_blocks(lines)), _first_lines(lines))
+    placed = skew_join(lines, blocks, ["file_id", "block"]).selectExpr(
         "file_id",
-        "records_before + if(entered_inside, records_1, records_0) - 1 AS record_no",
+        "records_before + if(entered_inside, records_1, records_0) AS record",
+        "lines_before + lines - 1 AS record_no",
+        "text AS raw_text",
         "if(entered_inside, before_1 OR after_1, before_0 OR after_0) AS is_part",
-        "struct(block, position, text) AS line",
+        "NOT if(entered_inside, after_1 OR broken_1, after_0 OR broken_0) AS closes",
+    )
+    parts = placed.where("is_part")
+    closed = stage(parts.where("closes").select(*_RECORD))
+    in_order = "sort_array(collect_list(struct(record_no, raw_text))).raw_text"
+    joined = (
+        skew_join(parts, closed, _RECORD, "semi")
+        .groupBy(*_RECORD)
+        .agg(F.min("record_no"), F.array_join(F.expr(in_order), "\n"))
+        .drop("record")
+    )
+    columns = ["file_id", "record_no", "raw_text"]
+    whole = placed.where("NOT is_part").select(*columns).union(joined)
+    unclosed = skew_join(parts, closed, _RECORD, "anti").select(*columns)
+    records = union_all(
+        rows.withColumn("unclosed", F.lit(rows is unclosed))
+        for rows in (whole, unclosed, _empty_files(spark, path, first_lines))
     )
-    whole = placed.where("NOT is_part").selectExpr("file_id", "record_no", "line.text AS raw_text")
-    return whole.unionByName(_put_together(placed.where("is_part"), line_end))
-
-
-def _lines(spark: SparkSession, path: str, separator: str, line_end: str) -> DataFrame:
-    """Each line with its quote states, and the number of records begun so far in its block."""
-    text = F.col("value")
-    lines = spark.read.text(path, lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        text.alias("text"),
-        ends_inside_quotes(text, separator).alias("ends_0"),
-        ends_inside_quotes(F.concat(F.lit('"'), text), separator).alias("ends_1"),
+    ends_in_return = F.col("first_line").endswith("\r") & F.col("raw_text").endswith("\r")
+    trimmed = F.when(ends_in_return, F.expr("left(raw_text, length(raw_text) - 1)"))
+    return (
+        skew_join(records, first_lines, ["file_id"], "left")
+        .withColumn("raw_text", F.coalesce(trimmed, "raw_text"))
+        .drop("first_line")
+    )
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS text",
+    )
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    first_line = F.min_by("text", "position").alias("first_line")
+    return lines.where("block = 0").groupBy("file_id").agg(first_line)
+
+
+def _empty_files(spark: SparkSession, path: str, first_lines: DataFrame) -> DataFrame:
+    """An empty header for each file that Spark lists but, having no bytes to read, never scans."""
+    listed = pa.table({"uri": pa.array(spark.read.text(path).inputFiles(), pa.string())})
+    files = spark.createDataFrame(listed).selectExpr("replace(uri, ':///', ':/') AS file_id")
+    empty = files.join(first_lines, "file_id", "anti")
+    return empty.selectExpr("file_id", "0L AS record_no", "'' AS raw_text")
+
+
+def _with_states(lines: DataFrame, separator: str) -> DataFrame:
+    """Each line with its quote states, and the `lines` and `records` begun so far in its block."""
+    text = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    for state, continued in zip(_STATES, (text, F.concat(F.lit('"'), text))):
+        has_quote, ends = F.col("text").contains('"'), F.col(f"ends_{state}")
+        inside = F.when(has_quote, ends_inside_quotes(continued, separator)).otherwise(bool(state))
+        breaks = has_quote & ~ends & ~is_soundly_quoted(continued, separator)
+        lines = lines.withColumn(f"ends_{state}", inside).withColumn(f"breaks_{state}", breaks)
+    return _chain(lines, _IN_BLOCK).selectExpr(
+        "*",
+        f"row_number() OVER ({_IN_BLOCK}) AS lines",
+        *(f"count_if(NOT before_{s}) OVER ({_IN_BLOCK}) AS records_{s}" for s in _STATES),
+        *(f"if(before_{s}, breaks_1, breaks_0) AS broken_{s}" for s in _STATES),
     )
-    in_block = "PARTITION BY file_id, block ORDER BY position"
-    records = (f"count_if(NOT before_{s}) OVER ({in_block}) AS records_{s}" for s in _STATES)
-    return _chain(lines, in_block).selectExpr("*", *records)
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """For each block, whether it is `entered_inside` quotes, and its file's `records_before` it."""
+    """Each block's totals and quote states. A file starts outside quotes, so `before_0` holds."""
     blocks = lines.groupBy("file_id", "block").agg(
-        *(F.max_by(f"after_{s}", "position").alias(f"ends_{s}") for s in _STATES),
+        F.count("*").alias("lines"),
         *(F.max(f"records_{s}").alias(f"records_{s}") for s in _STATES),
+        *(F.max_by(f"after_{s}", "position").alias(f"ends_{s}") for s in _STATES),
+        *(F.bool_or(f"broken_{s}").alias(f"breaks_{s}") for s in _STATES),
     )
-    in_file = "PARTITION BY file_id ORDER BY block"
+    return _chain(blocks, _IN_FILE)
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
     records = "if(before_0, records_1, records_0)"
-    return _chain(blocks, in_file).selectExpr(
+    return blocks.selectExpr(
         "file_id",
         "block",
         "before_0 AS entered_inside",
-        f"sum({records}) OVER ({in_file}) - {records} AS records_before",
+        f"sum({records}) OVER ({_IN_FILE}) - {records} AS records_before",
+        f"sum(lines) OVER ({_IN_FILE}) - lines AS lines_before",
     )
 
 
@@ -87,14 +158,3 @@ def _chain(steps: DataFrame, order: str) -> DataFrame:
         )
         .selectExpr("*", *(f"if(before_{s}, ends_1, ends_0) AS after_{s}" for s in _STATES))
     )
-
-
-def _put_together(parts: DataFrame, line_end: str) -> DataFrame:
-    record = ["file_id", "record_no"]
-    text = F.array_join(F.sort_array(F.collect_list("line")).getField("text"), line_end)
-    complaint = F.format_string(
-        f"%s: record %d has over {MOST_LINES_PER_RECORD} lines; is a quote left open?", *record
-    )
-    checked = F.when(F.count("*") > MOST_LINES_PER_RECORD, F.raise_error(complaint)).otherwise(text)
-    enough_to_tell = keep_top(parts, record, ["line"], MOST_LINES_PER_RECORD + 1)
-    return enough_to_tell.groupBy(*record).agg(checked.alias("raw_text"))
