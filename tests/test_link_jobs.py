@@ -6,6 +6,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import ASSET_RECORDS, CATALOG_RECORDS
 from tests.support import bag, frame
@@ -13,6 +14,8 @@ from tunetie.cli import main
 from tunetie.jobs.link_catalogs import MultiCatalogJob
 from tunetie.jobs.link_deliveries import DeliveryJob
 from tunetie.jobs.link_files import ExactLinkJob, FuzzyLinkJob
+from tunetie.jobs.settings import InputSettings
+from tunetie.learning.classifier import ClassifierJob
 from tunetie.sources.layouts import LayoutError
 
 CATALOG = '''Custom ID,COMPOSER,Title,ISWC,Notes
@@ -79,7 +82,7 @@ def test_candidates_of_a_failed_run_are_not_reused(spark, inputs, output):
     job = ExactLinkJob(spark, output)
     job.score(*inputs)
     Path(inputs[0]).write_text(CATALOG + "not a number,a,b,c,d\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="song_id is not a bigint: not a number"):
         job.score(*inputs)
     with pytest.raises(FileNotFoundError):
         job.finish()
@@ -139,12 +142,66 @@ def test_command_line_runs_both_flows(inputs, output, capsys):
     assert "exists already" in capsys.readouterr().err
 
 
-def test_command_line_links_faulty_deliveries(spark, inputs, output):
-    Path(inputs[1]).write_text(ASSETS + '5:short\n6:"broken off\ninside')
-    main(["link-deliveries", *inputs, output])
+def test_command_line_links_faulty_deliveries(spark, inputs, output, tmp_path):
+    files = {
+        "faulty.csv": ASSETS + '5:short\n6:"broken off\ninside',
+        "returns.csv": ":asset_id:title:writers\r\n0:A9:Null:Uma Engel\r\n",
+        "header.csv": "a,b\n",
+        "empty.csv": "",
+    }
+    (tmp_path / "exports").mkdir()
+    for name, content in files.items():
+        (tmp_path / "exports" / name).write_bytes(content.encode())
+    main(["link-deliveries", inputs[0], str(tmp_path / "exports"), output])
     assert records_in(output, "matches")[1][:2] == ["009", "A1"]
+    assert ["11", "A9", "NULL", "", "UMA ENGEL"] in records_in(output, "review")
     quarantined = spark.read.parquet(f"{output}/quarantine").select("record_no", "reason")
-    assert bag(quarantined) == bag([(5, "no_asset_id"), (6, "field_count"), (7, "bad_quoting")])
+    reasons = ["no_asset_id", "field_count", "bad_quoting", "bad_quoting"]
+    assert bag(quarantined) == bag(enumerate(reasons, start=5))
+    rejected = spark.read.parquet(f"{output}/rejected_files").collect()
+    assert sorted(Path(row.file_id).name for row in rejected) == ["empty.csv", "header.csv"]
+
+
+@pytest.mark.usefixtures("spark")
+def test_command_line_takes_layouts_tokens_rules_and_placeholders(inputs, output):
+    Path(inputs[0]).write_text("By;Work;Ref\nTraditional;Glue, Moon?;1\nUma Engel;Null;NA\n")
+    columns = [f"--catalog-column={pair}" for pair in ("By=composer", "Work=title", "Ref=song_id")]
+    cleaning = [
+        "--null-token=NA", "--title-rule=remove_question_marks", "--placeholder=Traditional"
+    ]
+    main(["exact-link", *inputs, output, "--catalog-separator=;", *columns, *cleaning])
+    assert sorted(row for row in records_in(output, "review") if row[0] != "song_id") == [
+        ["", "A3", "NULL", "UMA ENGEL", ""],
+        ["1", "A4", "GLUE, MOON", "", "ADA ABBOTT"],
+    ]
+
+
+def test_a_job_takes_rules_of_the_callers_own(spark, inputs, output):
+    own = InputSettings(
+        writer_rules=[lambda text: F.replace(text, F.lit("Uma "))], placeholders=["NA"]
+    )
+    pairs = FuzzyLinkJob(spark, output, max_distance=0, settings=own).run(*inputs)
+    assert bag(pairs.select("writers")) == bag([("BBOTT: ADA",), ("ENGEL",)])
+
+
+@pytest.mark.parametrize(
+    ("option", "complaint"),
+    [
+        ("--title-rule=polish", "unknown rules ['polish']"),
+        ("--asset-column=title=name", "must give"),
+        ("--asset-separator=::", "cannot be a separator"),
+    ],
+)
+@pytest.mark.usefixtures("spark")
+def test_an_unknown_setting_is_named(inputs, output, capsys, option, complaint):
+    with pytest.raises(SystemExit, match="1"):
+        main(["exact-link", *inputs, output, option])
+    assert complaint in capsys.readouterr().err and not Path(output).exists()
+
+
+def test_a_model_saved_from_the_command_line_loads_afterwards(spark, small_tables, output):
+    main(["query", "learned_match_classifier", small_tables, "--output", output])
+    assert any(ClassifierJob(spark, output).model().weights)
 
 
 def test_command_line_lists_and_saves_queries(spark, small_tables, output, capsys):

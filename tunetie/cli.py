@@ -6,12 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
 from tunetie.jobs.link_deliveries import DeliveryJob
 from tunetie.jobs.link_files import ExactLinkJob, FuzzyLinkJob
+from tunetie.jobs.settings import NAMED_RULES, InputSettings, SettingError
 from tunetie.plans.delivery_checks import ASSET_FEED, CATALOG_FEED
 from tunetie.plans.equal_title import MINIMUM_SCORE
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
@@ -29,8 +31,15 @@ from tunetie.queries import (
     tuning,
 )
 from tunetie.session import build_session
-from tunetie.sources.delimited import read_delivery
-from tunetie.sources.layouts import LayoutError
+from tunetie.sources.delimited import QuotingError
+from tunetie.sources.layouts import (
+    ASSET_FILE,
+    CUSTOM_CATALOG_FILE,
+    SONG_CATALOG_FILE,
+    Layout,
+    LayoutError,
+)
+from tunetie.sources.records import read_raw_records
 from tunetie.sources.tables import stream_table
 from tunetie.streaming.assets import AssetStateStream, CleanAssetStream, DailyOutcomeStream
 from tunetie.streaming.job import StreamJob
@@ -59,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tunetie").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (LayoutError, FileExistsError) as error:
+    except (LayoutError, QuotingError, SettingError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -92,11 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     for flow in (exact, deliveries):
         flow.add_argument("--minimum", type=int, default=MINIMUM_SCORE, help="lowest match score")
     for flow in (exact, fuzzy):
-        flow.add_argument(
-            "--single-line",
-            action="store_true",
-            help="promise that no value holds a line break, which speeds up large files",
-        )
+        _add_input_options(flow)
     exact.add_argument("--text-ids", action="store_true", help="song ids are text, not numbers")
     exact.add_argument("--resume", action="store_true", help="reuse saved scores if complete")
     fuzzy.add_argument("--max-distance", type=int, default=MAX_TITLE_DISTANCE, help="for titles")
@@ -108,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(available_queries()), metavar="name")
     query.add_argument("data", help="folder of the input tables")
     query.add_argument("--save", help="write the result as Parquet to this new folder")
+    query.add_argument("--output", help="keep the models, stores or files it makes in this folder")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
@@ -118,6 +124,46 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_input_options(flow: argparse.ArgumentParser) -> None:
+    for side in ("catalog", "asset"):
+        flow.add_argument(f"--{side}-separator", metavar="CHARACTER")
+    repeatable = {
+        "--catalog-column": (
+            "HEADER=NAME", "which header is song_id or custom_id, title, composer"
+        ),
+        "--asset-column": ("HEADER=NAME", "which header is asset_id, title, writers"),
+        "--null-token": ("TEXT", "a field that means missing, such as NA"),
+        "--title-rule": ("RULE", f"a step before the usual cleaning: {', '.join(NAMED_RULES)}"),
+        "--writer-rule": ("RULE", "the same for writers"),
+        "--placeholder": ("TEXT", "a writer text that names nobody, such as TRADITIONAL"),
+    }
+    group = flow.add_argument_group("options that may be repeated")
+    for option, (value, meaning) in repeatable.items():
+        group.add_argument(option, action="append", default=[], metavar=value, help=meaning)
+    flow.add_argument(
+        "--single-line",
+        action="store_true",
+        help="promise that no value holds a line break, so that many tasks can share one file",
+    )
+
+
+def _input_settings(options: argparse.Namespace, usual_catalog: Layout) -> InputSettings:
+    def layout(usual: Layout, separator: str | None, columns: list[str]) -> Layout:
+        names = dict(column.rpartition("=")[::2] for column in columns)
+        separator = separator or usual.separator
+        return Layout(separator, names) if names else replace(usual, separator=separator)
+
+    return InputSettings(
+        layout(usual_catalog, options.catalog_separator, options.catalog_column),
+        layout(ASSET_FILE, options.asset_separator, options.asset_column),
+        options.null_token,
+        options.title_rule,
+        options.writer_rule,
+        options.placeholder,
+        multiline=not options.single_line,
+    )
+
+
 def _exact_link(options: argparse.Namespace) -> None:
     """Link by equal titles, writing confident matches and pairs for manual review."""
     job = ExactLinkJob(
@@ -125,7 +171,7 @@ def _exact_link(options: argparse.Namespace) -> None:
         options.output,
         options.minimum,
         song_id_type=StringType() if options.text_ids else LongType(),
-        multiline=not options.single_line,
+        settings=_input_settings(options, SONG_CATALOG_FILE),
     )
     (job.resume if options.resume else job.run)(options.catalog, options.assets)
     summary(job.candidates(), options.minimum).show()
@@ -138,7 +184,7 @@ def _fuzzy_link(options: argparse.Namespace) -> None:
         options.output,
         options.max_distance,
         options.max_writer_distance,
-        multiline=not options.single_line,
+        settings=_input_settings(options, CUSTOM_CATALOG_FILE),
     ).run(options.catalog, options.assets)
 
 
@@ -146,8 +192,8 @@ def _link_deliveries(options: argparse.Namespace) -> None:
     """Link files with mixed layouts by equal titles, setting faulty files and records aside."""
     spark = build_session(options.master)
     DeliveryJob(spark, options.output, options.minimum).link(
-        read_delivery(spark, options.catalog, CATALOG_FEED.layout),
-        read_delivery(spark, options.assets, ASSET_FEED.layout),
+        read_raw_records(spark, options.catalog, CATALOG_FEED.layout.separator),
+        read_raw_records(spark, options.assets, ASSET_FEED.layout.separator),
     )
 
 
@@ -159,7 +205,11 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    result = available_queries()[options.name](build_session(options.master), options.data)
+    query = available_queries()[options.name]
+    kept = {"output": options.output} if options.output else {}
+    if kept and "output" not in inspect.signature(query).parameters:
+        raise SettingError(f"{options.name} makes nothing but its result; use --save for that")
+    result = query(build_session(options.master), options.data, **kept)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType
 
+from tunetie.jobs.settings import InputSettings, ListFile
 from tunetie.operators.frames import stacked
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS, FUZZY_CATALOG
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS, SCORED_COLUMNS
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
 from tunetie.sources import stages
-from tunetie.sources.delimited import read_csv, read_layout, write_csv
+from tunetie.sources.delimited import read_csv, write_csv
 from tunetie.sources.layouts import ASSET_FILE, CUSTOM_CATALOG_FILE, SONG_CATALOG_FILE
 
 OUTCOME_FOLDERS = {"match": "matches", "review": "review"}
@@ -63,7 +64,7 @@ class ExactLinkJob:
     output: str
     minimum: int = MINIMUM_SCORE
     song_id_type: DataType = LongType()
-    multiline: bool = True
+    settings: InputSettings = InputSettings()
 
     def run(self, catalog_path: str, assets_path: str) -> DataFrame:
         """Do the whole flow and return both final outputs as read back."""
@@ -76,11 +77,14 @@ class ExactLinkJob:
 
     def score(self, catalog_path: str, assets_path: str) -> None:
         """Read and clean both inputs, write the cleaned lists, and save the scored candidates."""
-        types = {"song_id": self.song_id_type}
-        catalog = read_layout(self.spark, catalog_path, SONG_CATALOG_FILE, types, self.multiline)
-        export = read_layout(self.spark, assets_path, ASSET_FILE, multiline=self.multiline)
+        cleaned = self.settings.read_lists(
+            self.spark,
+            ListFile(
+                catalog_path, SONG_CATALOG_FILE, EXACT_CATALOG, {"song_id": self.song_id_type}
+            ),
+            ListFile(assets_path, ASSET_FILE, EXACT_ASSETS),
+        )
         stages.mark_outdated(self.spark, self._candidates_path)
-        cleaned = EXACT_CATALOG.clean(catalog), EXACT_ASSETS.clean(export)
         with stages.short_lived_stages(self.spark):
             songs, assets = stages.stage_all(*cleaned)
             stages.run_together(
@@ -132,15 +136,17 @@ class FuzzyLinkJob:
     output: str
     max_distance: int = MAX_TITLE_DISTANCE
     max_writer_distance: int | None = None
-    multiline: bool = True
+    settings: InputSettings = InputSettings()
 
     def run(self, catalog_path: str, assets_path: str) -> DataFrame:
         """Do the whole flow and return its output as read back."""
         if stages.exists(self.spark, self.output):
             raise FileExistsError(f"{self.output} exists already")
-        read = partial(read_layout, self.spark, multiline=self.multiline)
-        catalog, export = read(catalog_path, CUSTOM_CATALOG_FILE), read(assets_path, ASSET_FILE)
-        songs, assets = FUZZY_CATALOG.clean(catalog), FUZZY_ASSETS.clean(export)
+        songs, assets = self.settings.read_lists(
+            self.spark,
+            ListFile(catalog_path, CUSTOM_CATALOG_FILE, FUZZY_CATALOG),
+            ListFile(assets_path, ASSET_FILE, FUZZY_ASSETS),
+        )
         with stages.short_lived_stages(self.spark):
             pairs = near_title.with_writer_distance(songs, assets, self.max_distance).select(
                 "custom_id", "asset_id", "title", "composer", "writers", "distance"

@@ -146,6 +146,10 @@ class ListRules:
             writer_rule=lambda text: self.writer_rule(writer(text)),
         )
 
+    def followed_by(self, writer: Rule) -> ListRules:
+        """These rules with a further step that sees the cleaned writer texts."""
+        return replace(self, writer_rule=lambda text: writer(self.writer_rule(text)))
+
     def with_id(self, id_column: str) -> ListRules:
         """These rules for a list whose id has another name."""
         return replace(self, id_column=id_column)
