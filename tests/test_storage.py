@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tunetie.sources import stages
+from tunetie.sources import journal, merge_table, stages
 from tunetie.sources.merge_table import MergeTable
 
 COUNTS = "key string, n bigint"
@@ -21,7 +22,7 @@ def totals(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return MergeTable(spark, str(tmp_path / "totals"), COUNTS, add_up, batches_per_snapshot=3)
+    return MergeTable(spark, str(tmp_path / "totals"), COUNTS, add_up, most_parts=3)
 
 
 def test_a_stage_is_computed_once_and_kept_in_the_shared_folder(spark):
@@ -41,6 +42,27 @@ def test_only_the_stages_made_inside_a_block_are_removed_with_it(spark):
     assert earlier.count() == 2
 
 
+def test_a_block_can_keep_a_stage_and_free_others_early(spark):
+    earlier = stages.stage(spark.range(2))
+    with stages.short_lived_stages(spark) as scope:
+        inside = stages.stage(spark.range(3))
+        kept = scope.keep(inside.union(earlier))
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        scope.release(inside, earlier, kept)
+        assert not any(file.exists() for file in files)
+    assert (earlier.count(), kept.count()) == (2, 5)
+
+
+def test_a_journal_counts_its_notes_and_never_replaces_one(spark, tmp_path):
+    notes = journal.Journal(spark, str(tmp_path))
+    for number in range(20):
+        assert len(notes) == number
+        notes.append({"number": number})
+    with pytest.raises(FileExistsError):
+        notes.append({"number": -1}, 19)
+    assert [note["number"] for note in notes] == list(range(20))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -72,7 +94,7 @@ def test_a_repeated_batch_counts_once(spark, totals):
 def test_a_batch_that_broke_off_is_invisible_until_it_is_written_again(spark, totals):
     totals.upsert(frame(spark, [("a", 1)], COUNTS), 0)
     totals.upsert(frame(spark, [("a", 100)], COUNTS), 1)
-    max(Path(totals.path).glob("*/_SUCCESS")).unlink()
+    max(Path(totals.path).glob("journal/*.json")).unlink()
     assert bag(totals.read()) == bag([("a", 1)])
     totals.upsert(frame(spark, [("a", 2)], COUNTS), 1)
     assert bag(totals.read()) == bag([("a", 3)])
@@ -84,10 +106,38 @@ def test_a_skipped_batch_number_cannot_be_filled_in_later(spark, totals):
         totals.upsert(frame(spark, [("a", 1)], COUNTS), 4)
 
 
-def test_snapshots_bound_the_folders_that_a_read_touches(spark, totals):
+def test_merging_bounds_the_folders_that_a_read_touches(spark, totals):
     for _ in range(8):
         totals.upsert(frame(spark, [("a", 1), ("b", 2)], COUNTS))
     totals.upsert(frame(spark, [("a", 1), ("b", 2)], COUNTS), 2)
     assert bag(totals.read()) == bag([("a", 8), ("b", 16)])
     assert bag(totals.read(frame(spark, [("b",), ("c",)], "key string"))) == bag([("b", 16)])
     assert len({Path(file).parent for file in totals.read().inputFiles()}) <= 3
+
+
+def test_an_upsert_touches_no_more_folders_as_batches_add_up(spark, tmp_path, monkeypatch):
+    appended, listed, scan = MergeTable(
+        spark, str(tmp_path), COUNTS, most_parts=3
+    ), [], MergeTable._scan
+
+    def counting_scan(table, folders):
+        listed[-1] += len(folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(MergeTable, "_scan", counting_scan)
+    for number in range(24):
+        listed.append(0)
+        appended.upsert(frame(spark, [("a", number)], COUNTS))
+    assert max(listed[12:]) <= max(listed[:12]) <= 7
+    assert bag(appended.read()) == bag(("a", number) for number in range(24))
+    assert len({Path(file).parent for file in appended.read().inputFiles()}) <= 3
+
+
+def test_a_lookup_finds_its_rows_in_parts_of_any_number_of_buckets(spark, totals, monkeypatch):
+    monkeypatch.setattr(merge_table, "BUCKET_BYTES", 4000)
+    table = replace(totals, lookup="key")
+    for size in (9000, 900, 9):
+        table.upsert(spark.range(size).selectExpr("string(id) AS key", "1L AS n"))
+    keys = frame(spark, [("5",), ("500",), ("5000",), ("none",)], "key string")
+    assert bag(table.read(keys)) == bag([("5", 3), ("500", 2), ("5000", 1)])
+    assert table.read().count() == 9000

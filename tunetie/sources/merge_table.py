@@ -1,26 +1,39 @@
 """A stored table that takes upserts, on plain Parquet.
 
 Rewriting a large table for every small batch does not scale. So an upsert stores only its own rows,
-in a folder named after its batch, and a read folds the rows of each key into one. Once the batches
-have grown large beside the table, the folded table is saved as a snapshot for reads to start from.
+as a new *part*, and a read folds the rows of each key into one. When there are too many parts, the
+newest and smallest are merged. A large part is stored in hash buckets of the column by which rows
+are looked up, so a lookup reads only the buckets of its keys.
 
-A batch counts once its folder is complete. Repeating a batch therefore changes nothing, and one
-that broke off stays invisible until it is written again. A table must have one writer at a time.
+A batch counts once the journal has its note, which names all parts in use. Repeating a batch
+therefore changes nothing, one that broke off stays invisible, and no folder of parts is ever
+listed. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunetie.operators.joins import skew_join
 from tunetie.operators.sizing import planned_bytes
-from tunetie.sources.stages import complete_stages, is_complete, save_stage
+from tunetie.sources.journal import Journal, Note
+from tunetie.sources.stages import exists
 
-# With a snapshot whenever the table has grown by this share, a row is rewritten only a few times.
-_GROWTH_PER_SNAPSHOT = 0.5
+BUCKET_BYTES = 64 << 20
+
+
+class _Part(NamedTuple):
+    folder: str
+    size: int
+    buckets: int
 
 
 @dataclass(frozen=True)
@@ -28,60 +41,92 @@ class MergeTable:
     """The table at `path`, whose `fold` turns any number of rows per key into one.
 
     `fold` must give the same result whichever rows it meets first, as minimum, sum and
-    "greatest version" do. Without a `fold`, batches are simply appended.
+    "greatest version" do. Without a `fold`, batches are simply appended. `lookup` names the key
+    column by which reads are narrowed.
     """
 
     spark: SparkSession
     path: str
     schema: str
     fold: Callable[[DataFrame], DataFrame] | None = None
-    batches_per_snapshot: int = 16
+    lookup: str | None = None
+    most_parts: int = 16
 
     def next_batch(self) -> int:
         """The number after that of the latest stored batch; 0 for a new table."""
-        parts = complete_stages(self.spark, self.path)
-        return int(parts[-1].partition("-")[0]) + 1 if parts else 0
+        return self._latest()["batch"] + 1
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Merge `rows` in as `batch`, by default the next, and return that batch as it is stored.
 
         A batch that is stored already stays as it is.
         """
-        upcoming = self.next_batch()
-        batch = upcoming if batch is None else batch
-        part = f"{batch:012d}-batch"
-        if batch >= upcoming:
-            save_stage(self.fold(rows) if self.fold else rows, f"{self.path}/{part}")
-            if self.fold and self._needs_snapshot():
-                save_stage(self.read(), f"{self.path}/{batch:012d}-snapshot")
-        elif not is_complete(self.spark, f"{self.path}/{part}"):
-            raise ValueError(f"{self.path}: batch {batch} cannot follow batch {upcoming - 1}")
-        return self._scan([part])
+        latest, journal = self._latest(), self._journal
+        batch = latest["batch"] + 1 if batch is None else batch
+        if batch > latest["batch"]:
+            part = self._write(self._folded(rows), batch)
+            parts = self._tidied([*map(_Part._make, latest["parts"]), part], batch)
+            journal.append(note := {"batch": batch, "rows": part.folder, "parts": parts})
+        else:
+            note = journal[bisect_left(journal, batch, key=itemgetter("batch"))]
+        if note["batch"] != batch:
+            raise ValueError(f"{self.path}: batch {batch} cannot follow batch {latest['batch']}")
+        return self._scan([note["rows"]])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. `only` holds distinct values of key columns to narrow them to.
-
-        Narrowing comes before folding, so the rest of the table is scanned but not regrouped.
-        """
-        parts = self._live_parts()
-        rows = self._scan(parts)
+        """The current rows. `only` holds distinct values of key columns to narrow them to."""
+        parts = [*map(_Part._make, self._latest()["parts"])]
+        rows = self._scan(self._folders_for(parts, only))
         columns = rows.columns
         if only is not None:
             rows = skew_join(rows, only, only.columns, "semi")
-        return (self.fold(rows) if self.fold and len(parts) > 1 else rows).select(*columns)
-
-    def _live_parts(self) -> list[str]:
-        """The latest snapshot and the batches after it. Earlier folders are never read again."""
-        parts = complete_stages(self.spark, self.path)
-        snapshots = [place for place, part in enumerate(parts) if part.endswith("-snapshot")]
-        return parts[max(snapshots, default=0) :]
-
-    def _needs_snapshot(self) -> bool:
-        base, *later = self._live_parts()
-        if len(later) < self.batches_per_snapshot:
-            return False
-        base_bytes, later_bytes = (planned_bytes(self._scan(parts)) for parts in ([base], later))
-        return later_bytes >= _GROWTH_PER_SNAPSHOT * base_bytes
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{p}" for p in parts))
+        return (self._folded(rows) if len(parts) > 1 else rows).select(*columns)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/journal")
+
+    def _latest(self) -> Note:
+        return self._journal.latest() or {"batch": -1, "parts": []}
+
+    def _folders_for(self, parts: Sequence[_Part], keys: DataFrame | None) -> list[str]:
+        """Numbers of buckets are powers of two, so the largest part's buckets tell all others."""
+        most = max((part.buckets for part in parts), default=1)
+        if most == 1 or keys is None or self.lookup not in keys.columns:
+            return [part.folder for part in parts]
+        touched = [bucket for (bucket,) in keys.select(self._bucket(most)).distinct().collect()]
+        buckets = {f"{part.folder}/bucket={n % part.buckets}" for part in parts for n in touched}
+        filled = [folder for folder in buckets if exists(self.spark, f"{self.path}/{folder}")]
+        return filled + [part.folder for part in parts if part.buckets == 1]
+
+    def _tidied(self, parts: list[_Part], batch: int) -> list[_Part]:
+        """With too many parts, merge from the oldest that its successors together outweigh."""
+        first = len(parts) - 1
+        if len(parts) > self.most_parts:
+            sizes = [part.size for part in parts]
+            first = next((n for n in range(first) if sizes[n] <= sum(sizes[n + 1 :])), first - 1)
+        older, newest = parts[:first], parts[first:]
+        size = sum(part.size for part in newest)
+        buckets = 1 << (size // BUCKET_BYTES).bit_length() if self.lookup else 1
+        if len(newest) == buckets == 1:
+            return parts
+        rows = self._scan([part.folder for part in newest])
+        return [*older, self._write(self._folded(rows) if newest[1:] else rows, batch, buckets)]
+
+    def _write(self, rows: DataFrame, batch: int, buckets: int = 1) -> _Part:
+        folder, writer = f"parts/{batch:012d}-{uuid.uuid4().hex}", rows.write
+        if buckets > 1:
+            spread = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            writer = spread.sortWithinPartitions("bucket", self.lookup).write.partitionBy("bucket")
+        writer.parquet(f"{self.path}/{folder}")
+        return _Part(folder, planned_bytes(self._scan([folder])), buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.lookup).cast("string")), buckets)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows) if self.fold else rows
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

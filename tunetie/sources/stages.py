@@ -104,13 +104,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_MARKER}") and not exists(spark, f"{path}/{_OUTDATED}")
 
 
-def complete_stages(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the fully written stages directly inside `folder`."""
-    file_system, markers = locate(spark, f"{folder}/*/{_MARKER}")
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at `path`."""
     file_system, location = locate(spark, path)
