@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import importlib
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import add_rows, assert_equals_sql, bag, plan_of, sql_rows
+from tests.support import (
+    add_rows,
+    assert_equals_sql,
+    bag,
+    logical_plan_of,
+    plan_of,
+    plans_for_large_inputs,
+    sql_rows,
+)
 from tunetie.cli import available_queries
-from tunetie.operators import joins
 from tunetie.queries.cleaning_sql import CLEAN_ASSETS_FUZZY, USABLE_FUZZY_ASSETS
 from tunetie.queries.equal_titles_sql import SCORED_CANDIDATES
 from tunetie.sources.tables import SCHEMAS
@@ -25,7 +33,7 @@ def definition(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, odd_tables, request) -> dict[str, Future]:
+def comparisons(spark, odd_tables, request) -> dict[tuple[str, str], Future]:
     """The selected comparisons, run side by side because each leaves most cores idle."""
 
     def compare(name: str) -> None:
@@ -35,31 +43,18 @@ def comparisons(spark, odd_tables, request) -> dict[str, Future]:
         assert_equals_sql(result, odd_tables, definition(name))
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(compare, name) for name in names}
+    cases = [(item.callspec.params["plans"], item.callspec.params["name"]) for item in selected]
+    outcomes = {}
+    for plans, context in (("small", nullcontext()), ("large", plans_for_large_inputs(spark))):
+        with context, ThreadPoolExecutor(6) as pool:
+            outcomes |= {case: pool.submit(compare, case[1]) for case in cases if case[0] == plans}
+    return outcomes
 
 
+@pytest.mark.parametrize("plans", ["small", "large"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if definition(name)])
-def test_query_equals_its_sql(comparisons, name):
-    comparisons[name].result()
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "confident_matches",
-        "near_title_matches",
-        "unmatched_assets",
-        "song_match_status",
-        "duplicate_id_crosswalk",
-        "validate_input_files",
-    ],
-)
-@pytest.mark.usefixtures("nothing_fits_a_broadcast")
-def test_plans_for_large_inputs_give_the_same_rows(spark, odd_tables, monkeypatch, name):
-    monkeypatch.setattr(joins, "HOT_ROWS", 20)
-    assert_equals_sql(QUERIES[name](spark, odd_tables), odd_tables, definition(name))
+def test_query_equals_its_sql(comparisons, plans, name):
+    comparisons[plans, name].result()
 
 
 @pytest.mark.parametrize(
@@ -132,6 +127,14 @@ def test_matching_reads_only_the_needed_columns_and_scores_once(spark, small_tab
     assert plan.count("batch_lengths(") == 1
 
 
+def test_the_review_queue_tests_for_missing_writers_below_its_join(spark, small_tables):
+    plan = logical_plan_of(QUERIES["review_queue"](spark, small_tables))
+    above, below = plan.split("Join Inner")
+    join, below = below.split("\n", 1)
+    assert "_lacks_writers" in join and "isnull" not in above + join
+    assert below.count("isnull(") == below.count("FileScan") == 2
+
+
 @pytest.mark.parametrize("name", ["clean_assets_fuzzy", "review_queue", "read_asset_files"])
 def test_queries_that_compare_no_texts_stay_in_the_jvm(spark, small_tables, name):
     assert "Python" not in plan_of(QUERIES[name](spark, small_tables))

@@ -10,12 +10,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import ASSETS, CUSTOM_SONGS, ODD_ROWS, SONGS
-from tests.support import add_rows, assert_equals_sql, bag, frame, settings
+from tests.support import (
+    add_rows,
+    assert_equals_sql,
+    bag,
+    frame,
+    logical_plan_of,
+    plan_of,
+    settings,
+)
 from tunetie.cli import main
+from tunetie.operators.edit_join import EditIndex
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS, FUZZY_CATALOG
 from tunetie.queries.cleaning_sql import CLEAN_ASSETS_EXACT
 from tunetie.queries.equal_titles_sql import CONFIDENT_MATCHES
+from tunetie.sources.stages import stage
 from tunetie.sources.tables import stream_table
 from tunetie.streaming.assets import AssetStateStream, CleanAssetStream, DailyOutcomeStream
 from tunetie.streaming.job import StreamJob
@@ -74,11 +84,23 @@ def test_match_and_review_outputs(interrupted, songs, export):
 def test_closest_songs(spark, interrupted, export):
     songs = FUZZY_CATALOG.clean(frame(spark, CUSTOM_SONGS, "custom_catalog"))
     stored = interrupted(lambda folder: NearTitleStream(songs, folder))
-    at_once = near_title.closest_songs(songs, FUZZY_ASSETS.usable(export))
+    at_once = near_title.closest_songs(EditIndex(songs, "title", 2), FUZZY_ASSETS.usable(export))
     assert bag(stored) == bag(at_once.select(*stored.columns))
+    pairs = near_title.candidates(songs, FUZZY_ASSETS.usable(export))
+    assert bag(stored.select("row_no", "candidates")) == bag(pairs.groupBy("row_no").count())
     assert (900001, "B2", 3, "7", "BLUE MOONS", "ABBOTT ADA", 1, 1) in bag(stored)
 
 
+def test_a_batch_neither_tokenises_nor_cuts_the_catalog(spark, songs, tmp_path):
+    batch = stage(frame(spark, [("BLUE MOON", "ADA")], "title string, writers string"))
+    prepared = DailyOutcomeStream(songs, str(tmp_path)).songs
+    plans = (logical_plan_of(equal_title.asset_outcomes(s, batch)) for s in (songs, prepared))
+    assert ["regexp_replace(composer" in plan for plan in plans] == [True, False]
+    index = NearTitleStream(songs, str(tmp_path)).songs
+    plan = plan_of(index.near_pairs(batch.toDF("asset_title", "writers"), "asset_title"))
+    assert "explode" not in plan and "bits_of" not in plan
+
+
 def test_daily_counts_use_utc_days_in_any_time_zone(spark, interrupted, songs):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         stored = interrupted(lambda folder: DailyOutcomeStream(songs, folder)).collect()

@@ -37,7 +37,7 @@ class AssetStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.versions = MergeTable(
-            spark, f"{folder}/assets", versions.VERSION_SCHEMA, versions.latest_versions
+            spark, f"{folder}/assets", versions.VERSION_SCHEMA, versions.latest_versions, "asset_id"
         )
         self.quarantine = MergeTable(
             spark,
@@ -70,7 +70,7 @@ class MatchStore:
     """The matches of the current assets with fixed cleaned `songs`, by asset id and song id."""
 
     def __init__(self, songs: DataFrame, folder: str, minimum: int = MINIMUM_SCORE):
-        self.songs = stage(songs)
+        self.songs = equal_title.prepared_songs(songs)
         self.minimum = minimum
         self.assets = AssetStore(songs.sparkSession, folder)
         # A null score marks a match that has been deleted.
@@ -79,6 +79,7 @@ class MatchStore:
             f"{folder}/matches",
             "asset_id string, song_id bigint, score int, batch int",
             lambda rows: keep_last(rows, ["asset_id", "song_id"], ["batch"]),
+            lookup="asset_id",
         )
 
     def load(self, export: DataFrame) -> None:

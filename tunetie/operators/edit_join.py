@@ -3,7 +3,7 @@
 Both sides are reduced to distinct texts first, so a text on a third of all rows counts once.
 Equi-joins on pieces of those texts yield the candidates, whose distance is then computed.
 
-The inputs are read more than once. Only `edit_distance_join` stages them itself.
+The inputs are read more than once. Only the joins of whole rows stage them themselves.
 """
 
 from __future__ import annotations
@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.operators.frames import with_costly_columns
-from tunetie.operators.joins import skew_join
-from tunetie.operators.segments import segment_candidates, summarised_texts
+from tunetie.operators.joins import skew_join, thin_out
+from tunetie.operators.segments import (
+    candidates_of_cuts,
+    first_cut,
+    segment_candidates,
+    summarised_texts,
+)
 from tunetie.operators.sizing import fits_broadcast, planned_bytes, spread_if_small
 from tunetie.sources.stages import stage, stage_all
 
@@ -38,6 +43,27 @@ def edit_distance_join(
     return skew_join(partners, spread_if_small(right), [right_on])
 
 
+class EditIndex:
+    """Fixed `rows` that many small batches are joined to, with their texts cut and stored once."""
+
+    def __init__(self, rows: DataFrame, column: str, max_distance: int):
+        self.rows, self.column, self.max_distance = stage(rows), column, max_distance
+        texts = _as_index(summarised_texts(self.rows, column), max_distance)
+        self.segments = stage(first_cut(texts, shifted=False))
+
+    def near_pairs(self, batch: DataFrame, on: str, distance: str = "distance") -> DataFrame:
+        """The distinct pairs of a text of `batch` and a stored text that are near each other."""
+        texts = _as_probe(summarised_texts(batch, on), self.max_distance, self.max_distance)
+        probe, index = thin_out(stage(first_cut(texts, shifted=True)), self.segments, ["bucket"])
+        return _verify(candidates_of_cuts(probe, index)).toDF(on, self.column, distance)
+
+    def join(self, batch: DataFrame, on: str, distance: str = "distance") -> DataFrame:
+        """The rows of `edit_distance_join` for the stored rows and `batch`."""
+        batch = stage(batch)
+        partners = skew_join(stage(self.near_pairs(batch, on, distance)), self.rows, [self.column])
+        return skew_join(stage(partners), spread_if_small(batch), [on])
+
+
 def with_near_texts(
     left: DataFrame,
     right: DataFrame,
@@ -100,10 +126,15 @@ def _verify(candidates: DataFrame) -> DataFrame:
 
 
 def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by: int) -> DataFrame:
+    return segment_candidates(_as_probe(probe, edits, longer_by), _as_index(index, edits))
+
+
+def _as_probe(texts: DataFrame, edits: int, longer_by: int) -> DataFrame:
+    sizes = f"sequence(greatest(length(text) - {edits}, 0), length(text) + {longer_by})"
+    return spread_if_small(texts).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits")
+
+
+def _as_index(texts: DataFrame, edits: int) -> DataFrame:
     if edits < 0:
         raise ValueError(f"the largest distance cannot be negative: {edits}")
-    sizes = f"sequence(greatest(length(text) - {edits}, 0), length(text) + {longer_by})"
-    return segment_candidates(
-        spread_if_small(probe).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits"),
-        index.selectExpr("*", "length(text) AS size", f"{edits} AS edits"),
-    )
+    return texts.selectExpr("*", "length(text) AS size", f"{edits} AS edits")

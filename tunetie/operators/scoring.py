@@ -50,6 +50,15 @@ def score_token_set(pairs: DataFrame, left: str, right: str, score: str = "score
     return _score(_tokenise(_tokenise(pairs, left, "left"), right, "right"), score)
 
 
+def prepared(rows: DataFrame, text: str) -> DataFrame:
+    """Add what the joins below work out for a `text` column. Stored rows then spare them that."""
+    if _prepared_name(text) in rows.columns:
+        return rows
+    summary = F.struct(F.col("_key").alias("key"), bigram_bits(F.col("_key")).alias("bits"))
+    keyed = rows.withColumn("_key", token_key(F.col(text)))
+    return keyed.withColumn(_prepared_name(text), summary).drop("_key")
+
+
 def scored_join(
     left: DataFrame,
     right: DataFrame,
@@ -61,8 +70,8 @@ def scored_join(
 
     Each row is tokenised once, before the join, instead of once for every pair it is in.
     """
-    if how == "inner":
-        left, right = thin_out(left, right, on)
+    paired_left, right = thin_out(left, right, on)
+    left = paired_left if how == "inner" else left
     left, right = _tokenise(left, texts[0], "left"), _tokenise(right, texts[1], "right")
     return _score(skew_join(left, right, on, how), "score")
 
@@ -124,8 +133,15 @@ def score_with(
     return pairs.withColumn(score, score_batch.asNondeterministic()(left, right))
 
 
+def _prepared_name(text: str) -> str:
+    return f"_{text}_prepared"
+
+
 def _tokenise(rows: DataFrame, text: str, side: str) -> DataFrame:
-    return rows.withColumn(f"_{side}_tokens", tokens(F.col(text))).selectExpr(
+    words, stored = tokens(F.col(text)), _prepared_name(text)
+    if stored in rows.columns:
+        words = F.array_remove(F.split(F.col(stored)["key"], " "), "")
+    return rows.withColumn(f"_{side}_tokens", words).drop(stored).selectExpr(
         "*",
         f"array_join(_{side}_tokens, ' ') AS _{side}_key",
         f"octet_length(_{side}_key) AS _{side}_length",
@@ -133,14 +149,12 @@ def _tokenise(rows: DataFrame, text: str, side: str) -> DataFrame:
 
 
 def _summarise(rows: DataFrame, text: str, side: str) -> DataFrame:
-    return (
-        rows.withColumn(f"_{side}_key", token_key(F.col(text)))
-        .withColumn("_bits", bigram_bits(F.col(f"_{side}_key")))
-        .selectExpr(
-            "* EXCEPT (_bits)",
-            f"octet_length(_{side}_key) AS _{side}_length",
-            *(f"_bits.{word} AS _{side}_{word}" for word in BIGRAM_WORDS),
-        )
+    stored = _prepared_name(text)
+    return prepared(rows, text).selectExpr(
+        f"* EXCEPT ({stored})",
+        f"{stored}.key AS _{side}_key",
+        f"octet_length({stored}.key) AS _{side}_length",
+        *(f"{stored}.bits.{word} AS _{side}_{word}" for word in BIGRAM_WORDS),
     )
 
 

@@ -67,13 +67,22 @@ def segment_candidates(probe: DataFrame, index: DataFrame) -> DataFrame:
     Both sides come from `summarised_texts` and have two more columns in which partners must agree:
     `size`, the length of the index text, and `edits`.
     """
+    return candidates_of_cuts(first_cut(probe, shifted=True), first_cut(index, shifted=False))
+
+
+def first_cut(texts: DataFrame, shifted: bool) -> DataFrame:
+    """One side of `segment_candidates`, each text in its buckets; the probe is `shifted`."""
     uncut = ("text AS rest", "xxhash64(size, edits) AS bucket", "int(NULL) AS first_cut")
-    probe, index = probe.selectExpr("*", *uncut), index.selectExpr("*", *uncut)
+    return _cut(texts.selectExpr("*", *uncut), shifted)
+
+
+def candidates_of_cuts(probe: DataFrame, index: DataFrame) -> DataFrame:
+    """`segment_candidates` for sides that have had their `first_cut`."""
     return union_all(_pair_up(*level) for level in _disperse(probe, index))
 
 
 def _disperse(probe: DataFrame, index: DataFrame) -> list[_Level]:
-    """Cut all rows, then those of crowded buckets again, and so on.
+    """Cut the rows of crowded buckets again, and so on.
 
     A long shared part takes many levels to get through, and each multiplies the rows. Cutting
     therefore ends once it has cost as much as the best level so far would to pair up.
@@ -81,7 +90,6 @@ def _disperse(probe: DataFrame, index: DataFrame) -> list[_Level]:
     settled, settled_work, cut_work = [], 0.0, 0.0
     best, best_work = [], inf
     while True:
-        probe, index = _cut(probe, shifted=True), _cut(index, shifted=False)
         buckets = _bucket_sizes(probe, index)
         load = buckets.selectExpr(
             "nvl(sum(work), 0) AS work",
@@ -105,6 +113,7 @@ def _disperse(probe: DataFrame, index: DataFrame) -> list[_Level]:
         )
         settled.append(_Level(*calm, load.heaviest_calm))
         probe, index = stage_all(*crowded)
+        probe, index = _cut(probe, shifted=True), _cut(index, shifted=False)
 
 
 def _cut(rows: DataFrame, shifted: bool) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.functions.text import Rule, unchanged
-from tunetie.operators.joins import exact_key_join
-from tunetie.operators.scoring import matching_join, score_with, scored_join
+from tunetie.operators.joins import exact_key_join, skew_join
+from tunetie.operators.scoring import matching_join, prepared, score_with, scored_join
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG
+from tunetie.sources.stages import stage
 
 # The lowest writer score of a confident match.
 MINIMUM_SCORE = 85
@@ -41,6 +42,11 @@ def outcome(minimum: int = MINIMUM_SCORE) -> Column:
     )
 
 
+def prepared_songs(songs: DataFrame) -> DataFrame:
+    """Stage `songs` with their composers tokenised, to be scored against many batches of assets."""
+    return stage(prepared(songs, "composer"))
+
+
 def candidates(songs: DataFrame, assets: DataFrame) -> DataFrame:
     """Every song with every asset of the same title; other shared column names get a suffix."""
     return exact_key_join(songs, assets, "title", "title", ("_song", "_asset"))
@@ -75,8 +81,15 @@ def matches_ignoring(
 
 
 def for_review(songs: DataFrame, assets: DataFrame) -> DataFrame:
-    """The candidates that a person must judge because a writer is missing. Nothing is scored."""
-    return candidates(songs, assets).where(writer_is_missing())
+    """The candidates that a person must judge because a writer is missing. Nothing is scored.
+
+    Whether an asset lacks writers is part of the join key. Every song asks for those that do, and a
+    song without a composer also for the others, so no pair is formed only to be dropped.
+    """
+    wanted = "explode(if(composer IS NULL, array(true, false), array(true))) AS _lacks_writers"
+    assets = assets.withColumn("_lacks_writers", F.isnull("writers"))
+    pairs = skew_join(songs.selectExpr("*", wanted), assets, ["title", "_lacks_writers"])
+    return pairs.drop("_lacks_writers")
 
 
 def matches_and_reviews(
@@ -92,7 +105,7 @@ def asset_outcomes(songs: DataFrame, assets: DataFrame, minimum: int = MINIMUM_S
 
     The outcome is the first that applies of matched, review, rejected and no_candidate.
     """
-    songs = songs.select("title", "composer", F.lit(True).alias("_paired"))
+    songs = songs.withColumn("_paired", F.lit(True))
     pairs = scored_join(assets, songs, ["title"], WRITER_COLUMNS[::-1], how="left")
     totals = pairs.groupBy(*assets.columns).agg(
         F.count("_paired").alias("pairs"),

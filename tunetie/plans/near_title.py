@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.operators.dedupe import keep_first
-from tunetie.operators.edit_join import edit_distance_join, with_near_texts
+from tunetie.operators.edit_join import EditIndex, edit_distance_join, with_near_texts
 from tunetie.operators.joins import skew_join
 from tunetie.operators.scoring import matching_join, score_edit_distance, within_edit_distance
 from tunetie.plans.equal_title import MINIMUM_SCORE, WRITER_COLUMNS
@@ -65,16 +65,15 @@ def matches(
     return matching_join(songs, assets, ["asset_title"], WRITER_COLUMNS, minimum, condition)
 
 
-def closest_songs(
-    songs: DataFrame, assets: DataFrame, max_distance: int = MAX_TITLE_DISTANCE
-) -> DataFrame:
+def closest_songs(songs: EditIndex, assets: DataFrame) -> DataFrame:
     """For each export `row_no` with candidates, their number and the one with the closest writers.
 
     Ties go to the closer title, then to the smallest title and composer.
     """
     ranked = F.struct("distance", "title_distance", "title", "composer", "custom_id")
+    assets = assets.withColumnRenamed("title", "asset_title")
     return (
-        with_writer_distance(songs, assets, max_distance)
+        score_edit_distance(songs.join(assets, "asset_title", "title_distance"), *WRITER_COLUMNS)
         .groupBy("row_no", "asset_id")
         .agg(F.count("*").alias("candidates"), F.min(ranked).alias("closest"))
         .select("row_no", "asset_id", "candidates", "closest.*")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetie.operators.dedupe import keep_first
+from tunetie.operators.sizing import measured
 from tunetie.plans import changes, equal_title
 from tunetie.plans.cleaning import EXACT_ASSETS
 from tunetie.plans.equal_title import MINIMUM_SCORE
 from tunetie.sources.merge_table import MergeTable
-from tunetie.sources.stages import stage
 from tunetie.streaming.job import StreamJob
 
 
@@ -40,7 +40,7 @@ class DailyOutcomeStream(StreamJob):
 
     def __init__(self, songs: DataFrame, folder: str, minimum: int = MINIMUM_SCORE):
         super().__init__(songs.sparkSession, folder)
-        self.songs = stage(songs)
+        self.songs = equal_title.prepared_songs(songs)
         self.minimum = minimum
         self.table = MergeTable(
             self.spark,
@@ -55,7 +55,7 @@ class DailyOutcomeStream(StreamJob):
         # From the epoch, not by a cast, so that the session's time zone plays no part.
         utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(listed_at) / 86400)))")
         usable_title = F.when(EXACT_ASSETS.fault().isNull(), F.col("title"))
-        spellings = (
+        spellings = measured(
             EXACT_ASSETS.apply(rows)
             .groupBy(utc_day.alias("listed_on"), usable_title.alias("title"), "writers")
             .agg(F.count("*").alias("asset_rows"))
@@ -79,7 +79,7 @@ class AssetStateStream(StreamJob):
 
     def __init__(self, songs: DataFrame, folder: str, minimum: int = MINIMUM_SCORE):
         super().__init__(songs.sparkSession, folder)
-        self.songs = stage(songs)
+        self.songs = equal_title.prepared_songs(songs)
         self.minimum = minimum
         self.table = MergeTable(
             self.spark,

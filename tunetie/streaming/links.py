@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunetie.jobs.link_files import OUTCOME_FOLDERS
 from tunetie.jobs.stores import PAIR_SCHEMA, smallest_per_pair
+from tunetie.operators.edit_join import EditIndex
 from tunetie.operators.frames import stacked
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS
@@ -26,7 +27,7 @@ class ExactLinkStream(StreamJob):
 
     def __init__(self, songs: DataFrame, folder: str, minimum: int = MINIMUM_SCORE):
         super().__init__(songs.sparkSession, folder)
-        self.songs = stage(songs)
+        self.songs = equal_title.prepared_songs(songs)
         self.minimum = minimum
         schema = f"row_no bigint, score int, {PAIR_SCHEMA}"
         self.outputs = {
@@ -53,8 +54,7 @@ class NearTitleStream(StreamJob):
 
     def __init__(self, songs: DataFrame, folder: str, max_distance: int = MAX_TITLE_DISTANCE):
         super().__init__(songs.sparkSession, folder)
-        self.songs = stage(songs)
-        self.max_distance = max_distance
+        self.songs = EditIndex(songs, "title", max_distance)
         self.table = MergeTable(
             self.spark,
             f"{folder}/closest_songs",
@@ -64,7 +64,7 @@ class NearTitleStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         assets = FUZZY_ASSETS.usable(rows.select(*_ASSET_COLUMNS))
-        self.table.upsert(near_title.closest_songs(self.songs, assets, self.max_distance), batch)
+        self.table.upsert(near_title.closest_songs(self.songs, assets), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -87,12 +87,14 @@ class TwoSidedLinkStream(StreamJob):
             f"{folder}/songs",
             "song_id bigint, title string, composer string",
             EXACT_CATALOG.deduplicate,
+            lookup="title",
         )
         self.assets = MergeTable(
             spark,
             f"{folder}/assets",
             "asset_id string, title string, writers string",
             EXACT_ASSETS.deduplicate,
+            lookup="title",
         )
         self.matches = MergeTable(spark, f"{folder}/matches", PAIR_SCHEMA, smallest_per_pair)
 
