@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 from math import ceil
 
 import pytest
 
-from tests.support import bag, sql_rows
-from tunetie.plans import estimates, near_title
+from tests.support import bag, frame, plan_of, sql_rows
+from tunetie.plans import equal_title, estimates, near_title
 from tunetie.plans.cleaning import EXACT_CATALOG
 from tunetie.queries import estimates as queries
 from tunetie.queries.cleaning_sql import (
@@ -80,6 +82,23 @@ def test_near_pair_counts(spark, medium_tables, sample_rows):
 def test_score_percentiles(spark, data_dir):
     scores = [s for (s,) in scored_candidates(spark, data_dir).select("score").dropna().collect()]
     found = estimates.score_percentiles(*exact_lists(spark, data_dir), sample_pairs=15_000)
+    assert_ranks_within_a_point(found, scores)
+
+
+def test_a_title_that_is_hot_on_both_sides_is_sampled_before_the_join(spark):
+    chance = random.Random(4)
+    names = [("INTRO", "".join(chance.choices("ABCDE ", k=12))) for _ in range(500)]
+    songs, assets = (
+        frame(spark, names, f"title string, {w} string") for w in ("composer", "writers")
+    )
+    drawn = estimates.sampled_pairs(songs, assets, one_in=10)
+    assert drawn.count() == pytest.approx(25_000, rel=0.05)
+    assert re.search(r"Join \[title#\d+, _cell#", plan_of(drawn))
+    scores = equal_title.scored(songs, assets).select("score").toArrow()["score"].to_pylist()
+    assert_ranks_within_a_point(estimates.score_percentiles(songs, assets, 25_000), scores)
+
+
+def assert_ranks_within_a_point(found, scores):
     percents, percentiles = zip(*sorted(found.collect()))
 
     assert percents == tuple(range(1, 100))

@@ -104,14 +104,15 @@ def score_percentiles(
 ) -> DataFrame:
     """Estimate the percentiles 1 to 99 of the writer scores by scoring a uniform sample of pairs.
 
-    With 100,000 pairs, the chance that any rank is off by a percentage point is below 1 in 10^8.
+    Songs and assets are dealt at random into cells and paired only within a cell, so the join forms
+    no pair that is not drawn. Any two pairs are drawn independently. With 100,000 pairs, a rank's
+    standard error is therefore below a sixth of a percentage point.
     """
     songs, assets = stage_all(
         songs.select("title", "composer").dropna(), assets.select("title", "writers").dropna()
     )
     all_pairs = title_sizes(songs, assets).agg(F.sum("pairs")).first()[0] or 0
-    rate = sample_pairs / max(all_pairs, sample_pairs)
-    drawn = equal_title.candidates(songs, assets).where(_lot("title", "composer", "writers") < rate)
+    drawn = sampled_pairs(songs, assets, one_in=max(1, all_pairs // sample_pairs))
     histogram = score_token_set(drawn, *equal_title.WRITER_COLUMNS).groupBy("score").count()
     reaches_rank = "total > 0 AND 100 * at_or_below >= pct * total"
     return (
@@ -122,6 +123,16 @@ def score_percentiles(
     )
 
 
+def sampled_pairs(songs: DataFrame, assets: DataFrame, one_in: int) -> DataFrame:
+    """Each equal-title pair with a chance of one in `one_in`, by joining on a random cell too."""
+
+    def in_cells(rows: DataFrame, writer: str) -> DataFrame:
+        return rows.withColumn("_cell", F.pmod(F.xxhash64(F.lit(writer), "title", writer), one_in))
+
+    cells = map(in_cells, (songs, assets), equal_title.WRITER_COLUMNS)
+    return skew_join(*cells, ["title", "_cell"]).drop("_cell")
+
+
 def _lot(*columns: str) -> Column:
     """A number from 0 up to 1 that looks random but depends on `columns` alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
