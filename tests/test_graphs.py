@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tests.support import bag, frame
+from tunetie.operators import assignment
 from tunetie.operators.assignment import assign_one_to_one
 from tunetie.operators.components import connected_components, with_components
 
@@ -64,3 +65,21 @@ def test_assignment_equals_a_sequential_visit(spark, links_per_task):
         frame(spark, links, "cost int, a int, b string"), ("a", "b"), ["cost"], links_per_task
     )
     assert bag(kept.select("cost", "a", "b")) == bag(greedy(links))
+
+
+@pytest.mark.parametrize(("shuffled", "most_labellings"), [(True, 0), (False, 1)])
+def test_a_giant_component_is_labelled_at_most_once(spark, monkeypatch, shuffled, most_labellings):
+    labellings = []
+
+    def counting(*arguments):
+        labellings.append(arguments)
+        return with_components(*arguments)
+
+    monkeypatch.setattr(assignment, "with_components", counting)
+    costs = random.Random(3).sample(range(1000), 1000) if shuffled else range(1000)
+    chain = [(cost, n // 2, (n + 1) // 2) for n, cost in enumerate(costs)]
+    kept = assign_one_to_one(
+        frame(spark, chain, "cost int, a int, b int"), ("a", "b"), ["cost"], 50
+    )
+    assert bag(kept.select("cost", "a", "b")) == bag(greedy(chain))
+    assert len(labellings) <= most_labellings

@@ -1,14 +1,15 @@
 """Greedy one-to-one assignment: visit links from best to worst and keep those with two free ends.
 
 The visit is sequential by definition, but little of it has to be. A link that is the best of both
-its ends is always kept, which two aggregations find out. What is still contested after that falls
-into connected groups that do not affect each other, and those are visited side by side.
+its ends is always kept, which two aggregations find out, and that is repeated while it pays. What
+is still contested then falls into connected groups that do not affect each other, and those are
+visited side by side. Groups too large for a task are visited one range of ranks after another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from math import ceil
+from math import ceil, inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,11 @@ from tunetie.operators.components import with_components
 from tunetie.operators.dedupe import keep_first
 from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
-from tunetie.sources.stages import stage
+from tunetie.sources.stages import StageScope, short_lived_stages, stage
 
 LINKS_PER_TASK = 250_000
+# The parallel step is repeated as long as it leaves no more than this share of the links.
+_GOOD_PROGRESS = 0.8
 
 
 def assign_one_to_one(
@@ -33,23 +36,42 @@ def assign_one_to_one(
 
     `ends` names the two id columns. They must not be null, and no pair of ids may come twice.
     """
-    links = stage(links.withColumn("_rank", F.struct(*order_by, *ends)))
-    kept = []
-    while True:
-        kept.append(stage(_best_of_both_ends(links, ends)))
-        links = _still_free(links, kept[-1], ends)
-        count = links.count()
-        if count <= links_per_task:
-            kept.append(_visit(links.repartition(1), ends))
-            return union_all(kept).drop("_rank")
+    with short_lived_stages(links.sparkSession) as scope:
+        links = stage(links.withColumn("_rank", F.struct(*order_by, *ends)))
+        kept, before = [], inf
+        while links_per_task < (count := links.count()) <= _GOOD_PROGRESS * before:
+            kept.append(stage(_best_of_both_ends(links, ends)))
+            contested = _still_free(links, kept[-1], ends)
+            scope.release(links)
+            links, before = contested, count
 
-        small_groups, links = _split_by_group_size(links, ends, links_per_task)
         tasks = ceil(count / links_per_task)
-        kept.append(_visit(small_groups.repartition(tasks, "component").drop("component"), ends))
-        # Groups too large for a task are worn down: their best range of ranks is visited each time.
-        best_range = links.repartitionByRange(tasks, "_rank").where(F.spark_partition_id() == 0)
-        kept.append(stage(_visit(best_range, ends)))
-        links = _still_free(links, kept[-1], ends)
+        if tasks <= 1:
+            kept.append(_visit(links.repartition(1), ends))
+        else:
+            small, large = _split_by_group_size(links, ends, links_per_task)
+            kept.append(_visit(small.repartition(tasks, "component").drop("component"), ends))
+            ranged = large.repartitionByRange(tasks, "_rank")
+            kept += _visit_ranges(
+                stage(ranged.withColumn("_range", F.spark_partition_id())), ends, scope
+            )
+        return scope.keep(union_all(kept).drop("_rank"))
+
+
+def _visit_ranges(links: DataFrame, ends: tuple[str, str], scope: StageScope) -> list[DataFrame]:
+    """Settle the better half of the ranges, and then what that leaves free of the other half.
+
+    By halving, a link is checked against earlier choices only a logarithmic number of times.
+    """
+    first, last = links.agg(F.min("_range"), F.max("_range")).first()
+    if first == last:
+        return [stage(_visit(links.drop("_range").repartition(1), ends))]
+    is_better = F.col("_range") <= (first + last) // 2
+    kept = _visit_ranges(links.where(is_better), ends, scope)
+    rest = _still_free(links.where(~is_better), union_all(kept), ends)
+    kept += _visit_ranges(rest, ends, scope)
+    scope.release(rest)
+    return kept
 
 
 def _best_of_both_ends(links: DataFrame, ends: tuple[str, str]) -> DataFrame:
