@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.models import ranking_quality, token_set_score
 from tests.odd_rows import REVIEWS
-from tests.support import bag, frame, sql_rows
+from tests.support import add_rows, bag, frame, sql_rows
 from tunetie.learning import blocking, classifier, verdicts
 from tunetie.learning.aliases import link_with_aliases
 from tunetie.plans.equal_title import PAIR_COLUMNS
@@ -111,7 +111,13 @@ def test_overlapping_rules_propose_a_pair_once(spark, odd_tables):
 
 
 def test_learned_linking_beats_the_fixed_flow_on_later_verdicts(spark, medium_tables, reviews):
-    found = set(queries.learned_rule_matches(spark, medium_tables).select(*TEXTS).collect())
+    matches = queries.learned_rule_matches(spark, medium_tables)
+    unrelated = F.expr(
+        "NOT arrays_overlap(split(title, ' '), split(asset_title, ' '))"
+        " AND 2 * levenshtein(title, asset_title) > greatest(len(title), len(asset_title))"
+    )
+    found = {row[:-1]: row[-1] for row in matches.select(*TEXTS, unrelated).collect()}
+    assert sum(found.values()) < 0.01 * len(found)
     judged = later_verdicts(reviews)
 
     learned = [truth for pair, truth in judged if pair in found]
@@ -124,6 +130,31 @@ def test_learned_linking_beats_the_fixed_flow_on_later_verdicts(spark, medium_ta
     assert sum(learned) > 0.85 * len(learned)
 
 
+def test_different_songs_of_one_writer_are_kept_from_the_model(spark):
+    alike = ["BLUE MOON", "BLUE MOOON", "MOON, BLUE", "BLUE MOON (LIVE)", "BLUE MOON  RADIO EDIT"]
+    different = ["BLUE TIDE", "EARLY RAIN", "BLUE MOON OVER THE BAY", "(LIVE)", "???"]
+    rows = [("BLUE MOON", title, "TRADITIONAL", "TRADITIONAL") for title in alike + different]
+    pairs = classifier.with_alike_titles(
+        frame(spark, rows, ", ".join(f"{t} string" for t in TEXTS))
+    )
+    assert bag(pairs) == bag(rows[: len(alike)])
+
+
+def test_alias_evidence_adds_up_over_steps_and_a_second_reading_withdraws(spark, tmp_path):
+    partner = " / Carmen Castillo Lindqvist"
+    pairs = [
+        ("Alexandra Abbott" + partner, "A. Abbott" + partner),
+        ("Benedikta Lee" + partner, "B. Lee" + partner),
+        ("Dorothea Kim" + partner, "D. Kim" + partner),
+        ("Alexandra Abbott / Dorothea Kim / Bo Lee", "Abbott, A. & Kim, D. & Lee, B."),
+    ]
+    add_rows(tmp_path, "song_catalog", [(n, f"Song {n}", pair[0]) for n, pair in enumerate(pairs)])
+    add_rows(tmp_path, "asset_export", [(n, "A", f"Song {n}", p[1]) for n, p in enumerate(pairs)])
+    assert bag(queries.writer_aliases(spark, str(tmp_path))) == bag(
+        [("a", "abbott", "alexandra", 2, 1), ("d", "kim", "dorothea", 2, 1)]
+    )
+
+
 def test_aliases_lead_from_match_to_match(spark):
     partner = " / CARMEN CASTILLO LINDQVIST"
     pairs = [

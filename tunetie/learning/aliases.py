@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.functions.tokens import tokens_in_order
+from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
 from tunetie.operators.scoring import matching_join
 from tunetie.plans import equal_title
@@ -23,8 +24,6 @@ from tunetie.sources.stages import stage, stage_all
 
 _ALIAS_KEY = ["variant", "neighbour"]
 _ASSET_COLUMNS = ["asset_id", "title", "writers"]
-# Particles and initials are too common to say whose name it is.
-_SHORTEST_NEIGHBOUR = 4
 _RESEMBLES = (
     "variant = left(full.word, 1)"
     " OR (least(len(variant), len(full.word)) >= 4 AND levenshtein(variant, full.word, 2) >= 0)"
@@ -40,12 +39,15 @@ class AliasLinking:
 
 
 def link_with_aliases(
-    songs: DataFrame, assets: DataFrame, minimum: int = MINIMUM_SCORE
+    songs: DataFrame, assets: DataFrame, minimum: int = MINIMUM_SCORE, shortest_neighbour: int = 3
 ) -> AliasLinking:
     """Alternate between learning aliases and matching with them, until a step adds no match.
 
-    A step learns only from the matches of the step before and relinks only the assets that its new
-    aliases touch. Nothing is ever withdrawn, so it comes to an end.
+    A step reads only the matches of the step before and relinks only the assets that its new
+    aliases touch. An alias's `evidence` counts its sightings in all steps. It is withdrawn as soon
+    as a second reading is seen, but matches stay, so this comes to an end. A word of fewer letters
+    than `shortest_neighbour`, such as an initial or a particle, does not say whose name it stands
+    in.
     """
     songs, assets = stage_all(songs.dropna(subset="composer"), assets.dropna(subset="writers"))
     assets = skew_join(assets, songs.select("title").distinct(), ["title"], "semi")
@@ -53,17 +55,18 @@ def link_with_aliases(
         *PAIR_COLUMNS, "writers AS resolved_writers", "score", "0 AS step"
     )
     # A full word that the catalog itself has beside that neighbour is another writer, not a typo.
-    catalog_names = _mentions(songs, "composer").where("length(variant) > 1").select(*_ALIAS_KEY)
-    matches, mentions, settled = stage_all(
-        plain, _mentions(assets, "writers"), catalog_names.distinct()
+    names = _mentions(songs, "composer", shortest_neighbour).where("length(variant) > 1")
+    matches, mentions, names = stage_all(
+        plain, _mentions(
+            assets, "writers", shortest_neighbour
+        ), names.select(*_ALIAS_KEY).distinct()
     )
 
-    newest, aliases = matches, None
+    newest, sightings = matches, []
     for step in count(1):
-        seen = stage(_variants_in(newest).join(settled, _ALIAS_KEY, "anti"))
-        settled = settled.unionByName(seen.select(*_ALIAS_KEY))
-        learned = seen.where("readings = 1").drop("readings").withColumn("step", F.lit(step))
-        aliases = learned if aliases is None else aliases.unionByName(learned)
+        seen = _variants_in(newest, shortest_neighbour).join(names, _ALIAS_KEY, "anti")
+        sightings.append(stage(seen.withColumn("step", F.lit(step))))
+        aliases = _unambiguous(union_all(sightings))
 
         resolved = stage(_resolve(mentions, aliases, step))
         found = matching_join(songs, resolved, ["title"], ("composer", "resolved_writers"), minimum)
@@ -74,43 +77,51 @@ def link_with_aliases(
         matches = matches.unionByName(newest)
 
 
-def _neighbours(words: str) -> str:
+def _neighbours(words: str, shortest: int) -> str:
     """SQL for each word of an array with its place, once for either word next to it."""
     return (
         f"filter(flatten(transform({words}, (word, place) -> transform(array(-1, 1),"
         f" side -> struct(place, word, get({words}, place + side) AS neighbour)))),"
-        f" mention -> length(mention.neighbour) >= {_SHORTEST_NEIGHBOUR})"
+        f" mention -> length(mention.neighbour) >= {shortest})"
     )
 
 
-def _mentions(rows: DataFrame, text: str) -> DataFrame:
+def _mentions(rows: DataFrame, text: str, shortest: int) -> DataFrame:
     """Repeat each row for every `variant` of its text, at `place`, beside a `neighbour`."""
     return rows.withColumn("_words", tokens_in_order(F.col(text))).selectExpr(
-        "* EXCEPT (_words)", f"inline({_neighbours('_words')}) AS (place, variant, neighbour)"
+        "* EXCEPT (_words)",
+        f"inline({_neighbours('_words', shortest)}) AS (place, variant, neighbour)",
     )
 
 
-def _variants_in(matches: DataFrame) -> DataFrame:
-    """The asset words that take the place of a similar composer word beside the same neighbour.
-
-    A variant with several `readings` is ambiguous. `evidence` counts the sightings.
-    """
+def _variants_in(matches: DataFrame, shortest: int) -> DataFrame:
+    """How often an asset's variant stands for a similar composer word beside the same neighbour."""
+    written, known = (_neighbours(words, shortest) for words in ("written", "known"))
     pairs = matches.select(
         tokens_in_order(F.col("composer")).alias("known"),
         tokens_in_order(F.col("writers")).alias("written"),
     )
     return (
-        pairs.selectExpr("*", f"inline({_neighbours('written')}) AS (place, variant, neighbour)")
+        pairs.selectExpr("*", f"inline({written}) AS (place, variant, neighbour)")
         .where("NOT array_contains(known, variant)")
-        .selectExpr("*", f"explode({_neighbours('known')}) AS full")
+        .selectExpr("*", f"explode({known}) AS full")
         .where("full.neighbour = neighbour AND NOT array_contains(written, full.word)")
         .where(_RESEMBLES)
-        .groupBy(*_ALIAS_KEY)
+        .groupBy(*_ALIAS_KEY, F.col("full.word").alias("word"))
+        .agg(F.count("*").alias("evidence"))
+    )
+
+
+def _unambiguous(sightings: DataFrame) -> DataFrame:
+    """The variants that were only ever seen to stand for one word."""
+    return (
+        sightings.groupBy(*_ALIAS_KEY)
         .agg(
-            F.min("full.word").alias("word"),
-            F.count_distinct("full.word").alias("readings"),
-            F.count("*").alias("evidence"),
+            F.expr("if(min(word) = max(word), min(word), NULL) AS word"),
+            F.sum("evidence").alias("evidence"),
+            F.min("step").alias("step"),
         )
+        .dropna(subset="word")
     )
 
 

@@ -40,6 +40,8 @@ KEY_PARTS = {
     "distinctive_title_consonants": (
         f"if({_DISTINCTIVE}, regexp_replace(array_join(_title_words, ''), '[AEIOU]', ''), '')"
     ),
+    "title_start": "left(get(_title_words, 0), 4)",
+    "title_end": "right(try_element_at(_title_words, -1), 4)",
     "title_first_word": "get(_title_words, 0)",
     "title_last_word": "try_element_at(_title_words, -1)",
     "title_longest_word": "reduce(_title_words, '', (a, b) -> if(len(b) > len(a), b, a))",
@@ -49,13 +51,14 @@ KEY_PARTS = {
 }
 
 EQUAL_TITLES: BlockingRule = ("title",)
+# Every rule has a part of the title. By writers alone, it would pair up all works of a writer.
 RULES: tuple[BlockingRule, ...] = (
     EQUAL_TITLES,
     ("distinctive_title_words",),
     ("distinctive_title_consonants",),
     ("title_longest_word",),
-    ("writer_words",),
-    ("writer_longest_word",),
+    ("title_start", "writer_longest_word"),
+    ("title_end", "writer_longest_word"),
     ("title_words", "writer_last_word"),
     ("title_first_word", "writer_words"),
     ("title_last_word", "writer_words"),
@@ -64,7 +67,8 @@ RULES: tuple[BlockingRule, ...] = (
     ("title_longest_word", "writer_last_word"),
 )
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
 _REPORT_SCHEMA = pa.schema(
     {
         "step": pa.int32(),
@@ -165,8 +169,8 @@ def _with_keys(
     """Add the array `keys` with one hashed key per rule; null where a row lacks a part of it."""
     texts = {
         "_title": F.col(title),
-        "_title_words": F.regexp_extract_all(remove_bracketed_notes(F.col(title)), F.lit(_WORD), 0),
-        "_writer_words": F.regexp_extract_all(writer, F.lit(_WORD), 0),
+        "_title_words": F.regexp_extract_all(remove_bracketed_notes(F.col(title)), F.lit(WORD), 0),
+        "_writer_words": F.regexp_extract_all(writer, F.lit(WORD), 0),
     }
 
     def key(rule: BlockingRule) -> str:

@@ -6,10 +6,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunetie.functions.text import remove_bracketed_notes
 from tunetie.learning import verdicts
+from tunetie.learning.blocking import WORD
 from tunetie.learning.logistic import LogisticModel
 from tunetie.learning.verdicts import HOLDOUT_FROM
 from tunetie.operators.frames import with_costly_columns
@@ -78,6 +80,33 @@ def predict(model: LogisticModel, pairs: DataFrame) -> DataFrame:
     return weighed.selectExpr("*", "probability >= 0.5 AS predicted")
 
 
+def with_alike_titles(pairs: DataFrame, most_edits: float = 0.2) -> DataFrame:
+    """The pairs whose `title` and `asset_title` could name the same song.
+
+    People mostly review such pairs, so the pair model knows nothing of others and would accept any
+    two songs of one writer. Titles are compared by their words, without bracketed notes: in order,
+    in sorted order, and with a remark after the asset's title, which cleaning leaves behind a
+    double space, cut off. `most_edits` is the share of their letters that may differ.
+    """
+
+    def words(title: Column) -> Column:
+        return F.regexp_extract_all(remove_bracketed_notes(title), F.lit(WORD), 0)
+
+    def alike(left: str, right: str) -> str:
+        a, b = (f"array_join({side}, '')" for side in (left, right))
+        allowed = f"{most_edits} * greatest(len({a}), len({b}))"
+        return f"size({left}) > 0 AND levenshtein({a}, {b}) <= {allowed}"
+
+    titles = {
+        "_song": words(F.col("title")),
+        "_asset": words(F.col("asset_title")),
+        "_main": words(F.substring_index("asset_title", "  ", 1)),
+    }
+    forms = [("_song", "_asset"), ("sort_array(_song)", "sort_array(_asset)"), ("_song", "_main")]
+    is_alike = " OR ".join(["title = asset_title", *(alike(*form) for form in forms)])
+    return with_costly_columns(pairs, titles).where(is_alike).drop(*titles)
+
+
 def quality(predictions: DataFrame) -> DataFrame:
     """One row with the precision and recall of `predicted` against the decided `is_match`."""
     return predictions.dropna(subset="is_match").selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunetie.learning import aliases, blocking, classifier, mixture, threshold
+from tunetie.learning import aliases, audit, blocking, classifier, mixture, threshold
 from tunetie.queries.equal_titles import scored_candidates
 from tunetie.queries.inputs import exact_lists
 from tunetie.sources.stages import save_stage, scratch_folder, stage_all
@@ -16,6 +16,11 @@ def learn_score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold.threshold_errors(read_table(spark, data_dir, "pair_reviews"))
 
 
+def audit_flows_against_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both flows' precision and recall by the verdicts, and the steps that lose true matches."""
+    return audit.audit_flows(read_table(spark, data_dir, "pair_reviews"))
+
+
 def learned_match_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -54,11 +59,11 @@ def learn_blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linking by what the verdicts teach: learned rules propose pairs, the match model decides."""
+    """Linking as the verdicts teach: learned rules find alike titles, the match model decides."""
     reviews = read_table(spark, data_dir, "pair_reviews")
     songs, assets = stage_all(*exact_lists(spark, data_dir))
     rules = blocking.learn_rules(songs, assets, reviews).chosen or [blocking.EQUAL_TITLES]
-    pairs = blocking.proposed_pairs(songs, assets, rules)
+    pairs = classifier.with_alike_titles(blocking.proposed_pairs(songs, assets, rules))
     judged = classifier.predict(classifier.train_pair_model(reviews), pairs)
     return judged.where("predicted").select(
         "song_id", "asset_id", "title", "asset_title", "composer", "writers", "score", "probability"

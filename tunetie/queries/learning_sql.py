@@ -58,3 +58,49 @@ UNSUPERVISED_MATCH_MODEL = f"""
     SELECT tested.* EXCLUDE (tests), {_POSTERIOR} AS probability
     FROM tested JOIN fit ON updates = 20
 """
+
+
+def _stages(flow: str, texts: str, titles_agree: str, writers_agree: str) -> str:
+    return f"""
+        SELECT '{flow}' AS flow, is_match,
+               CASE WHEN song IS NULL OR asset IS NULL THEN 'no_title'
+                    WHEN NOT {titles_agree} THEN 'titles_differ'
+                    WHEN composer IS NULL OR writers IS NULL THEN 'no_writer'
+                    WHEN NOT {writers_agree} THEN 'writers_differ' ELSE 'accepted' END AS stage
+        FROM (SELECT is_match, {texts} FROM verdicts)
+            cleaned(is_match, song, asset, composer, writers)
+    """
+
+
+_EXACT_STAGES = _stages(
+    "exact",
+    f"{terms.exact_title('song_title')}, {terms.exact_title('asset_title')},"
+    f" {terms.exact_composer('composer')}, {terms.exact_writers('writers')}",
+    "song = asset",
+    f"{terms.token_set_score('composer', 'writers')} >= 85",
+)
+_FUZZY_STAGES = _stages(
+    "fuzzy",
+    f"{terms.fuzzy_title('song_title')}, {terms.fuzzy_title('asset_title')},"
+    f" {terms.fuzzy_writers('composer')}, {terms.fuzzy_writers('writers')}",
+    f"{terms.edit_distance('song', 'asset')} <= 2",
+    f"{terms.edit_distance('composer', 'writers')} <= 15",
+)
+
+AUDIT_FLOWS_AGAINST_REVIEWS = f"""
+    WITH verdicts AS MATERIALIZED (
+        SELECT * FROM pair_reviews WHERE is_match IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY song_id, asset_id ORDER BY reviewed_at DESC, review_id DESC
+        ) = 1
+    )
+    SELECT flow, stage,
+           count(*) FILTER (is_match) AS true_pairs, count(*) FILTER (NOT is_match) AS false_pairs,
+           true_pairs / nullif((SELECT count(*) FROM verdicts WHERE is_match), 0) AS true_share,
+           true_pairs / nullif(true_pairs + false_pairs, 0) AS true_rate
+    FROM unnest(['exact', 'fuzzy']) flows(flow)
+    CROSS JOIN unnest(['no_title', 'titles_differ', 'no_writer', 'writers_differ', 'accepted'])
+        stages(stage)
+    LEFT JOIN ({_EXACT_STAGES} UNION ALL {_FUZZY_STAGES}) USING (flow, stage)
+    GROUP BY flow, stage
+"""
