@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.odd_rows import ASSETS, CHANGES, ODD_ROWS, REVIEWS, SONGS
 from tests.support import add_rows, assert_equals_sql, bag, frame
 from tunetie.jobs import stores
+from tunetie.jobs.catalog_changes import ClaimStore
 from tunetie.plans import equal_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG
 from tunetie.queries import merges_sql
 from tunetie.queries.equal_titles_sql import CONFIDENT_MATCHES
+from tunetie.sources import merge_table
+from tunetie.sources.tables import read_table
 
 
 @pytest.fixture
@@ -87,3 +92,66 @@ def test_a_backlog_is_cut_in_order_of_arrival(spark):
     arrivals = [time for batch in batches for time in sorted(row.arrived_at for row in batch)]
     assert len(batches) == 3
     assert arrivals == sorted(row.arrived_at for row in changes.collect())
+
+
+def test_a_batch_of_one_asset_reads_a_small_share_of_the_stored_files(
+    spark, small_tables, songs, folder, monkeypatch
+):
+    monkeypatch.setattr(merge_table, "BUCKET_BYTES", 2000)
+    store = stores.MatchStore(songs, folder)
+    store.load(read_table(spark, small_tables, "asset_export"))
+    stored, read, scan = set(store.assets.read().inputFiles()), set(), merge_table.MergeTable._scan
+
+    def recording_scan(table, folders):
+        read.update((rows := scan(table, folders)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(merge_table.MergeTable, "_scan", recording_scan)
+    store.apply(frame(spark, [change for change in CHANGES if change[1] == "B7"], "asset_changes"))
+    assert len(stored) >= 16 and len(read & stored) == 1
+    assert ("B7", 900010, 100) in bag(store.read())
+
+
+@pytest.mark.parametrize("batches", [[slice(None)], [slice(4, None), slice(4), slice(2, 6)]])
+def test_claims_follow_withdrawn_and_retitled_songs_in_any_order(spark, folder, batches):
+    catalog = [
+        (1, "One", "Ada"),
+        (2, "one", "ADA"),
+        (3, "Two", "Ada"),
+        (4, None, "Uma"),
+        (5, "Five", "Ada"),
+        (6, "Six", "Ada"),
+    ]
+    titles = {"ONE": "ADA", "TWO": "ADA", "FOUR": "UMA", "FIVE": "ADA", "SIX": "ADA", "PAST": "ADA"}
+    assets = frame(
+        spark,
+        [(t.lower(), t, w) for t, w in titles.items()],
+        "asset_id string, title string, writers string",
+    )
+    edits = [
+        (1, True, None),
+        (3, False, "Past"),
+        (5, True, None),
+        (9, False, "One"),
+        (3, False, None),
+        (4, False, "four"),
+        (5, False, "Five"),
+    ]
+    changes = [
+        (*edit, datetime(2025, 1, 1, tzinfo=UTC), number) for number, edit in enumerate(edits)
+    ]
+    schema = "song_id long, withdrawn boolean, title string, changed_at timestamp, change_id long"
+
+    ClaimStore(spark, folder).load(frame(spark, catalog, "song_catalog"), assets)
+    for batch in batches:
+        ClaimStore(spark, folder).apply(frame(spark, changes[batch], schema))
+    assert bag(row[:4] for row in ClaimStore(spark, folder).differences().collect()) == bag(
+        [
+            ("reassigned", 1, 2, "one"),
+            ("retracted", 3, None, "two"),
+            ("added", None, 4, "four"),
+            ("kept", 5, 5, "five"),
+            ("kept", 6, 6, "six"),
+        ]
+    )
+    assert ClaimStore(spark, folder).read().count() == 4
