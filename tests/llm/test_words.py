@@ -43,17 +43,19 @@ def test_blocks_cover_all_texts_and_cut_none(small_blocks):
     assert len(blocks) > 1 and pa.concat_arrays(blocks) == texts
 
 
-def test_parcels_of_any_size_come_back_as_they_were():
+def test_parcels_of_any_size_and_range_come_back_as_they_were():
     rng = np.random.default_rng(1)
-    parts = [rng.integers(0, 2**64, (size, 3), np.uint64) for size in (0, 1, 31, 32, 5000)]
-    records, sizes = unpack(pa.array([pack(part) for part in parts]), 3)
-    assert np.array_equal(records, np.concatenate(parts))
-    assert sizes.tolist() == [len(part) for part in parts]
+    shapes = [(0, 8), (1, 64), (31, 4), (32, 1), (5000, 20), (7, 9), (40, 64)]
+    parts = [rng.integers(0, 2**bits, (3, size), np.uint64) for size, bits in shapes]
+    for chosen in (parts, parts[2:5], parts[:1]):
+        columns, bounds = unpack(pa.concat_arrays([pack(part) for part in chosen]), 3)
+        assert np.array_equal(columns, np.concatenate(chosen, axis=1))
+        assert np.diff(bounds).tolist() == [part.shape[1] for part in chosen]
 
 
 def test_shards_are_even_ranges_of_hashes():
     keys = np.sort(np.random.default_rng(2).integers(0, 2**64, 70_000, np.uint64))
-    parcels = deal(keys[:, None], shards=7)
-    records, sizes = unpack(parcels["parcel"], 1)
+    parcels = deal([keys], shards=7)
+    [dealt], bounds = unpack(parcels["parcel"], 1)
     assert parcels["shard"].to_pylist() == list(range(7))
-    assert np.array_equal(records[:, 0], keys) and sizes.max() < 10_500
+    assert np.array_equal(dealt, keys) and np.diff(bounds).max() < 10_500

@@ -19,21 +19,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tunetie.llm.shards import PARCELS, deal, pack, shard_count, unpack
-from tunetie.llm.words import bounds_of, combine, owners, run_starts, split_words, text_blocks
+from tunetie.llm.shards import PARCELS, Columns, deal, pack, shard_count, unpack
+from tunetie.llm.words import bounds_of, combine, run_starts, split_words, text_blocks
 
 # What is known of an n-gram. `count` is its occurrences at the highest order, and its number of
 # distinct left neighbours below. As a context, it has the `total` count of its continuations, and
 # the numbers of them that have a count of 1, of 2, and of 3 or more.
-COUNTS = ("order", "occurrences", "count", "total", "once", "twice", "more")
+COUNTS = ("occurrences", "count", "total", "once", "twice", "more")
 SHARDS = "shard int, parcel binary, census array<array<bigint>>"
 SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double"
 
-_ORDER, _OCCURRENCES, _COUNT, _TOTAL, _ONCE = range(5)
 _SECTIONS = 8
 _SECTION_SHIFT = np.uint64(61)
 # No word holds a space, so no word has these hashes.
@@ -41,7 +41,7 @@ _START, _END = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b" start", b" en
 # For an order with too few n-grams to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-type Store = Callable[[int, np.ndarray], None]
+type Store = Callable[[int, Columns], None]
 
 
 class Totals(NamedTuple):
@@ -102,7 +102,7 @@ def count_in_passes(
         )
         first, beyond = (int(n) * shards // _SECTIONS for n in (sections[0], sections[-1] + 1))
         every_shard = texts.sparkSession.range(first, beyond, numPartitions=1).select(
-            F.col("id").cast("int"), F.lit(0), F.lit(pack(np.empty((0, 1))))
+            F.col("id").cast("int"), F.lit(0), F.lit(pack([np.empty(0)])[0].as_py())
         )
         by_shard = parts.union(every_shard).groupBy("shard")
         frames.append(
@@ -117,54 +117,48 @@ def totals_of(counted: DataFrame, order: int) -> Totals:
     return Totals(list(counted.agg(*sums).first()))
 
 
-def open_shard(parcels: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of a shard's one parcel, and a row of `COUNTS` for each."""
-    records, _ = unpack(parcels, 1 + len(COUNTS))
-    return records[:, 0].copy(), records[:, 1:]
-
-
-def distinct_ngrams(
-    hashes: np.ndarray, counts: np.ndarray, order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes that scoring these texts looks up, and for `score_texts` their `places`."""
+def ngram_keys(hashes: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    """What scoring these texts looks up. Per order: each token's n-gram, then the start context."""
     tokens, firsts = _tokens(hashes, counts)
-    rows = [np.append(keys, _start_key(n)) for n, keys, _ in _ngrams(tokens, firsts, order)]
-    distinct, places = np.unique(np.concatenate(rows), return_inverse=True)
-    return distinct, places.reshape(order, -1)
+    keys = np.empty((order, len(tokens) + 1), np.uint64)
+    for n, ngrams, _ in _ngrams(tokens, firsts, order):
+        keys[n - 1, :-1], keys[n - 1, -1] = ngrams, _start_key(n)
+    return keys
 
 
 def score_texts(
-    found: np.ndarray, places: np.ndarray, counts: np.ndarray, totals: Totals
+    found: Columns, places: np.ndarray, counts: np.ndarray, totals: Totals
 ) -> dict[str, np.ndarray]:
-    """The `SCORES` of texts with `counts` words, given the `COUNTS` `found` for their n-grams.
+    """The `SCORES` of texts with `counts` words.
 
-    `score` is the log10 probability of a text. All unknown words count as one extra word of the
-    vocabulary. `unigram_score` is a baseline from token frequencies alone, with a half added to
-    each.
+    `places` says where each of their `ngram_keys` is in the `COUNTS` that were `found`. `score` is
+    the log10 probability of a text. All unknown words count as one extra word of the vocabulary.
+    `unigram_score` is a baseline from token frequencies alone, with a half added to each.
     """
-    firsts, text_of = bounds_of(counts + 1)[:-1], owners(counts + 1)
-    probability = np.full(len(text_of), 1 / (totals.vocabulary + 1))
+    occurrences, own_count, context_total, *continuations = found
+    firsts = bounds_of(counts + 1)[:-1]
+    probability = np.full(places.shape[1] - 1, 1 / (totals.vocabulary + 1))
     for order in range(1, totals.order + 1):
         discounts = totals.discounts(order)
         if order == 1:
             _, total, once, twice, *more = totals.census[0]
-            freed = np.dot([once, twice, sum(more)], discounts[1:])
+            having = [once, twice, sum(more)]
         else:
             shorter = places[order - 2]
             context = _previous(shorter[:-1], firsts, shorter[-1])
-            total = found[:, _TOTAL].astype(float)[context]
-            freed = sum(found[:, _ONCE + k] * discounts[1 + k] for k in range(3))[context]
-        count = found[:, _COUNT].astype(np.int64)[places[order - 1, :-1]]
+            total, having = context_total[context], [column[context] for column in continuations]
+        freed = sum(number * discount for number, discount in zip(having, discounts[1:]))
+        count = own_count[places[order - 1, :-1]]
         mass = count - discounts[np.minimum(count, 3)] + freed * probability
         np.divide(mass, total, out=probability, where=total > 0)
 
-    occurrences = found[places[0, :-1], _OCCURRENCES]
-    baseline = (occurrences + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1))
+    seen = occurrences[places[0, :-1]]
+    baseline = (seen + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1))
     return {
         "n_tokens": counts + 1,
-        "n_known": np.bincount(text_of[occurrences > 0], minlength=len(counts)),
-        "unigram_score": np.bincount(text_of, np.log10(baseline)),
-        "score": np.bincount(text_of, np.log10(probability)),
+        "n_known": np.add.reduceat(seen > 0, firsts, dtype=np.int64),
+        "unigram_score": np.add.reduceat(np.log10(baseline), firsts),
+        "score": np.add.reduceat(np.log10(probability), firsts),
     }
 
 
@@ -214,59 +208,63 @@ def _sightings(
             left = _previous(left, firsts, _START) if n < order else np.zeros_like(left)
             section = keys >> _SECTION_SHIFT
             chosen = np.flatnonzero((section >= int(sections[0])) & (section <= int(sections[-1])))
-            once = np.ones(len(chosen), np.uint64)
-            seen = np.column_stack([keys[chosen], contexts[chosen], left[chosen], once])
+            seen = [keys[chosen], contexts[chosen], left[chosen], np.ones(len(chosen), np.uint8)]
             yield deal(_merge_sightings(seen), shards, n)
 
 
-def _merge_sightings(seen: np.ndarray) -> np.ndarray:
+def _merge_sightings(seen: Columns) -> Columns:
     """One record for each n-gram and left neighbour, sorted by the n-gram's hash."""
-    pairs = combine(seen[:, 0], seen[:, 2])
+    keys, contexts, left, occurrences = seen
+    pairs = combine(keys, left) if left.any() else keys
     by_pair = np.argsort(pairs)
     starts = run_starts(pairs[by_pair])
-    occurrences = np.add.reduceat(seen[by_pair, 3], starts)
-    by_key = np.argsort(seen[by_pair[starts], 0])
-    merged = seen.take(by_pair[starts[by_key]], axis=0)
-    merged[:, 3] = occurrences[by_key]
-    return merged
+    examples, occurrences = by_pair[starts], np.add.reduceat(occurrences[by_pair], starts)
+    if pairs is not keys:
+        by_key = np.argsort(keys[examples])
+        examples, occurrences = examples[by_key], occurrences[by_key]
+    return [keys[examples], contexts[examples], left[examples], occurrences]
 
 
 def _count_ngrams(parcels: pa.Table, highest_order: int, shards: int) -> pa.Table:
-    """Finish the counts of one shard's n-grams of one order, and report them to their contexts."""
+    """Finish the counts of one shard's n-grams of one order, and report them to their contexts.
+
+    The n-grams' parcel keeps their order as its tag, and those for contexts have the tag 0.
+    """
     order = parcels["tag"][0].as_py()
-    seen = _merge_sightings(unpack(parcels["parcel"], 4)[0])
-    starts = run_starts(seen[:, 0])
-    occurrences = np.add.reduceat(seen[:, 3], starts)
-    count = occurrences if order == highest_order else np.diff(starts, append=len(seen))
-    dealt = [_records(seen[starts, 0], order=order, occurrences=occurrences, count=count)]
+    keys, contexts, _, occurrences = _merge_sightings(unpack(parcels["parcel"], 4)[0])
+    starts = run_starts(keys)
+    occurrences = np.add.reduceat(occurrences, starts)
+    count = occurrences if order == highest_order else np.diff(starts, append=len(keys))
+    dealt = [deal([keys[starts], occurrences, count], shards, order)]
     if order > 1:
-        contexts, context_of = np.unique(seen[starts, 1], return_inverse=True)
-        shares = {"total": count, "once": count == 1, "twice": count == 2, "more": count > 2}
-        sums = {name: np.bincount(context_of, share) for name, share in shares.items()}
-        dealt.append(_records(contexts, **sums))
-    return pa.Table.from_batches([deal(records, shards) for records in dealt])
-
-
-def _records(keys: np.ndarray, **counts: np.ndarray | int) -> np.ndarray:
-    records = np.zeros((len(keys), 1 + len(COUNTS)), np.uint64, order="F")
-    records[:, 0] = keys
-    for name, values in counts.items():
-        records[:, 1 + COUNTS.index(name)] = values
-    return records
+        contexts, context_of = np.unique(contexts[starts], return_inverse=True)
+        shares = (count, count == 1, count == 2, count > 2)
+        dealt.append(deal([contexts, *(np.bincount(context_of, s) for s in shares)], shards))
+    return pa.Table.from_batches(dealt)
 
 
 def _merge_shard(parcels: pa.Table, order: int, store: Store | None) -> pa.Table:
-    parts, _ = unpack(parcels["parcel"], 1 + len(COUNTS))
-    keys, key_of = np.unique(parts[:, 0], return_inverse=True)
-    sums = {name: np.bincount(key_of, parts[:, 1 + place]) for place, name in enumerate(COUNTS)}
-    census = []
-    for n in range(1, order + 1):
-        of_order = sums["order"] == n
-        count = sums["count"][of_order].astype(np.int64)
-        having = np.bincount(np.minimum(count, 5), minlength=6)[1:]
-        census.append([int(sums["occurrences"][of_order].sum()), count.sum(), *having])
-    shard, records = parcels["shard"][:1], _records(keys, **sums)
+    def unpacked(tag: int, width: int) -> Columns:
+        return unpack(parcels["parcel"].filter(pc.equal(parcels["tag"], tag)), width)[0]
+
+    by_order = [unpacked(n, 3) for n in range(1, order + 1)]
+    ngrams, *own = map(np.concatenate, zip(*by_order))
+    contexts, *as_context = unpacked(0, 5)
+    keys, places = np.unique(
+        np.concatenate([ngrams, contexts], dtype=np.uint64), return_inverse=True
+    )
+    records = [keys]
+    for rows, columns in zip(np.split(places, [len(ngrams)]), (own, as_context)):
+        records += [np.bincount(rows, column, len(keys)).astype(np.uint64) for column in columns]
+
+    shard = parcels["shard"][:1]
     if store:
         store(shard[0].as_py(), records)
-    parcel = pa.array([None if store else pack(records)], pa.binary())
+    parcel = pa.nulls(1, pa.binary()) if store else pack(records)
+    census = [_census(occurrences, count) for _, occurrences, count in by_order]
     return pa.table({"shard": shard, "parcel": parcel, "census": [census]})
+
+
+def _census(occurrences: np.ndarray, count: np.ndarray) -> list[int]:
+    having = np.bincount(np.minimum(count, 5).astype(np.uint8), minlength=6)[1:]
+    return [int(occurrences.sum()), int(count.sum()), *having.tolist()]

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
@@ -27,14 +28,14 @@ from tunetie.llm.kneser_ney import (
     SCORES,
     Totals,
     count_in_passes,
-    distinct_ngrams,
     model_shard_count,
+    ngram_keys,
     score_texts,
     totals_of,
     with_perplexity,
 )
-from tunetie.llm.shards import pass_count, shard_slices
-from tunetie.llm.words import combine, find_sorted, split_words, text_blocks
+from tunetie.llm.shards import Columns, pass_count, shard_bounds
+from tunetie.llm.words import bounds_of, combine, find_sorted, split_words, text_blocks
 from tunetie.operators.frames import union_all
 from tunetie.sources.journal import read_note, write_note
 from tunetie.sources.stages import exists, qualified, stage
@@ -99,15 +100,16 @@ class MappedModel:
         return with_perplexity(rows.mapInArrow(score, f"doc_id bigint, {SCORES}"))
 
 
-def _store_shard(shard: int, records: np.ndarray, arrays: str) -> None:
-    counts = records[:, 1:]
-    fingerprints, codes = np.unique(reduce(combine, counts.T), return_inverse=True)
+def _store_shard(shard: int, records: Columns, arrays: str) -> None:
+    hashes, *counts = records
+    fingerprints, codes = np.unique(reduce(combine, counts), return_inverse=True)
     examples = np.empty(len(fingerprints), np.int64)
     examples[codes] = np.arange(len(codes))
     narrow_codes = codes.astype(np.min_scalar_type(len(fingerprints)))
-    for name, values in zip(_ARRAYS, (records[:, 0], narrow_codes, counts[examples])):
+    distinct_counts = np.column_stack([column[examples] for column in counts])
+    for name, values in zip(_ARRAYS, (hashes, narrow_codes, distinct_counts)):
         with publish(f"{arrays}/{shard}.{name}.npy") as stream:
-            np.save(stream, np.ascontiguousarray(values))
+            np.save(stream, values)
 
 
 def _score(
@@ -116,18 +118,27 @@ def _score(
     folder = folder if posixpath.isabs(folder) else SparkFiles.get(folder)
     for block in text_blocks(batches):
         words = split_words(block["text"])
-        keys, places = distinct_ngrams(words.hashes(), words.counts, totals.order)
-        scores = score_texts(_look_up(keys, folder, shards), places, words.counts, totals)
+        keys = ngram_keys(words.hashes(), words.counts, totals.order)
+        keys, places = np.unique(keys, return_inverse=True)
+        found, rows = _look_up(keys, folder, shards)
+        scores = score_texts(found, rows[places], words.counts, totals)
         yield pa.record_batch({"doc_id": block["doc_id"]} | scores)
 
 
-def _look_up(keys: np.ndarray, folder: str, shards: int) -> np.ndarray:
-    """The counts of sorted `keys`, by binary search in the mapped arrays; zeros where unknown."""
-    answers = np.zeros((len(keys), len(COUNTS)), np.uint64)
-    for shard, rows in shard_slices(keys, shards):
+def _look_up(keys: np.ndarray, folder: str, shards: int) -> tuple[Columns, np.ndarray]:
+    """Search the mapped arrays for sorted `keys`: the counts met, and each key's row of them.
+
+    Unknown keys get the first row, which is all zeros.
+    """
+    met, rows, filled = [np.zeros((1, len(COUNTS)), np.uint64)], np.zeros(len(keys), np.int32), 1
+    numbers, bounds = shard_bounds(keys, shards)
+    for shard, (start, end) in zip(numbers, pairwise(bounds)):
         hashes, codes, counts = (
             np.asarray(np.load(f"{folder}/{shard}.{name}.npy", mmap_mode="r")) for name in _ARRAYS
         )
-        found, places = find_sorted(hashes, keys[rows])
-        answers[rows][found] = counts.take(codes[places], axis=0)
-    return answers
+        known, places = find_sorted(hashes, keys[start:end])
+        is_met = np.bincount(codes[places], minlength=len(counts)) > 0
+        rows[start:end][known] = filled + bounds_of(is_met)[codes[places]]
+        met.append(counts[is_met])
+        filled += len(met[-1])
+    return np.concatenate(met).T.copy(), rows

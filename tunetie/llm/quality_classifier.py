@@ -26,9 +26,8 @@ from tunetie.llm.kneser_ney import (
     SCORES,
     Totals,
     count_in_passes,
-    distinct_ngrams,
     model_shard_count,
-    open_shard,
+    ngram_keys,
     score_texts,
     totals_of,
     with_perplexity,
@@ -36,6 +35,7 @@ from tunetie.llm.kneser_ney import (
 from tunetie.llm.shards import (
     PARCELS,
     Block,
+    Columns,
     pass_count,
     reply,
     requests,
@@ -44,7 +44,7 @@ from tunetie.llm.shards import (
     unpack,
     with_replies,
 )
-from tunetie.llm.words import find_sorted
+from tunetie.llm.words import find_sorted, run_starts
 from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
 from tunetie.sources.stages import stage
@@ -180,19 +180,21 @@ def _verdict_key() -> Column:
     return F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
 
 
-def _ask(block: Block, order: int) -> np.ndarray:
-    return distinct_ngrams(block.hashes, block.counts, order)[0][:, None]
+def _ask(block: Block, order: int) -> Columns:
+    keys = ngram_keys(block.hashes, block.counts, order).ravel()
+    keys.sort()
+    return [keys[run_starts(keys)]]
 
 
 def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-    keys, sizes = unpack(asked["parcel"], 1)
-    hashes, counts = open_shard(shard["parcel"])
-    found, places = find_sorted(hashes, keys[:, 0])
-    answers = np.zeros((len(keys), len(COUNTS)), np.uint64)
-    answers[found] = counts[places]
-    return reply(asked, answers, sizes)
+    [keys], bounds = unpack(asked["parcel"], 1)
+    (hashes, *counts), _ = unpack(shard["parcel"], 1 + len(COUNTS))
+    known, places = find_sorted(hashes, keys)
+    rows = np.full(len(keys), len(hashes))
+    rows[known] = places
+    return reply(asked, [np.pad(column, (0, 1))[rows] for column in counts], bounds)
 
 
-def _score_block(block: Block, answers: np.ndarray, totals: Totals) -> dict[str, np.ndarray]:
-    _, places = distinct_ngrams(block.hashes, block.counts, totals.order)
+def _score_block(block: Block, answers: Columns, totals: Totals) -> dict[str, np.ndarray]:
+    _, places = np.unique(ngram_keys(block.hashes, block.counts, totals.order), return_inverse=True)
     return score_texts(answers, places, block.counts, totals)

@@ -5,12 +5,12 @@ size of the text. So a task sorts the records of a block of texts by hash and em
 *parcel* per *shard*, a range of hashes. Spark groups the parcels by shard. A block names each
 n-gram once, so even one that is in every document adds only a record per block to its shard.
 
-Records are the rows of an unsigned 64-bit matrix whose first column is the hash.
+Records are held as a list of columns of whole numbers that are not negative; the first is the hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -37,7 +37,9 @@ MOST_PASSES = 8
 
 _SHARDS_PER_CORE = 4
 _LEAST_RECORDS_TO_COMPRESS = 32
-_PLAIN, _COMPRESSED = b"p", b"z"
+_SIZE_BYTES = 4
+
+type Columns = Sequence[np.ndarray]
 
 
 class Block(NamedTuple):
@@ -60,41 +62,58 @@ def pass_count(docs: DataFrame) -> int:
     return max(1, min(MOST_PASSES, ceil((source_bytes(docs) or 0) / PASS_BYTES)))
 
 
-def shard_slices(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that has some of the sorted `keys`, with their range."""
+def shard_bounds(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that have some of the sorted `keys`, and the bounds of their ranges."""
     numbers = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
     starts = run_starts(numbers)
-    ranges = (slice(start, end) for start, end in pairwise([*starts.tolist(), len(keys)]))
-    return zip(numbers[starts].tolist(), ranges)
+    return numbers[starts].astype(np.int32), np.append(starts, len(keys))
 
 
-def deal(records: np.ndarray, shards: int, tag: int = 0) -> pa.RecordBatch:
+def deal(columns: Columns, shards: int, tag: int = 0) -> pa.RecordBatch:
     """Records that are sorted by hash, as `PARCELS` rows."""
-    parts = list(shard_slices(records[:, 0], shards))
-    return pa.record_batch(
-        {
-            "shard": pa.array([shard for shard, _ in parts], pa.int32()),
-            "tag": pa.array([tag] * len(parts), pa.int64()),
-            "parcel": pa.array([pack(records[rows]) for _, rows in parts], pa.binary()),
-        }
-    )
-
+    numbers, bounds = shard_bounds(columns[0], shards)
+    tags = np.full(len(numbers), tag, np.int64)
+    return pa.record_batch({"shard": numbers, "tag": tags, "parcel": pack(columns, bounds)})
 
-def pack(records: np.ndarray) -> bytes:
-    """One parcel. Laying it out by column, and the first column by byte, lets it compress."""
-    records = records.astype(np.uint64, copy=False)
-    if len(records) < _LEAST_RECORDS_TO_COMPRESS:
-        return _PLAIN + records.tobytes()
-    columns = records.T.copy()
-    columns[0] = columns[0].view(np.uint8).reshape(-1, 8).T.ravel().view(np.uint64)
-    return _COMPRESSED + zstandard.compress(columns, level=1)
 
+def pack(columns: Columns, bounds: np.ndarray | None = None) -> pa.Array:
+    """A parcel for each range of records between `bounds`, or one for all records.
 
-def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The records, `width` values each, of all `parcels` in turn, and how many each one held."""
-    contents = [_content(parcel, width) for parcel in parcels.to_numpy(zero_copy_only=False)]
-    sizes = np.array([len(content) // (8 * width) for content in contents], np.int64)
-    return np.frombuffer(b"".join(contents), np.uint64).reshape(-1, width), sizes
+    It starts with its number of records. A few records follow as plain 64-bit rows, which costs
+    next to nothing per parcel. More are compressed, each column in the fewest bytes that hold its
+    values.
+    """
+    bounds = np.array([0, len(columns[0])]) if bounds is None else bounds
+    columns = [_narrowed(column) for column in columns]
+    if (np.diff(bounds) < _LEAST_RECORDS_TO_COMPRESS).any():
+        rows = np.column_stack(columns).astype(np.uint64, copy=False)
+    parcels = []
+    for start, end in pairwise(bounds.tolist()):
+        if end - start < _LEAST_RECORDS_TO_COMPRESS:
+            content = rows[start:end].tobytes()
+        else:
+            content = _compress([column[start:end] for column in columns])
+        parcels.append((end - start).to_bytes(_SIZE_BYTES) + content)
+    return pa.array(parcels, pa.binary())
+
+
+def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[Columns, np.ndarray]:
+    """The `width` columns of all `parcels` in turn, and the bounds of each parcel's records."""
+    parcels = parcels.to_numpy(zero_copy_only=False)
+    sizes = np.array([int.from_bytes(parcel[:_SIZE_BYTES]) for parcel in parcels], np.int64)
+    bounds, is_plain = bounds_of(sizes), sizes < _LEAST_RECORDS_TO_COMPRESS
+    rows = np.frombuffer(b"".join(parcel[_SIZE_BYTES:] for parcel in parcels[is_plain]), np.uint64)
+    pieces = [(np.repeat(is_plain, sizes), [*map(_narrowed, rows.reshape(-1, width).T)])]
+    for n in np.flatnonzero(~is_plain):
+        content = memoryview(parcels[n])[_SIZE_BYTES:]
+        pieces.append((slice(*bounds[n : n + 2]), _expand(content, width, sizes[n])))
+
+    columns = []
+    for place in range(width):
+        columns.append(np.empty(bounds[-1], max(piece[place].dtype for _, piece in pieces)))
+        for records, piece in pieces:
+            columns[place][records] = piece[place]
+    return columns, bounds
 
 
 def stage_blocks(docs: DataFrame, *identity: str | Column) -> DataFrame:
@@ -111,7 +130,7 @@ def stage_blocks(docs: DataFrame, *identity: str | Column) -> DataFrame:
     )
 
 
-def requests(blocks: DataFrame, ask: Callable[[Block], np.ndarray], shards: int) -> DataFrame:
+def requests(blocks: DataFrame, ask: Callable[[Block], Columns], shards: int) -> DataFrame:
     """The sorted records that `ask` makes of each block, as parcels tagged with their block."""
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,22 +141,21 @@ def requests(blocks: DataFrame, ask: Callable[[Block], np.ndarray], shards: int)
     return blocks.mapInArrow(ask_all, PARCELS)
 
 
-def reply(asked: pa.Table, answers: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    """The parcels `asked`, which held `sizes` records, with an answer in place of each record."""
-    parcels = [pack(answers[start:end]) for start, end in pairwise(bounds_of(sizes).tolist())]
-    return asked.select(["shard", "tag"]).append_column("parcel", pa.array(parcels, pa.binary()))
+def reply(asked: pa.Table, answers: Columns, bounds: np.ndarray) -> pa.Table:
+    """The parcels `asked`, whose records had these `bounds`, with an answer in place of each."""
+    return asked.select(["shard", "tag"]).append_column("parcel", pack(answers, bounds))
 
 
 def with_replies(
     blocks: DataFrame,
     replies: DataFrame,
     width: int,
-    finish: Callable[[Block, np.ndarray], dict[str, pa.Array | np.ndarray]],
+    finish: Callable[[Block, Columns], dict[str, pa.Array | np.ndarray]],
     columns: str,
 ) -> DataFrame:
     """A row per document: its identity, and the `columns` that `finish` computes for its block.
 
-    `finish` gets the block and the answers, `width` values each, in the order they were asked for.
+    `finish` gets the block and the `width` columns of answers, in the order they were asked for.
     """
 
     def finish_block(stored: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -151,13 +169,31 @@ def with_replies(
     return paired.applyInArrow(finish_block, StructType(fields))
 
 
-def _content(parcel: bytes, width: int) -> bytes:
-    if parcel.startswith(_PLAIN):
-        return parcel[1:]
-    columns = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint64).reshape(width, -1)
-    records = columns.T.copy()
-    records[:, 0] = columns[0].view(np.uint8).reshape(8, -1).T.ravel().view(np.uint64)
-    return records.tobytes()
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(column, np.min_scalar_type(int(column.max(initial=0))))
+
+
+def _planes(place: int, item_bytes: int) -> int:
+    """Sorted hashes and small numbers compress best byte by byte, and repeated hashes whole."""
+    return item_bytes if place == 0 or item_bytes < 8 else 1
+
+
+def _compress(columns: Columns) -> bytes:
+    laid_out = (
+        column.view(np.uint8).reshape(-1, _planes(place, column.itemsize)).T.ravel()
+        for place, column in enumerate(columns)
+    )
+    item_bytes = bytes(column.itemsize for column in columns)
+    return item_bytes + zstandard.compress(b"".join(laid_out), level=1)
+
+
+def _expand(content: memoryview, width: int, size: int) -> Columns:
+    rest, columns = np.frombuffer(zstandard.decompress(content[width:]), np.uint8), []
+    for place, item_bytes in enumerate(content[:width]):
+        laid_out, rest = np.split(rest, [size * item_bytes])
+        by_value = np.column_stack(laid_out.reshape(_planes(place, item_bytes), -1))
+        columns.append(by_value.ravel().view(f"u{item_bytes}"))
+    return columns
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +202,14 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = {"vocabulary": words.vocabulary_hashes(), "ids": words.ids, "counts": words.counts}
         yield pa.record_batch(
             {"rows": pa.ListArray.from_arrays([0, len(block)], block["row"])}
-            | {name: [pack(values[:, None])] for name, values in arrays.items()}
+            | {name: pack([values]) for name, values in arrays.items()}
         )
 
 
 def _open_block(stored: pa.Table | pa.RecordBatch) -> Block:
     vocabulary, ids, counts = (
-        unpack(stored[n], 1)[0][:, 0] for n in ("vocabulary", "ids", "counts")
+        unpack(stored[n], 1)[0][0] for n in ("vocabulary", "ids", "counts")
+    )
+    return Block(
+        stored["rows"][0].values, vocabulary.astype(np.uint64)[ids], counts.astype(np.int64)
     )
-    return Block(stored["rows"][0].values, vocabulary[ids.view(np.int64)], counts.view(np.int64))

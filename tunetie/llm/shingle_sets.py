@@ -20,6 +20,7 @@ from tunetie.llm.documents import document_key, frugal_stages, on_all_cores
 from tunetie.llm.shards import (
     PARCELS,
     Block,
+    Columns,
     reply,
     requests,
     shard_count,
@@ -64,22 +65,22 @@ def _postings(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return shingles, *np.divmod(pairs[run_starts(pairs)], len(shingles))
 
 
-def _count_in_block(block: Block, width: int) -> np.ndarray:
+def _count_in_block(block: Block, width: int) -> Columns:
     shingles, _, numbers = _postings(block, width)
-    return np.column_stack([shingles, np.bincount(numbers).astype(np.uint64)])
+    return [shingles, np.bincount(numbers)]
 
 
 def _frequency_classes(asked: pa.Table) -> pa.Table:
     """Two classes per doubling of the number of documents; class 0 means a single document."""
-    counted, sizes = unpack(asked["parcel"], 2)
-    _, numbers = np.unique(counted[:, 0], return_inverse=True)
-    classes = np.ceil(2 * np.log2(np.bincount(numbers, counted[:, 1]))).astype(np.uint8)
-    return reply(asked, classes[numbers, None], sizes)
+    (shingles, documents), bounds = unpack(asked["parcel"], 2)
+    _, numbers = np.unique(shingles, return_inverse=True)
+    classes = np.ceil(2 * np.log2(np.bincount(numbers, documents))).astype(np.uint8)
+    return reply(asked, [classes[numbers]], bounds)
 
 
-def _describe_sets(block: Block, classes: np.ndarray, width: int, percent: int) -> dict:
-    shingles, text_of, numbers = _postings(block, width)
-    texts, is_shared = len(block.counts), (classes[:, 0] > 0)[numbers]
+def _describe_sets(block: Block, answers: Columns, width: int, percent: int) -> dict:
+    [classes], (shingles, text_of, numbers) = answers, _postings(block, width)
+    texts, is_shared = len(block.counts), classes[numbers] > 0
     sizes, shared = (np.bincount(of, minlength=texts) for of in (text_of, text_of[is_shared]))
     may_link = (sizes > 0) & (100 * shared >= percent * sizes)
 
@@ -89,8 +90,8 @@ def _describe_sets(block: Block, classes: np.ndarray, width: int, percent: int)
 
     listed = is_shared & may_link[text_of]
     text_of, numbers = text_of[listed], numbers[listed]
-    ranks = classes[numbers, 0] << (64 - _CLASS_BITS) | shingles[numbers] >> _CLASS_BITS
-    ranks = ranks.view(np.int64)
+    ranks = (shingles[numbers] >> _CLASS_BITS).view(np.int64)
+    ranks |= classes[numbers].astype(np.int64) << (64 - _CLASS_BITS)
     signatures = np.zeros((texts, SIGNATURE_WORDS), np.int64)
     np.bitwise_xor.at(signatures, (text_of, ranks // 64 % SIGNATURE_WORDS), 1 << ranks % 64)
     return {
