@@ -17,7 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.llm.documents import frugal_stages, on_all_cores, unused_name
@@ -50,7 +50,7 @@ from tunetie.operators.joins import skew_join
 from tunetie.sources.stages import stage
 
 # Perplexities are compared on a logarithmic scale with this many steps per factor of ten, so that
-# a language's exact quantile comes from a small histogram.
+# each task reports only a small histogram per language, and quantiles over all rows stay cheap.
 _STEPS_PER_DECADE = 1000
 
 
@@ -154,24 +154,21 @@ class QualityClassifier:
             )
             unseen = trusted.join(F.broadcast(chosen), "doc_id", "anti")
             examples = scores.where("n_tokens > 1").join(unseen, "doc_id", "semi")
-            histogram = stage(examples.groupBy("language", "step").count())
-            pooled = self._limits(histogram.withColumn("language", F.lit("all"))).first()
-            limits = self._limits(histogram).where(F.col("examples") >= self.least_per_language)
+            limits = stage(self._limits(examples))
+            pooled = limits.where("language IS NULL").first()
+            limits = limits.where(F.col("examples") >= self.least_per_language)
             limit = F.coalesce("limit", F.lit(pooled and pooled["limit"])).alias("max_perplexity")
-            limited = skew_join(scores, stage(limits), ["language"], "left")
+            limited = skew_join(scores, limits, ["language"], "left")
             verdicts = limited.select("key", "doc_id", "key.lang", "n_tokens", "perplexity", limit)
             kept = F.expr("n_tokens > 1 AND nvl(perplexity <= max_perplexity, true)")
             return scope.keep(verdicts.withColumn("kept", kept))
 
-    def _limits(self, histogram: DataFrame) -> DataFrame:
-        """Each language's number of `examples` and its `limit`."""
-        language = Window.partitionBy("language")
-        return (
-            histogram.withColumn("examples", F.sum("count").over(language))
-            .withColumn("so_far", F.sum("count").over(language.orderBy("step")))
-            .where(F.col("so_far") >= self.quantile * F.col("examples"))
-            .groupBy("language", "examples")
-            .agg((self.slack * F.pow(F.lit(10), F.min("step") / _STEPS_PER_DECADE)).alias("limit"))
+    def _limits(self, examples: DataFrame) -> DataFrame:
+        """The number of `examples` and the `limit` of each language, and under null of all."""
+        step = f"percentile_disc({self.quantile}) WITHIN GROUP (ORDER BY step)"
+        return examples.rollup("language").agg(
+            F.count("*").alias("examples"),
+            F.expr(f"{self.slack} * pow(10, {step} / {_STEPS_PER_DECADE})").alias("limit"),
         )
 
 
