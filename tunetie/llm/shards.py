@@ -199,7 +199,11 @@ def _expand(content: memoryview, width: int, size: int) -> Columns:
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = split_words(block["text"])
-        arrays = {"vocabulary": words.vocabulary_hashes(), "ids": words.ids, "counts": words.counts}
+        # Frequent words get small ids and equally frequent ones are sorted, so both compress.
+        vocabulary = words.vocabulary_hashes()
+        by_frequency = np.lexsort((vocabulary, -np.bincount(words.ids)))
+        ids = np.argsort(by_frequency)[words.ids]
+        arrays = {"vocabulary": vocabulary[by_frequency], "ids": ids, "counts": words.counts}
         yield pa.record_batch(
             {"rows": pa.ListArray.from_arrays([0, len(block)], block["row"])}
             | {name: pack([values]) for name, values in arrays.items()}
