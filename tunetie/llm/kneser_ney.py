@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -24,18 +25,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tunetie.llm.shards import PARCELS, Columns, deal, pack, shard_count, unpack
-from tunetie.llm.words import bounds_of, combine, run_starts, split_words, text_blocks
+from tunetie.llm.documents import frugal_stages, on_all_cores
+from tunetie.llm.shards import (
+    PARCELS,
+    Columns,
+    deal,
+    open_blocks,
+    pack,
+    pass_count,
+    shard_count,
+    stage_blocks,
+    unpack,
+)
+from tunetie.llm.words import bounds_of, combine, run_starts
+from tunetie.operators.frames import union_all
 
 # What is known of an n-gram. `count` is its occurrences at the highest order, and its number of
 # distinct left neighbours below. As a context, it has the `total` count of its continuations, and
 # the numbers of them that have a count of 1, of 2, and of 3 or more.
 COUNTS = ("occurrences", "count", "total", "once", "twice", "more")
-SHARDS = "shard int, parcel binary, census array<array<bigint>>"
 SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double"
 
-_SECTIONS = 8
-_SECTION_SHIFT = np.uint64(61)
+_SHARDS = "shard int, parcel binary, census array<array<bigint>>"
+_SECTIONS = 16
+_SECTION_SHIFT = np.uint64(60)
+_MOST_PASSES = 10
+# Each pass is this much of the one before, as it shares the disk with more of the finished model.
+_PASS_DECAY = 0.85
 # No word holds a space, so no word has these hashes.
 _START, _END = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
 # For an order with too few n-grams to estimate discounts from.
@@ -78,51 +94,43 @@ class Totals(NamedTuple):
         return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-def model_shard_count(texts: DataFrame) -> int:
-    """How many shards the model of `texts` needs; every section gets equally many."""
-    return _SECTIONS * ceil(shard_count(texts) / _SECTIONS)
+class Counted(NamedTuple):
+    """A model's staged `table`, with a `parcel` for each of its `shards`, and its `totals`."""
 
+    table: DataFrame
+    shards: int
+    totals: Totals
 
-def count_in_passes(
-    texts: DataFrame, order: int, shards: int, passes: int, store: Store | None = None
-) -> list[DataFrame]:
-    """The model of the `text` column as `SHARDS` rows, one per shard, in a frame for each pass.
+
+def count_model(
+    texts: DataFrame, order: int, passes: int | None = None, store: Store | None = None
+) -> Counted:
+    """Count every n-gram of the `text` column. More `passes` need less room for shuffle files.
 
     With `store`, each shard's number and records go there, and its `parcel` stays null.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1: {order}")
-    frames = []
-    for sections in np.array_split(np.arange(_SECTIONS), min(passes, _SECTIONS)):
-        sightings = texts.select("text").mapInArrow(
-            partial(_sightings, order=order, shards=shards, sections=sections), PARCELS
-        )
-        parts = sightings.groupBy("shard", "tag").applyInArrow(
-            lambda parcels: _count_ngrams(parcels, order, shards), PARCELS
-        )
-        first, beyond = (int(n) * shards // _SECTIONS for n in (sections[0], sections[-1] + 1))
-        every_shard = texts.sparkSession.range(first, beyond, numPartitions=1).select(
-            F.col("id").cast("int"), F.lit(0), F.lit(pack([np.empty(0)])[0].as_py())
-        )
-        by_shard = parts.union(every_shard).groupBy("shard")
-        frames.append(
-            by_shard.applyInArrow(lambda parcels: _merge_shard(parcels, order, store), SHARDS)
+    shards = _SECTIONS * ceil(shard_count(texts) / _SECTIONS)
+    done = np.cumsum(_PASS_DECAY ** np.arange(passes or pass_count(texts, _MOST_PASSES)))
+    cuts = sorted({0, *(round(_SECTIONS * share / done[-1]) for share in done)})
+    with frugal_stages(texts.sparkSession) as scope:
+        blocks = stage_blocks(on_all_cores(texts.select("text")))
+        table = union_all(
+            scope.keep(_count_sections(blocks, range(*sections), order, shards, store))
+            for sections in pairwise(cuts)
         )
-    return frames
-
-
-def totals_of(counted: DataFrame, order: int) -> Totals:
-    """Add up the `census` of all shards."""
     sums = (F.array(*(F.sum(F.col("census")[n][k]) for k in range(7))) for n in range(order))
-    return Totals(list(counted.agg(*sums).first()))
+    return Counted(table.drop("census"), shards, Totals(list(table.agg(*sums).first())))
 
 
 def ngram_keys(hashes: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
     """What scoring these texts looks up. Per order: each token's n-gram, then the start context."""
     tokens, firsts = _tokens(hashes, counts)
     keys = np.empty((order, len(tokens) + 1), np.uint64)
-    for n, ngrams, _ in _ngrams(tokens, firsts, order):
-        keys[n - 1, :-1], keys[n - 1, -1] = ngrams, _start_key(n)
+    keys[0, :-1], keys[:, -1] = tokens, [_start_key(n + 1) for n in range(order)]
+    for shorter, longer in pairwise(keys):
+        longer[:-1] = _extended(_previous(shorter[:-1], firsts, shorter[-1]), tokens)
     return keys
 
 
@@ -172,17 +180,10 @@ def _tokens(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.insert(hashes, np.cumsum(counts), _END), bounds_of(counts + 1)[:-1]
 
 
-def _ngrams(
-    tokens: np.ndarray, firsts: np.ndarray, order: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each order, the hashes of the n-gram that ends at each token and of its context."""
-    keys = tokens
-    yield 1, keys, np.zeros_like(keys)
-    for n in range(2, order + 1):
-        contexts = _previous(keys, firsts, _start_key(n - 1))
-        section = contexts >> _SECTION_SHIFT << _SECTION_SHIFT
-        keys = section | combine(contexts, tokens) >> (np.uint64(64) - _SECTION_SHIFT)
-        yield n, keys, contexts
+def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, each in the section of its context."""
+    sections = contexts >> _SECTION_SHIFT << _SECTION_SHIFT
+    return sections | combine(contexts, tokens) >> (np.uint64(64) - _SECTION_SHIFT)
 
 
 def _start_key(order: int) -> np.uint64:
@@ -196,19 +197,51 @@ def _previous(values: np.ndarray, firsts: np.ndarray, at_start: np.integer) -> n
     return shifted
 
 
+def _count_sections(
+    blocks: DataFrame, sections: range, order: int, shards: int, store: Store | None
+) -> DataFrame:
+    """One pass: sum by n-gram, then by context. Every shard of `sections` gets a row, even if empty."""
+    sightings = partial(_sightings, sections=sections, order=order, shards=shards)
+    first, beyond = (section * shards // _SECTIONS for section in (sections.start, sections.stop))
+    every_shard = blocks.sparkSession.range(first, beyond, numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(0), F.lit(pack([np.empty(0)])[0].as_py())
+    )
+    return (
+        blocks.mapInArrow(sightings, PARCELS)
+        .groupBy("shard", "tag")
+        .applyInArrow(lambda parcels: _count_ngrams(parcels, order, shards), PARCELS)
+        .union(every_shard)
+        .groupBy("shard")
+        .applyInArrow(lambda parcels: _merge_shard(parcels, order, store), _SHARDS)
+    )
+
+
 def _sightings(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int, sections: np.ndarray
+    batches: Iterator[pa.RecordBatch], sections: range, order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and order: each n-gram's hash, context, left neighbour and occurrences with it."""
-    for block in text_blocks(batches):
-        words = split_words(block["text"])
-        tokens, firsts = _tokens(words.hashes(), words.counts)
-        left = tokens
-        for n, keys, contexts in _ngrams(tokens, firsts, order):
-            left = _previous(left, firsts, _START) if n < order else np.zeros_like(left)
-            section = keys >> _SECTION_SHIFT
-            chosen = np.flatnonzero((section >= int(sections[0])) & (section <= int(sections[-1])))
-            seen = [keys[chosen], contexts[chosen], left[chosen], np.ones(len(chosen), np.uint8)]
+    """Per block and order: each n-gram's hash, context, left neighbour and occurrences with it.
+
+    The n-grams of `sections` grow, a token at a time, from the words of those sections.
+    """
+
+    def in_sections(keys: np.ndarray) -> np.ndarray:
+        section = keys >> _SECTION_SHIFT
+        return (section >= sections.start) & (section < sections.stop)
+
+    for _, block in open_blocks(batches):
+        tokens, firsts = _tokens(block.hashes, block.counts)
+        ends = np.flatnonzero(in_sections(tokens))
+        keys, left = tokens[ends], _previous(tokens, firsts, _START)[ends]
+        contexts, starts = np.zeros_like(keys), firsts if in_sections(_START) else firsts[:0]
+        for n in range(1, order + 1):
+            if n > 1:
+                goes_on = tokens[ends] != _END
+                ends = np.append(ends[goes_on] + 1, starts)
+                contexts = np.append(keys[goes_on], np.full(len(starts), _start_key(n - 1)))
+                left = np.append(left[goes_on], np.full(len(starts), _START))
+                keys = _extended(contexts, tokens[ends])
+            once = np.ones(len(keys), np.uint8)
+            seen = [keys, contexts, left if n < order else np.zeros_like(once), once]
             yield deal(_merge_sightings(seen), shards, n)
 
 

@@ -21,24 +21,21 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from tunetie.llm.documents import frugal_stages, on_all_cores
+from tunetie.llm.documents import on_all_cores
 from tunetie.llm.files import publish
 from tunetie.llm.kneser_ney import (
     COUNTS,
     SCORES,
     Totals,
-    count_in_passes,
-    model_shard_count,
+    count_model,
     ngram_keys,
     score_texts,
-    totals_of,
     with_perplexity,
 )
-from tunetie.llm.shards import Columns, pass_count, shard_bounds
+from tunetie.llm.shards import Columns, shard_bounds
 from tunetie.llm.words import bounds_of, combine, find_sorted, split_words, text_blocks
-from tunetie.operators.frames import union_all
 from tunetie.sources.journal import read_note, write_note
-from tunetie.sources.stages import exists, qualified, stage
+from tunetie.sources.stages import exists, qualified
 
 ORDER = 3
 
@@ -65,12 +62,9 @@ class MappedModel:
         spark, note = texts.sparkSession, f"{folder}/model.json"
         if exists(spark, note):
             raise FileExistsError(f"{folder} holds a model already")
-        name, shards = f"arrays-{uuid.uuid4().hex}", model_shard_count(texts)
+        name = f"arrays-{uuid.uuid4().hex}"
         store = partial(_store_shard, arrays=f"{qualified(spark, folder)}/{name}")
-        passes = passes or pass_count(texts)
-        with frugal_stages(spark):
-            counted = count_in_passes(on_all_cores(texts), order, shards, passes, store)
-            totals = totals_of(union_all(stage(frame) for frame in counted), order)
+        _, shards, totals = count_model(texts, order, passes, store)
         write_note(spark, note, {"arrays": name, "shards": shards, "census": totals.census})
         return cls.load(spark, folder)
 

@@ -25,11 +25,9 @@ from tunetie.llm.kneser_ney import (
     COUNTS,
     SCORES,
     Totals,
-    count_in_passes,
-    model_shard_count,
+    count_model,
     ngram_keys,
     score_texts,
-    totals_of,
     with_perplexity,
 )
 from tunetie.llm.shards import (
@@ -49,6 +47,7 @@ from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
 from tunetie.sources.stages import stage
 
+_MOST_PASSES = 8
 # Perplexities are compared on a logarithmic scale with this many steps per factor of ten, so that
 # each task reports only a small histogram per language, and quantiles over all rows stay cheap.
 _STEPS_PER_DECADE = 1000
@@ -65,17 +64,13 @@ class ShardedModel:
     @classmethod
     def train(cls, texts: DataFrame, order: int) -> ShardedModel:
         """Count every n-gram of the `text` column."""
-        shards = model_shard_count(texts)
-        with frugal_stages(texts.sparkSession) as scope:
-            counted = count_in_passes(on_all_cores(texts), order, shards, pass_count(texts))
-            table = union_all(scope.keep(frame) for frame in counted)
-        return cls(table.select("shard", "parcel"), shards, totals_of(table, order))
+        return cls(*count_model(texts, order))
 
     def score(
         self, docs: DataFrame, *identity: str | Column, passes: int | None = None
     ) -> DataFrame:
         """The `identity` columns, scores and `perplexity` of every row, a share per pass."""
-        passes = passes or pass_count(docs)
+        passes = passes or pass_count(docs, _MOST_PASSES)
         share = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
         scored = []
         for number in range(passes):

@@ -30,10 +30,9 @@ PARCELS = "shard int, tag bigint, parcel binary"
 
 # Stored input bytes per shard. A shard then holds about a million records.
 SHARD_BYTES = 3 << 20
-# Jobs that would shuffle several times their input do so in up to `MOST_PASSES` passes, each of
-# which frees its files before the next. Input of less than `PASS_BYTES` is not worth a second pass.
-PASS_BYTES = 64 << 20
-MOST_PASSES = 8
+# Jobs that would shuffle several times their input do so in passes, each of which frees its files
+# before the next. Input of less than this is not worth a second pass.
+PASS_BYTES = 32 << 20
 
 _SHARDS_PER_CORE = 4
 _LEAST_RECORDS_TO_COMPRESS = 32
@@ -57,9 +56,9 @@ def shard_count(docs: DataFrame) -> int:
     return max(needed, _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def pass_count(docs: DataFrame) -> int:
+def pass_count(docs: DataFrame, most: int) -> int:
     """In how many passes to shuffle the n-grams of `docs`. Results do not depend on it."""
-    return max(1, min(MOST_PASSES, ceil((source_bytes(docs) or 0) / PASS_BYTES)))
+    return max(1, min(most, ceil((source_bytes(docs) or 0) / PASS_BYTES)))
 
 
 def shard_bounds(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +121,7 @@ def stage_blocks(docs: DataFrame, *identity: str | Column) -> DataFrame:
     The `identity` columns travel along. Because blocks are stored, a task that is run again sees
     the same block under the same number, whatever the order of the input.
     """
-    rows = docs.select(F.struct(*identity).alias("row"), "text")
+    rows = docs.select(F.struct(*identity or [F.lit(0)]).alias("row"), "text")
     row_type = rows.schema["row"].dataType.simpleString()
     schema = f"rows array<{row_type}>, vocabulary binary, ids binary, counts binary"
     return stage(
@@ -130,13 +129,18 @@ def stage_blocks(docs: DataFrame, *identity: str | Column) -> DataFrame:
     )
 
 
+def open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+    """The stored blocks that a task is given, each with its number."""
+    for batch in batches:
+        for place, tag in enumerate(batch["tag"].to_pylist()):
+            yield tag, _open_block(batch[place : place + 1])
+
+
 def requests(blocks: DataFrame, ask: Callable[[Block], Columns], shards: int) -> DataFrame:
     """The sorted records that `ask` makes of each block, as parcels tagged with their block."""
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, tag in enumerate(batch["tag"].to_pylist()):
-                yield deal(ask(_open_block(batch[place : place + 1])), shards, tag)
+        return (deal(ask(block), shards, tag) for tag, block in open_blocks(batches))
 
     return blocks.mapInArrow(ask_all, PARCELS)
 
