@@ -122,3 +122,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tables, tokenizer):
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_an_empty_table(spark, tables, name, apply_stage):
     assert apply_stage(spark, stage(documents(spark, [])), tables).isEmpty(), name
+
+
+def test_a_text_that_is_not_valid_unicode_stops_no_stage(spark, tables):
+    # The byte FF is put in on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, concat('x', string(X'FF'), ' 10.0.0.1') AS text")
+    for _, apply_stage in corpus_pipeline.STAGES[2:]:
+        docs = stage(apply_stage(spark, docs, tables))
+        assert docs.count() == 1

@@ -78,8 +78,8 @@ class ChatTemplate:
             "bigint(conv_id) AS conv_id",
             f"bigint(turn) div {self.section_turns} AS section",
             "turn",
-            "nvl(role, '') AS role",
-            "nvl(text, '') AS text",
+            "make_valid_utf8(nvl(role, '')) AS role",
+            "make_valid_utf8(nvl(text, '')) AS text",
         )
         ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
         return ordered.mapInArrow(

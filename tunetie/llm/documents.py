@@ -67,7 +67,7 @@ def sized_batches(rows: Iterable[dict], schema: pa.Schema, bulky: str) -> Iterat
 def frugal_stages(spark: SparkSession) -> Iterator[StageScope]:
     """`short_lived_stages` in which shuffle files also go as soon as their stage is stored.
 
-    Spark would keep them until the driver next collects garbage. Nothing can need them again, as
+    Spark would keep them until its next garbage collection. Nothing can need them again, as
     stages lie on shared storage.
     """
     before = spark.conf.get(_FREE_SHUFFLE_FILES)

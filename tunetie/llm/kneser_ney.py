@@ -200,7 +200,7 @@ def _previous(values: np.ndarray, firsts: np.ndarray, at_start: np.integer) -> n
 def _count_sections(
     blocks: DataFrame, sections: range, order: int, shards: int, store: Store | None
 ) -> DataFrame:
-    """One pass: sum by n-gram, then by context. Every shard of `sections` gets a row, even if empty."""
+    """One pass: sum by n-gram, then by context. Each shard of `sections` gets a row."""
     sightings = partial(_sightings, sections=sections, order=order, shards=shards)
     first, beyond = (section * shards // _SECTIONS for section in (sections.start, sections.stop))
     every_shard = blocks.sparkSession.range(first, beyond, numPartitions=1).select(

@@ -2,7 +2,7 @@
 
 Each shard is three NumPy files: the sorted n-gram hashes, a narrow code for each, and the distinct
 rows of counts that the codes stand for. The task that finishes a shard writes it, so the model
-never passes through the driver, and scoring needs no shuffle. Workers on one machine share its
+never gathers in one place, and scoring needs no shuffle. Workers on one machine share its
 pages.
 """
 
@@ -90,8 +90,8 @@ class MappedModel:
             docs.sparkSession.sparkContext.addFile(self.arrays, recursive=True)
             folder = posixpath.basename(folder)
         score = partial(_score, folder=folder, shards=self.shards, totals=self.totals)
-        rows = on_all_cores(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-        return with_perplexity(rows.mapInArrow(score, f"doc_id bigint, {SCORES}"))
+        rows = on_all_cores(docs.select("doc_id", "text"))
+        return with_perplexity(rows.mapInArrow(score, f"doc_id {rows.dtypes[0][1]}, {SCORES}"))
 
 
 def _store_shard(shard: int, records: Columns, arrays: str) -> None:

@@ -27,6 +27,7 @@ from tunetie.llm.documents import document_key, on_all_cores
 from tunetie.llm.tokenizer import Tokenizer
 from tunetie.llm.words import text_blocks
 from tunetie.operators.joins import skew_join
+from tunetie.operators.sizing import shuffle_partitions
 from tunetie.sources.stages import stage
 
 _PLACES = "sequence_id bigint, capacity bigint, position bigint, sequence_tokens bigint"
@@ -111,7 +112,8 @@ class SequencePacker:
         )
         schema = f"{pieces.drop('shard').schema.toNullable().toDDL()}, {_PLACES}"
         costs = dict(self.costs)
-        by_shard = pieces.repartitionById(shards, "shard").groupBy("shard")
+        tasks = min(shards, shuffle_partitions(docs.sparkSession))
+        by_shard = pieces.repartitionById(tasks, "shard").groupBy("shard")
         return by_shard.applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
 
     def sequences(self, docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ class SequencePacker:
         They are padded with end-of-text tokens to `capacity`. `piece_lengths` tells a trainer where
         attention must stop, and by their sum where the padding begins.
         """
-        texts = docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
+        text = F.make_valid_utf8("text").alias("text")
+        texts = docs.select(document_key().alias("key"), text).dropDuplicates(["key"])
         key_type = texts.schema["key"].dataType.simpleString()
         schema = f"key {key_type}, token_start bigint, ids array<int>"
         encode = partial(_encode_pieces, tokenizer=self.tokenizer, longest=max(self.costs))

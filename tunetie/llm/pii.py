@@ -213,7 +213,7 @@ class PersonalDataScanner:
             rows = [(s, _masked(text.as_py(), s) if s else None) for text, s in zip(texts, ordered)]
             return pa.array(rows, _FINDINGS)
 
-        return find_personal_data("text")
+        return find_personal_data(F.make_valid_utf8("text"))
 
     def _spans(self, recognizer: Recognizer, text: str) -> Iterator[tuple[str, int, int, float]]:
         for match in regex.finditer(recognizer.pattern, text):

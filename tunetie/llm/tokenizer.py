@@ -59,13 +59,13 @@ class Tokenizer:
         return self._encoding.decode(ids)
 
     def count(self, text: Column | str) -> Column:
-        """The number of tokens of each text in a column."""
+        """The number of tokens of each text in a column; invalid bytes count as U+FFFD."""
 
         @F.arrow_udf("bigint")
         def count_tokens(texts: pa.Array) -> pa.Array:
             return pa.array([len(self.encode(value.as_py())) for value in texts], pa.int64())
 
-        return count_tokens(text)
+        return count_tokens(F.make_valid_utf8(text))
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
