@@ -113,6 +113,12 @@ def test_broken_quoting_stops_a_strict_read(spark, tmp_path, records):
         read_layout(spark, file_with(tmp_path, HEADER + records), ASSET_FILE)
 
 
+def test_a_broken_promise_of_single_lines_is_noticed(spark, tmp_path):
+    path = file_with(tmp_path, HEADER + '1:a:"b\n2:c:d"\n')
+    with pytest.raises(QuotingError):
+        read_layout(spark, path, ASSET_FILE, multiline=False)
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.usefixtures("any_size")
 def test_a_short_record_stops_a_strict_read(spark, tmp_path, multiline):

@@ -132,7 +132,7 @@ def test_the_review_queue_tests_for_missing_writers_below_its_join(spark, small_
     above, below = plan.split("Join Inner")
     join, below = below.split("\n", 1)
     assert "_lacks_writers" in join and "isnull" not in above + join
-    assert below.count("isnull(") == below.count("FileScan") == 2
+    assert below.count("isnull(") == below.count("Relation [") == 2
 
 
 @pytest.mark.parametrize("name", ["clean_assets_fuzzy", "review_queue", "read_asset_files"])

@@ -74,9 +74,9 @@ def read_layout(
     """
     first = spark.read.text(path, lineSep="\n").first()
     _locate(layout, first.value if first else "", path)
-    # The driver gets only names of files, which it has already listed to plan the read.
+    # Only names of files are collected, and Spark holds those already to plan the read.
     kinds = (
-        inspect_files(spark, path, layout.separator)
+        inspect_files(spark, path, layout.separator, multiline)
         .groupBy("first_line", "bad_quotes")
         .agg(F.collect_list("file_id"))
         .collect()

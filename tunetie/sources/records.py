@@ -27,13 +27,16 @@ _IN_FILE = "PARTITION BY file_id ORDER BY block"
 _RECORD = ["file_id", "record"]
 
 
-def inspect_files(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def inspect_files(spark: SparkSession, path: str, separator: str, multiline: bool) -> DataFrame:
     """Each `file_id` at `path`, with its `first_line` and whether it has `bad_quotes` anywhere.
 
-    Only lines with a quote are shuffled, and without their text.
+    Without `multiline`, a quote must be closed in its own line. Only lines with a quote are
+    shuffled, and without their text.
     """
     lines = _lines(spark, path)
     quoted = _with_states(lines.where(F.col("text").contains('"')), separator)
+    if not multiline:
+        quoted = quoted.withColumn("broken_0", F.expr("broken_0 OR ends_0"))
     faults = "bool_or(if(before_0, breaks_1, breaks_0)) OR max_by(after_0, block) AS bad_quotes"
     checked = _blocks(quoted).groupBy("file_id").agg(F.expr(faults))
     return _first_lines(lines).join(checked, "file_id", "left").fillna(False)
