@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,8 +101,12 @@ def test_learned_rules_find_more_matches_than_equal_titles_with_fewer_pairs(spar
 def test_rule_choice_keeps_to_the_budget_and_skips_rules_that_add_nothing():
     coverage = Counter({frozenset("abc"): 50, frozenset("ab"): 9, frozenset("ad"): 5})
     pairs = {"a": 1000, "b": 10, "c": 10, "d": 10}
-    assert blocking.choose_rules(coverage, pairs, budget=100, max_rules=3) == ["b", "d"]
-    assert blocking.choose_rules(Counter(), pairs, budget=100, max_rules=3) == []
+    choose = partial(
+        blocking.choose_rules, pairs=pairs, max_rules=3, shared_with=lambda _: Counter(d=7)
+    )
+    assert choose(coverage, budget=100) == choose(coverage, budget=13) == {"b": 10, "d": 3}
+    assert choose(coverage, budget=12) == {"b": 10}
+    assert choose(Counter(), budget=100) == {}
 
 
 def test_overlapping_rules_propose_a_pair_once(spark, odd_tables):

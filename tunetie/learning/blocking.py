@@ -10,7 +10,7 @@ pairs it would propose over the whole tables. A greedy set cover then picks a fe
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -90,14 +90,16 @@ class LearnedRules:
 
     chosen: Sequence[BlockingRule]
     pairs: Mapping[BlockingRule, int]
+    equal_title_pairs: int
     training: Coverage
     held_out: Coverage
 
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per chosen rule, with what the rules up to it find and cost.
 
-        `total_pairs` adds up the rules' pairs, so it is an upper bound where they overlap. `recall`
-        is over the earlier verdicts, `held_out_recall` over the later ones.
+        `rule_pairs` is an upper bound on the pairs that a rule adds to those of earlier ones, and
+        `total_pairs` sums that. `recall` is over the earlier verdicts, `held_out_recall` over the
+        later ones.
         """
         rows = []
         for step, rule in enumerate(self.chosen, start=1):
@@ -111,7 +113,7 @@ class LearnedRules:
                     "total_pairs": sum(self.pairs[used] for used in rules),
                     "recall": _recall(self.training, rules),
                     "held_out_recall": _recall(self.held_out, rules),
-                    "equal_title_pairs": self.pairs[EQUAL_TITLES],
+                    "equal_title_pairs": self.equal_title_pairs,
                     "equal_title_recall": _recall(self.training, [EQUAL_TITLES]),
                 }
             )
@@ -126,31 +128,47 @@ def learn_rules(
     holdout_from: datetime = HOLDOUT_FROM,
 ) -> LearnedRules:
     """Choose rules that together propose no more pairs than equal titles, or one per input row."""
+    songs, assets = stage_all(songs, assets)
     (pairs, input_rows), (training, held_out) = run_together(
         songs.sparkSession,
         lambda: _pair_counts(songs, assets),
         lambda: _coverage(reviews, holdout_from),
     )
-    chosen = choose_rules(training, pairs, max(pairs[EQUAL_TITLES], input_rows, 1), max_rules)
-    return LearnedRules(chosen, pairs, training, held_out)
+    budget = max(pairs[EQUAL_TITLES], input_rows, 1)
+    new_pairs = choose_rules(
+        training, pairs, budget, max_rules, lambda rule: _pair_counts(songs, assets, rule)[0]
+    )
+    return LearnedRules([*new_pairs], new_pairs, pairs[EQUAL_TITLES], training, held_out)
 
 
 def choose_rules(
-    coverage: Coverage, pairs: Mapping[BlockingRule, int], budget: int, max_rules: int
-) -> list[BlockingRule]:
-    """Repeatedly take the rule that finds most new matches for its share of pairs and of rules."""
-    chosen: list[BlockingRule] = []
+    coverage: Coverage,
+    pairs: Mapping[BlockingRule, int],
+    budget: int,
+    max_rules: int,
+    shared_with: Callable[[BlockingRule], Mapping[BlockingRule, int]],
+) -> dict[BlockingRule, int]:
+    """Repeatedly take the rule that finds most new matches for its share of pairs and of rules.
+
+    Return each with the pairs it was charged: its own, less the most that are `shared_with` any one
+    earlier rule.
+    """
+    chosen: dict[BlockingRule, int] = {}
+    costs = dict(pairs)
     while len(chosen) < max_rules:
-        left = budget - sum(pairs[rule] for rule in chosen)
-        found = _found(coverage, chosen)
+        if chosen:
+            shared = shared_with([*chosen][-1])
+            costs = {rule: min(cost, pairs[rule] - shared[rule]) for rule, cost in costs.items()}
+        left, found = budget - sum(chosen.values()), _found(coverage, [*chosen])
         worth = {
             rule: (_found(coverage, [*chosen, rule]) - found) / (cost / budget + 1 / max_rules)
-            for rule, cost in pairs.items()
+            for rule, cost in costs.items()
             if cost <= left
         }
         if not any(worth.values()):
             break
-        chosen.append(max(worth, key=worth.get))
+        best = max(worth, key=worth.get)
+        chosen[best] = costs[best]
     return chosen
 
 
@@ -193,11 +211,14 @@ def _keyed(rows: DataFrame, title: str, writer: str, rules: Sequence[BlockingRul
     return rows.dropna(subset="key")
 
 
-def _pair_counts(songs: DataFrame, assets: DataFrame) -> tuple[dict[BlockingRule, int], int]:
-    """The pairs that each rule would propose, from key counts alone, and the number of rows."""
+def _pair_counts(
+    songs: DataFrame, assets: DataFrame, among: BlockingRule = ()
+) -> tuple[dict[BlockingRule, int], int]:
+    """From key counts alone, each rule's pairs `among` those of another, and the number of rows."""
+    rules = [rule + among for rule in RULES]
     sizes = key_sizes(
-        _keyed(songs, "title", "composer", RULES).select("rule", "key"),
-        _keyed(assets, "title", "writers", RULES).select("rule", "key"),
+        _keyed(songs, "title", "composer", rules).select("rule", "key"),
+        _keyed(assets, "title", "writers", rules).select("rule", "key"),
     )
     totals = sizes.groupBy("rule").agg(
         F.expr("sum(left_rows * right_rows) AS pairs"),
