@@ -97,8 +97,7 @@ class ClaimStore:
             """CASE WHEN old_song_id IS NULL THEN 'added' WHEN song_id IS NULL THEN 'retracted'
                     WHEN old_song_id <> song_id THEN 'reassigned' ELSE 'kept' END AS status""",
             "old_song_id",
-            "song_id AS new_song_id",
-            *_PAIR,
+            *PAIR_COLUMNS,
         )
 
     def _store_songs(self, spellings: DataFrame, batch: int | None = None) -> DataFrame:
