@@ -62,6 +62,11 @@ def test_training_stays_within_its_bound(spark, monkeypatch):
     assert sizes == [7]
 
 
+def test_a_handful_of_trusted_documents_sets_no_limit(spark):
+    docs = documents(spark, [*((n, "the same words") for n in range(10)), (10, "quite other ones")])
+    assert QualityClassifier().keep(docs, ids(spark, range(10))).count() == 11
+
+
 def test_without_trusted_text_or_documents(spark):
     classifier, nobody = QualityClassifier(), ids(spark, [])
     judged = classifier.judge(documents(spark, [(1, "some words"), (2, None)]), nobody)

@@ -97,7 +97,7 @@ class QualityClassifier:
 
     The model of this `order` learns from the trusted ids with an even hash, at most
     `training_documents` of them. All other trusted documents set the limits: `slack` times their
-    `quantile` of perplexity. A language with fewer than `least_per_language` of them takes the
+    `quantile` of perplexity. A language with fewer than `least_examples` of them gets at least the
     limit of all languages together.
     """
 
@@ -105,14 +105,14 @@ class QualityClassifier:
     training_documents: int = 20_000
     quantile: float = 0.99
     slack: float = 1.5
-    least_per_language: int = 20
+    least_examples: int = 20
 
     def judge(self, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `lang`, `n_tokens`, `perplexity`, `max_perplexity`, `kept`.
 
         A null text is an empty one, and a text without words is never kept. A null language is a
         language of its own, and a null id is not trusted. Repeated rows each get their verdict, a
-        perplexity level with the limit passes, and other columns are ignored. Without trusted
+        perplexity level with the limit passes, and other columns are ignored. With too few trusted
         documents to set a limit, `max_perplexity` is null and every text with words is kept.
         """
         return self._verdicts(docs, trusted_ids).drop("key")
@@ -127,44 +127,40 @@ class QualityClassifier:
 
     def _verdicts(self, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
         docs = docs.select("doc_id", "text", "lang")
+        trusted = trusted_ids.select("doc_id").dropna().distinct()
+        draw = F.xxhash64("doc_id", F.lit("training"))
+        sample = trusted.where(draw % 2 == 0).orderBy(draw).limit(self.training_documents)
         with frugal_stages(docs.sparkSession) as scope:
-            trusted = trusted_ids.select("doc_id").dropna().distinct()
-            draw = F.xxhash64("doc_id", F.lit("training"))
-            chosen = stage(
-                trusted.where(draw % 2 == 0).orderBy(draw).limit(self.training_documents)
-            )
-            texts = stage(
-                docs.join(F.broadcast(chosen), "doc_id", "semi").select("text").distinct()
-            )
+            sample = F.broadcast(stage(sample))
+            texts = stage(docs.join(sample, "doc_id", "semi").select("text").distinct())
             model = ShardedModel.train(texts, self.order)
             scope.release(texts)
 
-            scores = model.score(docs, _verdict_key().alias("key")).selectExpr(
-                "key.doc_id",
-                "struct(key.lang) AS language",
-                "n_tokens",
-                "perplexity",
-                f"ceil(-score / n_tokens * {_STEPS_PER_DECADE}) AS step",
-                "key",
-            )
-            unseen = trusted.join(F.broadcast(chosen), "doc_id", "anti")
-            examples = scores.where("n_tokens > 1").join(unseen, "doc_id", "semi")
-            limits = stage(self._limits(examples))
-            pooled = limits.where("language IS NULL").first()
-            limits = limits.where(F.col("examples") >= self.least_per_language)
-            limit = F.coalesce("limit", F.lit(pooled and pooled["limit"])).alias("max_perplexity")
-            limited = skew_join(scores, limits, ["language"], "left")
-            verdicts = limited.select("key", "doc_id", "key.lang", "n_tokens", "perplexity", limit)
+            scores = model.score(docs, _verdict_key().alias("key"))
+            scores = scores.select("key", "key.doc_id", "key.lang", "n_tokens", "perplexity")
+            limited = self._with_limits(scores, trusted.join(sample, "doc_id", "anti"))
             kept = F.expr("n_tokens > 1 AND nvl(perplexity <= max_perplexity, true)")
-            return scope.keep(verdicts.withColumn("kept", kept))
-
-    def _limits(self, examples: DataFrame) -> DataFrame:
-        """The number of `examples` and the `limit` of each language, and under null of all."""
-        step = f"percentile_disc({self.quantile}) WITHIN GROUP (ORDER BY step)"
-        return examples.rollup("language").agg(
-            F.count("*").alias("examples"),
-            F.expr(f"{self.slack} * pow(10, {step} / {_STEPS_PER_DECADE})").alias("limit"),
+            return scope.keep(limited.withColumn("kept", kept))
+
+    def _with_limits(self, scores: DataFrame, example_ids: DataFrame) -> DataFrame:
+        """Add `max_perplexity`. The rollup has a row per language, and under null one for all."""
+        scores = scores.withColumn("language", F.struct("lang"))
+        step = f"ceil(log10(perplexity) * {_STEPS_PER_DECADE})"
+        quantile = f"percentile_disc({self.quantile}) WITHIN GROUP (ORDER BY {step})"
+        limits = stage(
+            scores.where("n_tokens > 1")
+            .join(example_ids, "doc_id", "semi")
+            .rollup("language")
+            .agg(
+                F.expr(f"count(*) >= {self.least_examples} AS is_reliable"),
+                F.expr(f"{self.slack} * pow(10, {quantile} / {_STEPS_PER_DECADE}) AS limit"),
+            )
         )
+        pooled = limits.where("language IS NULL AND is_reliable").first()
+        otherwise = F.greatest("limit", F.lit(pooled["limit"])) if pooled else None
+        limit = F.when(F.col("is_reliable"), F.col("limit")).otherwise(otherwise)
+        limited = skew_join(scores, limits, ["language"], "left")
+        return limited.select(*scores.columns, limit.alias("max_perplexity")).drop("language")
 
 
 def _verdict_key() -> Column:
