@@ -49,9 +49,8 @@ SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double"
 _SHARDS = "shard int, parcel binary, census array<array<bigint>>"
 _SECTIONS = 16
 _SECTION_SHIFT = np.uint64(60)
-_MOST_PASSES = 10
-# Each pass is this much of the one before, as it shares the disk with more of the finished model.
-_PASS_DECAY = 0.85
+# The last passes share the disk with nearly all of the model, and then take a single section each.
+_MOST_PASSES = 11
 # No word holds a space, so no word has these hashes.
 _START, _END = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
 # For an order with too few n-grams to estimate discounts from.
@@ -112,13 +111,13 @@ def count_model(
     if order < 1:
         raise ValueError(f"order must be at least 1: {order}")
     shards = _SECTIONS * ceil(shard_count(texts) / _SECTIONS)
-    done = np.cumsum(_PASS_DECAY ** np.arange(passes or pass_count(texts, _MOST_PASSES)))
-    cuts = sorted({0, *(round(_SECTIONS * share / done[-1]) for share in done)})
+    passes = min(passes or pass_count(texts, _MOST_PASSES), _SECTIONS)
+    groups = [range(group[0], group[-1] + 1) for group in np.array_split(range(_SECTIONS), passes)]
     with frugal_stages(texts.sparkSession) as scope:
         blocks = stage_blocks(on_all_cores(texts.select("text")))
         table = union_all(
-            scope.keep(_count_sections(blocks, range(*sections), order, shards, store))
-            for sections in pairwise(cuts)
+            scope.keep(_count_sections(blocks, sections, order, shards, store))
+            for sections in groups
         )
     sums = (F.array(*(F.sum(F.col("census")[n][k]) for k in range(7))) for n in range(order))
     return Counted(table.drop("census"), shards, Totals(list(table.agg(*sums).first())))
