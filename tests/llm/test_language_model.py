@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import PlainKneserNey, documents, prose
@@ -50,7 +50,8 @@ def test_mapped_model(spark, tmp_path, small_blocks, order, passes):
 def test_arrays_are_sorted_unpruned_and_can_be_copied_to_executors(spark, tmp_path):
     training = ["a b c", "a b", None]
     model = MappedModel.train(documents(spark, enumerate(training)), str(tmp_path))
-    arrays = [np.load(path) for path in tmp_path.glob("*/*.hashes.npy")]
+    files = [pa.ipc.open_file(path).read_all() for path in tmp_path.glob("*/*.arrow")]
+    arrays = [file["hash"].to_numpy() for file in files]
     assert all((keys[1:] > keys[:-1]).all() for keys in arrays)
     start_contexts = 2
     ngrams = sum(map(len, PlainKneserNey(training, 3).counts.values()))

@@ -37,7 +37,7 @@ from tunetie.llm.shards import (
     stage_blocks,
     unpack,
 )
-from tunetie.llm.words import bounds_of, combine, run_starts
+from tunetie.llm.words import bounds_of, combine, distinct, hash_order, run_starts
 from tunetie.operators.frames import union_all
 
 # What is known of an n-gram. `count` is its occurrences at the highest order, and its number of
@@ -248,11 +248,11 @@ def _merge_sightings(seen: Columns) -> Columns:
     """One record for each n-gram and left neighbour, sorted by the n-gram's hash."""
     keys, contexts, left, occurrences = seen
     pairs = combine(keys, left) if left.any() else keys
-    by_pair = np.argsort(pairs)
+    by_pair = hash_order(pairs)
     starts = run_starts(pairs[by_pair])
     examples, occurrences = by_pair[starts], np.add.reduceat(occurrences[by_pair], starts)
     if pairs is not keys:
-        by_key = np.argsort(keys[examples])
+        by_key = hash_order(keys[examples])
         examples, occurrences = examples[by_key], occurrences[by_key]
     return [keys[examples], contexts[examples], left[examples], occurrences]
 
@@ -269,7 +269,7 @@ def _count_ngrams(parcels: pa.Table, highest_order: int, shards: int) -> pa.Tabl
     count = occurrences if order == highest_order else np.diff(starts, append=len(keys))
     dealt = [deal([keys[starts], occurrences, count], shards, order)]
     if order > 1:
-        contexts, context_of = np.unique(contexts[starts], return_inverse=True)
+        contexts, context_of = distinct(contexts[starts])
         shares = (count, count == 1, count == 2, count > 2)
         dealt.append(deal([contexts, *(np.bincount(context_of, s) for s in shares)], shards))
     return pa.Table.from_batches(dealt)
@@ -282,9 +282,7 @@ def _merge_shard(parcels: pa.Table, order: int, store: Store | None) -> pa.Table
     by_order = [unpacked(n, 3) for n in range(1, order + 1)]
     ngrams, *own = map(np.concatenate, zip(*by_order))
     contexts, *as_context = unpacked(0, 5)
-    keys, places = np.unique(
-        np.concatenate([ngrams, contexts], dtype=np.uint64), return_inverse=True
-    )
+    keys, places = distinct(np.concatenate([ngrams, contexts], dtype=np.uint64))
     records = [keys]
     for rows, columns in zip(np.split(places, [len(ngrams)]), (own, as_context)):
         records += [np.bincount(rows, column, len(keys)).astype(np.uint64) for column in columns]

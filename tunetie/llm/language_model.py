@@ -1,8 +1,8 @@
 """A Kneser-Ney model that is stored as sorted hash arrays and memory-mapped by the workers.
 
-Each shard is three NumPy files: the sorted n-gram hashes, a narrow code for each, and the distinct
-rows of counts that the codes stand for. The task that finishes a shard writes it, so the model
-never gathers in one place, and scoring needs no shuffle. Workers on one machine share its
+Each shard is one Arrow file of two arrays: the sorted n-gram hashes, and for each a narrow code
+into a dictionary of the distinct rows of counts. The task that finishes a shard writes it, so the
+model never gathers in one place, and scoring needs no shuffle. Workers on one machine share its
 pages.
 """
 
@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
@@ -33,13 +33,16 @@ from tunetie.llm.kneser_ney import (
     with_perplexity,
 )
 from tunetie.llm.shards import Columns, shard_bounds
-from tunetie.llm.words import bounds_of, combine, find_sorted, split_words, text_blocks
+from tunetie.llm.words import bounds_of, combine, distinct, find_sorted, split_words, text_blocks
 from tunetie.sources.journal import read_note, write_note
 from tunetie.sources.stages import exists, qualified
 
 ORDER = 3
 
-_ARRAYS = ("hashes", "codes", "counts")
+# Systems limit the mappings of a process, so a task keeps at most this many shards open.
+_MOST_OPEN_SHARDS = 16_384
+
+type Shard = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -96,30 +99,45 @@ class MappedModel:
 
 def _store_shard(shard: int, records: Columns, arrays: str) -> None:
     hashes, *counts = records
-    fingerprints, codes = np.unique(reduce(combine, counts), return_inverse=True)
-    examples = np.empty(len(fingerprints), np.int64)
+    kinds = pa.array(reduce(combine, counts)).dictionary_encode()
+    codes, examples = kinds.indices.to_numpy(), np.empty(len(kinds.dictionary), np.int64)
     examples[codes] = np.arange(len(codes))
-    narrow_codes = codes.astype(np.min_scalar_type(len(fingerprints)))
-    distinct_counts = np.column_stack([column[examples] for column in counts])
-    for name, values in zip(_ARRAYS, (hashes, narrow_codes, distinct_counts)):
-        with publish(f"{arrays}/{shard}.{name}.npy") as stream:
-            np.save(stream, values)
+    rows = np.column_stack([column[examples] for column in counts])
+    coded = pa.DictionaryArray.from_arrays(
+        codes.astype(np.min_scalar_type(len(rows))),
+        pa.FixedSizeListArray.from_arrays(rows.ravel(), len(COUNTS)),
+    )
+    batch = pa.record_batch({"hash": hashes, "counts": coded})
+    with publish(
+        f"{arrays}/{shard}.arrow"
+    ) as stream, pa.ipc.new_file(stream, batch.schema) as file:
+        file.write_batch(batch)
+
+
+def _map_shard(folder: str, shard: int) -> Shard:
+    """A shard's hashes, codes and rows of counts, as views of the file's pages."""
+    with pa.memory_map(f"{folder}/{shard}.arrow") as file:
+        hashes, coded = pa.ipc.open_file(file).get_batch(0).columns
+    rows = coded.dictionary.values.to_numpy().reshape(-1, len(COUNTS))
+    return hashes.to_numpy(), coded.indices.to_numpy(), rows
 
 
 def _score(
     batches: Iterator[pa.RecordBatch], folder: str, shards: int, totals: Totals
 ) -> Iterator[pa.RecordBatch]:
     folder = folder if posixpath.isabs(folder) else SparkFiles.get(folder)
+    mapped = lru_cache(_MOST_OPEN_SHARDS)(partial(_map_shard, folder))
     for block in text_blocks(batches):
         words = split_words(block["text"])
-        keys = ngram_keys(words.hashes(), words.counts, totals.order)
-        keys, places = np.unique(keys, return_inverse=True)
-        found, rows = _look_up(keys, folder, shards)
+        keys, places = distinct(ngram_keys(words.hashes(), words.counts, totals.order))
+        found, rows = _look_up(keys, mapped, shards)
         scores = score_texts(found, rows[places], words.counts, totals)
         yield pa.record_batch({"doc_id": block["doc_id"]} | scores)
 
 
-def _look_up(keys: np.ndarray, folder: str, shards: int) -> tuple[Columns, np.ndarray]:
+def _look_up(
+    keys: np.ndarray, mapped: Callable[[int], Shard], shards: int
+) -> tuple[Columns, np.ndarray]:
     """Search the mapped arrays for sorted `keys`: the counts met, and each key's row of them.
 
     Unknown keys get the first row, which is all zeros.
@@ -127,12 +145,11 @@ def _look_up(keys: np.ndarray, folder: str, shards: int) -> tuple[Columns, np.nd
     met, rows, filled = [np.zeros((1, len(COUNTS)), np.uint64)], np.zeros(len(keys), np.int32), 1
     numbers, bounds = shard_bounds(keys, shards)
     for shard, (start, end) in zip(numbers, pairwise(bounds)):
-        hashes, codes, counts = (
-            np.asarray(np.load(f"{folder}/{shard}.{name}.npy", mmap_mode="r")) for name in _ARRAYS
-        )
+        hashes, codes, counts = mapped(shard)
         known, places = find_sorted(hashes, keys[start:end])
-        is_met = np.bincount(codes[places], minlength=len(counts)) > 0
-        rows[start:end][known] = filled + bounds_of(is_met)[codes[places]]
+        codes = codes[places]
+        is_met = np.bincount(codes, minlength=len(counts)) > 0
+        rows[start:end][known] = filled + bounds_of(is_met)[codes]
         met.append(counts[is_met])
         filled += len(met[-1])
     return np.concatenate(met).T.copy(), rows

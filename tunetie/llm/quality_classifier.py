@@ -42,7 +42,7 @@ from tunetie.llm.shards import (
     unpack,
     with_replies,
 )
-from tunetie.llm.words import find_sorted, run_starts
+from tunetie.llm.words import distinct, find_sorted, run_starts
 from tunetie.operators.frames import union_all
 from tunetie.operators.joins import skew_join
 from tunetie.sources.stages import stage
@@ -184,5 +184,5 @@ def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _score_block(block: Block, answers: Columns, totals: Totals) -> dict[str, np.ndarray]:
-    _, places = np.unique(ngram_keys(block.hashes, block.counts, totals.order), return_inverse=True)
+    _, places = distinct(ngram_keys(block.hashes, block.counts, totals.order))
     return score_texts(answers, places, block.counts, totals)

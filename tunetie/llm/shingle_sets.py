@@ -28,7 +28,7 @@ from tunetie.llm.shards import (
     unpack,
     with_replies,
 )
-from tunetie.llm.words import bounds_of, owners, run_starts, window_hashes, words_left
+from tunetie.llm.words import bounds_of, distinct, owners, run_starts, window_hashes, words_left
 
 # A set's signature has this many 64-bit words. Each listed shingle flips one bit of it, so two
 # signatures differ in no more bits than the lists differ in shingles.
@@ -60,7 +60,7 @@ def _postings(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     text_of = owners(block.counts)
     whole = words_left(block.counts) >= np.minimum(block.counts, width)[text_of]
     hashes = window_hashes(block.hashes, block.counts, width)[whole]
-    shingles, numbers = np.unique(hashes, return_inverse=True)
+    shingles, numbers = distinct(hashes)
     pairs = np.sort(text_of[whole] * len(shingles) + numbers)
     return shingles, *np.divmod(pairs[run_starts(pairs)], len(shingles))
 
@@ -73,7 +73,7 @@ def _count_in_block(block: Block, width: int) -> Columns:
 def _frequency_classes(asked: pa.Table) -> pa.Table:
     """Two classes per doubling of the number of documents; class 0 means a single document."""
     (shingles, documents), bounds = unpack(asked["parcel"], 2)
-    _, numbers = np.unique(shingles, return_inverse=True)
+    _, numbers = distinct(shingles)
     classes = np.ceil(2 * np.log2(np.bincount(numbers, documents))).astype(np.uint8)
     return reply(asked, [classes[numbers]], bounds)
 

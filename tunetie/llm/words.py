@@ -112,6 +112,31 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """`np.argsort` for 64-bit hashes, in less than half the time.
+
+    Each hash's low bits are replaced by its place, so that a plain sort nearly does it. A merge
+    sort, which is linear on such input, then mends the few ties.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of `hashes`, and in its shape the place of each among those."""
+    order = hash_order(hashes.ravel())
+    ordered = hashes.take(order)
+    is_first = np.diff(ordered, prepend=~ordered[:1]) != 0
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], places.reshape(hashes.shape)
+
+
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `keys` are in the sorted array `table`, and at which places those are."""
     places = np.searchsorted(table, keys)
