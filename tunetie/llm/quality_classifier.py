@@ -99,6 +99,9 @@ class QualityClassifier:
     `training_documents` of them. All other trusted documents set the limits: `slack` times their
     `quantile` of perplexity. A language with fewer than `least_examples` of them gets at least the
     limit of all languages together.
+
+    A large corpus is scored in up to eight `passes`, each of which scans it again. Where there is
+    room for shuffle files of five times its size, one pass is faster.
     """
 
     order: int = 3
@@ -106,6 +109,7 @@ class QualityClassifier:
     quantile: float = 0.99
     slack: float = 1.5
     least_examples: int = 20
+    passes: int | None = None
 
     def judge(self, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `lang`, `n_tokens`, `perplexity`, `max_perplexity`, `kept`.
@@ -136,7 +140,7 @@ class QualityClassifier:
             model = ShardedModel.train(texts, self.order)
             scope.release(texts)
 
-            scores = model.score(docs, _verdict_key().alias("key"))
+            scores = model.score(docs, _verdict_key().alias("key"), passes=self.passes)
             scores = scores.select("key", "key.doc_id", "key.lang", "n_tokens", "perplexity")
             limited = self._with_limits(scores, trusted.join(sample, "doc_id", "anti"))
             kept = F.expr("n_tokens > 1 AND nvl(perplexity <= max_perplexity, true)")
