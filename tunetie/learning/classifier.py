@@ -30,7 +30,7 @@ _TITLE_SIMILARITY = (
     " / greatest(length(title), length(asset_title)), 1))"
 )
 # Parts of a numbered series have near titles and the same writers, but are different songs.
-_NUMBERS = r"regexp_replace({}, '[(\\[].*|[^0-9]', '')"
+_NUMBERS = r"regexp_extract_all(regexp_replace({}, '[(\\[].*', ''), '[0-9]|\\b[IVX][IVX]+\\b', 0)"
 _OTHER_NUMBER = (
     f"title <> asset_title AND {_NUMBERS.format('title')} <> {_NUMBERS.format('asset_title')}"
 )
