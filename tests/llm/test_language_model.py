@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import PlainKneserNey, documents, prose
 from tests.support import plan_of
-from tunetie.llm import shards
+from tunetie.llm import kneser_ney, shards
 from tunetie.llm.language_model import MappedModel
 from tunetie.llm.quality_classifier import ShardedModel
 
@@ -47,6 +47,18 @@ def test_mapped_model(spark, tmp_path, small_blocks, order, passes):
     assert "Join" not in plan_of(scored)
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_hot_ngrams_are_counted_apart_with_the_same_result(
+    spark, tmp_path, small_blocks, monkeypatch, order
+):
+    monkeypatch.setattr(kneser_ney, "HOT_OCCURRENCES", 1)
+    training = [*TRAINING, *(f"w1 w2 w{number} w1 w2" for number in range(500))]
+    model = MappedModel.train(documents(spark, enumerate(training)), str(tmp_path), order, passes=2)
+    assert scores_of(
+        model.score(documents(spark, enumerate(SCORED)))
+    ) == plain_scores(training, order)
+
+
 def test_arrays_are_sorted_unpruned_and_can_be_copied_to_executors(spark, tmp_path):
     training = ["a b c", "a b", None]
     model = MappedModel.train(documents(spark, enumerate(training)), str(tmp_path))

@@ -7,12 +7,15 @@ formed from these when a text is scored, so counting needs two aggregations and
 
 The top bits of a hash, its *section*, come from the n-gram's first word. An n-gram and its context
 are thus in the same section, and sections can be counted in separate passes. Within a section,
-shards split by the other bits, so a frequent word or context is spread over many tasks.
+shards split by the other bits, so the continuations of a frequent context are spread over many
+tasks. The many left neighbours of a frequent n-gram would still meet in one, so such *hot* n-grams
+are counted apart, salted by neighbour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -37,8 +40,9 @@ from tunetie.llm.shards import (
     stage_blocks,
     unpack,
 )
-from tunetie.llm.words import bounds_of, combine, distinct, hash_order, run_starts
+from tunetie.llm.words import bounds_of, combine, distinct, find_sorted, hash_order, run_starts
 from tunetie.operators.frames import union_all
+from tunetie.sources.stages import stage
 
 # What is known of an n-gram. `count` is its occurrences at the highest order, and its number of
 # distinct left neighbours below. As a context, it has the `total` count of its continuations, and
@@ -51,6 +55,11 @@ _SECTIONS = 16
 _SECTION_SHIFT = np.uint64(60)
 # The last passes share the disk with nearly all of the model, and then take a single section each.
 _MOST_PASSES = 11
+# An n-gram is hot if it occurs this often, going by one token in `_TOKENS_PER_PROBE`. The hottest
+# are sent to all tasks, at most 32 MB of hashes. They steer the layout, never the result.
+HOT_OCCURRENCES = 200_000
+_TOKENS_PER_PROBE = 997
+_MOST_HOT_NGRAMS = 1 << 22
 # No word holds a space, so no word has these hashes.
 _START, _END = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
 # For an order with too few n-grams to estimate discounts from.
@@ -115,10 +124,9 @@ def count_model(
     groups = [range(group[0], group[-1] + 1) for group in np.array_split(range(_SECTIONS), passes)]
     with frugal_stages(texts.sparkSession) as scope:
         blocks = stage_blocks(on_all_cores(texts.select("text")))
-        table = union_all(
-            scope.keep(_count_sections(blocks, sections, order, shards, store))
-            for sections in groups
-        )
+        counter = _Counter(order, shards, _hot_ngrams(blocks, order), store)
+        hot = counter.count_hot(blocks)
+        table = union_all(scope.keep(counter.count(blocks, sections, hot)) for sections in groups)
     sums = (F.array(*(F.sum(F.col("census")[n][k]) for k in range(7))) for n in range(order))
     return Counted(table.drop("census"), shards, Totals(list(table.agg(*sums).first())))
 
@@ -196,52 +204,125 @@ def _previous(values: np.ndarray, firsts: np.ndarray, at_start: np.integer) -> n
     return shifted
 
 
-def _count_sections(
-    blocks: DataFrame, sections: range, order: int, shards: int, store: Store | None
+def _hot_ngrams(blocks: DataFrame, order: int) -> np.ndarray:
+    """The sorted hashes of the hot n-grams. Only those below the highest order have neighbours."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in open_blocks(batches):
+            keys = ngram_keys(block.hashes, block.counts, order)[:-1, ::_TOKENS_PER_PROBE]
+            yield pa.record_batch({"key": keys.ravel().view(np.int64)})
+
+    probed = blocks.mapInArrow(probe, "key bigint").groupBy("key").count()
+    hot = probed.where(F.col("count") * _TOKENS_PER_PROBE >= HOT_OCCURRENCES)
+    hottest = hot.orderBy(F.desc("count")).limit(_MOST_HOT_NGRAMS).toArrow()
+    return np.sort(hottest["key"].to_numpy().view(np.uint64))
+
+
+@dataclass(frozen=True)
+class _Counter:
+    """The steps of counting. A parcel's tag is the order of its n-grams, or 0 for contexts."""
+
+    order: int
+    shards: int
+    hot: np.ndarray
+    store: Store | None
+
+    def count_hot(self, blocks: DataFrame) -> DataFrame:
+        """The counts of the hot n-grams, and an empty parcel per shard so that none is missing."""
+        parcels = blocks.sparkSession.range(self.shards, numPartitions=1).select(
+            F.col("id").cast("int").alias("shard"), F.lit(0), F.lit(pack([np.empty(0)])[0].as_py())
+        )
+        if not len(self.hot):
+            return parcels
+        salted = blocks.mapInArrow(self._hot_sightings, PARCELS)
+        return parcels.union(stage(_per_tag(_per_tag(salted, self._count_share), self._add_shares)))
+
+    def count(self, blocks: DataFrame, sections: range, hot: DataFrame) -> DataFrame:
+        """One pass: sum the other n-grams of `sections`, and then sum them all by context."""
+        first, beyond = (n * self.shards // _SECTIONS for n in (sections.start, sections.stop))
+        sightings = blocks.mapInArrow(partial(self._cold_sightings, sections=sections), PARCELS)
+        return (
+            _per_tag(sightings, self._count_whole)
+            .union(hot.where(F.col("shard").between(first, beyond - 1)))
+            .groupBy("shard")
+            .applyInArrow(lambda parcels: _merge_shard(parcels, self.order, self.store), _SHARDS)
+        )
+
+    def _cold_sightings(
+        self, batches: Iterator[pa.RecordBatch], sections: range
+    ) -> Iterator[pa.RecordBatch]:
+        for n, seen in self._sightings(batches, sections, self.order, hot=False):
+            yield deal(seen, self.shards, n)
+
+    def _hot_sightings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for n, seen in self._sightings(batches, range(_SECTIONS), self.order - 1, hot=True):
+            keys, contexts, left, occurrences = seen
+            by_pair = hash_order(pairs := combine(keys, left))
+            yield deal([c[by_pair] for c in (pairs, keys, contexts, occurrences)], self.shards, n)
+
+    def _sightings(
+        self, batches: Iterator[pa.RecordBatch], sections: range, up_to: int, hot: bool
+    ) -> Iterator[tuple[int, Columns]]:
+        """Per block and order: each n-gram's hash, context, left neighbour and occurrences with it.
+
+        The n-grams of `sections` grow, a token at a time, from the words of those sections.
+        """
+
+        def in_sections(keys: np.ndarray) -> np.ndarray:
+            section = keys >> _SECTION_SHIFT
+            return (section >= sections.start) & (section < sections.stop)
+
+        for _, block in open_blocks(batches):
+            tokens, firsts = _tokens(block.hashes, block.counts)
+            ends = np.flatnonzero(in_sections(tokens))
+            keys, left = tokens[ends], _previous(tokens, firsts, _START)[ends]
+            contexts, starts = np.zeros_like(keys), firsts if in_sections(_START) else firsts[:0]
+            for n in range(1, up_to + 1):
+                if n > 1:
+                    goes_on = tokens[ends] != _END
+                    ends = np.append(ends[goes_on] + 1, starts)
+                    contexts = np.append(keys[goes_on], np.full(len(starts), _start_key(n - 1)))
+                    left = np.append(left[goes_on], np.full(len(starts), _START))
+                    keys = _extended(contexts, tokens[ends])
+                once = np.ones(len(keys), np.uint8)
+                if n == self.order:
+                    yield n, _merge_sightings([keys, contexts, np.zeros_like(once), once])
+                else:
+                    wanted = np.flatnonzero(find_sorted(self.hot, keys)[0] == hot)
+                    yield n, _merge_sightings([c[wanted] for c in (keys, contexts, left, once)])
+
+    def _count_whole(self, seen: Columns, order: int) -> Iterator[pa.RecordBatch]:
+        keys, contexts, occurrences, neighbours = _count_neighbours(seen)
+        count = occurrences if order == self.order else neighbours
+        return self._report([keys, contexts, occurrences, count], order)
+
+    def _count_share(self, salted: Columns, order: int) -> Iterator[pa.RecordBatch]:
+        pairs, keys, contexts, occurrences = salted
+        yield deal(_count_neighbours([keys, contexts, pairs, occurrences]), self.shards, order)
+
+    def _add_shares(self, shares: Columns, order: int) -> Iterator[pa.RecordBatch]:
+        by_key = hash_order(shares[0])
+        return self._report(_sum_runs([column[by_key] for column in shares]), order)
+
+    def _report(self, ngrams: Columns, order: int) -> Iterator[pa.RecordBatch]:
+        """The finished counts of n-grams, and what they add to their contexts."""
+        keys, contexts, occurrences, count = ngrams
+        yield deal([keys, occurrences, count], self.shards, order)
+        if order > 1:
+            contexts, context_of = distinct(contexts)
+            shares = (count, count == 1, count == 2, count > 2)
+            yield deal([contexts, *(np.bincount(context_of, s) for s in shares)], self.shards)
+
+
+def _per_tag(
+    parcels: DataFrame, step: Callable[[Columns, int], Iterator[pa.RecordBatch]]
 ) -> DataFrame:
-    """One pass: sum by n-gram, then by context. Each shard of `sections` gets a row."""
-    sightings = partial(_sightings, sections=sections, order=order, shards=shards)
-    first, beyond = (section * shards // _SECTIONS for section in (sections.start, sections.stop))
-    every_shard = blocks.sparkSession.range(first, beyond, numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(0), F.lit(pack([np.empty(0)])[0].as_py())
-    )
-    return (
-        blocks.mapInArrow(sightings, PARCELS)
-        .groupBy("shard", "tag")
-        .applyInArrow(lambda parcels: _count_ngrams(parcels, order, shards), PARCELS)
-        .union(every_shard)
-        .groupBy("shard")
-        .applyInArrow(lambda parcels: _merge_shard(parcels, order, store), _SHARDS)
-    )
-
-
-def _sightings(
-    batches: Iterator[pa.RecordBatch], sections: range, order: int, shards: int
-) -> Iterator[pa.RecordBatch]:
-    """Per block and order: each n-gram's hash, context, left neighbour and occurrences with it.
-
-    The n-grams of `sections` grow, a token at a time, from the words of those sections.
-    """
+    """Apply `step` to the four columns of each shard's parcels of each order."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(step(unpack(group["parcel"], 4)[0], group["tag"][0].as_py()))
 
-    def in_sections(keys: np.ndarray) -> np.ndarray:
-        section = keys >> _SECTION_SHIFT
-        return (section >= sections.start) & (section < sections.stop)
-
-    for _, block in open_blocks(batches):
-        tokens, firsts = _tokens(block.hashes, block.counts)
-        ends = np.flatnonzero(in_sections(tokens))
-        keys, left = tokens[ends], _previous(tokens, firsts, _START)[ends]
-        contexts, starts = np.zeros_like(keys), firsts if in_sections(_START) else firsts[:0]
-        for n in range(1, order + 1):
-            if n > 1:
-                goes_on = tokens[ends] != _END
-                ends = np.append(ends[goes_on] + 1, starts)
-                contexts = np.append(keys[goes_on], np.full(len(starts), _start_key(n - 1)))
-                left = np.append(left[goes_on], np.full(len(starts), _START))
-                keys = _extended(contexts, tokens[ends])
-            once = np.ones(len(keys), np.uint8)
-            seen = [keys, contexts, left if n < order else np.zeros_like(once), once]
-            yield deal(_merge_sightings(seen), shards, n)
+    return parcels.groupBy("shard", "tag").applyInArrow(apply, PARCELS)
 
 
 def _merge_sightings(seen: Columns) -> Columns:
@@ -250,29 +331,28 @@ def _merge_sightings(seen: Columns) -> Columns:
     pairs = combine(keys, left) if left.any() else keys
     by_pair = hash_order(pairs)
     starts = run_starts(pairs[by_pair])
-    examples, occurrences = by_pair[starts], np.add.reduceat(occurrences[by_pair], starts)
+    examples, occurrences = by_pair[starts], _run_totals(occurrences[by_pair], starts)
     if pairs is not keys:
         by_key = hash_order(keys[examples])
         examples, occurrences = examples[by_key], occurrences[by_key]
     return [keys[examples], contexts[examples], left[examples], occurrences]
 
 
-def _count_ngrams(parcels: pa.Table, highest_order: int, shards: int) -> pa.Table:
-    """Finish the counts of one shard's n-grams of one order, and report them to their contexts.
+def _count_neighbours(seen: Columns) -> Columns:
+    """Each n-gram's hash, context, occurrences and number of distinct left neighbours."""
+    keys, contexts, _, occurrences = _merge_sightings(seen)
+    return _sum_runs([keys, contexts, occurrences, np.ones(len(keys), np.uint8)])
 
-    The n-grams' parcel keeps their order as its tag, and those for contexts have the tag 0.
-    """
-    order = parcels["tag"][0].as_py()
-    keys, contexts, _, occurrences = _merge_sightings(unpack(parcels["parcel"], 4)[0])
+
+def _sum_runs(ngrams: Columns) -> Columns:
+    keys, contexts, *amounts = ngrams
     starts = run_starts(keys)
-    occurrences = np.add.reduceat(occurrences, starts)
-    count = occurrences if order == highest_order else np.diff(starts, append=len(keys))
-    dealt = [deal([keys[starts], occurrences, count], shards, order)]
-    if order > 1:
-        contexts, context_of = distinct(contexts[starts])
-        shares = (count, count == 1, count == 2, count > 2)
-        dealt.append(deal([contexts, *(np.bincount(context_of, s) for s in shares)], shards))
-    return pa.Table.from_batches(dealt)
+    return [keys[starts], contexts[starts], *(_run_totals(column, starts) for column in amounts)]
+
+
+def _run_totals(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    running = bounds_of(amounts)
+    return np.diff(running[starts], append=running[-1])
 
 
 def _merge_shard(parcels: pa.Table, order: int, store: Store | None) -> pa.Table:

@@ -108,9 +108,8 @@ def _store_shard(shard: int, records: Columns, arrays: str) -> None:
         pa.FixedSizeListArray.from_arrays(rows.ravel(), len(COUNTS)),
     )
     batch = pa.record_batch({"hash": hashes, "counts": coded})
-    with publish(
-        f"{arrays}/{shard}.arrow"
-    ) as stream, pa.ipc.new_file(stream, batch.schema) as file:
+    path = f"{arrays}/{shard}.arrow"
+    with publish(path) as stream, pa.ipc.new_file(stream, batch.schema) as file:
         file.write_batch(batch)
 
 
