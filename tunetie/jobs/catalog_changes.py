@@ -46,7 +46,8 @@ class ClaimStore:
 
     def load(self, catalog: DataFrame, assets: DataFrame) -> None:
         """Store the raw `catalog`, the cleaned `assets` and their matches, unless that is done."""
-        songs = EXACT_CATALOG.apply(catalog).dropna(subset="composer").selectExpr(
+        cleaned = EXACT_CATALOG.apply(catalog).dropna(subset="composer")
+        songs = cleaned.selectExpr(
             "song_id",
             "title",
             "composer",
@@ -79,9 +80,8 @@ class ClaimStore:
             respelled = (
                 known.where("new_version >= version")
                 .withColumn("title", F.explode(F.array("title", "new_title")))
-                .withColumns(
-                    {"is_current": F.expr("title <=> new_title"), "version": F.col("new_version")}
-                )
+                .withColumn("is_current", F.expr("title <=> new_title"))
+                .withColumn("version", F.col("new_version"))
                 .drop("new_title", "new_version")
             )
             self._relink(self._store_songs(respelled).select(*EXACT_CATALOG.key).distinct())

@@ -52,9 +52,8 @@ def assign_one_to_one(
             small, large = _split_by_group_size(links, ends, links_per_task)
             kept.append(_visit(small.repartition(tasks, "component").drop("component"), ends))
             ranged = large.repartitionByRange(tasks, "_rank")
-            kept += _visit_ranges(
-                stage(ranged.withColumn("_range", F.spark_partition_id())), ends, scope
-            )
+            ranged = stage(ranged.withColumn("_range", F.spark_partition_id()))
+            kept += _visit_ranges(ranged, ends, scope)
         return scope.keep(union_all(kept).drop("_rank"))
 
 

@@ -141,7 +141,8 @@ def _tokenise(rows: DataFrame, text: str, side: str) -> DataFrame:
     words, stored = tokens(F.col(text)), _prepared_name(text)
     if stored in rows.columns:
         words = F.array_remove(F.split(F.col(stored)["key"], " "), "")
-    return rows.withColumn(f"_{side}_tokens", words).drop(stored).selectExpr(
+    tokenised = rows.withColumn(f"_{side}_tokens", words).drop(stored)
+    return tokenised.selectExpr(
         "*",
         f"array_join(_{side}_tokens, ' ') AS _{side}_key",
         f"octet_length(_{side}_key) AS _{side}_length",
