@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import documents, plain_groups, prose, shingles_of
-from tests.support import bag
+from tests.support import bag, plan_of, plans_for_large_inputs
 from tunetie.llm.jaccard_join import JaccardJoin
 
 
@@ -87,12 +87,14 @@ def test_a_large_family_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(counted) < 20 * len(texts)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark):
     text = prose(random.Random(14), 200)
     staying = [(2, f"{text} more", "de"), (2, "another text"), (7, None), (8, ""), (None, "alone")]
     going = [(5, text), (None, text), (2, f"{text} more", "en"), (7, None), (9, "ANOTHER text")]
     kept = JaccardJoin().keep_one_per_group(documents(spark, going + staying))
-    assert bag(kept) == bag(documents(spark, staying))
+    with plans_for_large_inputs(spark):
+        assert bag(kept) == bag(documents(spark, staying))
+        assert plan_of(kept.select("*")).count("Exchange") == 2
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -69,8 +69,9 @@ class JaccardJoin:
         key, place = unused_name(docs, "key"), unused_name(docs, "place")
         others = self._with_first_of_group(docs).where("key <> first").select("key").toDF(key)
         rest = F.to_json(F.struct(*(f"`{name}`" for name in docs.columns if name != "text")))
+        # With exactly the stored key's type, the join reuses the window's shuffle of the texts.
         return (
-            docs.withColumn(key, document_key())
+            docs.withColumn(key, document_key().cast(others.schema[key].dataType))
             .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
             .where(F.col(place) == 1)
             .join(others.distinct(), key, "anti")
