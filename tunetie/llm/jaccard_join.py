@@ -104,29 +104,23 @@ class JaccardJoin:
             grouped = skew_join(members, firsts, ["component"])
             return scope.keep(alone.union(grouped.select(*alone.columns)))
 
-    def _index(self, rows: DataFrame, scope: StageScope) -> list[DataFrame]:
+    def _index(self, rows: DataFrame, scope: StageScope) -> tuple[DataFrame, DataFrame]:
         """The postings and the segments of the distinct sets that may link."""
         sets = stage(rows.dropna(subset="set_id").drop("key").dropDuplicates(["set_id"]))
-        index = stage_all(self._postings(sets), self._segments(sets))
-        scope.release(sets)
-        return index
+        prefixes, segments = stage_all(self._prefixes(sets), self._segments(sets))
+        postings = stage(_useful_postings(prefixes, sets))
+        scope.release(sets, prefixes)
+        return postings, segments
 
-    def _postings(self, sets: DataFrame) -> DataFrame:
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
         """Each set in the buckets of its first shingles, with how many are `remaining` there."""
         prefix = f"int(size(ranks) - ({self.percent} * size + 99) div 100 + 1)"
-        postings = sets.selectExpr(
+        return sets.selectExpr(
             "set_id",
             "size",
             f"inline(transform(slice(ranks, 1, {prefix}), (rank, place) -> struct(rank AS rank,"
             " size(ranks) - place AS remaining, nvl(get(ranks, place - 1), -1) AS previous)))",
         )
-        # Sets that all come from the same earlier bucket have met there.
-        is_new = "count(*) > 1 AND (min(previous) < max(previous) OR min(previous) < 0) AS is_new"
-        buckets = stage(postings.groupBy("rank").agg(F.expr(is_new)).where("is_new").select("rank"))
-        summaries = sets.selectExpr(
-            "set_id", "size - size(ranks) AS unshared", "signature", "set_id AS component"
-        )
-        return skew_join(postings, buckets, ["rank"], "semi").join(summaries, "set_id")
 
     def _segments(self, sets: DataFrame) -> DataFrame:
         """Each set's non-empty `segment` in each `fragment`; one rank per set places the cuts."""
@@ -202,6 +196,16 @@ class JaccardJoin:
         )
 
 
+def _useful_postings(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The buckets in which some pair meets for the first time, with the summaries of their sets."""
+    is_new = "count(*) > 1 AND (min(previous) < max(previous) OR min(previous) < 0) AS is_new"
+    buckets = stage(prefixes.groupBy("rank").agg(F.expr(is_new)).where("is_new").select("rank"))
+    summaries = sets.selectExpr(
+        "set_id", "size - size(ranks) AS unshared", "signature", "set_id AS component"
+    )
+    return skew_join(prefixes, buckets, ["rank"], "semi").join(summaries, "set_id")
+
+
 def _unsettled_buckets(postings: DataFrame) -> DataFrame:
     """The buckets that hold several groups: their `members`, `largest` group and `outsiders`."""
     return (
