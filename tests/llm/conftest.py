@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tunetie.llm import words
 from tunetie.llm.tokenizer import Tokenizer
 
 
+class BareWorker(pickle.Unpickler):
+    """Loads a task's code as an executor without this package would."""
+
+    def find_class(self, module: str, name: str):
+        assert not module.startswith("tunetie"), f"executors would have to import {module}.{name}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True, scope="package")
+def tasks_carry_their_code():
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        BareWorker(io.BytesIO(pickled := dumps(serializer, task))).load()
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.load()

@@ -125,7 +125,12 @@ def count_model(
     with frugal_stages(texts.sparkSession) as scope:
         blocks = stage_blocks(on_all_cores(texts.select("text")))
         counter = _Counter(order, shards, _hot_ngrams(blocks, order), store)
-        hot = counter.count_hot(blocks)
+        # An empty parcel for every shard, so that none is missing from the model.
+        hot = texts.sparkSession.range(shards, numPartitions=1).select(
+            F.col("id").cast("int").alias("shard"), F.lit(0), F.lit(pack([np.empty(0)])[0].as_py())
+        )
+        if len(counter.hot):
+            hot = hot.union(stage(counter.count_hot(blocks)))
         table = union_all(scope.keep(counter.count(blocks, sections, hot)) for sections in groups)
     sums = (F.array(*(F.sum(F.col("census")[n][k]) for k in range(7))) for n in range(order))
     return Counted(table.drop("census"), shards, Totals(list(table.agg(*sums).first())))
@@ -228,14 +233,9 @@ class _Counter:
     store: Store | None
 
     def count_hot(self, blocks: DataFrame) -> DataFrame:
-        """The counts of the hot n-grams, and an empty parcel per shard so that none is missing."""
-        parcels = blocks.sparkSession.range(self.shards, numPartitions=1).select(
-            F.col("id").cast("int").alias("shard"), F.lit(0), F.lit(pack([np.empty(0)])[0].as_py())
-        )
-        if not len(self.hot):
-            return parcels
+        """Count the hot n-grams of all sections: first in salted shares, then whole."""
         salted = blocks.mapInArrow(self._hot_sightings, PARCELS)
-        return parcels.union(stage(_per_tag(_per_tag(salted, self._count_share), self._add_shares)))
+        return _per_tag(_per_tag(salted, self._count_share), self._add_shares)
 
     def count(self, blocks: DataFrame, sections: range, hot: DataFrame) -> DataFrame:
         """One pass: sum the other n-grams of `sections`, and then sum them all by context."""
