@@ -17,7 +17,8 @@ class BareWorker(pickle.Unpickler):
 
     def find_class(self, module: str, name: str):
         assert not module.startswith("tunetie"), f"executors would have to import {module}.{name}"
-        return super().find_class(module, name)
+        # Only a running task can open a broadcast.
+        return int if module.endswith(".broadcast") else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True, scope="package")
