@@ -67,6 +67,23 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert [[span.kind for span in spans] for spans in spans_of(spark, cases)] == [*cases.values()]
 
 
+def test_numbers_that_run_on_into_their_neighbours_are_masked(spark):
+    cases = {
+        "pay BE68 5390 0754 7034 BIC ABCDBEBB": "pay [IBAN] BIC ABCDBEBB",
+        "pay BE68 5390 0754 7034 1200 EUR": "pay [IBAN] 1200 EUR",
+        # With this amount the digits also pass for a card, and overlapping spans become one.
+        "pay BE68 5390 0754 7034 2500 EUR": "pay [IBAN] EUR",
+        "AB13 BE68 5390 0754 7034 BE68 5390 0754 7034": "AB13 [IBAN] [IBAN]",
+        "card 4111 1111 1111 1111 12/27": "card [CARD_IN_DIGITS] 12/27",
+        "card 2027 4111-1111-1111-1111": "card 2027 [CARD_IN_DIGITS]",
+        "4111111111111111 378282246310005 amex": "[CARD_IN_DIGITS] [CARD_IN_DIGITS] amex",
+        "card 4111 1111 1111 1111 today": "card [CARD] today",
+    }
+    harmless = ["BE69 5390 0754 7034 BIC", "rows 4111 1111 1111 1111 12", "card 1990 1991 1992"]
+    masked = PersonalDataScanner().mask(documents(spark, enumerate([*cases, *harmless])))
+    assert [row.text for row in sorted(masked.collect())] == [*cases.values(), *harmless]
+
+
 def test_nearby_words_move_the_score(spark):
     texts = ["server 10.0.0.1", "at 10.0.0.1", "version 10.0.0.1", f"server{' ' * 50}10.0.0.1"]
     assert [spans[0].score for spans in spans_of(spark, texts)] == [1.0, 0.8, 0.55, 0.8]

@@ -41,6 +41,10 @@ def passes_mod_97(account: str) -> bool:
     return 15 <= len(compact) <= 34 and int(as_number) % 97 == 1
 
 
+def _is_printed_card(number: str) -> bool:
+    return len(_digits(number)) >= 15 and passes_luhn(number)
+
+
 def _is_ipv4(address: str) -> bool:
     parts = [part.lstrip("0") or "0" for part in address.split(".")]
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
@@ -75,9 +79,10 @@ class Recognizer:
     """One `kind` of personal data.
 
     Matches of `pattern` are taken leftmost first, without overlap; one that `validator` refuses is
-    dropped and not tried again shorter. `hint` is a cheap pattern that every match contains, by
-    which a whole batch is sifted at once. `supporting` and `opposing` list lower-case context
-    words.
+    dropped. If the kind is `grouped` by spaces, a match may have run on into its neighbours, so it
+    is first tried without its last groups, and then from its next group on. `hint` is a cheap
+    pattern that every match contains, by which a whole batch is sifted at once. `supporting` and
+    `opposing` list lower-case context words.
     """
 
     kind: str
@@ -87,9 +92,24 @@ class Recognizer:
     validator: Callable[[str], bool] = bool
     supporting: str = ""
     opposing: str = ""
-
-
+    grouped: bool = False
+
+    def confirmed(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and end of each match that the validator accepts."""
+        done = 0
+        for match in regex.finditer(self.pattern, text, overlapped=self.grouped):
+            found = match[0] if match.start() >= done else ""
+            while found and not self.validator(found):
+                found = found.rpartition(" ")[0] if self.grouped else ""
+            if found:
+                done = match.start() + len(found)
+                yield match.start(), done
+
+
+_CARD_WORDS = "card credit debit payment carte karte tarjeta"
+_OTHER_NUMBER_WORDS = "order isbn imei serial tracking"
 _PHONE_WORDS = "phone tel telephone mobile cell fax call téléphone telefon teléfono"
+_PRINTED_CARD = r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|[0-9]{15,16})"
 
 RECOGNIZERS = (
     Recognizer(
@@ -114,8 +134,8 @@ RECOGNIZERS = (
         hint=r"(?:[0-9][ -]?){12}",
         score=0.8,
         validator=passes_luhn,
-        supporting="card credit debit payment carte karte tarjeta",
-        opposing="order isbn imei serial tracking",
+        supporting=_CARD_WORDS,
+        opposing=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "phone",
@@ -132,6 +152,18 @@ RECOGNIZERS = (
         score=0.8,
         validator=passes_mod_97,
         supporting="iban account bank compte konto cuenta",
+        grouped=True,
+    ),
+    # A card number next to other digits, such as its expiry date, fails the checksum with them.
+    Recognizer(
+        "card_in_digits",
+        rf"(?<![0-9])(?:(?<=[0-9][ -]){_PRINTED_CARD}(?![0-9])|{_PRINTED_CARD}(?=[ -][0-9]))",
+        hint=r"(?:[0-9][ -]?){16}",
+        score=0.4,
+        validator=_is_printed_card,
+        supporting=f"{_CARD_WORDS} visa mastercard amex cvv cvc exp expires",
+        opposing=_OTHER_NUMBER_WORDS,
+        grouped=True,
     ),
     Recognizer(
         "ipv6",
@@ -216,10 +248,8 @@ class PersonalDataScanner:
         return find_personal_data(F.make_valid_utf8("text"))
 
     def _spans(self, recognizer: Recognizer, text: str) -> Iterator[tuple[str, int, int, float]]:
-        for match in regex.finditer(recognizer.pattern, text):
-            if not recognizer.validator(match[0]):
-                continue
-            (start, end), reach = match.span(), self.context_chars
+        reach = self.context_chars
+        for start, end in recognizer.confirmed(text):
             around = f"{text[max(0, start - reach) : start]} {text[end : end + reach]}"
             words = set(regex.findall(r"\p{L}+", around.lower()))
             score = recognizer.score
