@@ -9,7 +9,9 @@ import pytest
 
 from tests.llm.support import documents, plain_groups, prose, shingles_of
 from tests.support import bag, plan_of, plans_for_large_inputs
+from tunetie.llm import shards
 from tunetie.llm.jaccard_join import JaccardJoin
+from tunetie.llm.shingle_sets import ranked_sets
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -50,6 +52,17 @@ def test_groups_are_the_same_without_broadcasts(spark, nothing_fits_a_broadcast)
     assert bag(JaccardJoin(3, 85).groups(documents(spark, rows))) == bag(plain_groups(rows, 3, 85))
 
 
+@pytest.mark.parametrize("fan_out", [3, 8])
+def test_shingles_rank_the_same_when_counted_through_relays(
+    spark, small_blocks, monkeypatch, fan_out
+):
+    docs = documents(spark, corpus(seed=15))
+    direct = sorted(map(str, ranked_sets(docs, 3, 80).collect()))
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
+    assert sorted(map(str, ranked_sets(docs, 3, 80).collect())) == direct
+    assert ranked_sets(documents(spark, []), 3, 80).isEmpty()
+
+
 def test_every_link_between_different_sets_has_its_exact_overlap(spark):
     rows = [row for row in corpus(seed=12) if row[0] is not None]
     links, members = JaccardJoin(3, 80).links(documents(spark, rows))

@@ -11,7 +11,7 @@ Records are held as a list of columns of whole numbers that are not negative; th
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunetie.llm.words import bounds_of, run_starts, split_words, text_blocks
+from tunetie.llm.words import bounds_of, distinct, run_starts, split_words, text_blocks
 from tunetie.operators.sizing import shuffle_partitions, source_bytes
 from tunetie.sources.stages import stage
 
@@ -33,6 +33,8 @@ SHARD_BYTES = 3 << 20
 # Jobs that would shuffle several times their input do so in passes, each of which frees its files
 # before the next. Input of less than this is not worth a second pass.
 PASS_BYTES = 32 << 20
+# A million records that are dealt to this many ranges still make parcels of some hundreds.
+FAN_OUT = 4096
 
 _SHARDS_PER_CORE = 4
 _LEAST_RECORDS_TO_COMPRESS = 32
@@ -145,6 +147,37 @@ def requests(blocks: DataFrame, ask: Callable[[Block], Columns], shards: int) ->
     return blocks.mapInArrow(ask_all, PARCELS)
 
 
+def ask_shards(
+    blocks: DataFrame,
+    ask: Callable[[Block], Columns],
+    answer: Callable[[np.ndarray], np.ndarray],
+    shards: int,
+) -> DataFrame:
+    """Sum the amounts of each hash over all blocks, and reply with the `answer` to its total.
+
+    `ask` gives a block's distinct sorted hashes and their amounts. Dealt to millions of shards,
+    these would travel one to a row. So no sender deals to more than about `FAN_OUT` ranges, and
+    *relays* bridge the rest: each sums one range of many senders, which is as much as a shard
+    holds, and deals it on more finely. Replies return by the same way.
+    """
+    first, *finer = _ranges_per_hop(shards)
+    asked, hops = requests(blocks, ask, first), []
+    for ranges, next_ranges in pairwise([first, *finer]):
+        lanes = ceil(shards / ranges)
+        relay = F.col("shard").cast("bigint") * lanes + F.pmod(F.xxhash64("tag"), F.lit(lanes))
+        hops.append(asked.withColumn("relay", relay).groupBy("relay"))
+        asked = hops[-1].applyInArrow(_passing_on(next_ranges), PARCELS)
+
+    def answer_shard(parcels: pa.Table) -> pa.Table:
+        (_, totals), places, bounds = _summed(parcels)
+        return reply(parcels, [answer(totals)[places]], bounds)
+
+    replies = asked.groupBy("shard").applyInArrow(answer_shard, PARCELS)
+    for relays in reversed(hops):
+        replies = relays.cogroup(replies.groupBy("tag")).applyInArrow(_pass_back, PARCELS)
+    return replies
+
+
 def reply(asked: pa.Table, answers: Columns, bounds: np.ndarray) -> pa.Table:
     """The parcels `asked`, whose records had these `bounds`, with an answer in place of each."""
     return asked.select(["shard", "tag"]).append_column("parcel", pack(answers, bounds))
@@ -173,6 +206,32 @@ def with_replies(
     return paired.applyInArrow(finish_block, StructType(fields))
 
 
+def _ranges_per_hop(shards: int) -> list[int]:
+    """Numbers of ranges that grow evenly, by at most `FAN_OUT` times, up to `shards`."""
+    hops = next(n for n in count(1) if FAN_OUT**n >= shards)
+    return [round(shards ** (hop / hops)) for hop in range(1, hops + 1)]
+
+
+def _summed(asked: pa.Table) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The hashes `asked` with their totals, each record's place there, and the parcels' bounds."""
+    (hashes, amounts), bounds = unpack(asked["parcel"], 2)
+    keys, places = distinct(hashes.astype(np.uint64, copy=False))
+    return [keys, np.bincount(places, amounts)], places, bounds
+
+
+def _passing_on(ranges: int) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(asked: pa.Table) -> pa.Table:
+        return pa.table(deal(_summed(asked)[0], ranges, asked["relay"][0].as_py()))
+
+    return pass_on
+
+
+def _pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+    _, places, bounds = _summed(asked)
+    [answers], _ = unpack(replies.sort_by("shard")["parcel"], 1)
+    return reply(asked, [answers[places]], bounds)
+
+
 def _narrowed(column: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(column, np.min_scalar_type(int(column.max(initial=0))))
 

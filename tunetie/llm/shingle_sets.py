@@ -17,17 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tunetie.llm.documents import document_key, frugal_stages, on_all_cores
-from tunetie.llm.shards import (
-    PARCELS,
-    Block,
-    Columns,
-    reply,
-    requests,
-    shard_count,
-    stage_blocks,
-    unpack,
-    with_replies,
-)
+from tunetie.llm.shards import Block, Columns, ask_shards, shard_count, stage_blocks, with_replies
 from tunetie.llm.words import bounds_of, distinct, owners, run_starts, window_hashes, words_left
 
 # A set's signature has this many 64-bit words. Each listed shingle flips one bit of it, so two
@@ -48,8 +38,8 @@ def ranked_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         blocks = stage_blocks(
             on_all_cores(docs.select("doc_id", "text")), document_key().alias("key")
         )
-        asked = requests(blocks, partial(_count_in_block, width=width), shard_count(docs))
-        replies = asked.groupBy("shard").applyInArrow(_frequency_classes, PARCELS)
+        ask = partial(_count_in_block, width=width)
+        replies = ask_shards(blocks, ask, _frequency_classes, shard_count(docs))
         describe = partial(_describe_sets, width=width, percent=percent)
         sets = with_replies(blocks, replies, 1, describe, _COLUMNS)
         return scope.keep(sets.withColumn("ranks", F.sort_array("ranks")))
@@ -70,12 +60,9 @@ def _count_in_block(block: Block, width: int) -> Columns:
     return [shingles, np.bincount(numbers)]
 
 
-def _frequency_classes(asked: pa.Table) -> pa.Table:
+def _frequency_classes(documents: np.ndarray) -> np.ndarray:
     """Two classes per doubling of the number of documents; class 0 means a single document."""
-    (shingles, documents), bounds = unpack(asked["parcel"], 2)
-    _, numbers = distinct(shingles)
-    classes = np.ceil(2 * np.log2(np.bincount(numbers, documents))).astype(np.uint8)
-    return reply(asked, [classes[numbers]], bounds)
+    return np.ceil(2 * np.log2(documents)).astype(np.uint8)
 
 
 def _describe_sets(block: Block, answers: Columns, width: int, percent: int) -> dict:
