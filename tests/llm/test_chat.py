@@ -9,9 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, plans_for_large_inputs
 from tunetie.llm.chat import ChatTemplate
-from tunetie.llm.chat_audit import conversation_digests
+from tunetie.llm.chat_audit import conversation_digests, round_trip_digests
 
 PIECES = ["<turn>", "<text>", "</turn>", "<", "/turn>", "\\", "\n", " ", "é😀", "<|endoftext|>"]
 
@@ -72,10 +72,21 @@ def test_odd_and_huge_conversations_are_read_back_whole(spark, tokenizer):
     template = ChatTemplate(tokenizer, section_turns=200, part_tokens=500)
     formatted = template.format(turns(spark, rows))
     assert formatted.where("conv_id = 50 AND size(input_ids) > 520").isEmpty()
-    digests = conversation_digests(formatted, template).drop("formatted_chars")
-    assert bag(digests) == bag(plain_digests(rows))
+    digests = conversation_digests(formatted, template).collect()
+    assert bag(row[:-1] for row in digests) == bag(plain_digests(rows))
+    assert bag(round_trip_digests(turns(spark, rows), template)) == bag(digests)
+    with plans_for_large_inputs(spark):
+        assert bag(round_trip_digests(turns(spark, rows), template)) == bag(digests)
+
+
+def test_the_parts_of_a_single_section_are_digested_in_order(spark, tokenizer):
+    rows = [(c, n, "assistant", f"turn {n}") for n in range(300) for c in (None, 1, 2)]
+    random.Random(11).shuffle(rows)
+    digests = round_trip_digests(turns(spark, rows), ChatTemplate(tokenizer, part_tokens=20))
+    assert bag(digests.drop("formatted_chars")) == bag(plain_digests(rows))
 
 
 def test_no_turns_give_no_conversations(spark, tokenizer):
     template = ChatTemplate(tokenizer)
     assert conversation_digests(template.format(turns(spark, [])), template).isEmpty()
+    assert round_trip_digests(turns(spark, []), template).isEmpty()

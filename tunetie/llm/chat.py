@@ -16,7 +16,8 @@ from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunetie.llm.documents import sized_batches
@@ -67,19 +68,24 @@ class ChatTemplate:
         """Undo `escape`."""
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
+    def section_of(self, turn: str) -> Column:
+        """The `section` that each number in the column named `turn` belongs to."""
+        return F.expr(f"bigint(`{turn}`) div {self.section_turns} AS section")
+
     def format(self, turns: DataFrame) -> DataFrame:
         """Rows of `conv_id`, `turn`, `role`, `text` as `input_ids` with a `loss_mask`.
 
         Turns go by number, null last, then by role and text; repeated rows each count. A null role
         or text is empty, and rows without a `conv_id` are one conversation. Other columns are
         ignored. The result is keyed by `conv_id`, `section` and `part`; null sections come last.
+        The parts of a section come from one task, in order.
         """
-        rows = turns.selectExpr(
-            "bigint(conv_id) AS conv_id",
-            f"bigint(turn) div {self.section_turns} AS section",
+        rows = turns.select(
+            F.expr("bigint(conv_id) AS conv_id"),
+            self.section_of("turn"),
             "turn",
-            "make_valid_utf8(nvl(role, '')) AS role",
-            "make_valid_utf8(nvl(text, '')) AS text",
+            F.expr("make_valid_utf8(nvl(role, '')) AS role"),
+            F.expr("make_valid_utf8(nvl(text, '')) AS text"),
         )
         ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
         return ordered.mapInArrow(

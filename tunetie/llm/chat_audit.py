@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunetie.llm.chat import ChatTemplate
 from tunetie.llm.documents import sized_batches
+from tunetie.operators.joins import skew_join
+from tunetie.sources.stages import stage
 
 _DIGESTS = pa.schema(
     {
@@ -27,6 +29,22 @@ _DIGESTS = pa.schema(
 )
 
 
+def round_trip_digests(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Format `turns` and return the `conversation_digests` of the result, without storing it.
+
+    A conversation of one section is read back in the task that formats it, so its text is shuffled
+    only once. Odd rows are treated as in `ChatTemplate.format`.
+    """
+    rows = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
+    section = F.struct(template.section_of("turn"))
+    spread = rows.groupBy("key").agg((F.min(section) < F.max(section)).alias("is_long"))
+    long_keys = stage(spread.where("is_long").select("key"))
+    short, long = (
+        template.format(skew_join(rows, long_keys, ["key"], how)) for how in ("anti", "semi")
+    )
+    return _digested(_parts(short, template)).union(conversation_digests(long, template))
+
+
 def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """A row per conversation, computed from its token ids and loss mask alone.
 
@@ -34,15 +52,19 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
     `loss_sha256` cover the unescaped text under the mask. Parts are decoded side by side. A digest
     is sequential by nature, so a conversation's parts then stream through it, one at a time.
     """
-    parts = template.read_back(formatted).withColumn("formatted", F.length("formatted"))
-    order = ("conv_id", F.asc_nulls_last("section"), "part")
-    return (
-        parts.repartition("conv_id")
-        .sortWithinPartitions(*order)
-        .mapInArrow(
-            lambda batches: sized_batches(_digests(batches), _DIGESTS, "turns_sha256"),
-            from_arrow_schema(_DIGESTS),
-        )
+    parts = _parts(formatted, template).repartition("conv_id")
+    return _digested(parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part"))
+
+
+def _parts(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    return template.read_back(formatted).withColumn("formatted", F.length("formatted"))
+
+
+def _digested(parts: DataFrame) -> DataFrame:
+    """The digests of conversations whose `parts` follow each other in order within a task."""
+    return parts.mapInArrow(
+        lambda batches: sized_batches(_digests(batches), _DIGESTS, "turns_sha256"),
+        from_arrow_schema(_DIGESTS),
     )
 
 
