@@ -9,9 +9,17 @@ from hypothesis import strategies as st
 
 from tests.llm.support import words_of
 from tunetie.llm.shards import deal, pack, unpack
-from tunetie.llm.words import NOT_ALPHANUMERIC, block_slices, distinct, split_words, window_hashes
+from tunetie.llm.words import (
+    NOT_ALPHANUMERIC,
+    block_slices,
+    distinct,
+    find_hashes,
+    split_words,
+    window_hashes,
+)
 
 TEXTS = st.lists(st.none() | st.text("aAÉé😀 \t\n\x0b\x00\x85\xa0,_9", max_size=20), min_size=2)
+HASHES = st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1))
 
 
 @given(TEXTS)
@@ -37,12 +45,24 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, width
     assert len(set(hashes)) == len(set(windows)) == len(set(zip(hashes, windows, strict=True)))
 
 
-@given(st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1)))
+@given(HASHES)
 def test_distinct_hashes_are_exact_also_if_only_their_low_bits_differ(values):
     hashes, places = distinct(np.array(values, np.uint64))
     assert hashes.tolist() == sorted(set(values)) and hashes[places].tolist() == values
 
 
+@given(HASHES, HASHES, st.sampled_from([0, 5000]), st.sampled_from([20, 58, 64]))
+@settings(deadline=None)
+def test_hashes_are_found_however_unevenly_they_are_spread(stored, others, even, bits):
+    spread = np.random.default_rng(3).integers(0, 2**bits, even, np.uint64).tolist()
+    table = np.array(sorted({*stored, *spread[::2]}), np.uint64)
+    keys = np.array([*stored, *others, *spread], np.uint64)
+    found, places = find_hashes(table, keys)
+    place_of = {value: place for place, value in enumerate(table.tolist())}
+    assert found.tolist() == [key in place_of for key in keys.tolist()]
+    assert places.tolist() == [place_of[key] for key in keys[found].tolist()]
+
+
 def test_blocks_cover_all_texts_and_cut_none(small_blocks):
     texts = pa.array(["a" * 900, None, "b" * 5000, "", "c" * 1500, "d" * 1500])
     blocks = [texts[rows] for rows in block_slices(texts)]

@@ -64,6 +64,8 @@ _MOST_HOT_NGRAMS = 1 << 22
 _START, _END = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
 # For an order with too few n-grams to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The working arrays for scoring this many tokens stay in the processor's cache.
+_TOKENS_AT_ONCE = 1 << 14
 
 type Store = Callable[[int, Columns], None]
 
@@ -155,36 +157,48 @@ def score_texts(
     the log10 probability of a text. All unknown words count as one extra word of the vocabulary.
     `unigram_score` is a baseline from token frequencies alone, with a half added to each.
     """
-    occurrences, own_count, context_total, *continuations = found
-    firsts = bounds_of(counts + 1)[:-1]
-    probability = np.full(places.shape[1] - 1, 1 / (totals.vocabulary + 1))
+    firsts, ngrams = bounds_of(counts + 1)[:-1], places[:, :-1]
+    contexts = np.roll(ngrams[:-1], 1, axis=1)
+    contexts[:, firsts] = places[:-1, -1:]
+    tokens = ngrams.shape[1]
+    known, baseline, score = np.empty(tokens, bool), np.empty(tokens), np.empty(tokens)
+    for start in range(0, tokens, _TOKENS_AT_ONCE):
+        run = slice(start, start + _TOKENS_AT_ONCE)
+        seen = found[0].take(ngrams[0, run])
+        known[run] = seen > 0
+        baseline[run] = np.log10((seen + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1)))
+        score[run] = np.log10(_probabilities(found, ngrams[:, run], contexts[:, run], totals))
+    return {
+        "n_tokens": counts + 1,
+        "n_known": np.add.reduceat(known, firsts, dtype=np.int64),
+        "unigram_score": np.add.reduceat(baseline, firsts),
+        "score": np.add.reduceat(score, firsts),
+    }
+
+
+def with_perplexity(scores: DataFrame) -> DataFrame:
+    """Add the `perplexity` per token."""
+    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+
+def _probabilities(
+    found: Columns, ngrams: np.ndarray, contexts: np.ndarray, totals: Totals
+) -> np.ndarray:
+    """Each token's probability, from the places of its n-grams and their contexts in `found`."""
+    _, own_count, *as_context = found
+    probability = np.full(ngrams.shape[1], 1 / (totals.vocabulary + 1))
     for order in range(1, totals.order + 1):
         discounts = totals.discounts(order)
         if order == 1:
             _, total, once, twice, *more = totals.census[0]
             having = [once, twice, sum(more)]
         else:
-            shorter = places[order - 2]
-            context = _previous(shorter[:-1], firsts, shorter[-1])
-            total, having = context_total[context], [column[context] for column in continuations]
+            total, *having = (column.take(contexts[order - 2]) for column in as_context)
         freed = sum(number * discount for number, discount in zip(having, discounts[1:]))
-        count = own_count[places[order - 1, :-1]]
+        count = own_count.take(ngrams[order - 1])
         mass = count - discounts[np.minimum(count, 3)] + freed * probability
         np.divide(mass, total, out=probability, where=total > 0)
-
-    seen = occurrences[places[0, :-1]]
-    baseline = (seen + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1))
-    return {
-        "n_tokens": counts + 1,
-        "n_known": np.add.reduceat(seen > 0, firsts, dtype=np.int64),
-        "unigram_score": np.add.reduceat(np.log10(baseline), firsts),
-        "score": np.add.reduceat(np.log10(probability), firsts),
-    }
-
-
-def with_perplexity(scores: DataFrame) -> DataFrame:
-    """Add the `perplexity` per token."""
-    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    return probability
 
 
 def _tokens(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

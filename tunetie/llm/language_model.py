@@ -33,7 +33,7 @@ from tunetie.llm.kneser_ney import (
     with_perplexity,
 )
 from tunetie.llm.shards import Columns, shard_bounds
-from tunetie.llm.words import bounds_of, combine, distinct, find_sorted, split_words, text_blocks
+from tunetie.llm.words import bounds_of, combine, distinct, find_hashes, split_words, text_blocks
 from tunetie.sources.journal import read_note, write_note
 from tunetie.sources.stages import exists, qualified
 
@@ -145,10 +145,10 @@ def _look_up(
     numbers, bounds = shard_bounds(keys, shards)
     for shard, (start, end) in zip(numbers, pairwise(bounds)):
         hashes, codes, counts = mapped(shard)
-        known, places = find_sorted(hashes, keys[start:end])
+        known, places = find_hashes(hashes, keys[start:end])
         codes = codes[places]
         is_met = np.bincount(codes, minlength=len(counts)) > 0
         rows[start:end][known] = filled + bounds_of(is_met)[codes]
         met.append(counts[is_met])
         filled += len(met[-1])
-    return np.concatenate(met).T.copy(), rows
+    return np.concatenate(met).T.astype(np.int64, order="C"), rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +20,9 @@ BLOCK_BYTES = 6 << 20
 
 # The odd multipliers of the SplitMix64 generator's output function.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# Each interpolation leaves about the square root of the distance to a key.
+_INTERPOLATIONS = 4
+_BISECTION_STEPS = (8, 4, 2, 1)
 
 
 class Words(NamedTuple):
@@ -143,3 +147,25 @@ def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     found = places < len(table)
     found[found] = table[places[found]] == keys[found]
     return found, places[found]
+
+
+def find_hashes(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`find_sorted` for a large table of distinct hashes, touching far fewer of its pages.
+
+    Hashes are spread evenly, so interpolation comes within a few places of each key, and a short
+    bisection does the rest. The rare key that this does not settle gets the full search.
+    """
+    if not len(table):
+        return find_sorted(table, keys)
+    hash_at = partial(table.take, mode="clip")
+    density = (len(table) - 1) / (float(table[-1] - table[0]) + 1)
+    places = np.zeros(len(keys), np.int64)
+    for _ in range(_INTERPOLATIONS):
+        places += ((keys - hash_at(places)).view(np.int64) * density).astype(np.int64)
+    places -= _BISECTION_STEPS[0]
+    for step in _BISECTION_STEPS:
+        places += step * (hash_at(places + step) <= keys)
+    unsettled = np.flatnonzero((hash_at(places) > keys) | (hash_at(places + 1) <= keys))
+    places[unsettled] = np.searchsorted(table, keys[unsettled])
+    found = hash_at(places) == keys
+    return found, places[found]
