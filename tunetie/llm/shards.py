@@ -33,8 +33,8 @@ SHARD_BYTES = 3 << 20
 # Jobs that would shuffle several times their input do so in passes, each of which frees its files
 # before the next. Input of less than this is not worth a second pass.
 PASS_BYTES = 32 << 20
-# A million records that are dealt to this many ranges still make parcels of some hundreds.
-FAN_OUT = 4096
+# A million records that are dealt to this many ranges still make parcels worth compressing.
+FAN_OUT = 16_384
 
 _SHARDS_PER_CORE = 4
 _LEAST_RECORDS_TO_COMPRESS = 32
