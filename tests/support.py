@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -86,6 +88,38 @@ def logical_plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().optimizedPlan().toString()
 
 
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+    most_rows_of_a_stage: int
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """What the jobs of `action` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    rows = [stage.shuffleWriteRecords() for stage in stages]
+    return Shuffled(sum(rows), sum(stage.shuffleWriteBytes() for stage in stages), max(rows))
+
+
+def made_up_lists(spark: SparkSession, songs: int, assets: int) -> tuple[DataFrame, DataFrame]:
+    """Cleaned songs and assets with digests for texts. Those of one number match, and no others."""
+    title, names = "upper(left(md5(string(id)), 24)) AS title", "upper(md5(string(-1 - id)))"
+    return (
+        spark.range(songs).selectExpr("id AS song_id", title, f"{names} AS composer"),
+        spark.range(assets).selectExpr("string(id) AS asset_id", title, f"{names} AS writers"),
+    )
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

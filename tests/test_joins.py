@@ -57,3 +57,13 @@ def test_shared_column_names_get_a_suffix(spark):
     joined = joins.exact_key_join(left, right, "Title", "title", ("_song", "_asset"))
     assert joined.columns == ["Title", "id_song", "note", "ID_asset"]
     assert bag(joined) == bag([("GO", 1, "x", 3), ("GO", 1, "x", 4)])
+
+
+@pytest.mark.parametrize(("words", "most_strays"), [(1, 9_000), (joins.SIEVE_WORDS, 10)])
+def test_sifting_keeps_every_row_with_a_partner(spark, monkeypatch, words, most_strays):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows, partners = skewed(spark, 9_000, "a"), skewed(spark, 900, "b")
+    wanted, kept = bag(rows.join(partners, "key", "semi")), bag(joins.sift(rows, partners, ["key"]))
+    assert wanted <= kept <= bag(rows)
+    assert (kept - wanted).total() <= most_strays
+    assert wanted <= bag(joins.sift(rows, partners.selectExpr("int(key) AS key"), ["key"]))

@@ -6,6 +6,8 @@ Counting such bits therefore never overstates a difference, and no true pair is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BIGRAM_WORDS = ("bits0", "bits1", "bits2", "bits3")
+# SQL that folds a summary into its first two words: half the room, and as sound.
+HALVED_WORDS = ("bits0 | bits2 AS bits0", "bits1 | bits3 AS bits1")
 
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -43,12 +47,12 @@ def bigram_bits(text: Column) -> Column:
     return bits_of.asNondeterministic()(F.concat_ws("", F.lit(" "), text))
 
 
-def lacking_bigrams(own: str, other: str) -> str:
+def lacking_bigrams(own: str, other: str, words: Sequence[str] = BIGRAM_WORDS) -> str:
     """SQL for how many bigrams, at least, one text has and another lacks.
 
-    `own` and `other` are the prefixes of the columns that hold their `BIGRAM_WORDS`.
+    `own` and `other` are the prefixes of the columns that hold the `words` of their summaries.
     """
-    counts = (f"bit_count({own}{word} & ~{other}{word})" for word in BIGRAM_WORDS)
+    counts = (f"bit_count({own}{word} & ~{other}{word})" for word in words)
     # Adding as doubles spares the overflow checks, which would cost more than the counting.
     return f"(0D + {' + '.join(counts)})"
 

@@ -14,8 +14,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunetie.functions.signatures import HALVED_WORDS
 from tunetie.operators.frames import with_costly_columns
-from tunetie.operators.joins import skew_join, thin_out
+from tunetie.operators.joins import sieve_of, sift, sift_if_large, skew_join, through_sieve
 from tunetie.operators.segments import (
     candidates_of_cuts,
     first_cut,
@@ -40,7 +41,7 @@ def edit_distance_join(
     """
     left, right = stage_all(left, right)
     partners = with_near_texts(left, right, left_on, right_on, max_distance, distance)
-    return skew_join(partners, spread_if_small(right), [right_on])
+    return _with_rows(partners, right, right_on)
 
 
 class EditIndex:
@@ -50,18 +51,20 @@ class EditIndex:
         self.rows, self.column, self.max_distance = stage(rows), column, max_distance
         texts = _as_index(summarised_texts(self.rows, column), max_distance)
         self.segments = stage(first_cut(texts, shifted=False))
+        self.sieve = stage(sieve_of(self.segments, ["bucket"]))
 
     def near_pairs(self, batch: DataFrame, on: str, distance: str = "distance") -> DataFrame:
         """The distinct pairs of a text of `batch` and a stored text that are near each other."""
         texts = _as_probe(summarised_texts(batch, on), self.max_distance, self.max_distance)
-        probe, index = thin_out(stage(first_cut(texts, shifted=True)), self.segments, ["bucket"])
+        probe = stage(through_sieve(first_cut(texts, shifted=True), self.sieve, ["bucket"]))
+        index = sift(self.segments, probe, ["bucket"])
         return _verify(candidates_of_cuts(probe, index)).toDF(on, self.column, distance)
 
     def join(self, batch: DataFrame, on: str, distance: str = "distance") -> DataFrame:
         """The rows of `edit_distance_join` for the stored rows and `batch`."""
         batch = stage(batch)
         partners = skew_join(stage(self.near_pairs(batch, on, distance)), self.rows, [self.column])
-        return skew_join(stage(partners), spread_if_small(batch), [on])
+        return _with_rows(stage(partners), batch, on)
 
 
 def with_near_texts(
@@ -119,6 +122,10 @@ def verified_pairs(
     return _verify(search(rights, lefts)).toDF(right_on, left_on, distance).select(*columns)
 
 
+def _with_rows(partners: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    return skew_join(partners, spread_if_small(sift_if_large(rows, partners, [on])), [on])
+
+
 def _verify(candidates: DataFrame) -> DataFrame:
     distance = F.expr("levenshtein(probe_text, index_text, edits)")
     checked = with_costly_columns(candidates, {"distance": distance})
@@ -131,10 +138,12 @@ def _fixed_candidates(probe: DataFrame, index: DataFrame, edits: int, longer_by:
 
 def _as_probe(texts: DataFrame, edits: int, longer_by: int) -> DataFrame:
     sizes = f"sequence(greatest(length(text) - {edits}, 0), length(text) + {longer_by})"
-    return spread_if_small(texts).selectExpr("*", f"explode({sizes}) AS size", f"{edits} AS edits")
+    return spread_if_small(texts).selectExpr(
+        "text", *HALVED_WORDS, f"explode({sizes}) AS size", f"{edits} AS edits"
+    )
 
 
 def _as_index(texts: DataFrame, edits: int) -> DataFrame:
     if edits < 0:
         raise ValueError(f"the largest distance cannot be negative: {edits}")
-    return texts.selectExpr("*", "length(text) AS size", f"{edits} AS edits")
+    return texts.selectExpr("text", *HALVED_WORDS, "length(text) AS size", f"{edits} AS edits")

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetie.operators.frames import column_list
-from tunetie.operators.sizing import broadcast_limit, planned_bytes, shuffle_partitions
+from tunetie.operators.sizing import (
+    broadcast_limit,
+    fits_broadcast,
+    planned_bytes,
+    shuffle_partitions,
+)
 
 # A key is hot if it has more rows or more pairs than this.
 HOT_ROWS = 20_000
@@ -22,6 +27,8 @@ HOT_PAIRS = 250_000
 ROWS_PER_PROBE = 32
 # Several tiles land in each partition, so that their sizes even out.
 _TILES_PER_PARTITION = 16
+# A sieve has at most this many words of 64 bits, which makes it safe to broadcast.
+SIEVE_WORDS = 1 << 20
 
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 _SLICE_COLUMNS = ("_left_slice", "_right_slice")
@@ -87,6 +94,36 @@ def thin_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[Data
     return left, right
 
 
+def sieve_of(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A Bloom filter of the keys of `rows`, as a table: each key sets two bits of one word."""
+    word, bits = _place_in_sieve(on)
+    return rows.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set_bits"))
+
+
+def through_sieve(rows: DataFrame, sieve: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All `rows` whose key is in `sieve`, and a few others. The keys' types must be the same."""
+    word, bits = _place_in_sieve(on)
+    passes = F.expr(f"{word} = _word AND ({bits}) & ~_set_bits = 0")
+    return rows.join(F.broadcast(sieve), passes, "semi")
+
+
+def sift(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most `rows` whose key none of `partners` has.
+
+    Unlike `thin_out` it takes any number of keys, but an exact join must follow: about one row in
+    fourteen without a partner gets past ten million keys. `partners` is read once more for this.
+    """
+    if rows.select(*on).dtypes != partners.select(*on).dtypes:
+        # Equal values of different types hash differently.
+        return rows
+    return through_sieve(rows, sieve_of(partners, on), on)
+
+
+def sift_if_large(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`sift`, unless the keys of `partners` fit a broadcast, which spares the shuffle anyway."""
+    return rows if fits_broadcast(partners.select(*on)) else sift(rows, partners, on)
+
+
 def exact_key_join(
     left: DataFrame,
     right: DataFrame,
@@ -169,6 +206,12 @@ def _to_tiles(
     )
 
 
+def _place_in_sieve(on: Sequence[str]) -> tuple[str, str]:
+    key_hash = f"xxhash64({column_list(on)})"
+    bits = (f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (48, 56))
+    return f"pmod({key_hash}, {SIEVE_WORDS})", " | ".join(bits)
+
+
 def _key(on: Sequence[str]) -> str:
     """The key as one struct, so that a null key finds its grid too."""
     return f"struct({column_list(on)}) AS _key"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tunetie.functions.signatures import BIGRAM_WORDS, bigram_bits, lacking_bigrams
 from tunetie.operators.frames import union_all
-from tunetie.operators.joins import key_sizes, skew_join, tiled_join
+from tunetie.operators.joins import key_sizes, sift, skew_join, tiled_join
 from tunetie.sources.stages import stage, stage_all
 
 # Work is counted in pairs tested by the join. These are the rough costs of bringing one row to
@@ -32,11 +32,6 @@ TOLERATED_WORK = 30_000_000
 # Bucket sizes are estimated from one text in this many. They steer the work, never the result.
 TEXTS_PER_PROBE = 16
 
-# One edit breaks at most two bigrams.
-_BIGRAMS_ALLOW = (
-    f"{lacking_bigrams('probe_', 'index_')} <= 2D * edits"
-    f" AND {lacking_bigrams('index_', 'probe_')} <= 2D * edits"
-)
 # A pair that shares its first segment, or else its last, is left to that segment's bucket.
 _IS_NO_REPEAT = """
     CASE WHEN first_cut = 0 THEN true
@@ -65,7 +60,7 @@ def segment_candidates(probe: DataFrame, index: DataFrame) -> DataFrame:
     """Rows of (probe_text, index_text, edits) among which is every pair within `edits`.
 
     Both sides come from `summarised_texts` and have two more columns in which partners must agree:
-    `size`, the length of the index text, and `edits`.
+    `size`, the length of the index text, and `edits`. The summaries may be halved, on both alike.
     """
     return candidates_of_cuts(first_cut(probe, shifted=True), first_cut(index, shifted=False))
 
@@ -78,7 +73,14 @@ def first_cut(texts: DataFrame, shifted: bool) -> DataFrame:
 
 def candidates_of_cuts(probe: DataFrame, index: DataFrame) -> DataFrame:
     """`segment_candidates` for sides that have had their `first_cut`."""
-    return union_all(_pair_up(*level) for level in _disperse(probe, index))
+    first, *deeper = _disperse(probe, index)
+    return union_all(_pair_up(*level) for level in (first, *map(_sifted, deeper)))
+
+
+def _sifted(level: _Level) -> _Level:
+    """Once a crowd has dispersed, most of its rows are alone and need not be shuffled."""
+    probe = sift(level.probe, level.index, ["bucket"])
+    return _Level(probe, sift(level.index, probe, ["bucket"]), level.heaviest)
 
 
 def _disperse(probe: DataFrame, index: DataFrame) -> list[_Level]:
@@ -137,7 +139,7 @@ def _cut(rows: DataFrame, shifted: bool) -> DataFrame:
         )
     return rows.selectExpr(
         "text",
-        *BIGRAM_WORDS,
+        *_summary_words(rows),
         "edits",
         "nvl(first_cut, segment) AS first_cut",
         "size - width AS size",
@@ -146,6 +148,10 @@ def _cut(rows: DataFrame, shifted: bool) -> DataFrame:
     )
 
 
+def _summary_words(rows: DataFrame) -> list[str]:
+    return [word for word in BIGRAM_WORDS if word in rows.columns]
+
+
 def _bucket_sizes(probe: DataFrame, index: DataFrame) -> DataFrame:
     probes = (
         side.where(f"pmod(xxhash64(text), {TEXTS_PER_PROBE}) = 0").selectExpr(
@@ -162,7 +168,8 @@ def _bucket_sizes(probe: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _pair_up(probe: DataFrame, index: DataFrame, heaviest: float) -> DataFrame:
-    carried = ("text", *BIGRAM_WORDS)
+    words = _summary_words(index)
+    carried = ("text", *words)
     probe = probe.selectExpr("bucket", "edits", *(f"{name} AS probe_{name}" for name in carried))
     index = index.selectExpr("bucket", "first_cut", *(f"{n} AS index_{n}" for n in carried))
     if heaviest > TOLERATED_WORK:
@@ -170,5 +177,9 @@ def _pair_up(probe: DataFrame, index: DataFrame, heaviest: float) -> DataFrame:
     else:
         # Spark does not see how far the rows were multiplied, and might broadcast them.
         pairs = probe.join(index.hint("merge"), "bucket")
-    pairs = pairs.where(f"{_BIGRAMS_ALLOW} AND {_IS_NO_REPEAT}")
+    # One edit breaks at most two bigrams.
+    pairs = pairs.where(
+        f"{lacking_bigrams('probe_', 'index_', words)} <= 2D * edits"
+        f" AND {lacking_bigrams('index_', 'probe_', words)} <= 2D * edits AND {_IS_NO_REPEAT}"
+    )
     return pairs.select("probe_text", "index_text", "edits")

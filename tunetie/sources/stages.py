@@ -19,6 +19,9 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Titles and names take much less room under this codec than under Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
 _MARKER = "_SUCCESS"
 _OUTDATED = "_OUTDATED"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -88,7 +91,8 @@ def short_lived_stages(spark: SparkSession) -> Iterator[StageScope]:
 
 def save_stage(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` to `path` as Parquet, replacing an earlier stage, and read it back."""
-    frame.write.option(_WRITE_MARKER, "true").parquet(path, mode="overwrite")
+    writer = frame.write.option(_WRITE_MARKER, "true")
+    writer.parquet(path, mode="overwrite", compression=PARQUET_CODEC)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
