@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import made_up_lists, shuffled
+from tunetie.learning import blocking
 from tunetie.operators.edit_join import EditIndex
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_a_broadcast")
@@ -24,3 +25,12 @@ def test_pieces_of_titles_that_the_index_lacks_are_not_shuffled(spark, lists):
         assert index.join(batch, "other").count() == SONGS
 
     assert shuffled(spark, join).rows < 4 * ASSETS
+
+
+def test_assets_that_no_rule_pairs_up_are_not_shuffled(spark, lists, monkeypatch):
+    monkeypatch.setattr(blocking, "spread_if_small", lambda rows: rows)
+
+    def propose():
+        assert blocking.proposed_pairs(*lists, blocking.RULES[:3]).count() == SONGS
+
+    assert shuffled(spark, propose).rows < ASSETS

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tunetie.functions.text import remove_bracketed_notes
 from tunetie.learning import verdicts
 from tunetie.learning.verdicts import HOLDOUT_FROM
-from tunetie.operators.joins import key_sizes, tiled_join
+from tunetie.operators.frames import union_all
+from tunetie.operators.joins import key_sizes, sift, tiled_join
 from tunetie.operators.sizing import spread_if_small
-from tunetie.sources.stages import run_together, stage_all
+from tunetie.sources.stages import run_together, stage, stage_all
 
 # A rule is the conjunction of the key parts that it names.
 BlockingRule = tuple[str, ...]
@@ -128,7 +129,7 @@ def learn_rules(
     holdout_from: datetime = HOLDOUT_FROM,
 ) -> LearnedRules:
     """Choose rules that together propose no more pairs than equal titles, or one per input row."""
-    songs, assets = stage_all(songs, assets)
+    songs, assets = stage_all(_rule_keys(songs, "composer"), _rule_keys(assets, "writers"))
     (pairs, input_rows), (training, held_out) = run_together(
         songs.sparkSession,
         lambda: _pair_counts(songs, assets),
@@ -175,10 +176,17 @@ def choose_rules(
 def proposed_pairs(songs: DataFrame, assets: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
     """Each pair that any of `rules` proposes, once, with the asset's title as `asset_title`."""
     assets = assets.withColumnRenamed("title", "asset_title")
-    keyed = stage_all(
-        _keyed(songs, "title", "composer", rules), _keyed(assets, "asset_title", "writers", rules)
-    )
-    return tiled_join(*keyed, ["rule", "key"]).drop("rule", "key").distinct()
+    songs = stage(_keyed(songs, "title", "composer", rules))
+
+    def assets_with_songs(number: int) -> DataFrame:
+        keyed = _keyed(assets, "asset_title", "writers", [rules[number]])
+        partners = songs.where(F.col("rule") == number)
+        return sift(keyed, partners, ["key"]).withColumn("rule", F.lit(number))
+
+    # The keys of all rules would fill one sieve up, so each has its own, broadcast in its turn.
+    partnered = union_all(stage(assets_with_songs(number)) for number in range(len(rules)))
+    on = ["rule", "key"]
+    return tiled_join(sift(songs, partnered, on), partnered, on).drop(*on).distinct()
 
 
 def _with_keys(
@@ -211,14 +219,30 @@ def _keyed(rows: DataFrame, title: str, writer: str, rules: Sequence[BlockingRul
     return rows.dropna(subset="key")
 
 
+def _rule_keys(rows: DataFrame, writer: str) -> DataFrame:
+    """Each row's keys under all `RULES`, as the columns `key_0`, `key_1` and so on."""
+    keyed = _with_keys(spread_if_small(rows), "title", writer, RULES, "keys")
+    return keyed.selectExpr(*(f"keys[{n}] AS key_{n}" for n in range(len(RULES))))
+
+
 def _pair_counts(
     songs: DataFrame, assets: DataFrame, among: BlockingRule = ()
 ) -> tuple[dict[BlockingRule, int], int]:
-    """From key counts alone, each rule's pairs `among` those of another, and the number of rows."""
-    rules = [rule + among for rule in RULES]
+    """From `_rule_keys` alone, each rule's pairs `among` those of another, and the rows counted."""
+    key = "key"
+    if among:
+        shared = f"key_{RULES.index(among)}"
+        assets = sift(assets.dropna(subset=shared), songs, [shared])
+        songs = sift(songs.dropna(subset=shared), assets, [shared])
+        key = f"xxhash64(key, {shared}) AS key"
+    keys = ", ".join(f"{n}, key_{n}" for n in range(len(RULES)))
     sizes = key_sizes(
-        _keyed(songs, "title", "composer", rules).select("rule", "key"),
-        _keyed(assets, "title", "writers", rules).select("rule", "key"),
+        *(
+            side.selectExpr("*", f"stack({len(RULES)}, {keys}) AS (rule, key)")
+            .dropna(subset="key")
+            .selectExpr("rule", key)
+            for side in (songs, assets)
+        )
     )
     totals = sizes.groupBy("rule").agg(
         F.expr("sum(left_rows * right_rows) AS pairs"),
