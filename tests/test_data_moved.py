@@ -7,6 +7,7 @@ import pytest
 from tests.support import made_up_lists, shuffled
 from tunetie.learning import blocking
 from tunetie.operators.edit_join import EditIndex
+from tunetie.plans import equal_title
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_a_broadcast")
 
@@ -34,3 +35,17 @@ def test_assets_that_no_rule_pairs_up_are_not_shuffled(spark, lists, monkeypatch
         assert blocking.proposed_pairs(*lists, blocking.RULES[:3]).count() == SONGS
 
     assert shuffled(spark, propose).rows < ASSETS
+
+
+def with_many_names(lists):
+    names = "array_join(transform(sequence(1, 20), n -> left(md5(title || n), 6)), ' / ')"
+    return [
+        side.selectExpr(f"* EXCEPT ({column})", f"upper({names}) AS {column}")
+        for side, column in zip(lists, equal_title.WRITER_COLUMNS)
+    ]
+
+
+def test_scoring_shuffles_no_more_than_pairing(spark):
+    lists = with_many_names(made_up_lists(spark, 2_000, 2_000))
+    paired = shuffled(spark, equal_title.candidates(*lists).collect)
+    assert shuffled(spark, equal_title.scored(*lists).collect).bytes < 1.1 * paired.bytes

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, LongType, StructType
 
 from tunetie.jobs.settings import InputSettings, ListFile
 from tunetie.operators.frames import stacked
+from tunetie.operators.joins import sift_if_large
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS, FUZZY_CATALOG
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS, SCORED_COLUMNS
@@ -92,6 +93,7 @@ class ExactLinkJob:
                 partial(write_sorted_list, songs, f"{self.output}/clean_catalog"),
                 partial(write_sorted_list, assets, f"{self.output}/clean_assets"),
             )
+            assets = sift_if_large(assets, songs, ["title"])
             scored = equal_title.scored(songs, assets).select(*SCORED_COLUMNS)
             stages.save_stage(scored, self._candidates_path)
 

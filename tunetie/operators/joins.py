@@ -7,7 +7,7 @@ Beyond that limit, every hot key is salted: cut into a grid of tiles that are jo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,22 +34,39 @@ _JOIN_TYPES = ("inner", "left", "semi", "anti")
 _SLICE_COLUMNS = ("_left_slice", "_right_slice")
 _GRID_COLUMNS = ("_left_slices", "_right_slices")
 
+# For the left and the right side, a step that adds columns to each row. It should call no Python
+# function, after which Spark forgets how rows are partitioned and shuffles them again.
+type Preparation = tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]
+_UNPREPARED: Preparation = (lambda rows: rows, lambda rows: rows)
+
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    prepare: Preparation = _UNPREPARED,
 ) -> DataFrame:
-    """The rows of `left.join(right, on, how)`, where `how` is inner, left, semi or anti."""
+    """The rows of `left.join(right, on, how)`, where `how` is inner, left, semi or anti.
+
+    The columns that `prepare` adds are worked out before the rows pair up, but are not shuffled.
+    """
     limit = broadcast_limit(left.sparkSession)
-    right_bytes = planned_bytes(right)
-    if how == "inner" and planned_bytes(left) <= min(limit, right_bytes):
-        return F.broadcast(left).join(right, list(on))
+    whole_left, whole_right = prepare[0](left), prepare[1](right)
+    right_bytes = planned_bytes(whole_right)
+    if how == "inner" and planned_bytes(whole_left) <= min(limit, right_bytes):
+        return F.broadcast(whole_left).join(whole_right, list(on))
     if right_bytes <= limit:
-        return left.join(F.broadcast(right), list(on), how)
-    return tiled_join(left, right, on, how)
+        return whole_left.join(F.broadcast(whole_right), list(on), how)
+    return tiled_join(left, right, on, how, prepare)
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    prepare: Preparation = _UNPREPARED,
 ) -> DataFrame:
     """A shuffle join that salts hot keys on both sides.
 
@@ -71,7 +88,10 @@ def tiled_join(
     right = _to_tiles(right, on, grids, own="right", other="left").selectExpr(
         f"* EXCEPT ({column_list(_GRID_COLUMNS)})", "true AS _found"
     )
-    joined = left.join(right.hint("merge"), [*on, *_SLICE_COLUMNS], how)
+    tile = [*on, *_SLICE_COLUMNS]
+    if prepare is not _UNPREPARED:
+        left, right = prepare[0](left.repartition(*tile)), prepare[1](right.repartition(*tile))
+    joined = left.join(right.hint("merge"), tile, how)
     if how == "left":
         # A key with several right slices has partners, even if one of its tiles is empty.
         joined = joined.where("_found OR nvl(_right_slices, 1) = 1")

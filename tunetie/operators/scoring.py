@@ -14,6 +14,7 @@ comes from an Arrow function; tokens, set algebra and arithmetic stay in the JVM
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -72,8 +73,8 @@ def scored_join(
     """
     paired_left, right = thin_out(left, right, on)
     left = paired_left if how == "inner" else left
-    left, right = _tokenise(left, texts[0], "left"), _tokenise(right, texts[1], "right")
-    return _score(skew_join(left, right, on, how), "score")
+    tokenise = tuple(partial(_tokenise, text=text, side=side) for text, side in zip(texts, _SIDES))
+    return _score(skew_join(left, right, on, how, tokenise), "score")
 
 
 def matching_join(
