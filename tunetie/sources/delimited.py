@@ -22,6 +22,8 @@ from tunetie.sources.records import inspect_files
 
 # Spark pads the numbers of part files to five digits, so no more than these sort by name.
 _MOST_SORTED_FILES = 100_000
+# Values may hold line breaks, so one task must read a whole file. A new one begins at this size.
+RECORDS_PER_FILE = 250_000
 
 
 class QuotingError(ValueError):
@@ -121,8 +123,13 @@ def write_csv(
     """Write a folder of files. Without `replace`, fail and leave an existing folder untouched.
 
     With `order_by`, the files hold consecutive ranges of that order, in the order of their names.
+    Without it, none has more than `RECORDS_PER_FILE` records, however many a task writes.
     """
-    (_in_ranges(frame, order_by) if order_by else frame).write.csv(
+    if order_by:
+        writer = _in_ranges(frame, order_by).write
+    else:
+        writer = frame.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.csv(
         path,
         mode="overwrite" if replace else "errorifexists",
         sep=separator,
