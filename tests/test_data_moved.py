@@ -8,6 +8,7 @@ from tests.support import made_up_lists, shuffled
 from tunetie.learning import blocking
 from tunetie.operators.edit_join import EditIndex
 from tunetie.plans import equal_title
+from tunetie.streaming.links import TwoSidedLinkStream
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_a_broadcast")
 
@@ -49,3 +50,12 @@ def test_scoring_shuffles_no_more_than_pairing(spark):
     lists = with_many_names(made_up_lists(spark, 2_000, 2_000))
     paired = shuffled(spark, equal_title.candidates(*lists).collect)
     assert shuffled(spark, equal_title.scored(*lists).collect).bytes < 1.1 * paired.bytes
+
+
+def test_streamed_assets_without_a_song_stay_out_of_the_joins(spark, lists, tmp_path):
+    job = TwoSidedLinkStream(spark, str(tmp_path))
+    songs, assets = lists
+    job.process(job.combine(songs.limit(0), assets), 0)
+    late_songs = job.combine(songs, assets.limit(0))
+    assert shuffled(spark, lambda: job.process(late_songs, 1)).rows < ASSETS
+    assert job.read().count() == SONGS

@@ -22,10 +22,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetie.operators.joins import skew_join
+from tunetie.operators.joins import sift_if_large, skew_join
 from tunetie.operators.sizing import planned_bytes
 from tunetie.sources.journal import Journal, Note
-from tunetie.sources.stages import exists
+from tunetie.sources.stages import PARQUET_CODEC, exists
 
 BUCKET_BYTES = 64 << 20
 
@@ -79,7 +79,7 @@ class MergeTable:
         rows = self._scan(self._folders_for(parts, only))
         columns = rows.columns
         if only is not None:
-            rows = skew_join(rows, only, only.columns, "semi")
+            rows = skew_join(sift_if_large(rows, only, only.columns), only, only.columns, "semi")
         return (self._folded(rows) if len(parts) > 1 else rows).select(*columns)
 
     @property
@@ -118,7 +118,7 @@ class MergeTable:
         if buckets > 1:
             spread = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
             writer = spread.sortWithinPartitions("bucket", self.lookup).write.partitionBy("bucket")
-        writer.parquet(f"{self.path}/{folder}")
+        writer.parquet(f"{self.path}/{folder}", compression=PARQUET_CODEC)
         return _Part(folder, planned_bytes(self._scan([folder])), buckets)
 
     def _bucket(self, buckets: int) -> Column:

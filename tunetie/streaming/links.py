@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tunetie.jobs.link_files import OUTCOME_FOLDERS
 from tunetie.jobs.stores import PAIR_SCHEMA, smallest_per_pair
 from tunetie.operators.edit_join import EditIndex
-from tunetie.operators.frames import stacked
+from tunetie.operators.frames import stacked, union_all
+from tunetie.operators.joins import sift_if_large
 from tunetie.plans import equal_title, near_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, FUZZY_ASSETS
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS, SCORED_COLUMNS
 from tunetie.plans.near_title import MAX_TITLE_DISTANCE
 from tunetie.sources.merge_table import MergeTable
-from tunetie.sources.stages import run_together, stage
+from tunetie.sources.stages import run_together, stage, stage_all
 from tunetie.streaming.job import StreamJob
 
 _ASSET_COLUMNS = ("row_no", "asset_id", "title", "writers")
@@ -113,11 +114,15 @@ class TwoSidedLinkStream(StreamJob):
             partial(self.songs.upsert, songs, batch),
             partial(self.assets.upsert, assets, batch),
         )
-        known_assets = self.assets.read(new_songs.select("title").distinct())
-        known_songs = self.songs.read(new_assets.select("title").distinct())
-        matches = equal_title.matches(new_songs, known_assets, self.minimum).unionByName(
-            equal_title.matches(known_songs, new_assets, self.minimum)
+        known_songs, known_assets = stage_all(
+            self.songs.read(new_assets.select("title").distinct()),
+            self.assets.read(new_songs.select("title").distinct()),
         )
+        meetings = (
+            (sift_if_large(new_songs, known_assets, ["title"]), known_assets),
+            (known_songs, sift_if_large(new_assets, known_songs, ["title"])),
+        )
+        matches = union_all(equal_title.matches(*sides, self.minimum) for sides in meetings)
         self.matches.upsert(matches.select(*PAIR_COLUMNS), batch)
 
     def read(self) -> DataFrame:
