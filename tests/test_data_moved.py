@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import made_up_lists, shuffled
+from tunetie.jobs.catalog_changes import ClaimStore
 from tunetie.learning import blocking
 from tunetie.operators.edit_join import EditIndex
 from tunetie.plans import equal_title
@@ -59,3 +60,9 @@ def test_streamed_assets_without_a_song_stay_out_of_the_joins(spark, lists, tmp_
     late_songs = job.combine(songs, assets.limit(0))
     assert shuffled(spark, lambda: job.process(late_songs, 1)).rows < ASSETS
     assert job.read().count() == SONGS
+
+
+def test_assets_without_a_song_are_shuffled_only_to_be_stored(spark, lists, tmp_path):
+    store = ClaimStore(spark, str(tmp_path))
+    assert shuffled(spark, lambda: store.load(*lists)).rows < 1.5 * ASSETS
+    assert store.read().count() == SONGS

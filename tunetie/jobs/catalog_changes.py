@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetie.jobs.stores import PAIR_SCHEMA
 from tunetie.operators.dedupe import keep_last
-from tunetie.operators.joins import skew_join
+from tunetie.operators.joins import sift_if_large, skew_join
 from tunetie.plans import equal_title
 from tunetie.plans.cleaning import EXACT_ASSETS, EXACT_CATALOG, exact_title
 from tunetie.plans.equal_title import MINIMUM_SCORE, PAIR_COLUMNS
@@ -59,6 +59,8 @@ class ClaimStore:
             lambda: self._store_songs(songs, batch=0),
             lambda: self.assets.upsert(assets.dropna(subset="writers"), batch=0),
         )
+        assets = sift_if_large(assets, songs, ["title"])
+        songs = sift_if_large(songs, assets, ["title"])
         first = self._link(songs, assets).selectExpr("*", "song_id AS old_song_id", "0 AS batch")
         self.matches.upsert(first, batch=0)
 
