@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import made_up_lists, shuffled
+from tests.support import frame, made_up_lists, shuffled
 from tunetie.jobs.catalog_changes import ClaimStore
 from tunetie.learning import blocking
 from tunetie.operators.edit_join import EditIndex
@@ -66,3 +66,11 @@ def test_assets_without_a_song_are_shuffled_only_to_be_stored(spark, lists, tmp_
     store = ClaimStore(spark, str(tmp_path))
     assert shuffled(spark, lambda: store.load(*lists)).rows < 1.5 * ASSETS
     assert store.read().count() == SONGS
+
+
+def test_no_task_counts_the_keys_of_all_rules_at_once(spark, lists):
+    def learn():
+        learned = blocking.learn_rules(*lists, frame(spark, [], "pair_reviews"))
+        assert learned.equal_title_pairs == SONGS
+
+    assert shuffled(spark, learn).most_rows_of_a_stage < 4 * ASSETS

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,9 @@ RULES: tuple[BlockingRule, ...] = (
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A counting task holds a key for each of its rows and rules, so it counts only this many rules.
+_RULES_PER_COUNT = 3
+
 _REPORT_SCHEMA = pa.schema(
     {
         "step": pa.int32(),
@@ -235,19 +239,8 @@ def _pair_counts(
         assets = sift(assets.dropna(subset=shared), songs, [shared])
         songs = sift(songs.dropna(subset=shared), assets, [shared])
         key = f"xxhash64(key, {shared}) AS key"
-    keys = ", ".join(f"{n}, key_{n}" for n in range(len(RULES)))
-    sizes = key_sizes(
-        *(
-            side.selectExpr("*", f"stack({len(RULES)}, {keys}) AS (rule, key)")
-            .dropna(subset="key")
-            .selectExpr("rule", key)
-            for side in (songs, assets)
-        )
-    )
-    totals = sizes.groupBy("rule").agg(
-        F.expr("sum(left_rows * right_rows) AS pairs"),
-        F.expr("sum(left_rows + right_rows) AS rows"),
-    )
+    groups = batched(range(len(RULES)), _RULES_PER_COUNT)
+    totals = union_all(_rule_totals(songs, assets, numbers, key) for numbers in groups)
     pairs, input_rows = dict.fromkeys(RULES, 0), 0
     for total in totals.collect():
         pairs[RULES[total.rule]] = int(total.pairs)
@@ -255,6 +248,21 @@ def _pair_counts(
     return pairs, input_rows
 
 
+def _rule_totals(
+    songs: DataFrame, assets: DataFrame, numbers: Sequence[int], key: str
+) -> DataFrame:
+    """The `pairs` that agree in the expression `key`, and the `rows`, of some rules by number."""
+    keys = ", ".join(f"{number}, key_{number}" for number in numbers)
+    sides = (
+        side.selectExpr("*", f"stack({len(numbers)}, {keys}) AS (rule, key)")
+        .dropna(subset="key")
+        .selectExpr("rule", key)
+        for side in (songs, assets)
+    )
+    sums = ("sum(left_rows * right_rows) AS pairs", "sum(left_rows + right_rows) AS rows")
+    return key_sizes(*sides).groupBy("rule").agg(*map(F.expr, sums))
+
+
 def _coverage(reviews: DataFrame, holdout_from: datetime) -> tuple[Coverage, Coverage]:
     """The coverage of the earlier and of the later verdicts: at most 2^len(RULES) counts each."""
     pairs = verdicts.cleaned(reviews.where("is_match"))
