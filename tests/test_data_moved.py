@@ -8,7 +8,7 @@ from tests.support import frame, made_up_lists, shuffled
 from tunetie.jobs.catalog_changes import ClaimStore
 from tunetie.learning import blocking
 from tunetie.operators.edit_join import EditIndex
-from tunetie.plans import equal_title
+from tunetie.plans import equal_title, similarity
 from tunetie.streaming.links import TwoSidedLinkStream
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_a_broadcast")
@@ -74,3 +74,11 @@ def test_no_task_counts_the_keys_of_all_rules_at_once(spark, lists):
         assert learned.equal_title_pairs == SONGS
 
     assert shuffled(spark, learn).most_rows_of_a_stage < 4 * ASSETS
+
+
+def test_assets_without_a_song_only_count_towards_the_weights(spark, lists):
+    def weigh():
+        pairs = similarity.rarity_weighted(*lists).collect()
+        assert [pair.similarity for pair in pairs] == pytest.approx([1] * SONGS)
+
+    assert shuffled(spark, weigh).rows < 2 * ASSETS

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tunetie.functions.tokens import shingles, token_key, tokens, words
 from tunetie.operators.frames import with_costly_columns
-from tunetie.operators.joins import skew_join
+from tunetie.operators.joins import sift, skew_join
 from tunetie.operators.relative_join import relatively_near_pairs
 from tunetie.operators.scoring import matching_join
 from tunetie.operators.set_join import overlapping_pairs, probably_overlapping_pairs
+from tunetie.operators.sizing import fits_broadcast
 from tunetie.plans import equal_title
 from tunetie.plans.equal_title import MINIMUM_SCORE
 from tunetie.sources.stages import stage, stage_all
@@ -76,21 +77,24 @@ def rarity_weighted(songs: DataFrame, assets: DataFrame) -> DataFrame:
     Among N writer texts, a token found in n weighs ln(1 + N / n): a shared rare surname counts for
     much, a shared common first name for little.
     """
-    songs, assets = stage_all(
-        songs.dropna(subset="composer").withColumn("_tokens", tokens(F.col("composer"))),
-        assets.dropna(subset="writers").withColumn("_tokens", tokens(F.col("writers"))),
-    )
-    corpus = songs.select("_tokens").union(assets.select("_tokens"))
+    songs, assets = stage_all(songs.dropna(subset="composer"), assets.dropna(subset="writers"))
+    corpus = songs.selectExpr("composer AS text").union(assets.select("writers"))
     text_count = corpus.agg(F.count("*")).scalar()
     squares = stage(
-        corpus.select(F.explode("_tokens").alias("token"))
+        corpus.select(F.explode(tokens(F.col("text"))).alias("token"))
         .groupBy("token")
         .count()
         .select("token", F.pow(F.log(1 + text_count / F.col("count")), 2).alias("square"))
     )
-    paired_assets = skew_join(assets, songs.select("title").distinct(), ["title"], "semi")
+    # Every text has counted for the weights, but only those that pair up need theirs.
+    assets = sift(assets, songs, ["title"])
+    songs = sift(songs, assets, ["title"])
+    songs, assets = stage_all(
+        *(side.withColumn("_row", F.monotonically_increasing_id()) for side in (songs, assets))
+    )
     weighted = stage_all(
-        _with_weights(songs, squares, "song"), _with_weights(paired_assets, squares, "asset")
+        _with_weights(songs, "composer", squares, "song"),
+        _with_weights(assets, "writers", squares, "asset"),
     )
     shared = (
         "aggregate(array_intersect(map_keys(_song_squares), map_keys(_asset_squares)), 0D,"
@@ -103,20 +107,23 @@ def rarity_weighted(songs: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def _with_weights(rows: DataFrame, squares: DataFrame, side: str) -> DataFrame:
-    """Replace each row's `_tokens` by a map from token to squared weight, and that map's sum."""
-    columns = [name for name in rows.columns if name != "_tokens"]
-    row_tokens = rows.select(*columns, F.explode_outer("_tokens").alias("token"))
+def _with_weights(rows: DataFrame, text: str, squares: DataFrame, side: str) -> DataFrame:
+    """Add a map from each token of `text` to its squared weight, and that map's sum.
+
+    Tokens travel to their weights with the stored number `_row` alone, not with a copy of the row.
+    """
+    row_tokens = rows.select("_row", F.explode_outer(tokens(F.col(text))).alias("token"))
+    needed = squares if fits_broadcast(squares) else sift(squares, row_tokens, ["token"])
     entries = "sort_array(collect_list(if(token IS NULL, NULL, struct(token, square))))"
-    return (
-        skew_join(row_tokens, squares, ["token"], "left")
-        .groupBy(*columns)
+    weights = (
+        skew_join(row_tokens, needed, ["token"], "left")
+        .groupBy("_row")
         .agg(F.expr(f"{entries} AS entries"))
-        .selectExpr(
-            "* EXCEPT (entries)",
-            f"map_from_entries(entries) AS _{side}_squares",
-            f"aggregate(entries.square, 0D, (total, square) -> total + square) AS _{side}_total",
-        )
+    )
+    return rows.join(weights.hint("merge"), "_row").selectExpr(
+        "* EXCEPT (_row, entries)",
+        f"map_from_entries(entries) AS _{side}_squares",
+        f"aggregate(entries.square, 0D, (total, square) -> total + square) AS _{side}_total",
     )
 
 
