@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import frame, made_up_lists, shuffled
+from tests.support import bag, frame, made_up_lists, shuffled
 from tunetie.jobs.catalog_changes import ClaimStore
+from tunetie.jobs.link_files import ExactLinkJob
 from tunetie.learning import blocking
 from tunetie.operators.edit_join import EditIndex
 from tunetie.plans import equal_title, similarity
+from tunetie.sources.stages import save_stage
 from tunetie.streaming.links import TwoSidedLinkStream
 
 pytestmark = pytest.mark.usefixtures("nothing_fits_a_broadcast")
@@ -82,3 +84,19 @@ def test_assets_without_a_song_only_count_towards_the_weights(spark, lists):
         assert [pair.similarity for pair in pairs] == pytest.approx([1] * SONGS)
 
     assert shuffled(spark, weigh).rows < 2 * ASSETS
+
+
+def test_an_audit_moves_the_texts_of_an_asset_about_once_and_shows_doubles(spark, tmp_path):
+    songs, assets = made_up_lists(spark, 10, 500)
+    assets = with_many_names([songs, assets])[1]
+    pairs = assets.crossJoin(songs.drop("title")).selectExpr("*", "0 AS score").orderBy("asset_id")
+    saved = save_stage(pairs.select(*equal_title.SCORED_COLUMNS), f"{tmp_path}/scored_candidates")
+    doubled = saved.where("song_id = 0 AND asset_id = '0'").selectExpr(
+        "*", "explode(array('match', 'match')) AS outcome"
+    )
+
+    def audit():
+        rows = ExactLinkJob(spark, str(tmp_path)).audit(doubled).collect()
+        assert bag(row[:1] for row in rows) == {("match",): 2, ("reject",): 4_999}
+
+    assert shuffled(spark, audit).bytes < 4 * shuffled(spark, assets.repartition(8).collect).bytes

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType
 
@@ -113,13 +113,16 @@ class ExactLinkJob:
 
     def audit(self, outputs: DataFrame) -> DataFrame:
         """Each saved candidate with the `outcome` under which `outputs` hold it, else reject."""
-        texts = F.struct("title", "composer", "writers").alias("_texts")
-        found = outputs.select(texts, "outcome")
+        texts = ("title", "writers", "composer")
+        found = outputs.select(*texts, "outcome")
+        rows = self.candidates().unionByName(found, allowMissingColumns=True)
+        # The pairs of one asset repeat its texts, which compress well if they travel together.
+        by_asset = rows.repartition("title", "writers")
         return (
-            self.candidates()
-            .select("*", texts)
-            .join(found, "_texts", "left")
-            .select(F.expr("nvl(outcome, 'reject') AS outcome"), *SCORED_COLUMNS)
+            by_asset.withColumn("found", F.collect_list("outcome").over(Window.partitionBy(*texts)))
+            .where("outcome IS NULL")
+            .select(F.explode_outer("found").alias("outcome"), *SCORED_COLUMNS)
+            .fillna("reject", "outcome")
         )
 
     @property
