@@ -77,7 +77,7 @@ def tiled_join(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}: {how!r}")
-    has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in on)
+    has_key = _has_key(on)
     right = right.where(has_key)
     if how in ("inner", "semi"):
         left = left.where(has_key)
@@ -117,7 +117,8 @@ def thin_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[Data
 def sieve_of(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """A Bloom filter of the keys of `rows`, as a table: each key sets two bits of one word."""
     word, bits = _place_in_sieve(on)
-    return rows.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set_bits"))
+    keys = rows.where(_has_key(on))
+    return keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set_bits"))
 
 
 def through_sieve(rows: DataFrame, sieve: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -232,6 +233,10 @@ def _place_in_sieve(on: Sequence[str]) -> tuple[str, str]:
     return f"pmod({key_hash}, {SIEVE_WORDS})", " | ".join(bits)
 
 
+def _has_key(on: Sequence[str]) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in on)
+
+
 def _key(on: Sequence[str]) -> str:
     """The key as one struct, so that a null key finds its grid too."""
     return f"struct({column_list(on)}) AS _key"
